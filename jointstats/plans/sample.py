@@ -1,0 +1,10 @@
+"""Stand-in secrets for trying the jobs on sample data.
+
+They are public and protect nothing. The operators have no default secrets, and the command line
+uses these only when it is told to.
+"""
+
+SAMPLE_SALT = "fixture-salt"
+SAMPLE_NEW_SALT = "rotated-salt"
+SAMPLE_RETIRED_SALTS = ("retired-salt-1", "retired-salt-2")
+SAMPLE_KEY = "sample-encryption-key"
