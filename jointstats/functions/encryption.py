@@ -24,7 +24,7 @@ _OUTER_PAD = 0x5C
 
 def encrypt(text: Column, key: str) -> Column:
     """The ciphertext of `text` in base64. Null gives null."""
-    plain = F.encode(text, "UTF-8")
+    plain = text.cast("binary")
     vector = F.substring(hmac_sha256(plain, _subkey(key, "vector")), 1, _IV_BYTES)
     cipher_key = hidden_literal(_subkey(key, "cipher"))
     sealed = F.aes_encrypt(plain, cipher_key, F.lit("GCM"), F.lit("DEFAULT"), vector)

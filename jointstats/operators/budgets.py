@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jointstats.operators.ordering import RANGE, running_max, running_sum, split_into_ranges
-from jointstats.runtime import materialize
+from jointstats.runtime import materialize, task_function
 
 
 def quota_alerts(
@@ -58,7 +57,7 @@ def grant_within_budget(
         .select(F.struct(*keys).alias("key"), *order, F.col(cost).cast("double").alias("spent"))
     )
     in_turn = hopeful.repartition("key").sortWithinPartitions("key", *order)
-    grants = in_turn.mapInArrow(partial(_grant_in_turn, budget), in_turn.schema)
+    grants = in_turn.mapInArrow(task_function(_grant_in_turn, budget), in_turn.schema)
     decided = ranged.join(materialize(grants.drop("key")), list(order), "left")
     decided = decided.withColumn("granted", F.isnotnull("spent"))
     ledger = running_max(decided, keys, order, "spent", "spent")

@@ -24,7 +24,10 @@ from jointstats.runtime import local_frame, materialize
 # The solver holds all weights in memory and scoring broadcasts them. Fitting refuses more.
 MAX_CATEGORIES = 100_000
 
+# Iterating further only pushes up the weights of rare categories that have a single label.
+_TOLERANCE = 1e-5
 _MAX_ITERATIONS = 200
+
 _INTERCEPT = "intercept"
 _MODEL_SCHEMA = (
     "feature string, name string, mean double, weights array<double>, labels array<string>"
@@ -161,6 +164,7 @@ def fit_classifier(
         weightCol="_examples",
         regParam=l2_penalty,
         maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )
     fitted = solver.fit(vectors.withColumn("_target", target.cast("double")))
     weights = fitted.coefficientMatrix.toArray().T

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.operators.joins import lookup_join
-from jointstats.runtime import materialize
+from jointstats.runtime import materialize, task_function
 
-# 16 MB of ids. The links are counted before each pass, and the number of tasks follows from that.
+# The links are counted before each pass. A task gets at most about 16 MB of ids, and a single task
+# finishes the work only once the graph has shrunk to less than 1 MB.
 LINKS_PER_TASK = 1_000_000
+LAST_PASS_LINKS = 50_000
 
 
 def links_through(df: DataFrame, node: str, shared: str) -> DataFrame:
@@ -39,15 +40,17 @@ def links_through(df: DataFrame, node: str, shared: str) -> DataFrame:
     return lookup_join(members, hubs, "shared").select("hub", "node")
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, last_pass_links: int = LAST_PASS_LINKS) -> DataFrame:
     """Each linked `node` with its `component`, the least node connected to it, and their `size`.
 
     `links` has two columns of whole numbers. Nodes that are linked only to themselves are absent.
     """
+    cores = max(2, links.sparkSession.sparkContext.defaultParallelism)
     passes: list[DataFrame] = []
     while True:
         links = materialize(_distinct_links(links))
-        tasks = max(1, math.ceil(links.count() / links_per_task))
+        count = links.count()
+        tasks = 1 if count <= last_pass_links else max(cores, math.ceil(count / LINKS_PER_TASK))
         passes.append(materialize(_merge(links, tasks, len(passes))))
         if tasks == 1:
             break
@@ -77,7 +80,7 @@ def _relabel(df: DataFrame, column: str, groups: DataFrame) -> DataFrame:
 
 def _merge(links: DataFrame, tasks: int, pass_number: int) -> DataFrame:
     offers = links.repartition(tasks, "low", "high").mapInArrow(
-        partial(_merge_in_task, pass_number), "node bigint, group bigint, rank bigint"
+        task_function(_merge_in_task, pass_number), "node bigint, group bigint, rank bigint"
     )
     return offers.groupBy("node").agg(F.min_by("group", "rank").alias("group"))
 

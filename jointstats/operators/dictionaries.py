@@ -22,8 +22,7 @@ def dictionary_of(df: DataFrame, term: Column, proper: bool = False) -> DataFram
     A `proper` term counts only where it starts with a capital letter, which keeps a name apart from
     the ordinary word with the same spelling.
     """
-    entries = df.select(_words(term).alias("words")).where(F.size("words") > 0)
-    return entries.select(
+    return df.select(_words(term).alias("words")).select(
         F.lower(F.array_join("words", " ")).alias("phrase"),
         F.size("words").alias("word_count"),
         F.lit(proper).alias("proper"),
@@ -38,18 +37,14 @@ def count_terms(
     There is one dictionary per type. Each distinct text of a group is searched once, however many
     copies of it there are.
     """
-    dictionary = materialize(stack(dictionaries, "info_type").distinct())
+    dictionary = materialize(stack(dictionaries, "info_type").distinct()).where("word_count > 0")
     word_counts = dictionary.agg(F.collect_set("word_count")).first()[0] or [1]
     texts = materialize(df.groupBy(*by, text).agg(F.count(text).alias("copies")))
-    phrases = (
-        texts.select(*by, "copies", F.md5(text).alias("text_id"), _words(text).alias("words"))
-        .withColumn("phrase", F.explode(_phrases(F.col("words"), word_counts)))
-        .withColumns({"capital": F.col("phrase").rlike(r"^\p{Lu}"), "phrase": F.lower("phrase")})
-        .drop("words")
-    )
+    words = texts.select(*by, "copies", F.md5(text).alias("text_id"), _words(text).alias("words"))
     hits = (
-        phrases.join(dictionary, "phrase")
-        .where(F.col("capital") | ~F.col("proper"))
+        _runs_of_words(words, word_counts)
+        .join(dictionary, F.lower("run") == F.col("phrase"))
+        .where(~F.col("proper") | F.col("run").rlike(r"^\p{Lu}"))
         .groupBy(*by, "info_type", "text_id", "copies")
         .agg(F.sum("copies").alias("findings"))
         .select(*by, "info_type", F.col("copies").alias("hit_values"), "findings")
@@ -69,12 +64,17 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(numbers_as_zero, F.lit(r"[\p{L}\p{M}]+|0"), 0)
 
 
-def _phrases(words: Column, word_counts: Sequence[int]) -> Column:
-    """Every run of consecutive words that is as long as some term."""
-
-    def runs(length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - length + 1)
-        joined = F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " "))
-        return F.when(F.size(words) >= length, joined).otherwise(F.array())
-
-    return F.concat(*[runs(length) for length in sorted(word_counts)])
+def _runs_of_words(df: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Replace the array `words` by one row per `run` of consecutive words of the given lengths."""
+    kept = df.drop("words").columns
+    places = [f"word_{offset}" for offset in range(max(lengths))]
+    shifted = [
+        F.slice("words", offset + 1, F.size("words")).alias(place)
+        for offset, place in enumerate(places)
+    ]
+    runs = [
+        F.when(F.isnotnull(places[length - 1]), F.concat_ws(" ", *places[:length]))
+        for length in lengths
+    ]
+    with_followers = df.select(*kept, F.inline(F.arrays_zip(*shifted)))
+    return with_followers.select(*kept, F.explode(F.array(runs)).alias("run"))

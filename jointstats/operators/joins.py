@@ -14,10 +14,14 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jointstats.operators.rows import column_named
 from jointstats.operators.versions import distinct_rows
 
 HOT_SHARE = 0.01
 
+# Lanes are hashed to partitions, so it takes more of them than a few partitions to fill all evenly.
+_MIN_LANES = 64
+
 
 def hot_keys(df: DataFrame, key: str) -> list[Any]:
     """At most `1 / HOT_SHARE` non-null keys, among them all that exceed that share of the rows."""
@@ -34,16 +38,19 @@ def lookup_join(
 ) -> DataFrame:
     """Join many facts to the few dimension rows of their key.
 
-    Facts with a hot or null key travel in one lane per input partition, and the dimension rows of
-    the hot keys are copied to every lane. The choice of hot keys affects only the balance, never
-    the result. They are found in a pass over the key column; where `facts` is costly to compute,
-    pass the `hot_keys` of the table that it comes from.
+    Facts with a hot or null key are spread over many lanes, and the dimension rows of the hot keys
+    are copied to every lane. The choice of hot keys affects only the balance, never the result.
+    They are found in a pass over the key column; where `facts` is costly to compute, pass the
+    `hot_keys` of the table that it comes from.
     """
     if how not in ("inner", "left"):
         raise ValueError("a lookup is an inner or a left join")
-    lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(_MIN_LANES, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     is_hot = F.col(key).isin(list(hot_keys(facts, key) if hot is None else hot))
-    own_lane = F.when(is_hot | F.isnull(key), F.spark_partition_id() % lanes).otherwise(0)
+    # A retried task must pick the same lanes again. The partition id separates exact copies.
+    hashable = [column_named(name) for name, kind in facts.dtypes if "map<" not in kind]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *hashable), lanes)
+    own_lane = F.when(is_hot | F.isnull(key), spread).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
     return (
         facts.withColumn("_lane", own_lane)

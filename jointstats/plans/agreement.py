@@ -68,6 +68,13 @@ class Cohort:
     day: date | None
     suffix: str
 
+    @classmethod
+    def parse(cls, text: str) -> Cohort:
+        """The cohort `<name>=<yyyy-mm-dd>`, or that of all days for a bare name."""
+        name, _, day = text.partition("=")
+        suffix = "" if name == TRAINING.name else f"_{name}"
+        return cls(name, date.fromisoformat(day) if day else None, suffix)
+
 
 TRAINING = Cohort("training", date(2025, 9, 23), "")
 INFERENCE = Cohort("inference", date(2025, 9, 24), "_inference")

@@ -1,4 +1,4 @@
-"""The whole collaboration, from the raw tables to each cohort's released tier report."""
+"""The whole collaboration, from the raw tables to released reports."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jointstats.operators.joins import referenced_rows
 from jointstats.operators.rows import stack
@@ -17,11 +18,15 @@ from jointstats.plans.agreement import (
     MERCHANT,
     POLICIES,
     PROVIDER,
+    SEED,
+    TRAINING,
     Cohort,
 )
-from jointstats.plans.collaboration.segments import spend_by_tier
-from jointstats.plans.parties import Parties, output_dataset
-from jointstats.plans.preparation.snapshots import cohort_orders
+from jointstats.plans.collaboration.overlaps import enrich_accounts
+from jointstats.plans.collaboration.segments import count_by_verification, spend_by_tier
+from jointstats.plans.parties import Parties, output_dataset, protect
+from jointstats.plans.preparation.cohorts import CohortTables
+from jointstats.plans.preparation.snapshots import Shop, cohort_orders
 from jointstats.plans.registry import job
 from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import concurrently, materialize
@@ -67,6 +72,47 @@ def raw_to_cohort_segmentation(
     return stack({name: report.rows() for name, report in reports.items()}, "cohort")
 
 
+@job
+def cohort_rehearsal(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    salt: str = SAMPLE_SALT,
+    cohort: Cohort = TRAINING,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rehearse the four joint analyses on one generated cohort, joining on its stored tokens.
+
+    It needs nothing from the provider, and shows what the merchant's data would let through: one
+    row per analysis and released group, with its number of orders, accounts or customers.
+    """
+    output = output_dataset(spark, output_dir)
+    tables = CohortTables(output / MERCHANT, output / PROVIDER, [cohort])
+    tables.generate(Shop.from_sources(Parties(spark, data_dir)), SEED)
+    tables.tokenise(salt)
+    orders, own_accounts = tables.read("orders", cohort), tables.read("provider_users", cohort)
+    users = tables.read("users", cohort).withColumnRenamed("id", "user_id")
+    accounts = protect("provider_users", own_accounts)
+    payments = protect("provider_transactions", tables.read("transactions", cohort))
+
+    def counted(rows: DataFrame, key: str) -> DataFrame:
+        return rows.agg(F.count_distinct(key).alias("members"))
+
+    def grouped(report: Restricted, group: str) -> DataFrame:
+        rows = report.rows().withColumnRenamed("number_of_customers", "members")
+        return rows.withColumn("group_value", F.col(group).cast("string")).drop(group)
+
+    enriched = enrich_accounts(own_accounts, protect("merchant_users", users), "age", "country")
+    analyses = {
+        "verified_orders": counted(payments.overlap(orders, "order_id").rows(), "order_id"),
+        "enriched_accounts": counted(enriched, "provider_user_id"),
+        "by_tier": grouped(spend_by_tier(users, orders, accounts, payments), "account_tier"),
+        "by_verification": grouped(count_by_verification(users, accounts), "is_verified_user"),
+    }
+    columns = ("analysis", "group_value", "members", "average_order_value")
+    return stack(analyses, "analysis").select(*columns)
+
+
 def _publish_provider_views(parties: Parties, salt: str, output: Dataset) -> Exchange:
     tables = {
         "provider_users": (output / PROVIDER).write("provider_users", parties.accounts(salt)),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +12,19 @@ from jointstats.functions.money import money_sum
 from jointstats.operators.rows import stack
 from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.operators.versions import distinct_rows
-from jointstats.plans.agreement import (
-    EXCHANGE,
-    HASH_ROUTINE,
-    MERCHANT,
-    PARTY_TABLES,
-    POLICIES,
-    PROVIDER,
+from jointstats.plans.agreement import EXCHANGE, HASH_ROUTINE, MERCHANT, PARTY_TABLES, PROVIDER
+from jointstats.plans.parties import (
+    Parties,
+    output_dataset,
+    policy_of,
+    tokenised_users,
+    valid_orders,
 )
-from jointstats.plans.parties import Parties, output_dataset, tokenised_users, valid_orders
 from jointstats.plans.preparation.snapshots import item_totals
 from jointstats.plans.registry import job
 from jointstats.plans.sample import SAMPLE_SALT
-from jointstats.runtime import local_frame
 from jointstats.sharing.egress import export
-from jointstats.sharing.exchange import OPEN, POLICY_TYPE, ROUTINE, VIEW, Exchange, Offer
+from jointstats.sharing.exchange import OPEN, ROUTINE, VIEW, Exchange, Offer
 from jointstats.sharing.routines import hash_routine
 
 
@@ -72,13 +69,8 @@ def decide_listings(requests: DataFrame, offers: Mapping[str, Offer]) -> DataFra
             "egress_allowed": is_true(published & (is_open | F.col("allow_egress"))),
         }
     )
-    policies = local_frame(
-        requests.sparkSession,
-        [(VIEW, table, asdict(policy)) for table, policy in POLICIES.items()],
-        f"kind string, resource string, policy {POLICY_TYPE}",
-    )
-    policy = F.col("policy").withField("allow_egress", F.col("egress_allowed"))
-    return decided.join(policies, ["kind", "resource"], "left").withColumn("policy", policy)
+    policy = policy_of(F.col("resource")).withField("allow_egress", F.col("egress_allowed"))
+    return decided.withColumn("policy", F.when(F.col("kind") == VIEW, policy))
 
 
 @job

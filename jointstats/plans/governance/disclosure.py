@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jointstats.functions.logic import is_true
+from jointstats.functions.money import money_sum
 from jointstats.operators.rows import expand_levels
 from jointstats.operators.suppression import suppression_pattern
 from jointstats.operators.thresholds import generalise
@@ -72,6 +74,69 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def attribute_disclosure_risk(
+    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, threshold: int = MIN_UNITS
+) -> DataFrame:
+    """Show how well an account's tier can be guessed within each releasable demographic group.
+
+    A threshold hides who is in a group, but not what nearly all of its members have in common.
+    `top_share` is the share of the commonest tier, and `diversity` the number of equally common
+    tiers that would be as hard to guess (entropy l-diversity).
+    """
+    group = ("country", "traffic_source", "age_decade")
+    customers = Parties(spark, data_dir).matched_users(
+        salt, ["age", "country", "traffic_source"], ["account_tier"]
+    )
+    per_tier = (
+        customers.withColumn("age_decade", F.floor(F.col("age") / 10) * 10)
+        .groupBy(*group, "account_tier")
+        .agg(F.count_distinct(TOKEN).alias("in_tier"))
+    )
+    in_tier, accounts = F.col("in_tier"), F.sum("in_tier")
+    groups = per_tier.groupBy(*group).agg(
+        accounts.alias("accounts"),
+        F.max(F.struct("in_tier", "account_tier"))["account_tier"].alias("top_tier"),
+        (F.max(in_tier) / accounts).alias("top_share"),
+        (accounts / F.exp(F.sum(in_tier * F.log(in_tier)) / accounts)).alias("diversity"),
+    )
+    return groups.where(F.col("accounts") >= threshold)
+
+
+@job
+def dominance_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    salt: str = SAMPLE_SALT,
+    threshold: int = MIN_UNITS,
+    max_share: float = 0.5,
+) -> DataFrame:
+    """Show how much of each releasable country and tier revenue comes from a single account.
+
+    A total gives away roughly what its largest contributor spent, however many others it has, if
+    that contributor has more than `max_share` of it.
+    """
+    parties = Parties(spark, data_dir)
+    group = ("country", "account_tier")
+    items = parties["merchant_order_items"].groupBy("user_id")
+    buyers = items.agg(money_sum("sale_price").alias("spend")).dropna()
+    buyers = buyers.join(parties.tokenised_users(salt, "country"), "user_id")
+    per_account = (
+        buyers.join(parties.accounts(salt).select(TOKEN, "account_tier"), TOKEN)
+        .groupBy(*group, TOKEN)
+        .agg(money_sum("spend").alias("spend"))
+    )
+    top_share = F.try_divide(F.max("spend"), money_sum("spend"))
+    groups = per_account.groupBy(*group).agg(
+        F.count("*").alias("accounts"),
+        money_sum("spend").alias("revenue"),
+        top_share.alias("top_share"),
+        is_true(top_share > max_share).alias("is_dominated"),
+    )
+    return groups.where(F.col("accounts") >= threshold)
+
+
 @job
 def location_generalisation(
     spark: SparkSession, data_dir: str, *, threshold: int = MIN_UNITS

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from jointstats.functions.logic import is_true
 from jointstats.operators.budgets import grant_within_budget, quota_alerts
 from jointstats.operators.tokens import TOKEN
-from jointstats.plans.agreement import EGRESS_KINDS, POLICIES
+from jointstats.plans.agreement import EGRESS_KINDS
+from jointstats.plans.parties import policy_of
 from jointstats.plans.registry import job
-from jointstats.runtime import local_frame
 from jointstats.sources.tables import SourceTables
 
 QUERY_ORDER = ("queried_at", "log_id")
@@ -56,13 +56,9 @@ def usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every logged query against its listing's subscribers and rules."""
     tables = SourceTables(spark, data_dir)
-    rules = local_frame(
-        spark,
-        [(table, list(rule.join_columns), rule.min_units) for table, rule in POLICIES.items()],
-        "table_name string, allowed_columns array<string>, min_units bigint",
-    )
-    listings = tables["share_listings"].join(rules, "table_name", "left")
-    allowed_columns = F.coalesce("allowed_columns", F.lit([TOKEN]))
+    listings = tables["share_listings"].withColumn("policy", policy_of(F.col("table_name")))
+    allowed_columns = F.coalesce("policy.join_columns", F.lit([TOKEN]))
+    min_units = F.col("policy.min_units")
     is_subscriber = is_true(F.array_contains("subscribers", F.col("subscriber_email")))
     is_aggregate = is_true(F.col("query_kind").isin(*AGGREGATE_KINDS))
     decision = (
@@ -71,8 +67,8 @@ def policy_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .when((F.col("share_kind") == "open") | F.isnull("table_name"), "allowed")
         .when(~is_true(F.size("join_columns") > 0), "no_join")
         .when(F.size(F.array_except("join_columns", allowed_columns)) > 0, "wrong_join")
-        .when(F.isnotnull("min_units") & ~is_aggregate, "raw_rows")
-        .when(F.col("requested_threshold") < F.col("min_units"), "low_threshold")
+        .when(min_units.isNotNull() & ~is_aggregate, "raw_rows")
+        .when(F.col("requested_threshold") < min_units, "low_threshold")
         .when(is_egress() & ~is_true("allow_egress"), "egress")
         .otherwise("allowed")
     )
@@ -82,6 +78,35 @@ def policy_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select(columns).distinct()
 
 
+@job
+def subscription_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each listing's subscribers against who really queries it, to find access to withdraw.
+
+    A person's `standing` is 'active', 'unused', or 'not_subscribed' if they queried without access.
+    """
+    tables = SourceTables(spark, data_dir)
+    keys = ["listing_id", "subscriber_email"]
+    queries = logged_queries(tables, *keys, "queried_at").dropna(subset=keys)
+    usage = queries.groupBy(*keys).agg(
+        F.count("*").alias("query_count"), F.max("queried_at").alias("last_at")
+    )
+    subscribers = F.explode(F.array_distinct(F.array_compact("subscribers")))
+    subscriptions = tables["share_listings"].select(
+        "listing_id", subscribers.alias("subscriber_email"), F.lit(True).alias("subscribed")
+    )
+    standing = (
+        F.when(F.isnull("subscribed"), "not_subscribed")
+        .when(F.isnull("query_count"), "unused")
+        .otherwise("active")
+    )
+    return subscriptions.join(usage, keys, "full").select(
+        *keys,
+        standing.alias("standing"),
+        F.zeroifnull("query_count").alias("query_count"),
+        "last_at",
+    )
+
+
 @job
 def budget_alerts(
     spark: SparkSession,

@@ -6,6 +6,7 @@ merchant's users through an open share. Scoring keeps nothing and works through
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,13 @@ def load_model(dataset: Dataset) -> Classifier:
     return Classifier.from_frame(dataset[MODEL_NAME])
 
 
+def saved_or_trained(dataset: Dataset, examples: Callable[[], DataFrame]) -> Classifier:
+    """The saved tier classifier, after training and saving one if the dataset has none."""
+    if MODEL_NAME not in dataset:
+        save_model(train(examples()), dataset)
+    return load_model(dataset)
+
+
 @job
 def tier_training_features(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT
@@ -107,13 +115,14 @@ def tier_model_predict(
         orders = date_slice(parties["merchant_orders"], "created_at", day)
         return referenced_rows(users, orders, "user_id", "user_id")
 
-    if MODEL_NAME not in dataset:
-        save_model(train(who_ordered(joint_examples(parties, salt), training_day)), dataset)
-    model = load_model(dataset)
+    def training_cohort() -> DataFrame:
+        return who_ordered(joint_examples(parties, salt), training_day)
+
+    model = saved_or_trained(dataset, training_cohort)
     cohort = who_ordered(parties.tokenised_users(salt, *DEMOGRAPHICS.columns), inference_day)
     accounts = parties.accounts(salt).select(TOKEN, "provider_user_id", "email")
-    scored = protect("merchant_users", cohort).join(accounts, TOKEN).transform(model.predict)
-    return scored.rows().select(
+    customers = protect("merchant_users", cohort).join(accounts, TOKEN).rows()
+    return model.predict(customers).select(
         "user_id",
         "provider_user_id",
         "email",
@@ -122,6 +131,21 @@ def tier_model_predict(
     )
 
 
+@job
+def tier_model_weights(
+    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+) -> DataFrame:
+    """Show how much each feature raises or lowers the saved classifier's log odds of each tier.
+
+    Weights are relative to the average customer, and that of a number is per unit. If no classifier
+    has been saved yet, one is first trained on all joint customers.
+    """
+    dataset = output_dataset(spark, output_dir) / PROVIDER
+    model = saved_or_trained(dataset, lambda: joint_examples(Parties(spark, data_dir), salt))
+    per_tier = F.arrays_zip(F.col("labels").alias(LABEL), F.col("weights").alias("weight"))
+    return model.to_frame(spark).select("feature", F.col("name").alias("term"), F.inline(per_tier))
+
+
 @job
 def upsell_targets(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None

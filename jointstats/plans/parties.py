@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jointstats.operators.rows import column_named, status_exclusion
 from jointstats.operators.tokens import TOKEN, with_token
@@ -49,6 +50,13 @@ def valid_orders(orders: DataFrame) -> DataFrame:
     return status_exclusion(orders, "status", UNDONE_STATUSES)
 
 
+def policy_of(table_name: Column) -> Column:
+    """The agreed policy of the named table as a struct; null for a table that has none."""
+    return F.coalesce(
+        *[F.when(table_name == name, policy.to_column()) for name, policy in POLICIES.items()]
+    )
+
+
 def protect(table_name: str, table: DataFrame, allow_egress: bool = False) -> ProtectedView:
     """A table behind its agreed policy."""
     policy = replace(POLICIES[table_name], allow_egress=allow_egress)

@@ -40,6 +40,10 @@ class CohortTables:
             "transactions": provider,
         }
 
+    def read(self, table: str, cohort: Cohort) -> DataFrame:
+        """One of a cohort's stored tables."""
+        return self._owners[table][table + cohort.suffix]
+
     def generate(self, source: Shop, seed: int) -> None:
         """Replace all tables: snapshot the merchant, then derive the provider's from that."""
 
@@ -69,8 +73,8 @@ class CohortTables:
             return table.agg(F.count("*").alias("total_rows")).withColumns(absent)
 
         def summarise(cohort: Cohort) -> DataFrame:
-            stored = {name: owner[name + cohort.suffix] for name, owner in self._owners.items()}
-            return stack({name: counts(table) for name, table in stored.items()}, "table_name")
+            tables = {name: counts(self.read(name, cohort)) for name in self._owners}
+            return stack(tables, "table_name")
 
         return stack({cohort.name: summarise(cohort) for cohort in self._cohorts}, "cohort")
 

@@ -68,7 +68,7 @@ def as_payments(orders: DataFrame, seed: int) -> DataFrame:
 
 def derive_payments(orders: DataFrame, accounts: DataFrame, seed: int) -> DataFrame:
     """One payment per wallet order, made by the account with the buyer's email."""
-    keyed = foreign_key_remap(orders, accounts, "email", "provider_user_id")
+    keyed = foreign_key_remap(orders.drop("city"), accounts, "email", "provider_user_id")
     return conform(as_payments(keyed, seed), PROVIDER_SCHEMAS["provider_transactions"])
 
 

@@ -78,8 +78,8 @@ def order_totals(shop: Shop) -> DataFrame:
     `shop.users` must have one row per id. Items are summed first, so the joins see one row per
     order.
     """
-    orders = valid_orders(shop.orders)
-    totalled = orders.join(item_totals(shop.order_items), "order_id")
+    orders = valid_orders(shop.orders).select("order_id", "user_id", "status", "created_at")
+    totalled = orders.join(item_totals(shop.order_items).drop("item_rows"), "order_id")
     buyers = shop.users.select(F.col("id").alias("user_id"), "email", "city")
     return lookup_join(totalled, buyers, "user_id", hot=hot_keys(orders, "user_id")).select(
         "order_id", "user_id", "email", "city", "status", "total_price", "created_at"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from jointstats.runtime import local_frame
 from jointstats.sharing.open_share import OpenShare
-from jointstats.sharing.policy import Policy, PolicyViolation
+from jointstats.sharing.policy import POLICY_TYPE, Policy, PolicyViolation
 from jointstats.sharing.routines import Routine
 from jointstats.sharing.views import ProtectedView
 from jointstats.sources.dataset import Dataset
@@ -19,10 +19,6 @@ from jointstats.sources.schemas import conform
 
 VIEW, ROUTINE, OPEN = "view", "routine", "open"
 
-POLICY_TYPE = (
-    "struct<join_columns: array<string>, min_units: bigint, privacy_unit: string, "
-    "withheld: array<string>, allow_egress: boolean>"
-)
 LISTING_SCHEMA = (
     "listing_id string not null, owner_org string not null, kind string not null, "
     f"resource string, policy {POLICY_TYPE}, subscribers array<string>"
@@ -96,6 +92,5 @@ class Exchange:
             return OpenShare(listing.listing_id, offer.dataset)
         if listing.kind == ROUTINE:
             return offer.routines[listing.resource]
-        rules = listing.policy.asDict().items()
-        policy = Policy(**{name: tuple(v) if isinstance(v, list) else v for name, v in rules})
+        policy = Policy.from_row(listing.policy)
         return ProtectedView(f"{listing.listing_id}_view", offer.tables[listing.resource], policy)

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
+
+POLICY_TYPE = (
+    "struct<join_columns: array<string>, min_units: bigint, privacy_unit: string, "
+    "withheld: array<string>, allow_egress: boolean>"
+)
 
 
 class PolicyViolation(Exception):
@@ -37,3 +46,13 @@ class Policy:
             raise ValueError("min_units must be positive")
         if set(self.withheld) & {*self.join_columns, self.privacy_unit}:
             raise ValueError("join columns and the privacy unit cannot be withheld")
+
+    def to_column(self) -> Column:
+        """The policy as a constant of `POLICY_TYPE`."""
+        return F.from_json(F.lit(json.dumps(asdict(self))), POLICY_TYPE)
+
+    @classmethod
+    def from_row(cls, row: Row) -> Policy:
+        """The policy that a value of `POLICY_TYPE` holds."""
+        join_columns, withheld = tuple(row.join_columns), tuple(row.withheld)
+        return cls(join_columns, row.min_units, row.privacy_unit, withheld, row.allow_egress)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,14 @@ from jointstats.sharing.policy import Policy, PolicyViolation
 
 _UNIT_PREFIX = "_privacy_unit_"
 
+# Rows that must not be saved are handed out under this alias. It stays in the plan of every frame
+# that is derived from them, so the rule follows the rows through any further query.
+_VIEW_ONLY = "_view_only_result"
+
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Restricted:
-    """Rows under rules. `Restricted(df)` wraps the subscriber's own rows, which have none.
+    """Rows under rules, as they come from joining a protected view.
 
     While the threshold of some input is pending, the rows can be joined, filtered and extended but
     leave only through `aggregate`. Each threshold has its own hidden copy of its privacy unit.
@@ -112,23 +116,20 @@ class Restricted:
         released = threshold_aggregate(self._df, by, aggregates, min_units)
         return Restricted(released, self.allow_egress)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Restricted:
-        """Any further step on rows that the subscriber may see. The egress rule stays."""
-        return Restricted(step(self.rows()), self.allow_egress)
-
     def rows(self) -> DataFrame:
-        """The rows, for the subscriber to look at. Refused while a threshold is pending."""
+        """The rows as a frame that keeps the egress rule. Refused while a threshold is pending."""
         if self._min_units:
             raise PolicyViolation("rows joined to a thresholded view can only be aggregated")
-        return self._df.alias("result")
+        return self._df.alias("result" if self.allow_egress else _VIEW_ONLY)
 
 
 def restricted(rows: DataFrame | Restricted) -> Restricted:
-    """`rows` as they are if they carry rules, else wrapped as the subscriber's own."""
+    """`rows` with their rules. A frame has only the egress rule of the results it came from."""
     if isinstance(rows, Restricted):
         return rows
     if isinstance(rows, DataFrame):
-        return Restricted(rows)
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        return Restricted(rows, allow_egress=f"SubqueryAlias {_VIEW_ONLY}" not in plan)
     raise PolicyViolation("a protected view must first be joined to the subscriber's own rows")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jointstats.functions.json_values import json_kind, typed_value
-from jointstats.functions.logic import any_of
+from jointstats.functions.logic import any_of, one_row_each
 from jointstats.runtime import materialize, use_all_cores
 from jointstats.sources.dataset import Dataset
 
@@ -74,13 +74,16 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .when(any_of(misfits), "wrong_type")
     )
     record = F.struct([F.col(f"_value_{name}").alias(name) for name in schema.names])
+    # Spark would push a filter on plain columns below the parser, and parse once per condition. It
+    # cannot push one through a generator.
+    verdict = one_row_each([{"record": record, "reason": reason}])
     return (
         non_blank(lines)
         .withColumn("_json", F.try_parse_json(framed))
         .withColumns(raw)
         .withColumns(kinds)
         .withColumns(values)
-        .select(*lines.columns, record.alias("record"), reason.alias("reason"))
+        .select(*lines.columns, verdict)
     )
 
 

@@ -44,7 +44,8 @@ def usage_sessions(log: DataFrame, dataset: Dataset, gap: timedelta = SESSION_GA
     count, egress = (F.sum(name).alias(name) for name in ("query_count", "egress_queries"))
 
     def per_slot(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("subscriber_email", "listing_id", "slot").agg(first, last, count, egress)
+        by_slot = rows.groupBy("subscriber_email", "listing_id", "slot")
+        return by_slot.agg(first, last, count, egress)
 
     slots = ChangeLog(dataset / "slots", spans.schema, per_slot)
 

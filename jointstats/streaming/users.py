@@ -11,7 +11,7 @@ from jointstats.operators.classifier import Classifier
 from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.operators.versions import latest_per_key
 from jointstats.plans.agreement import MERCHANT, PROVIDER
-from jointstats.plans.modelling import tier_model
+from jointstats.plans.modelling.tier_model import LABEL, saved_or_trained, shared_demographics
 from jointstats.plans.parties import Parties, output_dataset
 from jointstats.plans.registry import job
 from jointstats.plans.sample import SAMPLE_SALT
@@ -79,9 +79,8 @@ def stream_tier_scoring(
     parties = Parties(spark, data_dir)
     provider = output_dataset(spark, output_dir) / PROVIDER
     # Every batch joins these, so they are de-duplicated and hashed only once.
-    users = materialize(tier_model.shared_demographics(parties, salt))
-    if tier_model.MODEL_NAME not in provider:
-        examples = users.join(parties.accounts(salt).select(TOKEN, tier_model.LABEL), TOKEN)
-        tier_model.save_model(tier_model.train(examples), provider)
-    accounts, model = parties.stream("provider_users"), tier_model.load_model(provider)
+    users = materialize(shared_demographics(parties, salt))
+    tiers = parties.accounts(salt).select(TOKEN, LABEL)
+    model = saved_or_trained(provider, lambda: users.join(tiers, TOKEN))
+    accounts = parties.stream("provider_users")
     return tier_scoring(accounts, users, model, salt, provider / "tier_scores").catch_up()
