@@ -24,12 +24,15 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def equivalent_sql(job: Callable[..., DataFrame]) -> str | None:
     """A DuckDB query over the source tables with the rows that the job returns by default.
 
-    It is kept in `sql/<job>.sql` beside the job's module and may use the definitions in
-    `plans/common.sql`. A job whose result is estimated, noisy or learned has none.
+    It is kept in `sql/<job>.sql` beside the job's module. A job whose result SQL cannot state, such
+    as an estimated, noisy or learned one, has none.
     """
     package = job.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_common_definitions(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_common_definitions(statement: str) -> str:
+    """A query preceded by the named subqueries of `plans/common.sql`."""
     common = (resources.files(plans) / "common.sql").read_text("utf-8")
-    return f"{common}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{common}SELECT * FROM (\n{statement})"

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jointstats.functions.times import utc_time
+
 _ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -41,9 +43,3 @@ def iso_instant(text: Column) -> Column:
     """The instant that an ISO 8601 date-time with an offset or Z names; null for other text."""
     with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"^(.{16})(?!:)", "$1:00")
     return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp_ltz"))
-
-
-def utc_time(instant: Column) -> Column:
-    """An instant as a UTC time without a zone, whatever the session's time zone is."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -17,5 +17,15 @@ def microseconds(span: timedelta) -> int:
 def epoch_microseconds(df: DataFrame, column: str) -> Column:
     """A time column of `df` as microseconds since 1970; a time without a zone is taken as UTC."""
     if isinstance(df.schema[column].dataType, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), column)
+        # `timestamp_diff` would pass through the session's zone and its daylight saving gaps.
+        return F.call_function("div", F.col(column) - _epoch(), F.lit(timedelta(microseconds=1)))
     return F.unix_micros(column)
+
+
+def utc_time(instant: Column) -> Column:
+    """An instant as a UTC time without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -5,7 +5,8 @@ hypercube method (Repsilber, "Preservation of Confidentiality in Aggregated Data
 whole box around the cell, with two coordinates in every dimension. Counts can then be moved between
 the corners of the box without changing any released number, so none of them is determined.
 
-A cell is addressed by an array with one coordinate per dimension.
+A cell has one coordinate per dimension, in the columns `at_0`, `at_1` and so on: a 64-bit hash of
+its value, or `_TOTAL`. Other points, such as the `near` and `far` corner of a box, are named alike.
 """
 
 from __future__ import annotations
@@ -16,18 +17,23 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jointstats.functions.logic import all_of, one_row_each
 from jointstats.operators.rows import expand_levels
 from jointstats.runtime import materialize
 
-_TOTAL = "total"
+_TOTAL = 0
 
-# Per line, this many hidden and this many releasable cells are tried as the opposite corner. That
-# only affects how little is hidden: the line's total is always tried too and always gives a box.
-_PARTNERS_PER_LINE = 2
+# Per line, this many hidden and this many releasable cells are tried for the far corner. That only
+# affects how little is hidden: the line's total is always tried too, and always gives a box.
+PARTNERS_PER_LINE = 8
 
 
 def suppression_pattern(
-    df: DataFrame, dimensions: Sequence[str], unit: str, min_units: int
+    df: DataFrame,
+    dimensions: Sequence[str],
+    unit: str,
+    min_units: int,
+    partners_per_line: int = PARTNERS_PER_LINE,
 ) -> DataFrame:
     """Every non-empty cell and subtotal of the table, with its number of `rows` and its `status`.
 
@@ -35,89 +41,90 @@ def suppression_pattern(
     to protect a primary one, and else 'released'. `grouped_by` lists the dimensions that a cell is
     split by, or is 'total'; the other dimensions are null.
     """
-    cells = materialize(_cube(df, dimensions, unit, min_units))
     rank = len(dimensions)
-    corners = _candidate_boxes(cells, rank).withColumn("cell", _corners("anchor", "opposite", rank))
+    if rank < 2:
+        raise ValueError("the table needs at least two dimensions")
+    at, target, near, far = (_point(name, rank) for name in ("at", "target", "near", "far"))
+    cells = materialize(_cube(df, dimensions, unit, min_units))
+    cost = F.when(F.col("small"), 0).otherwise(F.col("rows"))
     cheapest = (
-        corners.join(cells, "cell")
-        .groupBy("target", "anchor", "opposite")
-        .agg(
-            F.count("*").alias("corners"),
-            F.sum(F.when(F.col("small"), 0).otherwise(F.col("rows"))).alias("cost"),
-        )
+        _candidate_boxes(cells, rank, partners_per_line)
+        .select("*", _corners(near, far, at))
+        .join(cells, at)
+        .groupBy(*target, *near, *far)
+        .agg(F.count("*").alias("corners"), F.sum(cost).alias("cost"))
         # An empty cell may be known to be empty, and then it protects nothing.
         .where(F.col("corners") == 2**rank)
-        .groupBy("target")
-        .agg(F.min(F.struct("cost", "anchor", "opposite")).alias("box"))
+        .groupBy(*target, *near)
+        .agg(F.min(F.struct("cost", *far)).alias("box"))
+        .select(*near, "box.*")
     )
-    hidden = cheapest.select(_corners("box.anchor", "box.opposite", rank).alias("cell")).distinct()
+    hidden = cheapest.select(_corners(near, far, at)).distinct().withColumn("hidden", F.lit(True))
     status = F.when(F.col("small"), "primary").when(F.col("hidden"), "complementary")
-    return cells.join(hidden.withColumn("hidden", F.lit(True)), "cell", "left").select(
+    return cells.join(hidden, at, "left").select(
         "grouped_by", *dimensions, "rows", status.otherwise("released").alias("status")
     )
 
 
+def _point(name: str, rank: int) -> list[str]:
+    return [f"{name}_{axis}" for axis in range(rank)]
+
+
+def _corners(one: Sequence[str], opposite: Sequence[str], names: Sequence[str]) -> Column:
+    """A generator of all corners of the box between two points."""
+    corners = product(*zip(one, opposite))
+    return one_row_each(dict(zip(names, map(F.col, corner))) for corner in corners)
+
+
 def _cube(df: DataFrame, dimensions: Sequence[str], unit: str, min_units: int) -> DataFrame:
     subsets = [
         [name for name, kept in zip(dimensions, choice) if kept]
         for choice in product((True, False), repeat=len(dimensions))
     ]
-    levels = {",".join(subset) or _TOTAL: subset for subset in subsets}
+    levels = {",".join(subset) or "total": subset for subset in subsets}
 
     def coordinate(name: str) -> Column:
         is_split = F.col("grouped_by").isin([level for level in levels if name in levels[level]])
-        return F.when(is_split, F.to_json(F.array(name))).otherwise(_TOTAL)
+        return F.when(is_split, F.xxhash64(name)).otherwise(_TOTAL)
 
     return (
         expand_levels(df.select(*dimensions, unit), levels, "grouped_by")
         .groupBy("grouped_by", *dimensions)
         .agg(F.count("*").alias("rows"), (F.count_distinct(unit) < min_units).alias("small"))
-        .withColumn("cell", F.array([coordinate(name) for name in dimensions]))
+        .withColumns(dict(zip(_point("at", len(dimensions)), map(coordinate, dimensions))))
     )
 
 
-def _corners(one: str, opposite: str, rank: int) -> Column:
-    """A generator of all corners of the box between two cells."""
-    sides = [(F.col(one)[axis], F.col(opposite)[axis]) for axis in range(rank)]
-    return F.explode(F.array([F.array(*corner) for corner in product(*sides)]))
-
-
-def _line(cell: str, axis: int, rank: int) -> Column:
-    """The line through a cell along one dimension, named by the cell that holds its total."""
-    return F.array([F.lit(_TOTAL) if at == axis else F.col(cell)[at] for at in range(rank)])
-
-
-def _candidate_boxes(cells: DataFrame, rank: int) -> DataFrame:
-    """Boxes from an innermost `anchor` cell to an `opposite` one, around each small `target`."""
-    innermost = cells.where(~F.array_contains("cell", _TOTAL))
-    # A small subtotal is anchored at the largest cell below it, which is small as well.
-    anchors = (
+def _candidate_boxes(cells: DataFrame, rank: int, partners_per_line: int) -> DataFrame:
+    """Boxes from an innermost `near` cell to a `far` one that have a small `target` as a corner."""
+    at, top, target, near, far = (
+        _point(name, rank) for name in ("at", "top", "target", "near", "far")
+    )
+    innermost = cells.where(all_of(F.col(axis) != _TOTAL for axis in at))
+    # A small subtotal starts from the largest cell below it, which is small as well.
+    boxes = (
         innermost.where("small")
-        .withColumn("top", F.lit([_TOTAL] * rank))
-        .withColumn("target", _corners("cell", "top", rank))
-        .groupBy("target")
-        .agg(F.max(F.struct("rows", "cell"))["cell"].alias("anchor"))
+        .withColumns(dict.fromkeys(top, F.lit(_TOTAL).cast("long")))
+        .select("*", _corners(at, top, target))
+        .join(cells.where("small").select(at).toDF(*target), target, "left_semi")
+        .groupBy(target)
+        .agg(F.max(F.struct("rows", *at)).alias("largest"))
+        .select(*target, *[F.col("largest")[old].alias(new) for old, new in zip(at, near)])
     )
-    small = cells.where("small").select(F.col("cell").alias("target"))
-    boxes = anchors.join(small, "target", "left_semi")
-
     # Hidden cells cost nothing, and large ones are likelier to have non-empty neighbours.
     preference = F.when(F.col("small"), -F.col("rows")).otherwise(F.col("rows"))
-    place = F.row_number().over(Window.partitionBy("line", "small").orderBy(preference, "cell"))
+    neighbours = innermost.withColumnsRenamed(dict(zip(at, near)))
     for axis in range(rank):
+        line = near[:axis] + near[axis + 1 :]
+        in_line = Window.partitionBy(*line, "small").orderBy(preference, near[axis])
         partners = (
-            innermost.withColumn("line", _line("cell", axis, rank))
-            .withColumn("place", place)
-            .where(F.col("place") <= _PARTNERS_PER_LINE)
-            .groupBy("line")
-            .agg(F.collect_list(F.col("cell")[axis]).alias("partners"))
-        )
-        siblings = F.array_except("partners", F.array(F.col("anchor")[axis]))
-        siblings = F.when(F.col("target")[axis] != _TOTAL, siblings).otherwise(F.array())
-        boxes = (
-            boxes.join(partners, _line("anchor", axis, rank) == F.col("line"))
-            .withColumn(f"side_{axis}", F.explode(F.array_append(siblings, _TOTAL)))
-            .drop("line", "partners")
+            neighbours.withColumn("place", F.row_number().over(in_line))
+            .where(F.col("place") <= partners_per_line)
+            .groupBy(line)
+            .agg(F.collect_list(near[axis]).alias("partners"))
         )
-    opposite = F.array([f"side_{axis}" for axis in range(rank)])
-    return boxes.select("target", "anchor", opposite.alias("opposite"))
+        siblings = F.array_remove("partners", F.col(near[axis]))
+        siblings = F.when(F.col(target[axis]) != _TOTAL, siblings).otherwise(F.array())
+        choice = F.explode(F.concat(siblings, F.lit([_TOTAL])))
+        boxes = boxes.join(partners, line).withColumn(far[axis], choice).drop("partners")
+    return boxes

@@ -2,9 +2,8 @@ WITH RECURSIVE dealings AS (
     SELECT DISTINCT provider_user_id AS account, user_id
     FROM payments JOIN merchant_orders USING (order_id) WHERE user_id IS NOT NULL
 ),
-links AS (
-    SELECT DISTINCT a.account, b.account AS other FROM dealings a JOIN dealings b USING (user_id)
-),
+spokes AS (SELECT account, min(account) OVER (PARTITION BY user_id) AS other FROM dealings),
+links AS (SELECT account, other FROM spokes UNION SELECT other, account FROM spokes),
 reached(account, origin) AS (
     SELECT account, account FROM dealings
     UNION

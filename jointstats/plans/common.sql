@@ -105,13 +105,6 @@ payment_lines AS (
 ),
 
 -- Every text cell with each detector's matches, and whether each match passes its check.
-detectors(detector, pattern) AS (
-    VALUES ('email', '[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'),
-        ('card', '[0-9]{4}([ -]?[0-9]{4}){3}'),
-        ('phone', '\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}-?[0-9]{4}'),
-        ('ipv4', '[0-9]{1,3}(\.[0-9]{1,3}){3}'),
-        ('health_id', 'MRN-[0-9]{7}')
-),
 text_cells AS (
     SELECT 'merchant_users' AS table_name, column_name, cell FROM merchant_users
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
@@ -128,6 +121,22 @@ text_cells AS (
     UNION ALL BY NAME
     SELECT 'documents' AS table_name, 'text' AS column_name, text AS cell, source FROM documents
 ),
+matched_cells AS (
+    SELECT *, 'email' AS detector, '[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]+\.[A-Za-z]{2,}' AS pattern,
+        regexp_extract_all(cell, pattern) AS hits FROM text_cells
+    UNION ALL
+    SELECT *, 'card', '[0-9]{4}([ -]?[0-9]{4}){3}' AS pattern,
+        regexp_extract_all(cell, pattern) FROM text_cells
+    UNION ALL
+    SELECT *, 'phone', '\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}-?[0-9]{4}' AS pattern,
+        regexp_extract_all(cell, pattern) FROM text_cells
+    UNION ALL
+    SELECT *, 'ipv4', '[0-9]{1,3}(\.[0-9]{1,3}){3}' AS pattern,
+        regexp_extract_all(cell, pattern) FROM text_cells
+    UNION ALL
+    SELECT *, 'health_id', 'MRN-[0-9]{7}' AS pattern,
+        regexp_extract_all(cell, pattern) FROM text_cells
+),
 checked_cells AS (
     SELECT *, list_transform(hits, lambda hit: CASE detector
         WHEN 'card' THEN list_sum(list_transform(
@@ -136,7 +145,7 @@ checked_cells AS (
                 ELSE digit::INT * 2 % 10 + digit::INT // 5 END)) % 10 = 0
         WHEN 'ipv4' THEN list_max(string_split(hit, '.')::INT[]) <= 255
         ELSE true END) AS accepted
-    FROM (SELECT *, regexp_extract_all(cell, pattern) AS hits FROM text_cells, detectors)
+    FROM matched_cells
 ),
 scanned_cells AS (
     SELECT *, coalesce(len(list_filter(accepted, lambda passed: passed)), 0) AS found

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from jointstats.sharing.policy import PolicyViolation
-from jointstats.sharing.restricted import Restricted, restricted
+from jointstats.sharing.restricted import Restricted, is_view_only, restricted
 from jointstats.sources.dataset import Dataset
 
 
 def exportable(result: DataFrame | Restricted) -> DataFrame:
     """The rows of a result, provided that every share behind it allows egress."""
-    result = restricted(result)
-    if not result.allow_egress:
+    rows = restricted(result).rows()
+    if is_view_only(rows):
         raise PolicyViolation("an input share does not allow its results to be saved")
-    return result.rows()
+    return rows
 
 
 def export(

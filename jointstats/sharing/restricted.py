@@ -8,30 +8,35 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 
 from jointstats.functions.logic import all_of
-from jointstats.operators.rows import expand_levels
+from jointstats.operators.rows import column_named, expand_levels
 from jointstats.operators.thresholds import threshold_aggregate
 from jointstats.runtime import materialize
 from jointstats.sharing.measures import Measure
-from jointstats.sharing.policy import Policy, PolicyViolation
+from jointstats.sharing.policy import PolicyViolation
 
 _UNIT_PREFIX = "_privacy_unit_"
+_VIEW_ONLY = "_view_only"
 
-# Rows that must not be saved are handed out under this alias. It stays in the plan of every frame
-# that is derived from them, so the rule follows the rows through any further query.
-_VIEW_ONLY = "_view_only_result"
+
+def view_only(df: DataFrame) -> DataFrame:
+    """Mark rows as not to be saved. The mark is an alias, so it stays in every derived plan."""
+    return df.alias(_VIEW_ONLY)
+
+
+def is_view_only(df: DataFrame) -> bool:
+    """Whether any input of the frame is marked `view_only`."""
+    return f"SubqueryAlias {_VIEW_ONLY}" in df._jdf.queryExecution().analyzed().toString()
 
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Restricted:
-    """Rows under rules, as they come from joining a protected view.
+    """Rows that come from joining protected views.
 
     While the threshold of some input is pending, the rows can be joined, filtered and extended but
     leave only through `aggregate`. Each threshold has its own hidden copy of its privacy unit.
-    `allow_egress` holds only if it holds for every input, and survives aggregation.
     """
 
     _df: DataFrame
-    allow_egress: bool = True
     _min_units: Mapping[str, int] = field(default_factory=dict)
     _unjoinable: frozenset[str] = frozenset()
 
@@ -40,14 +45,16 @@ class Restricted:
         """The names of the columns that a query can use."""
         return [name for name in self._df.columns if name not in self._min_units]
 
-    def under(self, policy: Policy) -> Restricted:
-        """The same rows, now bound by `policy` as well."""
-        df, min_units = self._df, dict(self._min_units)
-        if policy.privacy_unit:
-            unit = f"{_UNIT_PREFIX}{len(min_units)}"
-            df, min_units[unit] = df.withColumn(unit, df[policy.privacy_unit]), policy.min_units
-        unjoinable = self._unjoinable | (_folded(self.columns) - _folded(policy.join_columns))
-        return Restricted(df, self.allow_egress and policy.allow_egress, min_units, unjoinable)
+    def joinable_only_on(self, columns: Collection[str]) -> Restricted:
+        """The same rows, with joins on any other of their columns refused from now on."""
+        others = _folded(self.columns) - _folded(columns)
+        return replace(self, _unjoinable=self._unjoinable | others)
+
+    def with_threshold(self, privacy_unit: str, min_units: int) -> Restricted:
+        """The same rows, with one more threshold pending."""
+        unit = f"{_UNIT_PREFIX}{len(self._min_units)}"
+        df = self._df.withColumn(unit, column_named(privacy_unit))
+        return replace(self, _df=df, _min_units={**self._min_units, unit: min_units})
 
     def join(self, other: DataFrame | Restricted, on: str | Sequence[str]) -> Restricted:
         """The inner equality join, under the rules of both sides."""
@@ -63,12 +70,8 @@ class Restricted:
             for number, unit in enumerate(other._min_units, len(self._min_units))
         }
         right = other._df.toDF(*[units.get(name, name) for name in other._df.columns])
-        return Restricted(
-            self._df.join(right, keys),
-            self.allow_egress and other.allow_egress,
-            {**self._min_units, **{units[unit]: k for unit, k in other._min_units.items()}},
-            unjoinable,
-        )
+        min_units = {**self._min_units, **{units[unit]: k for unit, k in other._min_units.items()}}
+        return Restricted(self._df.join(right, keys), min_units, unjoinable)
 
     def where(self, condition: Column) -> Restricted:
         """The rows that meet a condition."""
@@ -93,7 +96,8 @@ class Restricted:
 
     def computed_once(self) -> Restricted:
         """The same rows, kept in the operator's scratch space for a query that reads them twice."""
-        return replace(self, _df=materialize(self._df))
+        stored = materialize(self._df)
+        return replace(self, _df=view_only(stored) if is_view_only(self._df) else stored)
 
     def aggregate(
         self, by: Sequence[str], measures: Mapping[str, Measure], threshold: int | None = None
@@ -113,23 +117,21 @@ class Restricted:
                 raise PolicyViolation(f"threshold {threshold} is below the policy's {required}")
             min_units = dict.fromkeys(min_units, threshold)
         aggregates = {name: measure.column() for name, measure in measures.items()}
-        released = threshold_aggregate(self._df, by, aggregates, min_units)
-        return Restricted(released, self.allow_egress)
+        return Restricted(threshold_aggregate(self._df, by, aggregates, min_units))
 
     def rows(self) -> DataFrame:
         """The rows as a frame that keeps the egress rule. Refused while a threshold is pending."""
         if self._min_units:
             raise PolicyViolation("rows joined to a thresholded view can only be aggregated")
-        return self._df.alias("result" if self.allow_egress else _VIEW_ONLY)
+        return self._df
 
 
 def restricted(rows: DataFrame | Restricted) -> Restricted:
-    """`rows` with their rules. A frame has only the egress rule of the results it came from."""
+    """`rows` as they are if they carry rules, else wrapped as rows that the subscriber may see."""
     if isinstance(rows, Restricted):
         return rows
     if isinstance(rows, DataFrame):
-        plan = rows._jdf.queryExecution().analyzed().toString()
-        return Restricted(rows, allow_egress=f"SubqueryAlias {_VIEW_ONLY}" not in plan)
+        return Restricted(rows)
     raise PolicyViolation("a protected view must first be joined to the subscriber's own rows")
 
 

@@ -12,7 +12,7 @@ from jointstats.operators.joins import list_overlap
 from jointstats.operators.rows import project_except, quoted
 from jointstats.operators.versions import distinct_rows
 from jointstats.sharing.policy import Policy, PolicyViolation
-from jointstats.sharing.restricted import Restricted, restricted
+from jointstats.sharing.restricted import Restricted, restricted, view_only
 
 
 class ProtectedView:
@@ -23,7 +23,8 @@ class ProtectedView:
             raise ValueError(f"{name} lacks the policy's columns {sorted(missing)}")
         self.name = name
         self.policy = policy
-        self._rows = project_except(table, policy.withheld)
+        shared = project_except(table, policy.withheld)
+        self._rows = shared if policy.allow_egress else view_only(shared)
 
     @property
     def columns(self) -> list[str]:
@@ -44,20 +45,26 @@ class ProtectedView:
         """The subscriber's rows joined to the view's, on columns that the policy allows."""
         if how != "inner":
             raise PolicyViolation(f"{self.name} allows only an inner join")
-        keys = self._allowed(on)
-        return restricted(own).join(Restricted(self._rows).under(self.policy), keys)
+        keys, own = self._allowed(on), restricted(own)
+        shared = Restricted(self._rows).joinable_only_on(self.policy.join_columns)
+        unit, min_units = self.policy.privacy_unit, self.policy.min_units
+        if unit in keys:
+            # Copied after the join, the unit is not shuffled twice, and Spark knows that the rows
+            # are already partitioned by it when it comes to counting distinct units.
+            return own.join(shared, keys).with_threshold(unit, min_units)
+        return own.join(shared.with_threshold(unit, min_units) if unit else shared, keys)
 
     def overlap(self, own: DataFrame, on: str) -> Restricted:
         """The distinct keys that both the subscriber's rows and the view hold."""
         self._allow_key_lookup(on)
-        return Restricted(list_overlap(own, self._rows, on), self.policy.allow_egress)
+        return Restricted(list_overlap(own, self._rows, on))
 
     def mark_overlap(self, own: DataFrame, on: str, flag: str) -> Restricted:
         """The subscriber's rows with a `flag` for those in the `overlap`. It shows nothing more."""
         self._allow_key_lookup(on)
         present = distinct_rows(self._rows, on).withColumn(flag, F.lit(True))
         marked = own.join(present, on, "left").withColumn(flag, F.isnotnull(flag))
-        return Restricted(marked, self.policy.allow_egress)
+        return Restricted(marked)
 
     def rows(self) -> NoReturn:
         """Always refused: a protected view cannot be read on its own."""

@@ -1,5 +1,7 @@
 """Running SQL over the source tables, and comparing results as multisets."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -8,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from jointstats.catalog import with_common_definitions
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB query in which each table of the folder is a view."""
@@ -18,6 +22,18 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def query(statement: str, data_dir: str | Path) -> list[dict]:
+    """The rows of a DuckDB query that may use the definitions common to the jobs' SQL."""
+    return run_sql(with_common_definitions(statement), data_dir).to_pylist()
+
+
+def plan_of(df: DataFrame) -> str:
+    """All stages of the frame's query plan, as `explain` prints them."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain(extended=True)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and types, and the same rows up to order and rounding."""
     actual, expected = (_as_arrow(table) for table in (actual, expected))
