@@ -14,8 +14,8 @@ class Detector:
     """One type of sensitive value.
 
     Its findings in a text are the leftmost, greedy, non-overlapping matches of `pattern` that pass
-    `check`. The pattern is a Java regular expression that cannot match empty text. `marker` is
-    text that every match contains; values without it skip the slower pattern.
+    `check`. The pattern is a Java regular expression that cannot match empty text. Every match
+    contains `marker` and has `min_length` characters; other values skip the slower pattern.
     """
 
     name: str
@@ -23,6 +23,7 @@ class Detector:
     pattern: str
     marker: str = ""
     check: Callable[[Column], Column] | None = None
+    min_length: int = 1
 
     @property
     def placeholder(self) -> str:
@@ -32,7 +33,8 @@ class Detector:
     def matches(self, text: Column) -> Column:
         """The pattern's matches, before the check. Null text has none."""
         found = F.regexp_extract_all(text, F.lit(self.pattern), 0)
-        return F.when(text.contains(self.marker), found).otherwise(F.array())
+        promising = (F.octet_length(text) >= self.min_length) & text.contains(self.marker)
+        return F.when(promising, found).otherwise(F.array())
 
     def gaps(self, text: Column) -> Column:
         """The text before each match, and last the text after all of them."""
@@ -47,7 +49,7 @@ class Detector:
         return F.size(F.filter(matches, self.accepts) if self.check else matches)
 
 
-def _passes_luhn_check(match: Column) -> Column:
+def _passes_luhn(match: Column) -> Column:
     return F.call_function("luhn_check", F.translate(match, " -", ""))
 
 
@@ -58,7 +60,7 @@ def _has_only_octets(match: Column) -> Column:
 # The built-in detectors, in the order in which redaction applies them.
 DETECTORS = (
     Detector("email", "personal", r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", "@"),
-    Detector("card", "financial", r"[0-9]{4}([ -]?[0-9]{4}){3}", check=_passes_luhn_check),
+    Detector("card", "financial", r"[0-9]{4}([ -]?[0-9]{4}){3}", check=_passes_luhn, min_length=16),
     Detector("phone", "personal", r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}-?[0-9]{4}", "+"),
     Detector("ipv4", "personal", r"[0-9]{1,3}(\.[0-9]{1,3}){3}", ".", _has_only_octets),
     Detector("health_id", "health", r"MRN-[0-9]{7}", "MRN-"),

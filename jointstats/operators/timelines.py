@@ -18,25 +18,32 @@ def time_slot(df: DataFrame, time: str, span: timedelta) -> Column:
 
 
 def trailing_count(df: DataFrame, key: str, time: str, span: timedelta, name: str) -> DataFrame:
-    """Count, for each row, its key's rows from `span` before it up to its own time, inclusive.
+    """For each key and time that occurs, the key's rows from `span` before up to then, inclusive.
 
-    Rows without a time are left out. A sliding frame would recount its rows at every step. Here a
-    row enters the count in its own slot and leaves it in the next, so the count is the previous
-    slot's size plus a running sum of entries and exits.
+    Rows of one instant are added up first. A sliding frame would then recount its rows at every
+    step. Here they enter the count in their own slot and leave it in the next, so the count is the
+    previous slot's size plus a running sum of entries and exits.
     """
     length = microseconds(span)
     moment, slot = epoch_microseconds(df, time), time_slot(df, time, span)
     events = one_row_each(
         [
-            {"_slot": slot, "_moment": moment, "_step": 1},
-            {"_slot": slot + length, "_moment": moment + length + 1, "_step": -1},
+            {"slot": slot, "moment": moment, "step": F.col("count")},
+            {"slot": slot + length, "moment": moment + length + 1, "step": -F.col("count")},
         ]
     )
-    until_now = Window.partitionBy(key, "_slot").orderBy("_moment")
+    until_now = Window.partitionBy(key, "slot").orderBy("moment")
     whole_slot = until_now.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.count_if(F.col("_step") < 0).over(whole_slot) + F.sum("_step").over(until_now)
-    counted = df.where(F.isnotnull(time)).select("*", events).withColumn(name, count)
-    return counted.where(F.col("_step") > 0).drop("_slot", "_moment", "_step")
+    from_previous_slot = F.sum(F.greatest(-F.col("step"), F.lit(0))).over(whole_slot)
+    return (
+        df.where(F.isnotnull(time))
+        .groupBy(key, time)
+        .count()
+        .select(key, time, events)
+        .withColumn(name, from_previous_slot + F.sum("step").over(until_now))
+        .where(F.col("step") > 0)
+        .select(key, time, name)
+    )
 
 
 def number_sessions(

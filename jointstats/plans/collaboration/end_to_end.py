@@ -18,14 +18,13 @@ from jointstats.plans.agreement import (
     MERCHANT,
     POLICIES,
     PROVIDER,
-    SEED,
     TRAINING,
     Cohort,
 )
 from jointstats.plans.collaboration.overlaps import enrich_accounts
 from jointstats.plans.collaboration.segments import count_by_verification, spend_by_tier
 from jointstats.plans.parties import Parties, output_dataset, protect
-from jointstats.plans.preparation.cohorts import CohortTables
+from jointstats.plans.preparation.cohorts import build_cohorts
 from jointstats.plans.preparation.snapshots import Shop, cohort_orders
 from jointstats.plans.registry import job
 from jointstats.plans.sample import SAMPLE_SALT
@@ -87,9 +86,8 @@ def cohort_rehearsal(
     row per analysis and released group, with its number of orders, accounts or customers.
     """
     output = output_dataset(spark, output_dir)
-    tables = CohortTables(output / MERCHANT, output / PROVIDER, [cohort])
-    tables.generate(Shop.from_sources(Parties(spark, data_dir)), SEED)
-    tables.tokenise(salt)
+    source = Shop.from_sources(Parties(spark, data_dir))
+    tables = build_cohorts(source, output / MERCHANT, output / PROVIDER, salt, cohorts=[cohort])
     orders, own_accounts = tables.read("orders", cohort), tables.read("provider_users", cohort)
     users = tables.read("users", cohort).withColumnRenamed("id", "user_id")
     accounts = protect("provider_users", own_accounts)

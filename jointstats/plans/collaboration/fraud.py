@@ -91,11 +91,10 @@ def payment_bursts(
     account, time = "provider_user_id", "transaction_timestamp"
     payments = parties.payments(account, time)
     counted = trailing_count(payments, account, time, timedelta(minutes=minutes), "recent_payments")
-    return (
-        counted.where(F.col("recent_payments") >= min_payments)
-        .join(parties["provider_users"].select(account, "is_verified_user"), account, "left")
-        .select(*counted.columns, "is_verified_user")
-    )
+    flags = parties["provider_users"].select(account, "is_verified_user")
+    bursts = counted.where(F.col("recent_payments") >= min_payments).join(flags, account, "left")
+    in_bursts = payments.join(bursts, [account, time])
+    return in_bursts.select(*payments.columns, "recent_payments", "is_verified_user")
 
 
 @job

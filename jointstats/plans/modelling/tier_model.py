@@ -56,14 +56,14 @@ def train(examples: DataFrame | Restricted, features: Features = DEMOGRAPHICS) -
     return fit_classifier(labelled(exportable(examples)), LABEL, features)
 
 
-def save_model(model: Classifier, dataset: Dataset) -> None:
-    """Create or replace the dataset's tier classifier."""
-    dataset.write(MODEL_NAME, model.to_frame(dataset.spark))
+def save_model(model: Classifier, dataset: Dataset, name: str = MODEL_NAME) -> None:
+    """Create or replace a named classifier."""
+    dataset.write(name, model.to_frame(dataset.spark))
 
 
-def load_model(dataset: Dataset) -> Classifier:
-    """The dataset's saved tier classifier."""
-    return Classifier.from_frame(dataset[MODEL_NAME])
+def load_model(dataset: Dataset, name: str = MODEL_NAME) -> Classifier:
+    """The classifier saved under a name."""
+    return Classifier.from_frame(dataset[name])
 
 
 def saved_or_trained(dataset: Dataset, examples: Callable[[], DataFrame]) -> Classifier:

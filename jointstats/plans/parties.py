@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -19,10 +20,14 @@ from jointstats.sharing.views import ProtectedView
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.tables import SourceTables
 
+logger = logging.getLogger(__name__)
+
 
 def output_dataset(spark: SparkSession, output_dir: str | None) -> Dataset:
     """Where a job stores its tables: `output_dir`, or else a new folder in the shared folder."""
-    return Dataset(spark, output_dir or scratch_folder(spark, "output").path)
+    dataset = Dataset(spark, output_dir or scratch_folder(spark, "output").path)
+    logger.info("storing tables under %s", dataset.folder.path)
+    return dataset
 
 
 def current_users(users: DataFrame, *columns: str) -> DataFrame:

@@ -79,6 +79,30 @@ class CohortTables:
         return stack({cohort.name: summarise(cohort) for cohort in self._cohorts}, "cohort")
 
 
+def build_cohorts(
+    source: Shop,
+    merchant: Dataset,
+    provider: Dataset,
+    salt: str,
+    step: str = "all",
+    cohorts: Sequence[Cohort] = COHORTS,
+    seed: int = SEED,
+) -> CohortTables:
+    """Run one of the `STEPS`, keeping each party's tables in its own dataset.
+
+    Every table is replaced as a whole, so a run that was stopped is finished by running it again.
+    """
+    if step not in STEPS:
+        raise ValueError(f"step must be one of {', '.join(STEPS)}")
+    require_secret(salt, "salt")
+    tables = CohortTables(merchant, provider, cohorts)
+    if step != "hash":
+        tables.generate(source, seed)
+    if step != "generate":
+        tables.tokenise(salt)
+    return tables
+
+
 @job
 def cohort_build(
     spark: SparkSession,
@@ -96,14 +120,6 @@ def cohort_build(
     `step` is 'generate', 'hash' for tables generated earlier, or 'all'. Returns the row and token
     counts of the stored tables.
     """
-    if step not in STEPS:
-        raise ValueError(f"step must be one of {', '.join(STEPS)}")
-    if step != "generate":
-        require_secret(salt, "salt")
+    source = Shop.from_sources(SourceTables(spark, data_dir))
     merchant, provider = output_dataset(spark, merchant_dir), output_dataset(spark, provider_dir)
-    tables = CohortTables(merchant, provider, cohorts)
-    if step != "hash":
-        tables.generate(Shop.from_sources(SourceTables(spark, data_dir)), seed)
-    if step != "generate":
-        tables.tokenise(salt)
-    return tables.summary()
+    return build_cohorts(source, merchant, provider, salt, step, cohorts, seed).summary()

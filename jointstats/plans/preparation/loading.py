@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from jointstats.sources.jsonl import load_files, non_blank, parse_lines, read_li
 from jointstats.sources.schemas import conform
 from jointstats.sources.tables import SourceTables
 
-logger = logging.getLogger(__name__)
-
 LANDING_TABLE = "provider_load_lines"
 
 # Of several lines for one key, the last in this order wins.
@@ -127,9 +123,7 @@ def _rebuild(
     else:
         lines = lines_for(SourceTables(spark, data_dir)[LANDING_TABLE], table)
     dataset = output_dataset(spark, output_dir) / PROVIDER
-    load = load_files(lines, PROVIDER_SCHEMAS[table], dataset, table)
-    logger.info("loaded %d rows into %s; see %s_rejected_files", load.loaded_rows, table, table)
-    return load.table
+    return load_files(lines, PROVIDER_SCHEMAS[table], dataset, table)
 
 
 def _merge_landed(sources: SourceTables, dataset: Dataset, table: str) -> DataFrame:

@@ -23,7 +23,7 @@ from jointstats.plans.preparation.snapshots import valid_order_totals
 from jointstats.plans.registry import job
 from jointstats.runtime import materialize
 from jointstats.sources.dataset import Dataset
-from jointstats.sources.schemas import conform
+from jointstats.sources.schemas import rebuild_table
 from jointstats.sources.tables import SourceTables
 
 logger = logging.getLogger(__name__)
@@ -49,14 +49,13 @@ def derive_accounts(orders: DataFrame, seed: int) -> DataFrame:
     """
     email = F.col("email")
     people = extract_entities(orders, "email", ["city"], "order_id")
-    accounts = dense_ids(people, "email", "provider_user_id", seed).withColumns(
+    return dense_ids(people, "email", "provider_user_id", seed).withColumns(
         {
             "date_of_birth": synthetic_date(email, FIRST_BIRTH_DATE, LAST_BIRTH_DATE, "dob", seed),
             "account_tier": synthetic_choice(email, TIERS, "tier", seed),
             "is_verified_user": synthetic_choice(email, (True, False), "kyc", seed),
         }
     )
-    return conform(accounts, PROVIDER_SCHEMAS["provider_users"])
 
 
 def as_payments(orders: DataFrame, seed: int) -> DataFrame:
@@ -69,12 +68,13 @@ def as_payments(orders: DataFrame, seed: int) -> DataFrame:
 def derive_payments(orders: DataFrame, accounts: DataFrame, seed: int) -> DataFrame:
     """One payment per wallet order, made by the account with the buyer's email."""
     keyed = foreign_key_remap(orders.drop("city"), accounts, "email", "provider_user_id")
-    return conform(as_payments(keyed, seed), PROVIDER_SCHEMAS["provider_transactions"])
+    return as_payments(keyed, seed)
 
 
 def write_accounts(orders: DataFrame, seed: int, dataset: Dataset, suffix: str = "") -> DataFrame:
     """Replace the provider's `provider_users` by the accounts behind the wallet's orders."""
-    return _write_counted(dataset, f"provider_users{suffix}", derive_accounts(orders, seed))
+    schema = PROVIDER_SCHEMAS["provider_users"]
+    return rebuild_table(dataset, f"provider_users{suffix}", derive_accounts(orders, seed), schema)
 
 
 def write_partner_tables(
@@ -83,7 +83,8 @@ def write_partner_tables(
     """Replace the provider's `provider_users` and `transactions`, and return the latter."""
     orders = wallet_orders(totals, seed)
     payments = derive_payments(orders, write_accounts(orders, seed, dataset, suffix), seed)
-    return _write_counted(dataset, f"transactions{suffix}", payments)
+    schema = PROVIDER_SCHEMAS["provider_transactions"]
+    return rebuild_table(dataset, f"transactions{suffix}", payments, schema)
 
 
 @job
@@ -111,9 +112,3 @@ def order_exact_sample(
     """Draw a repeatable sample of an exact fraction of all orders, by default half."""
     orders = SourceTables(spark, data_dir)["merchant_orders"]
     return exact_sample(orders, fraction, "order_id", seed).rows
-
-
-def _write_counted(dataset: Dataset, name: str, rows: DataFrame) -> DataFrame:
-    table = dataset.write(name, rows)
-    logger.info("wrote %d rows to %s", table.count(), name)
-    return table

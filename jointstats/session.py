@@ -22,6 +22,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application with one user needs no class loader per session, which slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

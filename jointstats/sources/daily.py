@@ -40,9 +40,8 @@ class DailyTables:
 
     def commit(self, load: Dataset, days: Collection[date], replace: bool) -> None:
         """Make the rows of `load` part of `days`, in place of or in addition to the stored ones."""
-        name = load.folder.path.rpartition("/")[2]
         entries = [entry for entry in self._manifest() if not (replace and entry[0] in days)]
-        entries += [(day, name) for day in days]
+        entries += [(day, load.folder.name) for day in days]
         manifest = local_frame(self.dataset.spark, entries, "day date, load string")
         self.dataset.write(_MANIFEST, manifest.coalesce(1))
 

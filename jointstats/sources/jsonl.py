@@ -9,7 +9,6 @@ that each value was written with. Lines come as a table with `file_name` and `li
 from __future__ import annotations
 
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +18,11 @@ from jointstats.functions.json_values import json_kind, typed_value
 from jointstats.functions.logic import any_of, one_row_each
 from jointstats.runtime import materialize, use_all_cores
 from jointstats.sources.dataset import Dataset
+from jointstats.sources.schemas import rebuild_table
 
 _END_OF_LINE = uuid.uuid4().hex
 
 
-class Load(NamedTuple):
-    """A rebuilt table, its row count, and each rejected file with its number of bad lines."""
-
-    table: DataFrame
-    loaded_rows: int
-    rejected_files: DataFrame
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files at or below `path`."""
     text = spark.read.text(str(path), recursiveFileLookup=True)
@@ -99,13 +91,12 @@ def split_lines(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFr
     return good, parsed.where(is_bad).drop("record")
 
 
-def load_files(lines: DataFrame, schema: StructType, dataset: Dataset, name: str) -> Load:
-    """Replace a table by the records of the files that have no bad line.
+def load_files(lines: DataFrame, schema: StructType, dataset: Dataset, name: str) -> DataFrame:
+    """Replace a table by the records of the files that have no bad line, and return it.
 
-    The other files are named in the table `<name>_rejected_files`.
+    The other files are named in the table `<name>_rejected_files`, with their `bad_lines`.
     """
     good, bad = split_lines(lines.select("file_name", "line_text"), schema)
     bad_files = bad.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
     rejected = dataset.write(f"{name}_rejected_files", bad_files)
-    table = dataset.write(name, good.join(rejected, "file_name", "left_anti").select(schema.names))
-    return Load(table, table.count(), rejected)
+    return rebuild_table(dataset, name, good.join(rejected, "file_name", "left_anti"), schema)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from jointstats.sources.dataset import Dataset
+
+logger = logging.getLogger(__name__)
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, in its order and types.
@@ -16,6 +22,17 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([_conformed(field) for field in schema])
 
 
+def rebuild_table(dataset: Dataset, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """Replace a table by rows of its declared schema, report their number, and return the table.
+
+    No rows leave an empty table with the declared types. A null in a required field fails the write
+    and leaves the table as it was.
+    """
+    table = dataset.write(name, conform(rows, schema))
+    logger.info("wrote %d rows to %s", table.count(), name)
+    return table
+
+
 def _conformed(field: StructField) -> Column:
     value = F.col(field.name).cast(field.dataType)
     if not field.nullable:

@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
         file_system, path = self._resolve()

@@ -51,12 +51,21 @@ class ChangeLog:
         parts = self._parts() or [local_frame(self._dataset.spark, [], self._schema)]
         return self._fold(union_all(parts))
 
+    def superseded(self) -> list[str]:
+        """The folders of the parts that neither a reader nor a repeated batch needs any more."""
+        names = self._dataset.folder.names()
+        oldest_needed = min(self._part_names(before=max(names, default="")), default="")
+        return [(self._dataset.folder / name).path for name in names if name < oldest_needed]
+
     def _parts(self, before: str | None = None) -> list[DataFrame]:
+        return [self._dataset[name] for name in self._part_names(before)]
+
+    def _part_names(self, before: str | None) -> list[str]:
         """The recorded parts from the newest back to the last whole table."""
-        parts = []
+        names = []
         for name in reversed(self._dataset.folder.names()):
             if (before is None or name < before) and name in self._dataset:
-                parts.append(self._dataset[name])
+                names.append(name)
                 if name.endswith(_WHOLE):
                     break
-        return parts
+        return names

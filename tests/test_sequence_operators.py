@@ -68,7 +68,7 @@ def test_trailing_counts_include_both_ends_in_any_session_zone(frame, configure,
         events.append((chance.choice(SKEWED_KEYS), start + offset))
     expected = [
         (key, at, sum(other == key and at - span <= then <= at for other, then in events))
-        for key, at in events
+        for key, at in set(events)
     ]
     table = frame("key string, at timestamp_ntz", *events, ("hot", None))
     assert_rows(trailing_count(table, "key", "at", span, "recent"), expected)

@@ -1,6 +1,7 @@
 """Stored tables, file formats, strict JSON loading and scratch space."""
 
 import json
+import logging
 import math
 import random
 from datetime import date, datetime
@@ -101,24 +102,27 @@ def test_numbers_keep_their_exact_value(frame):
     assert [row[0] for row in parsed] == [float(amount) for amount in amounts]
 
 
-def test_a_file_loads_whole_or_not_at_all(spark, dataset, tmp_path):
+def test_a_file_loads_whole_or_not_at_all(spark, dataset, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "jointstats")
     files = tmp_path / "files"
     (files / "late").mkdir(parents=True)
     (files / "good.jsonl").write_text(f"{account(city='Zürich')}\n\n{account(city='Zürich')}\n")
     (files / "late" / "bad.jsonl").write_text(f"{account(provider_user_id=2)}\noops\n")
-    load = load_files(read_lines(spark, files), ACCOUNTS, dataset, "accounts")
-    assert_rows(load.table, [(1, "a", None, "Zürich", None, None)] * 2)
+    loaded = load_files(read_lines(spark, files), ACCOUNTS, dataset, "accounts")
+    assert_rows(loaded, [(1, "a", None, "Zürich", None, None)] * 2)
     [rejected] = dataset["accounts_rejected_files"].collect()
-    assert (load.loaded_rows, Path(rejected.file_name).name, rejected[1]) == (2, "bad.jsonl", 1)
+    assert (Path(rejected.file_name).name, rejected.bad_lines) == ("bad.jsonl", 1)
+    assert "wrote 2 rows to accounts" in caplog.text
 
-    load = load_files(read_lines(spark, files / "late"), ACCOUNTS, dataset, "accounts")
-    assert load.loaded_rows == 0 and dataset["accounts"].schema == ACCOUNTS.toNullable()
+    load_files(read_lines(spark, files / "late"), ACCOUNTS, dataset, "accounts")
+    assert dataset["accounts"].isEmpty() and dataset["accounts"].schema == ACCOUNTS.toNullable()
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_written_rows_read_back_unchanged(frame, dataset, file_format):
     chance = random.Random(6)
-    texts = ["".join(chance.choices(' \t\r\n",\\#aé\U0001f4e6', k=n % 6)) for n in range(600)]
+    characters = ' \t\r\n",\\#aé\0\x85\u2028\ufeff\U0001f4e6'
+    texts = ["".join(chance.choices(characters, k=n % 6)) for n in range(900)]
     moment = datetime(2025, 9, 23, 1, 2, 3, 4)
     table = frame(
         "a string, id bigint, amount double, at timestamp_ntz, day date, b string",

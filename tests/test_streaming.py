@@ -122,3 +122,4 @@ def test_a_change_log_absorbs_repeated_batches_and_compacts(spark, frame, tmp_pa
         log.append(frame(schema, ("a", 10**batch_id)), batch_id)
     assert_rows(log.read(), [("a", 1111)])
     assert len(log.read().inputFiles()) == 2
+    assert [Path(path).name for path in log.superseded()] == ["000000000000-changes", SECOND_BATCH]
