@@ -9,9 +9,9 @@ that when it knows the side to be small.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any, Literal
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.operators.rows import column_named
@@ -23,10 +23,23 @@ HOT_SHARE = 0.01
 _MIN_LANES = 64
 
 
-def hot_keys(df: DataFrame, key: str) -> list[Any]:
-    """At most `1 / HOT_SHARE` non-null keys, among them all that exceed that share of the rows."""
-    frequent = df.where(F.isnotnull(key)).stat.freqItems([key], HOT_SHARE)
-    return list(frequent.first()[0])
+def hot_keys(df: DataFrame, key: str) -> list[int]:
+    """Hashes of at most `1 / HOT_SHARE` keys, among them all that exceed that share of the rows.
+
+    The list ends up in query plans, where a key such as an email must not appear.
+    """
+    hashes = df.where(F.isnotnull(key)).select(_key_hash(F.col(key)).alias("hash"))
+    return list(hashes.stat.freqItems(["hash"], HOT_SHARE).first()[0])
+
+
+def is_hot(key: Column, hot: Sequence[int]) -> Column:
+    """Whether a row's key is among the `hot_keys`."""
+    return _key_hash(key).isin(list(hot))
+
+
+def every_lane(hot_row: Column, lanes: int) -> Column:
+    """A generator of all lane numbers for a hot row, and of lane 0 for any other."""
+    return F.explode(F.sequence(F.lit(0), F.when(hot_row, lanes - 1).otherwise(0)))
 
 
 def lookup_join(
@@ -34,7 +47,7 @@ def lookup_join(
     dimension: DataFrame,
     key: str,
     how: Literal["inner", "left"] = "inner",
-    hot: Sequence[Any] | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join many facts to the few dimension rows of their key.
 
@@ -46,15 +59,16 @@ def lookup_join(
     if how not in ("inner", "left"):
         raise ValueError("a lookup is an inner or a left join")
     lanes = max(_MIN_LANES, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    is_hot = F.col(key).isin(list(hot_keys(facts, key) if hot is None else hot))
+    # Both sides must agree on what is hot, so it is decided in the type that they are joined in.
+    key_type = facts.select(key).union(dimension.select(key)).schema[0].dataType
+    hot_row = is_hot(F.col(key).cast(key_type), hot_keys(facts, key) if hot is None else hot)
     # A retried task must pick the same lanes again. The partition id separates exact copies.
     hashable = [column_named(name) for name, kind in facts.dtypes if "map<" not in kind]
     spread = F.pmod(F.hash(F.spark_partition_id(), *hashable), lanes)
-    own_lane = F.when(is_hot | F.isnull(key), spread).otherwise(0)
-    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
+    own_lane = F.when(hot_row | F.isnull(key), spread).otherwise(0)
     return (
         facts.withColumn("_lane", own_lane)
-        .join(dimension.withColumn("_lane", every_lane), [key, "_lane"], how)
+        .join(dimension.withColumn("_lane", every_lane(hot_row, lanes)), [key, "_lane"], how)
         .drop("_lane")
     )
 
@@ -87,7 +101,7 @@ def list_overlap(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
 
 def join_with_repeats(
-    df: DataFrame, repeating: DataFrame, key: str, hot: Sequence[Any] | None = None
+    df: DataFrame, repeating: DataFrame, key: str, hot: Sequence[int] | None = None
 ) -> DataFrame:
     """The inner join to a table whose rows of one key are mostly copies of each other.
 
@@ -97,3 +111,7 @@ def join_with_repeats(
     counted = repeating.groupBy(*repeating.columns).agg(F.count("*").alias("_copies"))
     joined = lookup_join(df, counted, key, hot=hot)
     return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
+
+
+def _key_hash(key: Column) -> Column:
+    return F.xxhash64(key.cast("string"))

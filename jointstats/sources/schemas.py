@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -28,8 +28,9 @@ def rebuild_table(dataset: Dataset, name: str, rows: DataFrame, schema: StructTy
     No rows leave an empty table with the declared types. A null in a required field fails the write
     and leaves the table as it was.
     """
-    table = dataset.write(name, conform(rows, schema))
-    logger.info("wrote %d rows to %s", table.count(), name)
+    written = Observation()
+    table = dataset.write(name, conform(rows, schema).observe(written, F.count("*").alias("rows")))
+    logger.info("wrote %d rows to %s", written.get["rows"], name)
     return table
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jointstats.functions.logic import one_row_each
 from jointstats.functions.money import money_sum
-from jointstats.operators.joins import hot_keys
+from jointstats.operators.joins import every_lane, hot_keys, is_hot
 from jointstats.operators.rows import expand_levels
 from jointstats.operators.versions import latest_per_key
 from jointstats.plans.agreement import EXCHANGE, MIN_UNITS, PROVIDER, PROVIDER_SCHEMAS
@@ -71,13 +71,14 @@ def order_confirmations(
 ) -> Stream:
     """Append each payment that was made in time for a known order, whichever arrives first.
 
-    Unmatched payments stay in the join's state and are never written. The payments of `hot_orders`
-    are spread over many tasks; the list must stay the same for the life of the checkpoint.
+    Unmatched payments stay in the join's state and are never written. `hot_orders` are the
+    `hot_keys` of the payments, which are spread over many tasks. The list must stay the same for
+    the life of the checkpoint.
     """
-    is_hot = F.col("order_id").isin(*hot_orders)
-    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, _LANES - 1).otherwise(0)))
-    own_lane = F.when(is_hot, F.pmod(F.hash("transaction_id"), _LANES)).otherwise(0)
-    placed = orders.select("order_id", "created_at").dropna().withColumn("lane", every_lane)
+    hot_row = is_hot(F.col("order_id"), hot_orders)
+    own_lane = F.when(hot_row, F.pmod(F.hash("transaction_id"), _LANES)).otherwise(0)
+    placed = orders.select("order_id", "created_at").dropna()
+    placed = placed.withColumn("lane", every_lane(hot_row, _LANES))
     paid = payments.select("transaction_id", "order_id", "transaction_timestamp").dropna()
     paid = paid.dropDuplicates(["transaction_id"]).withColumn("lane", own_lane)
     in_time = F.col("transaction_timestamp").between(

@@ -11,7 +11,7 @@ from jointstats.operators import joins, rows, versions
 from jointstats.operators.ordering import dense_ids, with_position
 from jointstats.operators.sampling import exact_sample
 from jointstats.operators.tokens import token_backfill
-from tests.comparison import assert_rows, assert_same_rows
+from tests.comparison import assert_rows, assert_same_rows, plan_of
 
 SHUFFLE_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -99,6 +99,11 @@ def test_a_lookup_equals_a_join_but_spreads_hot_and_null_keys(spark, configure,
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_hot_keys_stay_out_of_the_plan(frame):
+    emails = frame("email string", *[("ann@example.com",)] * 3)
+    assert "ann@" not in plan_of(joins.lookup_join(emails, emails.distinct(), "email"))
+
+
 def test_joins_on_repeated_null_and_unknown_keys(frame):
     parents = frame("key int, tag string", (1, "a"), (1, "a"), (2, "b"), (None, "n"))
     children = frame("id int, key int", (10, 1), (11, 1), (12, 3), (13, None))
