@@ -26,6 +26,11 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_finite(number: Column) -> Column:
+    """Whether a value is a real number: not null, NaN or infinite."""
+    return is_true(F.abs(number) < float("inf"))
+
+
 def one_row_each(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that turns an input row into one row per record of columns or constants."""
     rows = [F.struct([F.lit(value).alias(name) for name, value in row.items()]) for row in records]

@@ -19,8 +19,3 @@ def money_sum(amount: Column | str) -> Column:
     amount = F.col(amount) if isinstance(amount, str) else amount
     cents = F.when(F.abs(amount) < _LARGEST_EXACT, F.rint(amount * 100)).otherwise(0.0)
     return F.sum(cents) / 100 + F.sum(amount - cents / 100)
-
-
-def is_finite(amount: Column) -> Column:
-    """Whether an amount is a real number: not null, NaN or infinite."""
-    return F.coalesce(F.abs(amount) < float("inf"), F.lit(False))

@@ -18,7 +18,7 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.functions.logic import one_row_each
+from jointstats.functions.logic import is_finite, one_row_each
 from jointstats.runtime import local_frame, materialize
 
 # The solver holds all weights in memory and scoring broadcasts them. Fitting refuses more.
@@ -176,8 +176,14 @@ def _category(feature: str) -> Column:
     return F.coalesce(named, F.lit(f"{feature} is null"))
 
 
+def _number(feature: str) -> Column:
+    """A numeric feature, with NaN and the infinities taken as missing."""
+    value = F.col(feature).cast("double")
+    return F.when(is_finite(value), value)
+
+
 def _centred(feature: str, mean: float) -> Column:
-    return F.zeroifnull(F.col(feature) - mean)
+    return F.zeroifnull(_number(feature) - mean)
 
 
 def _count_categories(cells: DataFrame, features: Sequence[str]) -> list[Row]:
@@ -191,8 +197,8 @@ def _count_categories(cells: DataFrame, features: Sequence[str]) -> list[Row]:
 
 def _means(cells: DataFrame, features: Sequence[str]) -> dict[str, float]:
     def mean(name: str) -> Column:
-        weight = F.when(F.isnotnull(name), F.col("_examples").cast("double"))
-        return F.zeroifnull(F.sum(F.col(name) * weight) / F.sum(weight)).alias(name)
+        weight = F.when(_number(name).isNotNull(), F.col("_examples"))
+        return F.zeroifnull(F.sum(_number(name) * weight) / F.sum(weight)).alias(name)
 
     return cells.agg(*[mean(name) for name in features]).first().asDict() if features else {}
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.functions.money import is_finite
+from jointstats.functions.logic import is_finite
 from jointstats.operators.sketches import estimate_overlap, rolling_reach, summarise_set
 from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.plans.agreement import MERCHANT, PROVIDER

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.functions.logic import is_true
-from jointstats.functions.money import is_finite, money_sum
+from jointstats.functions.logic import is_finite, is_true
+from jointstats.functions.money import money_sum
 from jointstats.operators.components import connected_components, links_through
 from jointstats.operators.joins import hot_keys, lookup_join
 from jointstats.operators.timelines import trailing_count

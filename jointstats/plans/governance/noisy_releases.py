@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.functions.money import is_finite
+from jointstats.functions.logic import is_finite
 from jointstats.operators.noise import (
     BoundedValue,
     Privacy,

@@ -4,7 +4,9 @@ They are public and protect nothing. The operators have no default secrets, and
 uses these only when it is told to.
 """
 
-SAMPLE_SALT = "fixture-salt"
-SAMPLE_NEW_SALT = "rotated-salt"
-SAMPLE_RETIRED_SALTS = ("retired-salt-1", "retired-salt-2")
-SAMPLE_KEY = "sample-encryption-key"
+from jointstats.functions.hidden import PublicStandIn
+
+SAMPLE_SALT = PublicStandIn("fixture-salt")
+SAMPLE_NEW_SALT = PublicStandIn("rotated-salt")
+SAMPLE_RETIRED_SALTS = (PublicStandIn("retired-salt-1"), PublicStandIn("retired-salt-2"))
+SAMPLE_KEY = PublicStandIn("sample-encryption-key")

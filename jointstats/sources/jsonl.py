@@ -39,8 +39,8 @@ def non_blank(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each non-blank line with its `record` and, if it is bad, the `reason`.
 
-    The reason is the first that applies of 'malformed' (not exactly one JSON object, or one that
-    repeats a key), 'missing_required' and 'wrong_type'. Undeclared fields are ignored.
+    The reason is the first that applies of 'malformed' (not exactly one JSON object in UTF-8, or
+    one that repeats a key), 'missing_required' and 'wrong_type'. Undeclared fields are ignored.
     """
     # The parser stops after one value. Only a line that is exactly one value leaves a marker that
     # it cannot know in second place of this array.
@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         for field in schema
     }
     is_one_value = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(_END_OF_LINE)
-    is_object = F.col("line_text").rlike(r"^\s*\{")
+    is_object = F.is_valid_utf8("line_text") & F.col("line_text").rlike(r"^\s*\{")
     absent = [F.isnull(f"_kind_{field.name}") for field in schema if not field.nullable]
     misfits = [F.isnotnull(f"_kind_{name}") & F.isnull(f"_value_{name}") for name in schema.names]
     reason = (

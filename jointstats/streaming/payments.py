@@ -96,7 +96,8 @@ def tier_spend(
 
     The stream emits each payment once, and each account once per day and once overall. A batch
     adds these up to increments, so its work does not grow with the history. The totals are private;
-    only the table `published` is for release.
+    only the table `published` is for release. `accounts` is a static table, and a payment stays
+    with the tier that its account has when the payment arrives.
     """
     payment = {name: F.col(name) for name in ("transaction_id", "transaction_amount")}
     bare_account = dict.fromkeys(payment)

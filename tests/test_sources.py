@@ -107,7 +107,8 @@ def test_a_file_loads_whole_or_not_at_all(spark, dataset, tmp_path, caplog):
     files = tmp_path / "files"
     (files / "late").mkdir(parents=True)
     (files / "good.jsonl").write_text(f"{account(city='Zürich')}\n\n{account(city='Zürich')}\n")
-    (files / "late" / "bad.jsonl").write_text(f"{account(provider_user_id=2)}\noops\n")
+    not_utf8 = f'{account()}\n{{"provider_user_id": 2, "email": "zoë"}}'
+    (files / "late" / "bad.jsonl").write_text(not_utf8, "latin-1")
     loaded = load_files(read_lines(spark, files), ACCOUNTS, dataset, "accounts")
     assert_rows(loaded, [(1, "a", None, "Zürich", None, None)] * 2)
     [rejected] = dataset["accounts_rejected_files"].collect()

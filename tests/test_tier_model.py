@@ -86,11 +86,12 @@ def test_a_planted_signal_is_learned_and_odd_rows_are_still_scored(spark, frame)
     chance = random.Random(8)
     label_of = {"ads": "b", "mail": "a", None: "c"}
     sources = chance.choices(list(label_of), k=800)
-    rows = [(chance.choice([None, 20, 60]), source, label_of[source]) for source in sources]
-    schema = "age int, source string, label string"
+    ages = [None, np.nan, 20.0, 60.0]
+    rows = [(chance.choice(ages), source, label_of[source]) for source in sources]
+    schema = "age double, source string, label string"
     model = fit_classifier(frame(schema, *rows[:600]), "label", Features(("age",), ("source",)))
     assert model.labels == ("a", "b", "c") and Classifier.from_frame(model.to_frame(spark)) == model
-    odd = [(None, "never seen", None), (10**9, "ads", None)]
+    odd = [(None, "never seen", None), (1e9, "ads", None)]
     scored = model.predict(frame(schema, *rows[600:], *odd)).collect()
     assert len(scored) == 202 and all(row.prediction == row.label for row in scored if row.label)
     assert all(sum(row.probabilities) == pytest.approx(1) for row in scored)
