@@ -1,12 +1,16 @@
-"""Properties of the plans that decide how the jobs behave on large and skewed tables."""
+"""Properties that decide how the jobs behave on large, skewed tables and unreliable machines."""
 
 import re
 
+import pytest
+
 from jointstats.plans.agreement import TRAINING
 from jointstats.plans.collaboration import segments
+from jointstats.plans.collaboration.fraud import payment_rings
+from jointstats.plans.governance.usage import budget_alerts
 from jointstats.plans.parties import Parties
-from jointstats.plans.preparation.snapshots import cohort_orders
-from tests.comparison import plan_of
+from jointstats.plans.preparation.snapshots import cohort_orders, valid_order_totals
+from tests.comparison import assert_rows, plan_of
 
 
 def physical_plan(df):
@@ -48,3 +52,14 @@ def test_a_hot_email_is_split_in_the_token_join(spark, make_tables, configure):
     report = segments.threshold_aggregate(spark, data_dir)
     assert [row.number_of_customers for row in report.collect()] == [30_000]
     assert "skew=true" in physical_plan(report)
+
+
+@pytest.mark.parametrize("job", [valid_order_totals, budget_alerts, payment_rings])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    environment = spark._jsc.sc().env()
+    result = job(spark, small_dir)
+    before = result.collect()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before
+    assert_rows(result, before)
