@@ -10,7 +10,6 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -88,12 +87,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         source.add_argument("--sample-secrets", action="store_true", help="use public stand-ins")
     for name, parameter in parameters.items():
         flag, hint = f"--{name.replace('_', '-')}", hints[name]
-        settings: dict[str, Any] = {"default": parameter.default, "help": "default: %(default)s"}
+        is_list = typing.get_origin(hint) is Sequence
+        shown = " ".join(map(str, parameter.default)) if is_list else parameter.default
+        settings = {"default": parameter.default, "help": f"default: {shown}"}
         item_type = next(iter(typing.get_args(hint)), hint)
         if item_type is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **settings)
         elif item_type in _CONVERTERS and name not in SECRETS:
-            count = "+" if typing.get_origin(hint) is Sequence else None
+            count = "+" if is_list else None
             command.add_argument(flag, type=_CONVERTERS[item_type], nargs=count, **settings)
 
 

@@ -68,6 +68,9 @@ class Cohort:
     day: date | None
     suffix: str
 
+    def __str__(self) -> str:
+        return f"{self.name}={self.day}" if self.day else self.name
+
     @classmethod
     def parse(cls, text: str) -> Cohort:
         """The cohort `<name>=<yyyy-mm-dd>`, or that of all days for a bare name."""

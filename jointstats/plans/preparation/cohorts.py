@@ -14,7 +14,7 @@ from jointstats.operators.tokens import TOKEN, token_counts
 from jointstats.plans.agreement import COHORTS, SEED, Cohort
 from jointstats.plans.parties import output_dataset
 from jointstats.plans.preparation.partner_tables import write_partner_tables
-from jointstats.plans.preparation.snapshots import Shop, order_totals, write_snapshot
+from jointstats.plans.preparation.snapshots import Shop, order_totals, write_snapshots
 from jointstats.plans.preparation.tokenising import write_backfilled
 from jointstats.plans.registry import job
 from jointstats.plans.sample import SAMPLE_SALT
@@ -47,11 +47,11 @@ class CohortTables:
     def generate(self, source: Shop, seed: int) -> None:
         """Replace all tables: snapshot the merchant, then derive the provider's from that."""
 
-        def generate_one(cohort: Cohort) -> None:
-            totals = order_totals(write_snapshot(source, cohort, self._merchant))
-            write_partner_tables(totals, seed, self._provider, cohort.suffix)
+        def derive(cohort: Cohort, snapshot: Shop) -> None:
+            write_partner_tables(order_totals(snapshot), seed, self._provider, cohort.suffix)
 
-        actions = [partial(generate_one, cohort) for cohort in self._cohorts]
+        snapshots = write_snapshots(source, self._cohorts, self._merchant)
+        actions = [partial(derive, *each) for each in zip(self._cohorts, snapshots)]
         concurrently(self._merchant.spark, actions)
 
     def tokenise(self, salt: str) -> None:

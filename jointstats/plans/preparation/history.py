@@ -10,12 +10,10 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.operators.joins import child_rows
 from jointstats.operators.rows import stack, union_all
-from jointstats.operators.versions import distinct_rows
 from jointstats.plans.agreement import MERCHANT
-from jointstats.plans.parties import current_users, output_dataset
-from jointstats.plans.preparation.snapshots import Shop
+from jointstats.plans.parties import output_dataset
+from jointstats.plans.preparation.snapshots import Shop, cut_by_orders
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently
 from jointstats.sources.daily import DailyTables
@@ -41,7 +39,7 @@ class SnapshotHistory:
     def read(self, days: Collection[date] | None = None) -> Shop:
         """The stored tables, for `days` or for all. Only those days' files are read."""
         stored = self._store.read(*Shop._fields, days=days)
-        return Shop(*stored) if stored else self._cut(self._orders.limit(0))
+        return Shop(*stored) if stored else cut_by_orders(self._source, self._orders.limit(0), DAY)
 
     def backfill(self, days_per_commit: int = DAYS_PER_COMMIT) -> None:
         """Store every day that has orders and is not stored yet."""
@@ -68,17 +66,11 @@ class SnapshotHistory:
             self._store.commit(load, days, replace=False)
         return added
 
-    def _cut(self, orders: DataFrame) -> Shop:
-        users = current_users(self._source.users)
-        visits = distinct_rows(orders, "user_id", DAY).withColumnRenamed("user_id", "id")
-        items = child_rows(orders, self._source.order_items, "order_id", DAY)
-        return Shop(orders, items, users.join(visits, "id").select(*users.columns, DAY))
-
     def _write(
         self, load: Dataset, orders: DataFrame, known_users: DataFrame | None = None
     ) -> Shop:
         write = partial(load.write, partition_by=[DAY])
-        cut = self._cut(write("orders", orders))
+        cut = cut_by_orders(self._source, write("orders", orders), DAY)
         users = cut.users if known_users is None else _absent(cut.users, known_users, "id", DAY)
         writes = [partial(write, "order_items", cut.order_items), partial(write, "users", users)]
         return Shop(cut.orders, *concurrently(load.spark, writes))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jointstats.functions.money import money_sum
-from jointstats.operators.joins import child_rows, hot_keys, lookup_join, referenced_rows
+from jointstats.operators.joins import child_rows, hot_keys, lookup_join
 from jointstats.operators.rows import date_slice, stack
-from jointstats.operators.versions import latest_per_key
+from jointstats.operators.versions import distinct_rows, latest_per_key
 from jointstats.plans.agreement import COHORTS, MERCHANT, Cohort
 from jointstats.plans.parties import Parties, current_users, output_dataset, valid_orders
 from jointstats.plans.registry import job
-from jointstats.runtime import concurrently
+from jointstats.runtime import concurrently, materialize
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.tables import SourceTables
 
+_TAG = "_cohort"
+
 
 class Shop(NamedTuple):
     """The merchant's three related tables."""
@@ -42,27 +44,40 @@ def cohort_orders(orders: DataFrame, cohort: Cohort) -> DataFrame:
     return date_slice(orders, "created_at", cohort.day)
 
 
-def users_who_placed(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """The newest version of each user behind the orders."""
-    return referenced_rows(current_users(users), orders, "id", "user_id")
+def cut_by_orders(source: Shop, orders: DataFrame, tag: str) -> Shop:
+    """`orders` with their items and the newest version of their users, all marked with `tag`.
+
+    `tag` is a column of the orders, such as their cohort or day. A user comes once per value.
+    """
+    users = current_users(source.users)
+    buyers = distinct_rows(orders, "user_id", tag).withColumnRenamed("user_id", "id")
+    items = child_rows(orders, source.order_items, "order_id", tag)
+    return Shop(orders, items, child_rows(buyers, users, "id", tag))
 
 
-def write_snapshot(source: Shop, cohort: Cohort, dataset: Dataset) -> Shop:
-    """Replace a cohort's `orders`, `order_items` and `users`, with all their source columns.
+def write_snapshots(source: Shop, cohorts: Sequence[Cohort], dataset: Dataset) -> list[Shop]:
+    """Replace each cohort's `orders`, `order_items` and `users`, with all their source columns.
 
     Items and users are cut by the written orders, so none of them lacks an order even if the source
-    changes meanwhile.
+    changes meanwhile. They are read and joined once, however many cohorts there are.
     """
 
-    def write(table: str, rows: DataFrame) -> DataFrame:
-        return dataset.write(table + cohort.suffix, rows)
+    def write_each(table: str, rows_of: Callable[[Cohort], DataFrame]) -> list[DataFrame]:
+        writes = [partial(dataset.write, table + each.suffix, rows_of(each)) for each in cohorts]
+        return concurrently(dataset.spark, writes)
 
-    orders = write("orders", cohort_orders(source.orders, cohort))
-    dependants = [
-        partial(write, "order_items", child_rows(orders, source.order_items, "order_id")),
-        partial(write, "users", users_who_placed(orders, source.users)),
+    def write_split(table: str, tagged: DataFrame) -> list[DataFrame]:
+        rows = materialize(tagged) if len(cohorts) > 1 else tagged
+        return write_each(table, lambda each: rows.where(rows[_TAG] == each.name).drop(_TAG))
+
+    orders = write_each("orders", partial(cohort_orders, source.orders))
+    by_name = {cohort.name: rows for cohort, rows in zip(cohorts, orders)}
+    cut = cut_by_orders(source, stack(by_name, _TAG), _TAG)
+    splits = [
+        partial(write_split, "order_items", cut.order_items),
+        partial(write_split, "users", cut.users),
     ]
-    return Shop(orders, *concurrently(dataset.spark, dependants))
+    return [Shop(*tables) for tables in zip(orders, *concurrently(dataset.spark, splits))]
 
 
 def item_totals(order_items: DataFrame) -> DataFrame:
@@ -97,12 +112,8 @@ def merchant_snapshot(
     """Store each cohort's snapshot and list its orders with their items and user, as stored."""
     source = Shop.from_sources(SourceTables(spark, data_dir))
     dataset = output_dataset(spark, output_dir) / MERCHANT
-
-    def store(cohort: Cohort) -> tuple[str, DataFrame]:
-        return cohort.name, _describe_orders(write_snapshot(source, cohort, dataset))
-
-    stored = concurrently(spark, [partial(store, cohort) for cohort in cohorts])
-    return stack(dict(stored), "cohort")
+    snapshots = zip(cohorts, write_snapshots(source, cohorts, dataset))
+    return stack({cohort.name: _describe_orders(shop) for cohort, shop in snapshots}, "cohort")
 
 
 @job

@@ -24,8 +24,9 @@ def view_only(df: DataFrame) -> DataFrame:
 
 
 def is_view_only(df: DataFrame) -> bool:
-    """Whether any input of the frame is marked `view_only`."""
-    return f"SubqueryAlias {_VIEW_ONLY}" in df._jdf.queryExecution().analyzed().toString()
+    """Whether any input of the frame is marked `view_only`, or may be because the plan is cut."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    return f"SubqueryAlias {_VIEW_ONLY}" in plan or plan.endswith(" characters")
 
 
 @dataclass(frozen=True, eq=False, repr=False)

@@ -11,7 +11,7 @@ from jointstats.plans.agreement import POLICIES
 from jointstats.plans.collaboration import end_to_end, listings, overlaps, segments
 from jointstats.plans.parties import Parties, protect
 from jointstats.plans.preparation.tokenising import PSEUDONYMIZED_VIEW, pseudonymized_view
-from jointstats.sharing.egress import export
+from jointstats.sharing.egress import export, exportable
 from jointstats.sharing.exchange import Exchange, Offer
 from jointstats.sharing.measures import Measure
 from jointstats.sharing.policy import Policy, PolicyViolation
@@ -146,6 +146,15 @@ def test_egress_needs_every_input_and_follows_derived_frames(spark, frame, tmp_p
     assert_rows(export(free.join(table, "id"), output, "result"), [(1,)])
 
 
+@pytest.mark.parametrize("length", ["0", "60"])
+def test_egress_is_refused_when_spark_shortens_its_plans(frame, configure, length):
+    table = frame("id int", (1,))
+    seen = ProtectedView("closed", table, Policy(("id",))).join(table, "id").rows()
+    configure({"spark.sql.maxPlanStringLength": length})
+    with pytest.raises(PolicyViolation):
+        exportable(seen.groupBy("id").count())
+
+
 def test_jobs_keep_the_egress_rule_of_their_views(spark, small_dir, tmp_path):
     for job in (overlaps.restricted_join_payments, end_to_end.raw_to_cohort_segmentation):
         with pytest.raises(PolicyViolation):
