@@ -65,7 +65,7 @@ def raw_to_cohort_segmentation(
     cohorts: Sequence[Cohort] = (*COHORTS, HISTORY),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Go from raw tables through snapshots, tokens and protected views to each tier report."""
+    """Run every step from the source tables to each cohort's thresholded report on tiers."""
     output = output_dataset(spark, output_dir)
     reports = cohort_reports(Parties(spark, data_dir), salt, cohorts, output)
     return stack({name: report.rows() for name, report in reports.items()}, "cohort")

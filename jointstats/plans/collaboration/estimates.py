@@ -26,7 +26,7 @@ QUANTILE_ACCURACY = 4000
 def approx_overlap_size(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the parties' overlap from a summary that each stores, before any token is shared."""
+    """Tell whether a partnership is worthwhile from small summaries, without sharing a token."""
     parties, output = Parties(spark, data_dir), output_dataset(spark, output_dir)
 
     def store_summary(party: str, table: str) -> DataFrame:
@@ -57,7 +57,7 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the payment amounts per tier, to choose bounds for private sums."""
+    """Estimate each tier's 50th, 90th and 99th percentile payment, as bounds for noisy sums."""
     parties = Parties(spark, data_dir)
     amount = F.col("transaction_amount")
     payments = parties.payments("provider_user_id", "transaction_amount").where(is_finite(amount))

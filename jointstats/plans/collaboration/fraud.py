@@ -27,7 +27,7 @@ TOLERANCE = 0.005
 
 @job
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what was paid for each order with the order's total, and flag those that disagree."""
+    """Check what was paid for each order against its items, to find short and double payments."""
     parties = Parties(spark, data_dir)
     payments = parties.payments("order_id", "transaction_amount").groupBy("order_id")
     paid_orders = payments.agg(
@@ -56,7 +56,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def payer_mismatch(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
-    """Find the wallet accounts that pay for orders placed under someone else's email."""
+    """Flag accounts whose email is not that of the buyer they paid for, a sign of misuse."""
     parties = Parties(spark, data_dir)
     orders = parties["merchant_orders"].select("order_id", "user_id")
     dealings = (
@@ -99,7 +99,7 @@ def payment_bursts(
 
 @job
 def payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rings of wallet accounts that are tied together by paying for the same buyers."""
+    """Group the accounts that pay for the same buyers, however long the chain between them."""
     parties = Parties(spark, data_dir)
     payments = parties["provider_transactions"].select("order_id", "provider_user_id")
     orders = parties["merchant_orders"].select("order_id", "user_id").dropna()

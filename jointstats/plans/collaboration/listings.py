@@ -77,9 +77,9 @@ def decide_listings(requests: DataFrame, offers: Mapping[str, Offer]) -> DataFra
 def publish_listings(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each requested share as a protected view, a routine or an open dataset, or reject it.
+    """Put the valid requests to share on the exchange, and say why the others are rejected.
 
-    The listings are stored on the exchange with their policies.
+    A share is a protected view, stored with its policy, or the hash routine or an open dataset.
     """
     parties = Parties(spark, data_dir)
     offers = party_offers(parties, salt)
@@ -106,7 +106,7 @@ def publish_listings(
 
 @job
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the first 1,000 orders of the merchant's open share."""
+    """Let a trusted partner look at the 1,000 orders with the lowest ids in the open share."""
     return Parties(spark, data_dir).open_share(MERCHANT).preview("merchant_orders", ["order_id"])
 
 

@@ -97,7 +97,7 @@ def query_template_batch(
 
 @job
 def differencing_risk(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
-    """Find pairs of requests that both pass the threshold but differ by a small group of people."""
+    """Find pairs of permitted requests whose answers, subtracted, would describe a few people."""
     parties = Parties(spark, data_dir)
     requests = parties["template_requests"].where(F.isnotnull("template_name"))
     # The parts of the audiences' Venn diagram: each set of requests, and the tokens in just those.

@@ -141,7 +141,7 @@ def dominance_risk(
 def location_generalisation(
     spark: SparkSession, data_dir: str, *, threshold: int = MIN_UNITS
 ) -> DataFrame:
-    """Coarsen each user's location just enough that every location covers the threshold."""
+    """Give each user the finest location that enough people share, so that it can be released."""
     users = materialize(Parties(spark, data_dir).users("email", *LOCATION))
     coarsened = generalise(users, LOCATION, "email", threshold)
     geo_level = F.coalesce("level", F.lit("hidden"))
@@ -168,7 +168,7 @@ def suppression_audit(
 def complementary_suppression(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, threshold: int = MIN_UNITS
 ) -> DataFrame:
-    """Release customers by country, tier and traffic source, with subtotals that expose nobody.
+    """Count customers by country, tier and source, with subtotals that betray no hidden cell.
 
     `grouped_by` names the dimensions that a row is split by. Hidden cells are left out, so that a
     reader cannot tell them from empty ones.

@@ -70,7 +70,7 @@ def sensitive_data_scan(
     tables: Sequence[str] = ("merchant_users", "provider_users", "support_notes"),
     detectors: Sequence[Detector] = DETECTORS,
 ) -> DataFrame:
-    """Count the sensitive values of each type in every text column of the tables."""
+    """Find out which text columns hold emails, cards, phones, IP addresses or health ids."""
     scan = scanning.scan_tables(SourceTables(spark, data_dir).subset(tables), detectors)
     return scan.select(*COLUMN_KEYS, "detector", "scanned_values", "hit_values", "findings")
 
@@ -89,7 +89,7 @@ def classify_columns(
     detectors: Sequence[Detector] = DETECTORS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Label each text column as personal, financial or health data, and store the labels."""
+    """Store, for every text column, whether it holds personal, financial or health data."""
     scan = scanning.scan_tables(SourceTables(spark, data_dir).subset(tables), detectors)
     labels = scanning.label_columns(scan, detectors)
     return output_dataset(spark, output_dir).write("column_labels", labels)
@@ -99,7 +99,7 @@ def classify_columns(
 def document_sensitive_scan(
     spark: SparkSession, data_dir: str, *, detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
-    """Count how much sensitive data of each type each source of the document store holds."""
+    """Show which sources of a document store would leak what, if the store were shared."""
     documents = use_all_cores(SourceTables(spark, data_dir)["documents"].select("source", "text"))
     counts = scanning.count_findings(documents, "text", ["source"], detectors)
     return counts.select(
@@ -115,7 +115,7 @@ def document_sensitive_scan(
 def sensitive_findings(
     spark: SparkSession, data_dir: str, *, detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
-    """Locate every sensitive value in the support notes by position and length."""
+    """Point auditors to each sensitive value in the support notes, without repeating it."""
     notes = SourceTables(spark, data_dir)["support_notes"]
     return scanning.locate_findings(notes, "note_id", "body", detectors)
 
@@ -124,7 +124,7 @@ def sensitive_findings(
 def redact_notes(
     spark: SparkSession, data_dir: str, *, detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
-    """Replace each sensitive value in the support notes by the name of its type."""
+    """Make the support notes shareable by putting placeholders where sensitive values were."""
     notes = SourceTables(spark, data_dir)["support_notes"].select("note_id", "body")
     return scanning.redact(notes, "body", detectors).withColumnRenamed("body", "redacted_body")
 

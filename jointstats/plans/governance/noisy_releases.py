@@ -34,7 +34,7 @@ def dp_tier_spend(
     max_spend: float = 500.0,
     test_seed: int | None = None,
 ) -> DataFrame:
-    """Publish each tier's noisy number of paying accounts, total spend and mean spend."""
+    """Release each tier's noisy number of paying accounts, total spend and mean spend."""
     parties = Parties(spark, data_dir)
     spenders = (
         parties.payments("provider_user_id", "transaction_amount")
@@ -63,7 +63,7 @@ def dp_daily_payers(
     max_days_per_account: int = 3,
     test_seed: int | None = None,
 ) -> DataFrame:
-    """Publish noisy daily counts of paying accounts, each counted on its busiest days only."""
+    """Release noisy daily counts of paying accounts, each counted on its busiest days only."""
     payments = Parties(spark, data_dir).payments("provider_user_id", "transaction_timestamp")
     days = [(first_day + timedelta(days=offset),) for offset in range(day_count)]
     release = dp_aggregate(
@@ -84,7 +84,7 @@ def dp_city_counts(
     min_noisy_count: float = 22.0,
     test_seed: int | None = None,
 ) -> DataFrame:
-    """Publish noisy account counts per city, without giving away which rare cities occur."""
+    """Release noisy account counts per city, without giving away which rare cities occur."""
     accounts = Parties(spark, data_dir)["provider_users"].where(F.isnotnull("city"))
     privacy = Privacy(epsilon, seed=test_seed)
     release = noisy_large_groups(accounts, ["city"], privacy, min_noisy_count)

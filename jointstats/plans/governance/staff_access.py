@@ -31,7 +31,7 @@ ROLE_GRANTS = {"marketing": {"demographic"}}
 def mask_by_role(
     spark: SparkSession, data_dir: str, *, roles: Sequence[str] = ("analyst", "developer")
 ) -> DataFrame:
-    """Serve the customer revenue report to each role; only analysts see emails in full."""
+    """Give each staff role the same revenue report, with emails in full for analysts only."""
     parties = Parties(spark, data_dir)
     items = parties["merchant_order_items"].groupBy(F.col("user_id").alias("id"))
     spend = items.agg(money_sum("sale_price").alias("revenue"))
@@ -47,7 +47,7 @@ def mask_by_role(
 
 @job
 def row_level_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each staff member the users of the countries that they are entitled to."""
+    """List the users whom each staff member may see, by the countries granted to them."""
     parties = Parties(spark, data_dir)
     users = parties.users("country", "city")
     visible = entitled_rows(users, parties["staff_entitlements"], "staff_email", "country")

@@ -31,7 +31,7 @@ def is_egress() -> Column:
 
 @job
 def usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise who queried which share on each day, how often and how much."""
+    """Give the owners a daily record of each subscriber's use of each share."""
     queries = logged_queries(
         SourceTables(spark, data_dir),
         "subscriber_email",
@@ -54,7 +54,7 @@ def usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def policy_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every logged query against its listing's subscribers and rules."""
+    """Replay the query log against the listings, and name the first rule that each query broke."""
     tables = SourceTables(spark, data_dir)
     listings = tables["share_listings"].withColumn("policy", policy_of(F.col("table_name")))
     allowed_columns = F.coalesce("policy.join_columns", F.lit([TOKEN]))
@@ -115,7 +115,7 @@ def budget_alerts(
     daily_bytes: int = 100_000_000_000,
     percents: Sequence[int] = (50, 75, 90, 100),
 ) -> DataFrame:
-    """Find the query at which each subscriber reached each percentage of the daily data quota."""
+    """Name the queries that took a subscriber past each warning level of the daily data quota."""
     processed = F.greatest("bytes_processed", F.lit(0)).alias("processed")
     tables = SourceTables(spark, data_dir)
     queries = logged_queries(tables, "subscriber_email", "queried_at", processed).dropna()
@@ -129,7 +129,7 @@ def budget_alerts(
 
 @job
 def privacy_budget_ledger(spark: SparkSession, data_dir: str, *, budget: float = 3.0) -> DataFrame:
-    """Grant each subscriber's noisy queries on a share while their epsilons fit the budget."""
+    """Ration noisy queries per subscriber and share, as enough of them would cancel the noise."""
     keys = ["subscriber_email", "listing_id"]
     queries = logged_queries(
         SourceTables(spark, data_dir), *keys, "queried_at", "query_kind", "epsilon"

@@ -53,7 +53,7 @@ def hold_out(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def tier_model_evaluate(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT
 ) -> DataFrame:
-    """Measure the tier classifier on held-out accounts, as a confusion matrix."""
+    """Count how often the classifier confuses each pair of tiers on accounts it has not seen."""
     training, test = hold_out(joint_examples(Parties(spark, data_dir), salt, "email"))
     cells = [
         F.struct(
@@ -72,7 +72,7 @@ def tier_model_evaluate(
 
 @job
 def joint_feature_lift(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
-    """Compare held-out quality of tier models with and without what the merchant knows."""
+    """Value the merchant's data by how much each part of it improves the tier model."""
     parties = Parties(spark, data_dir)
     share = parties.open_share(MERCHANT)
     examples = joint_examples(parties, salt, "email", "is_verified_user")
@@ -104,7 +104,7 @@ def cohort_feature_drift(
     training_day: date = TRAINING.day,
     inference_day: date = INFERENCE.day,
 ) -> DataFrame:
-    """Check whether the inference cohort's features are distributed like the training cohort's."""
+    """Measure how far each feature has shifted since training, to know if the model still fits."""
     parties = Parties(spark, data_dir)
     days = {"training": training_day, "inference": inference_day}
     orders = parties["merchant_orders"].select("user_id", "created_at")

@@ -77,7 +77,7 @@ def saved_or_trained(dataset: Dataset, examples: Callable[[], DataFrame]) -> Cla
 def tier_training_features(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT
 ) -> DataFrame:
-    """Assemble the training table: the merchant's demographics with the provider's tier."""
+    """List what the classifier learns from: each joint customer's demographics and tier."""
     return joint_examples(Parties(spark, data_dir), salt)
 
 
@@ -150,7 +150,7 @@ def tier_model_weights(
 def upsell_targets(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the Free accounts, ranked in deciles by how much they resemble paying ones."""
+    """Save the Free accounts in deciles, from most to least like paying ones, for a campaign."""
     examples = materialize(labelled(joint_examples(Parties(spark, data_dir), salt)))
     model = train(examples)
     paid_probability = sum(model.probability_of(tier) for tier in PAID_TIERS)

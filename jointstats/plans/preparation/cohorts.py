@@ -115,7 +115,7 @@ def cohort_build(
     cohorts: Sequence[Cohort] = COHORTS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Snapshot the merchant, derive the provider's tables and tokenise both, for each cohort.
+    """Build each cohort's tables: the merchant's snapshot, stand-in provider data, and tokens.
 
     `step` is 'generate', 'hash' for tables generated earlier, or 'all'. Returns the row and token
     counts of the stored tables.

@@ -55,7 +55,7 @@ def provider_transactions_load(
 def load_reject_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate every landed line, quarantine the bad ones, and list them with their reasons.
+    """Say which landed lines cannot be loaded and why, and set them aside for repair.
 
     The lines go unaltered to the table `quarantine`, and each file's counts to `load_report`.
     """

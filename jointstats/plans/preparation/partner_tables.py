@@ -109,6 +109,6 @@ def partner_payments_derive(
 def order_exact_sample(
     spark: SparkSession, data_dir: str, *, fraction: float = WALLET_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Draw a repeatable sample of an exact fraction of all orders, by default half."""
+    """Pick an exact fraction of the orders, by default half, and the same ones on every run."""
     orders = SourceTables(spark, data_dir)["merchant_orders"]
     return exact_sample(orders, fraction, "order_id", seed).rows

@@ -24,7 +24,7 @@ PLACEHOLDER_EMAILS = ("", "no-reply@shop.example")
 
 @job
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null and dangling foreign keys within and across the two parties' tables."""
+    """Count the null and dangling foreign keys whose rows the joins would silently lose."""
     parties = Parties(spark, data_dir)
     orders, payments = parties["merchant_orders"], parties["provider_transactions"]
     user_ids = {"orders": orders.select("user_id"), "users": parties["merchant_users"].select("id")}
@@ -53,7 +53,7 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def match_rate_report(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
-    """Measure the match rate as it is, and as it would be if both parties cleaned their emails."""
+    """Show how many emails match today, and how many would after trimming or case folding."""
     parties = Parties(spark, data_dir)
     tokens = union_all(
         [
@@ -79,7 +79,7 @@ def match_rate_report(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_
 
 @job
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve user ids into persons, by chains of present or former emails that they share."""
+    """Group the user ids that are one person, by chains of emails that they have ever shared."""
     users = Parties(spark, data_dir)["merchant_users"]
     links = links_through(users.where(~F.col("email").isin(*PLACEHOLDER_EMAILS)), "id", "email")
     clusters = connected_components(links).withColumnRenamed("node", "id")

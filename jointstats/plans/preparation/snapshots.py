@@ -118,7 +118,7 @@ def merchant_snapshot(
 
 @job
 def valid_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the items of every valid order, with the buyer's email and city."""
+    """Price each order that went through by its items, and name the buyer's email and city."""
     parties = Parties(spark, data_dir)
     return order_totals(Shop.from_sources(parties)._replace(users=parties.users("email", "city")))
 

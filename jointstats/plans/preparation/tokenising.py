@@ -85,7 +85,7 @@ def token_rotation(
 
 @job
 def token_audit(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
-    """Verify the hash step: rows, updated rows, tokens and distinct tokens of each user table."""
+    """Check that tokenising reaches every user, by counting rows and tokens in both tables."""
     parties = Parties(spark, data_dir)
     stored = [TOKEN] if TOKEN in parties["merchant_users"].columns else []
     tables = {
@@ -130,7 +130,7 @@ def stale_token_audit(
 def shared_identifier_report(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT
 ) -> DataFrame:
-    """List the tokens that several user ids hold, which is why tokens are fewer than users."""
+    """Explain the gap between users and distinct tokens: the tokens with more than one id."""
     users = Parties(spark, data_dir).users("email").where(F.isnotnull("email"))
     holders = users.groupBy("email").agg(
         F.count("*").alias("id_count"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
@@ -147,7 +147,7 @@ def hash_routine_call(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_
 
 @job
 def token_join_back(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
-    """Check the hash routine by joining its output back to the users on email.
+    """Put the hash routine's tokens beside the users they were made for, to check them.
 
     The routine keeps repeats, so m users with one email give m * m rows. To attach tokens without
     that, use `with_token`.
@@ -161,7 +161,7 @@ def token_join_back(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SA
 
 @job
 def pseudonymized_view(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
-    """Publish the customers as token, age and country in the temporary view `shared_customers`."""
+    """Offer age and country by token in the view `shared_customers`, with no raw identifier."""
     users = Parties(spark, data_dir).users("email", "age", "country")
     pseudonymize(users, salt, ["age", "country"]).createOrReplaceTempView(PSEUDONYMIZED_VIEW)
     return spark.table(PSEUDONYMIZED_VIEW)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jointstats.sharing.marks import is_view_only, view_only
 from jointstats.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,13 +50,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The table survives the loss of executors. Unlike a cached or checkpointed frame it also gives
     the optimizer a true size to choose joins by and lets later steps read single columns. It is
-    removed when the application ends.
+    removed when the application ends. Rows that may not be exported stay so.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "step")
     df.write.parquet(folder.path)
     folder.delete_on_exit()
-    return spark.read.schema(df.schema).parquet(folder.path)
+    scan = spark.read.schema(df.schema).parquet(folder.path)
+    return view_only(scan) if is_view_only(df) else scan
 
 
 def local_frame(

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when that costs the next aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of a hot token compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The streams drop nothing for being late, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from jointstats.sharing.marks import is_view_only
 from jointstats.sharing.policy import PolicyViolation
-from jointstats.sharing.restricted import Restricted, is_view_only, restricted
+from jointstats.sharing.restricted import Restricted, restricted
 from jointstats.sources.dataset import Dataset
 
 

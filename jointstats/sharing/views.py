@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from jointstats.operators.joins import list_overlap
 from jointstats.operators.rows import project_except, quoted
 from jointstats.operators.versions import distinct_rows
+from jointstats.sharing.marks import view_only
 from jointstats.sharing.policy import Policy, PolicyViolation
-from jointstats.sharing.restricted import Restricted, restricted, view_only
+from jointstats.sharing.restricted import Restricted, restricted
 
 
 class ProtectedView:

@@ -131,7 +131,7 @@ def tier_spend(
 def stream_payment_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load payment lines as they land, keeping the newest version of each payment."""
+    """Keep a payment table current from landing JSON lines, setting the bad ones aside."""
     lines = SourceTables(spark, data_dir).stream(LANDING_TABLE)
     dataset = output_dataset(spark, output_dir) / PROVIDER / "payment_ingest"
     return payment_ingest(lines, dataset).catch_up()
@@ -141,7 +141,7 @@ def stream_payment_ingest(
 def stream_transaction_verification(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Confirm orders as their wallet payments arrive, reading both sides as streams.
+    """Match payments to orders while both are still arriving, to confirm orders without delay.
 
     The orders with most payments are found when the stream first starts, and stored with it.
     """
@@ -159,7 +159,7 @@ def stream_transaction_verification(
 def stream_tier_spend(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep payment totals per tier current, releasing a group once it meets the threshold."""
+    """Keep payment totals per tier current, and publish those with enough accounts behind them."""
     tables = SourceTables(spark, data_dir)
     dataset = output_dataset(spark, output_dir) / PROVIDER / "tier_spend"
     payments = tables.stream("provider_transactions")

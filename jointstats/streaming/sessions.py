@@ -67,7 +67,7 @@ def usage_sessions(log: DataFrame, dataset: Dataset, gap: timedelta = SESSION_GA
 def stream_usage_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Cut each subscriber's queries into sessions, to show bursts of probing or exporting."""
+    """Group the arriving query log into sessions, in which probing or bulk exports stand out."""
     log = SourceTables(spark, data_dir).stream("share_query_log")
     dataset = output_dataset(spark, output_dir) / EXCHANGE / "usage_sessions"
     return usage_sessions(log, dataset).catch_up()

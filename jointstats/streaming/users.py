@@ -62,7 +62,7 @@ def tier_scoring(
 def stream_user_tokens(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the merchant's shareable user table current, tokenising rows as they arrive."""
+    """Follow the merchant's user changes into a tokenised table that is always ready to share."""
     users = Parties(spark, data_dir).stream("merchant_users")
     dataset = output_dataset(spark, output_dir) / MERCHANT / "user_tokens"
     return user_tokens(users, salt, dataset).catch_up()
@@ -72,7 +72,7 @@ def stream_user_tokens(
 def stream_tier_scoring(
     spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
 ) -> DataFrame:
-    """Score wallet accounts with the saved tier classifier as they arrive.
+    """Predict the tier of each new wallet account, using the saved classifier.
 
     If no classifier has been saved yet, one is trained before the stream starts.
     """

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from jointstats.operators.ordering import with_position
 from jointstats.operators.tokens import TOKEN
 from jointstats.plans.agreement import POLICIES
 from jointstats.plans.collaboration import end_to_end, listings, overlaps, segments
@@ -134,6 +135,7 @@ def test_egress_needs_every_input_and_follows_derived_frames(spark, frame, tmp_p
         closed.overlap(table, "id"),
         free.join(closed.join(table, "id"), "id").aggregate([], COUNT),
         table.union(seen.groupBy().count()),
+        with_position(seen, ["id"], "position"),
         free.join(seen, "id").computed_once(),
         free.overlap(seen, "id").computed_once(),
         free.mark_overlap(seen, "id", "known").computed_once(),
