@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from jointstats.operators.rows import stack
 from jointstats.runtime import materialize
 
+# The first words of the terms are broadcast as hash buckets, of which there are at most this many.
+_WORD_BUCKETS = 2**21
+
 
 def dictionary_of(df: DataFrame, term: Column, proper: bool = False) -> DataFrame:
     """A dictionary made from a column of terms.
@@ -38,11 +41,10 @@ def count_terms(
     copies of it there are.
     """
     dictionary = materialize(stack(dictionaries, "info_type").distinct()).where("word_count > 0")
-    word_counts = dictionary.agg(F.collect_set("word_count")).first()[0] or [1]
     texts = materialize(df.groupBy(*by, text).agg(F.count(text).alias("copies")))
     words = texts.select(*by, "copies", F.md5(text).alias("text_id"), _words(text).alias("words"))
     hits = (
-        _runs_of_words(words, word_counts)
+        _possible_terms(words, dictionary)
         .join(dictionary, F.lower("run") == F.col("phrase"))
         .where(~F.col("proper") | F.col("run").rlike(r"^\p{Lu}"))
         .groupBy(*by, "info_type", "text_id", "copies")
@@ -64,8 +66,19 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(numbers_as_zero, F.lit(r"[\p{L}\p{M}]+|0"), 0)
 
 
-def _runs_of_words(df: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Replace the array `words` by one row per `run` of consecutive words of the given lengths."""
+def _word_bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lower(word)), _WORD_BUCKETS)
+
+
+def _possible_terms(df: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the array `words` by one row per `run` of consecutive words that could be a term.
+
+    Such a run is as long as some term, and its first word hashes like that of some term. This test
+    keeps most ordinary words out of the join with a dictionary that is too large to broadcast.
+    """
+    lengths = dictionary.agg(F.collect_set("word_count")).first()[0] or [1]
+    first_word = F.substring_index("phrase", " ", 1)
+    buckets = dictionary.select(_word_bucket(first_word).alias("bucket")).distinct()
     kept = df.drop("words").columns
     places = [f"word_{offset}" for offset in range(max(lengths))]
     shifted = [
@@ -76,5 +89,9 @@ def _runs_of_words(df: DataFrame, lengths: Sequence[int]) -> DataFrame:
         F.when(F.isnotnull(places[length - 1]), F.concat_ws(" ", *places[:length]))
         for length in lengths
     ]
-    with_followers = df.select(*kept, F.inline(F.arrays_zip(*shifted)))
-    return with_followers.select(*kept, F.explode(F.array(runs)).alias("run"))
+    return (
+        df.select(*kept, F.inline(F.arrays_zip(*shifted)))
+        .withColumn("bucket", _word_bucket(F.col(places[0])))
+        .join(F.broadcast(buckets), "bucket", "left_semi")
+        .select(*kept, F.explode(F.array(runs)).alias("run"))
+    )
