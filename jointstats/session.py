@@ -26,6 +26,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An application with one user needs no class loader per session, which slows code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs of many steps share generated code, such as that for de-duplicating users.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 

@@ -4,6 +4,7 @@ import json
 import logging
 import math
 import random
+import tempfile
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -165,6 +166,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_without_a_shared_folder_gets_one_once(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    made = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: made[-1], setCheckpointDir=made.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session).path == shared_folder(session).path == made[1]
+
+
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
