@@ -99,9 +99,9 @@ class Classifier:
         probabilities = F.array([odd / sum(odds) for odd in odds])
         best = F.array_position(F.array(margins), highest).cast("int")
         prediction = F.element_at(F.lit(list(self.labels)), best)
-        return scored.withColumns({"probabilities": probabilities, "prediction": prediction}).drop(
-            *set(scored.columns).difference(df.columns)
-        )
+        working_columns = set(scored.columns).difference(df.columns)
+        scored = scored.withColumns({"probabilities": probabilities, "prediction": prediction})
+        return scored.drop(*working_columns)
 
     def probability_of(self, label: Column | str) -> Column:
         """A label's probability in the result of `predict`; 0 if training never saw the label."""
@@ -140,10 +140,8 @@ class Classifier:
         return df.withColumns(margins), [F.col(name) for name in margins]
 
 
-def fit_classifier(
-    examples: DataFrame, label: str, features: Features, l2_penalty: float = 0.0
-) -> Classifier:
-    """Fit a model of the string column `label`, on the rows in which it is not null."""
+def fit_classifier(examples: DataFrame, label: str, features: Features) -> Classifier:
+    """Fit an unregularised model of the string column `label`, on the rows that have one."""
     distinct = examples.where(F.isnotnull(label)).groupBy(label, *features.columns)
     cells = materialize(distinct.agg(F.count("*").alias("_examples")))
     seen = _count_categories(cells, (label, *features.categorical))
@@ -162,7 +160,6 @@ def fit_classifier(
         featuresCol="_vector",
         labelCol="_target",
         weightCol="_examples",
-        regParam=l2_penalty,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )

@@ -46,11 +46,16 @@ def mask_by_role(
 
 
 @job
-def row_level_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users whom each staff member may see, by the countries granted to them."""
+def row_level_filter(
+    spark: SparkSession, data_dir: str, *, staff_email: str | None = None
+) -> DataFrame:
+    """List the users whom each staff member may see, by the countries granted to them.
+
+    `staff_email` narrows the result to what one person sees.
+    """
     parties = Parties(spark, data_dir)
     users = parties.users("country", "city")
-    visible = entitled_rows(users, parties["staff_entitlements"], "staff_email", "country")
+    visible = entitled_rows(users, _entitlements(parties, staff_email), "staff_email", "country")
     return visible.select("staff_email", *users.columns)
 
 
@@ -64,13 +69,23 @@ def column_level_filter(
 
 
 @job
-def entitled_masked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each staff member their countries' orders, with the buyer's email masked by role."""
+def entitled_masked_orders(
+    spark: SparkSession, data_dir: str, *, staff_email: str | None = None
+) -> DataFrame:
+    """Show each staff member their countries' orders, with the buyer's email masked by role.
+
+    `staff_email` narrows the result to what one person sees.
+    """
     parties = Parties(spark, data_dir)
     orders = parties["merchant_orders"].select("order_id", "user_id", "status")
     placed = lookup_join(orders, parties.buyers("email", "country"), "user_id")
-    entitlements = parties["staff_entitlements"]
+    entitlements = _entitlements(parties, staff_email)
     cleared = EMAIL_RULE.clears(F.col("staff_role"))
     visible = entitled_rows(placed, entitlements, "staff_email", "country", cleared)
     email = EMAIL_RULE.apply(F.col("email"), F.col("privileged"))
     return visible.select("staff_email", "order_id", "status", email.alias("email"))
+
+
+def _entitlements(parties: Parties, staff_email: str | None) -> DataFrame:
+    everyone = parties["staff_entitlements"]
+    return everyone if staff_email is None else everyone.where(F.col("staff_email") == staff_email)

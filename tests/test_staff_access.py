@@ -35,6 +35,17 @@ def test_a_role_without_grants_sees_only_untagged_columns(spark, small_dir):
     assert accounts.columns == ["provider_user_id", "account_tier"]
 
 
+@pytest.mark.parametrize(("staff_email", "ids"), [("ann", [(1,)]), ("stranger", []), ("", [])])
+def test_one_person_sees_only_their_own_countries(spark, make_tables, staff_email, ids):
+    grants = {"ann": "A", "bob": "*"}
+    data_dir = make_tables(
+        merchant_users=[{"id": 1, "country": "A"}, {"id": 2, "country": "B"}],
+        staff_entitlements=[{"staff_email": name, "country": grants[name]} for name in grants],
+    )
+    visible = staff_access.row_level_filter(spark, data_dir, staff_email=staff_email)
+    assert_rows(visible.select("id"), ids)
+
+
 def test_overlapping_entitlements_show_a_row_once_with_the_best_privilege(frame):
     users = frame("id int, country string", (1, "A"), (2, "B"), (3, None), (4, "*"))
     entitlements = frame(
