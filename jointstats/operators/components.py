@@ -1,7 +1,7 @@
 """Connected components of linked ids.
 
 The graph is contracted until no link is left (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). In each pass the links are dealt evenly over tasks, every task merges
+component analysis", 2020). In each pass the links are cut into even ranges, every task merges
 what its own links connect, and every node joins the best of the groups offered to it. Groups are
 ranked by a fresh hash in each pass, so even a long chain shrinks by a constant factor per pass.
 """
@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.operators.joins import lookup_join
-from jointstats.runtime import materialize, task_function
+from jointstats.runtime import local_frame, materialize, scratch_tables, task_function
 
-# The links are counted before each pass. A task gets at most about 16 MB of ids, and a single task
-# finishes the work only once the graph has shrunk to less than 1 MB.
+# The links are counted before each pass, so that a task gets at most about 16 MB of ids.
 LINKS_PER_TASK = 1_000_000
-LAST_PASS_LINKS = 50_000
 
 
 def links_through(df: DataFrame, node: str, shared: str) -> DataFrame:
@@ -40,31 +38,35 @@ def links_through(df: DataFrame, node: str, shared: str) -> DataFrame:
     return lookup_join(members, hubs, "shared").select("hub", "node")
 
 
-def connected_components(links: DataFrame, last_pass_links: int = LAST_PASS_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, the least node connected to it, and their `size`.
 
     `links` has two columns of whole numbers. Nodes that are linked only to themselves are absent.
     """
-    cores = max(2, links.sparkSession.sparkContext.defaultParallelism)
-    passes: list[DataFrame] = []
-    while True:
-        links = materialize(_distinct_links(links))
-        count = links.count()
-        tasks = 1 if count <= last_pass_links else max(cores, math.ceil(count / LINKS_PER_TASK))
-        passes.append(materialize(_merge(links, tasks, len(passes))))
-        if tasks == 1:
-            break
-        links = _relabel(_relabel(links, "low", passes[-1]), "high", passes[-1])
-
-    groups = passes.pop()
-    for earlier in reversed(passes):
-        groups = materialize(_relabel(earlier, "group", groups))
+    groups = connected_groups(links)
     summary = groups.groupBy("group").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup_join(groups, summary, "group").drop("group")
 
 
+def connected_groups(links: DataFrame) -> DataFrame:
+    """A stored table of each linked `node` and its `group`, one of the nodes connected to it."""
+    spark = links.sparkSession
+    cores = max(2, spark.sparkContext.defaultParallelism)
+    with scratch_tables(spark) as keep:
+        passes: list[DataFrame] = []
+        while count := (links := keep(_distinct_links(links))).count():
+            tasks = max(cores, math.ceil(count / LINKS_PER_TASK))
+            passes.append(keep(_merge(links, tasks, len(passes))))
+            links = _relabel(_relabel(links, "low", passes[-1]), "high", passes[-1])
+
+        groups = passes.pop() if passes else local_frame(spark, [], "node bigint, group bigint")
+        for earlier in reversed(passes):
+            groups = _relabel(earlier, "group", groups)
+        return materialize(groups)
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = [F.col(name).cast("long") for name in links.columns]
     ordered = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
@@ -79,7 +81,7 @@ def _relabel(df: DataFrame, column: str, groups: DataFrame) -> DataFrame:
 
 
 def _merge(links: DataFrame, tasks: int, pass_number: int) -> DataFrame:
-    offers = links.repartition(tasks, "low", "high").mapInArrow(
+    offers = links.repartitionByRange(tasks, "low", "high").mapInArrow(
         task_function(_merge_in_task, pass_number), "node bigint, group bigint, rank bigint"
     )
     return offers.groupBy("node").agg(F.min_by("group", "rank").alias("group"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jointstats.operators.rows import column_named
 from jointstats.operators.versions import distinct_rows
+from jointstats.runtime import shuffle_partitions
 
 HOT_SHARE = 0.01
 
@@ -58,7 +59,7 @@ def lookup_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("a lookup is an inner or a left join")
-    lanes = max(_MIN_LANES, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lanes = max(_MIN_LANES, shuffle_partitions(facts.sparkSession))
     # Both sides must agree on what is hot, so it is decided in the type that they are joined in.
     key_type = facts.select(key).union(dimension.select(key)).schema[0].dataType
     hot_row = is_hot(F.col(key).cast(key_type), hot_keys(facts, key) if hot is None else hot)

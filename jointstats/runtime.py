@@ -6,8 +6,9 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -24,6 +25,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+# Stores a frame and returns a scan of it.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -52,14 +56,33 @@ def materialize(df: DataFrame) -> DataFrame:
     the optimizer a true size to choose joins by and lets later steps read single columns. It is
     removed when the application ends. Rows that may not be exported stay so.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "step")
-    df.write.parquet(folder.path)
+    folder = scratch_folder(df.sparkSession, "step")
+    scan = _store(df, folder)
     folder.delete_on_exit()
-    scan = spark.read.schema(df.schema).parquet(folder.path)
+    return scan
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A `materialize` whose tables are removed when the block ends, for an operator's inner steps."""
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda df: _store(df, folder / uuid.uuid4().hex)
+    finally:
+        folder.delete()
+
+
+def _store(df: DataFrame, folder: Folder) -> DataFrame:
+    df.write.parquet(folder.path)
+    scan = df.sparkSession.read.schema(df.schema).parquet(folder.path)
     return view_only(scan) if is_view_only(df) else scan
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's owner chose for shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:

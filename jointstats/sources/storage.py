@@ -61,6 +61,11 @@ class Folder:
         if not file_system.rename(unfinished, path):
             raise OSError(f"could not create {name} in {self.path}")
 
+    def delete(self) -> None:
+        """Remove a scratch folder that this application made."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def delete_on_exit(self) -> None:
         """Have a scratch folder that this application made removed when the application ends."""
         file_system, path = self._resolve()

@@ -90,8 +90,7 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(frame):
     assert_rows(numbered.select("id", "session"), [(1, 0), (2, 0), (3, 0), (4, 1), (5, 0)])
 
 
-@pytest.mark.parametrize("last_pass_links", [40, components.LAST_PASS_LINKS])
-def test_components_of_a_long_chain_a_hub_and_scattered_links(frame, last_pass_links):
+def test_components_of_a_long_chain_a_hub_and_scattered_links(frame):
     chance = random.Random(4)
     chain = chance.sample(range(-200, 200), 400)
     links = list(zip(chain, chain[1:])) + [(2**63 - 1, leaf) for leaf in range(1000, 1300)]
@@ -100,7 +99,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(frame, last_pass_l
     sizes = Counter(least.values())
     table = frame("a bigint, b bigint", *links, *links[:9], (5000, 5000), (5001, None))
     expected = [(node, root, sizes[root]) for node, root in least.items()]
-    assert_rows(components.connected_components(table, last_pass_links), expected)
+    assert_rows(components.connected_components(table), expected)
 
 
 @given(st.lists(st.tuples(st.integers(0, 24), st.integers(0, 24)), min_size=1, max_size=40))
