@@ -25,8 +25,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
-# Stores a frame and returns a scan of it.
-Keep = Callable[[DataFrame], DataFrame]
+# Stores a frame and returns a scan of it, as `materialize` does.
+Keep = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -49,15 +49,16 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return shared_folder(spark) / f"jointstats-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Compute `df` once into a scratch table and return a scan of that table.
 
     The table survives the loss of executors. Unlike a cached or checkpointed frame it also gives
     the optimizer a true size to choose joins by and lets later steps read single columns. It is
-    removed when the application ends. Rows that may not be exported stay so.
+    removed when the application ends. Rows that may not be exported stay so. A later join on the
+    column `bucket_by` does not shuffle the table; each task writes a file per bucket that it has.
     """
     folder = scratch_folder(df.sparkSession, "step")
-    scan = _store(df, folder)
+    scan = _store(df, folder, bucket_by)
     folder.delete_on_exit()
     return scan
 
@@ -67,14 +68,23 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """A `materialize` whose tables are removed when the block ends, for an operator's inner steps."""
     folder = scratch_folder(spark, "steps")
     try:
-        yield lambda df: _store(df, folder / uuid.uuid4().hex)
+        yield lambda df, bucket_by=None: _store(df, folder / uuid.uuid4().hex, bucket_by)
     finally:
         folder.delete()
 
 
-def _store(df: DataFrame, folder: Folder) -> DataFrame:
-    df.write.parquet(folder.path)
-    scan = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+def _store(df: DataFrame, folder: Folder, bucket_by: str | None) -> DataFrame:
+    spark = df.sparkSession
+    if bucket_by is None:
+        df.write.parquet(folder.path)
+        scan = spark.read.schema(df.schema).parquet(folder.path)
+    else:
+        # Only the catalog can describe buckets. The scan keeps the description once it is made.
+        name = f"jointstats_{uuid.uuid4().hex}"
+        writer = df.write.bucketBy(shuffle_partitions(spark), bucket_by)
+        writer.saveAsTable(name, "parquet", path=folder.path)
+        scan = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
     return view_only(scan) if is_view_only(df) else scan
 
 
