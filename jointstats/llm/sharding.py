@@ -10,7 +10,7 @@ Neighbours are counted per link and shard, so a link with very many rows is neve
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
@@ -99,9 +99,9 @@ def _propagate(
 ) -> tuple[DataFrame, list[int]]:
     """The nodes in their final shards, and the size of each shard."""
     sizes = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
-    loads, full = [sizes.get(shard, 0) for shard in range(shards)], set()
+    loads, refused = [sizes.get(shard, 0) for shard in range(shards)], [0] * shards
     for _ in range(max_rounds):
-        wishes = keep(_wishes(nodes, shards, full, keep))
+        wishes = keep(_wishes(nodes, refused, keep))
         moving = wishes.where(F.col("target") != F.col("shard"))
         bins = moving.groupBy("priority", "shard", "target").agg(F.sum("size")).collect()
         if not bins:
@@ -111,17 +111,25 @@ def _propagate(
         shard = F.when(granted, F.col("target")).otherwise(F.col("shard"))
         nodes = wishes.select("node", "size", "links", shard.alias("shard"))
         # A shard that refused someone is not asked again until it has shrunk.
-        full = {one for one in full if after[one] >= loads[one]}
-        full |= {one for one in range(shards) if cutoffs[one]}
+        refused = [
+            2 ** ((cutoff - 1) // (_LANES * shards)) if cutoff else gain if now >= before else 0
+            for cutoff, gain, before, now in zip(cutoffs, refused, loads, after)
+        ]
         loads = after
     return nodes, loads
 
 
-def _wishes(nodes: DataFrame, shards: int, full: Collection[int], keep: Keep) -> DataFrame:
-    """Each node with the `target` shard that it prefers and the `priority` of that request."""
+def _wishes(nodes: DataFrame, refused: list[int], keep: Keep) -> DataFrame:
+    """Each node with the `target` shard that it prefers and the `priority` of that request.
+
+    `refused` has the gain that each full shard has turned away, and 0 for the others. A node that is
+    less attached than that to a full shard gives way if it has neighbours elsewhere.
+    """
     ends = nodes.withColumn("link", F.explode("links")).drop("links")
     tallies = keep(ends.groupBy("link", F.col("shard").alias("target")).count())
-    stays, is_full = F.col("target") == F.col("shard"), F.col("target").isin(list(full))
+    shards, pressure = len(refused), F.lit(refused)[F.col("target")]
+    stays, is_full = F.col("target") == F.col("shard"), pressure > 0
+    liking = F.struct(F.col("votes") >= pressure, "votes", ~is_full, "luck")
     # A node votes once for its own shard, and a link ranks the shards alike for all its nodes. So
     # two neighbours agree where to meet instead of trading places for ever.
     votes = F.sum(F.col("count") - stays.cast("int")) + stays.cast("int")
@@ -133,7 +141,7 @@ def _wishes(nodes: DataFrame, shards: int, full: Collection[int], keep: Keep) ->
         .agg(votes.alias("votes"), F.max(F.xxhash64("link", "target")).alias("luck"))
         .groupBy("node")
         .agg(
-            F.max_by("target", F.struct("votes", ~is_full, "luck")).alias("target"),
+            F.max_by("target", liking).alias("target"),
             (F.max("votes") - F.max(F.when(stays, F.col("votes"))) + 1).alias("gain"),
         )
     )
