@@ -74,7 +74,7 @@ def shared_shingles(
     with scratch_tables(spark) as briefly:
         texts = docs.select(text_digest().alias("key"), valid_text().alias("text"))
         blocks = texts.mapInArrow(_word_blocks, _BLOCK)
-        blocks = briefly(blocks.withColumn("block", F.monotonically_increasing_id()))
+        blocks = briefly(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
         documents, words = blocks.agg(F.sum("count"), F.zeroifnull(F.sum("words"))).first()
         buckets = max(shuffle_partitions(spark), math.ceil(words / _BUCKET_SHINGLES))
         holders = briefly(
