@@ -15,15 +15,13 @@ from pyspark.sql import DataFrame
 
 from jointstats.catalog import all_jobs
 from jointstats.plans.agreement import Cohort
+from jointstats.plans.registry import SECRETS
 from jointstats.session import build_session
 from jointstats.sharing.egress import export
 from jointstats.sharing.policy import PolicyViolation
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.formats import FILE_FORMATS
 
-# These come from a file, because a command line is visible to other users and ends up in logs.
-SECRETS = ("salt", "new_salt", "retired_salts", "key")
-
 _CONVERTERS = {
     str: str,
     int: int,
@@ -82,9 +80,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters, hints = _keyword_parameters(job), typing.get_type_hints(job)
     if needed := [name for name in SECRETS if name in parameters]:
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--secrets", type=Path, help=f"TOML file with {', '.join(needed)}")
-        source.add_argument("--sample-secrets", action="store_true", help="use public stand-ins")
+        # A command line is visible to other users and ends up in logs, so it takes no secret.
+        purpose = f"TOML file with {', '.join(needed)}; default: the JOINTSTATS_ variables"
+        command.add_argument("--secrets", type=Path, help=purpose)
     for name, parameter in parameters.items():
         flag, hint = f"--{name.replace('_', '-')}", hints[name]
         is_list = typing.get_origin(hint) is Sequence

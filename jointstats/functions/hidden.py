@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import warnings
+import os
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
 
-class PublicStandIn(str):
-    """Text that takes the place of a secret on sample data. Using it draws a warning."""
-
-
 def require_secret(secret: str | None, what: str) -> str:
     """Return `secret`, or refuse a missing or empty one without showing it."""
     if not isinstance(secret, str) or not secret:
         raise ValueError(f"a non-empty {what} is required")
-    if isinstance(secret, PublicStandIn):
-        warnings.warn(f"the {what} is a public stand-in; pass your own for real data", stacklevel=1)
-    return str(secret)
+    return secret
+
+
+def secret_from_environment(name: str) -> str:
+    """The secret in the variable `JOINTSTATS_<NAME>`, which must be set."""
+    variable = f"JOINTSTATS_{name.upper()}"
+    return require_secret(os.environ.get(variable), f"{name} (as an argument or in {variable})")
 
 
 def hidden_literal(secret: str | bytes) -> Column:

@@ -27,7 +27,6 @@ from jointstats.plans.parties import Parties, output_dataset, protect
 from jointstats.plans.preparation.cohorts import build_cohorts
 from jointstats.plans.preparation.snapshots import Shop, cohort_orders
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import concurrently, materialize
 from jointstats.sharing.exchange import Exchange, Offer
 from jointstats.sharing.restricted import Restricted
@@ -61,7 +60,7 @@ def raw_to_cohort_segmentation(
     spark: SparkSession,
     data_dir: str,
     *,
-    salt: str = SAMPLE_SALT,
+    salt: str,
     cohorts: Sequence[Cohort] = (*COHORTS, HISTORY),
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -76,7 +75,7 @@ def cohort_rehearsal(
     spark: SparkSession,
     data_dir: str,
     *,
-    salt: str = SAMPLE_SALT,
+    salt: str,
     cohort: Cohort = TRAINING,
     output_dir: str | None = None,
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.plans.agreement import MERCHANT, PROVIDER
 from jointstats.plans.parties import Parties, output_dataset
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import concurrently
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -24,7 +23,7 @@ QUANTILE_ACCURACY = 4000
 
 @job
 def approx_overlap_size(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell whether a partnership is worthwhile from small summaries, without sharing a token."""
     parties, output = Parties(spark, data_dir), output_dataset(spark, output_dir)

@@ -18,7 +18,6 @@ from jointstats.plans.agreement import UNDONE_STATUSES
 from jointstats.plans.parties import Parties
 from jointstats.plans.preparation.snapshots import item_totals
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import materialize
 
 # Sums that differ by less than half a cent agree.
@@ -55,7 +54,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def payer_mismatch(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
+def payer_mismatch(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Flag accounts whose email is not that of the buyer they paid for, a sign of misuse."""
     parties = Parties(spark, data_dir)
     orders = parties["merchant_orders"].select("order_id", "user_id")

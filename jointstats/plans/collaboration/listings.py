@@ -22,7 +22,6 @@ from jointstats.plans.parties import (
 )
 from jointstats.plans.preparation.snapshots import item_totals
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.sharing.egress import export
 from jointstats.sharing.exchange import OPEN, ROUTINE, VIEW, Exchange, Offer
 from jointstats.sharing.routines import hash_routine
@@ -75,7 +74,7 @@ def decide_listings(requests: DataFrame, offers: Mapping[str, Offer]) -> DataFra
 
 @job
 def publish_listings(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Put the valid requests to share on the exchange, and say why the others are rejected.
 
@@ -112,7 +111,7 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def open_share_wallet_spend(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save, for the provider, how much of each account's spend at the merchant is paid by wallet.
 

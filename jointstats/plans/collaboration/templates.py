@@ -18,7 +18,6 @@ from jointstats.operators.tokens import TOKEN
 from jointstats.plans.agreement import MIN_UNITS
 from jointstats.plans.parties import Parties
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import materialize
 
 # Each template and the account column by which it groups.
@@ -60,9 +59,7 @@ def audiences(customers: DataFrame, requests: DataFrame, carry: Sequence[str] =
 
 
 @job
-def query_template_batch(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT
-) -> DataFrame:
+def query_template_batch(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Answer every template request under the privacy threshold, or say why it gets no answer."""
     parties = Parties(spark, data_dir)
     threshold = F.coalesce("requested_threshold", F.lit(MIN_UNITS))
@@ -96,7 +93,7 @@ def query_template_batch(
 
 
 @job
-def differencing_risk(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
+def differencing_risk(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Find pairs of permitted requests whose answers, subtracted, would describe a few people."""
     parties = Parties(spark, data_dir)
     requests = parties["template_requests"].where(F.isnotnull("template_name"))

@@ -19,7 +19,6 @@ from jointstats.operators.tokens import TOKEN
 from jointstats.plans.agreement import MIN_UNITS
 from jointstats.plans.parties import Parties
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import materialize
 
 LOCATION = ("country", "state", "city")
@@ -37,7 +36,7 @@ def threshold_sweep(
     spark: SparkSession,
     data_dir: str,
     *,
-    salt: str = SAMPLE_SALT,
+    salt: str,
     thresholds: Sequence[int] = (2, 10, 25, 50, MIN_UNITS, 500),
 ) -> DataFrame:
     """Show how many city and tier groups, and customers, each threshold would release or hide."""
@@ -76,7 +75,7 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def attribute_disclosure_risk(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, threshold: int = MIN_UNITS
+    spark: SparkSession, data_dir: str, *, salt: str, threshold: int = MIN_UNITS
 ) -> DataFrame:
     """Show how well an account's tier can be guessed within each releasable demographic group.
 
@@ -108,7 +107,7 @@ def dominance_risk(
     spark: SparkSession,
     data_dir: str,
     *,
-    salt: str = SAMPLE_SALT,
+    salt: str,
     threshold: int = MIN_UNITS,
     max_share: float = 0.5,
 ) -> DataFrame:
@@ -150,7 +149,7 @@ def location_generalisation(
 
 @job
 def suppression_audit(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, threshold: int = MIN_UNITS
+    spark: SparkSession, data_dir: str, *, salt: str, threshold: int = MIN_UNITS
 ) -> DataFrame:
     """Show the owners every cell of the country, tier and traffic source table with its status.
 
@@ -166,7 +165,7 @@ def suppression_audit(
 
 @job
 def complementary_suppression(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, threshold: int = MIN_UNITS
+    spark: SparkSession, data_dir: str, *, salt: str, threshold: int = MIN_UNITS
 ) -> DataFrame:
     """Count customers by country, tier and source, with subtotals that betray no hidden cell.
 

@@ -17,7 +17,6 @@ from jointstats.operators.versions import distinct_rows
 from jointstats.plans.agreement import EXCHANGE, MERCHANT, PROVIDER
 from jointstats.plans.parties import output_dataset
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import local_frame, use_all_cores
 from jointstats.sharing.exchange import Exchange, Offer
 from jointstats.sharing.policy import Policy
@@ -134,7 +133,7 @@ def discover_classify_protect(
     spark: SparkSession,
     data_dir: str,
     *,
-    salt: str = SAMPLE_SALT,
+    salt: str,
     detectors: Sequence[Detector] = DETECTORS,
     output_dir: str | None = None,
 ) -> DataFrame:

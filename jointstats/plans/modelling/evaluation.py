@@ -22,7 +22,6 @@ from jointstats.plans.modelling.tier_model import (
 )
 from jointstats.plans.parties import Parties
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import concurrently, materialize
 
 _PROVIDER_ONLY = Features(categorical=("is_verified_user",))
@@ -50,9 +49,7 @@ def hold_out(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 @job
-def tier_model_evaluate(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT
-) -> DataFrame:
+def tier_model_evaluate(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Count how often the classifier confuses each pair of tiers on accounts it has not seen."""
     training, test = hold_out(joint_examples(Parties(spark, data_dir), salt, "email"))
     cells = [
@@ -71,7 +68,7 @@ def tier_model_evaluate(
 
 
 @job
-def joint_feature_lift(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
+def joint_feature_lift(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Value the merchant's data by how much each part of it improves the tier model."""
     parties = Parties(spark, data_dir)
     share = parties.open_share(MERCHANT)

@@ -20,7 +20,6 @@ from jointstats.operators.tokens import TOKEN
 from jointstats.plans.agreement import INFERENCE, MERCHANT, PAID_TIERS, PROVIDER, TIERS, TRAINING
 from jointstats.plans.parties import Parties, output_dataset, protect, tokenised_users
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import materialize
 from jointstats.sharing.egress import export, exportable
 from jointstats.sharing.restricted import Restricted
@@ -74,16 +73,14 @@ def saved_or_trained(dataset: Dataset, examples: Callable[[], DataFrame]) -> Cla
 
 
 @job
-def tier_training_features(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT
-) -> DataFrame:
+def tier_training_features(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """List what the classifier learns from: each joint customer's demographics and tier."""
     return joint_examples(Parties(spark, data_dir), salt)
 
 
 @job
 def tier_model_train(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save the tier classifier, and score its training users with the saved model."""
     examples = materialize(labelled(joint_examples(Parties(spark, data_dir), salt)))
@@ -99,7 +96,7 @@ def tier_model_predict(
     spark: SparkSession,
     data_dir: str,
     *,
-    salt: str = SAMPLE_SALT,
+    salt: str,
     training_day: date = TRAINING.day,
     inference_day: date = INFERENCE.day,
     output_dir: str | None = None,
@@ -133,7 +130,7 @@ def tier_model_predict(
 
 @job
 def tier_model_weights(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show how much each feature raises or lowers the saved classifier's log odds of each tier.
 
@@ -148,7 +145,7 @@ def tier_model_weights(
 
 @job
 def upsell_targets(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the Free accounts in deciles, from most to least like paying ones, for a campaign."""
     examples = materialize(labelled(joint_examples(Parties(spark, data_dir), salt)))

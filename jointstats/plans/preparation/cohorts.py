@@ -17,7 +17,6 @@ from jointstats.plans.preparation.partner_tables import write_partner_tables
 from jointstats.plans.preparation.snapshots import Shop, order_totals, write_snapshots
 from jointstats.plans.preparation.tokenising import write_backfilled
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import concurrently
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.tables import SourceTables
@@ -108,7 +107,7 @@ def cohort_build(
     spark: SparkSession,
     data_dir: str,
     *,
-    salt: str = SAMPLE_SALT,
+    salt: str,
     step: str = "all",
     merchant_dir: str | None = None,
     provider_dir: str | None = None,

@@ -11,7 +11,6 @@ from jointstats.operators.versions import merge_changes
 from jointstats.plans.agreement import PROVIDER, PROVIDER_SCHEMAS
 from jointstats.plans.parties import output_dataset
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 from jointstats.runtime import use_all_cores
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.jsonl import load_files, non_blank, parse_lines, read_lines, split_lines
@@ -92,7 +91,7 @@ def transactions_upsert(
 
 @job
 def provider_users_upsert(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the landed account lines into the accounts, renewing the token of a changed email."""
     dataset = output_dataset(spark, output_dir) / PROVIDER

@@ -16,7 +16,6 @@ from jointstats.operators.versions import distinct_rows
 from jointstats.plans.agreement import MERCHANT, PROVIDER
 from jointstats.plans.parties import Parties
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_SALT
 
 # Emails that stand for no person.
 PLACEHOLDER_EMAILS = ("", "no-reply@shop.example")
@@ -52,7 +51,7 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 @job
-def match_rate_report(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
+def match_rate_report(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Show how many emails match today, and how many would after trimming or case folding."""
     parties = Parties(spark, data_dir)
     tokens = union_all(

@@ -26,7 +26,6 @@ from jointstats.operators.versions import distinct_rows
 from jointstats.plans.agreement import MERCHANT, PROVIDER
 from jointstats.plans.parties import Parties, output_dataset
 from jointstats.plans.registry import job
-from jointstats.plans.sample import SAMPLE_KEY, SAMPLE_NEW_SALT, SAMPLE_RETIRED_SALTS, SAMPLE_SALT
 from jointstats.runtime import concurrently, use_all_cores
 from jointstats.sharing.routines import hash_routine
 from jointstats.sources.dataset import Dataset
@@ -57,7 +56,7 @@ def write_backfilled(table: DataFrame, salt: str, dataset: Dataset, name: str) -
 
 @job
 def email_token_backfill(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store both user tables with a token wherever one is missing; stored tokens stay."""
 
@@ -72,7 +71,7 @@ def token_rotation(
     spark: SparkSession,
     data_dir: str,
     *,
-    new_salt: str = SAMPLE_NEW_SALT,
+    new_salt: str,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store both user tables with all tokens made anew, after the salt has changed."""
@@ -84,7 +83,7 @@ def token_rotation(
 
 
 @job
-def token_audit(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
+def token_audit(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Check that tokenising reaches every user, by counting rows and tokens in both tables."""
     parties = Parties(spark, data_dir)
     stored = [TOKEN] if TOKEN in parties["merchant_users"].columns else []
@@ -107,8 +106,8 @@ def stale_token_audit(
     spark: SparkSession,
     data_dir: str,
     *,
-    salt: str = SAMPLE_SALT,
-    retired_salts: Sequence[str] = SAMPLE_RETIRED_SALTS,
+    salt: str,
+    retired_salts: Sequence[str],
 ) -> DataFrame:
     """Count accounts by the salt behind their stored token, and those the merchant knows.
 
@@ -127,9 +126,7 @@ def stale_token_audit(
 
 
 @job
-def shared_identifier_report(
-    spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT
-) -> DataFrame:
+def shared_identifier_report(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Explain the gap between users and distinct tokens: the tokens with more than one id."""
     users = Parties(spark, data_dir).users("email").where(F.isnotnull("email"))
     holders = users.groupBy("email").agg(
@@ -140,13 +137,13 @@ def shared_identifier_report(
 
 
 @job
-def hash_routine_call(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
+def hash_routine_call(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Pass the merchant's users to the shared hash routine and get each email's token back."""
     return Parties(spark, data_dir)["merchant_users"].transform(hash_routine(salt))
 
 
 @job
-def token_join_back(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
+def token_join_back(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Put the hash routine's tokens beside the users they were made for, to check them.
 
     The routine keeps repeats, so m users with one email give m * m rows. To attach tokens without
@@ -160,7 +157,7 @@ def token_join_back(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SA
 
 
 @job
-def pseudonymized_view(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE_SALT) -> DataFrame:
+def pseudonymized_view(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
     """Offer age and country by token in the view `shared_customers`, with no raw identifier."""
     users = Parties(spark, data_dir).users("email", "age", "country")
     pseudonymize(users, salt, ["age", "country"]).createOrReplaceTempView(PSEUDONYMIZED_VIEW)
@@ -168,9 +165,7 @@ def pseudonymized_view(spark: SparkSession, data_dir: str, *, salt: str = SAMPLE
 
 
 @job
-def deterministic_encrypt(
-    spark: SparkSession, data_dir: str, *, key: str = SAMPLE_KEY
-) -> DataFrame:
+def deterministic_encrypt(spark: SparkSession, data_dir: str, *, key: str) -> DataFrame:
     """Encrypt both parties' emails under one key, match the ciphertexts, and decrypt them again."""
     parties = Parties(spark, data_dir)
 

@@ -1,17 +1,20 @@
 """Running SQL over the source tables, and comparing results as multisets."""
 
 import contextlib
-import io
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from jointstats.catalog import with_common_definitions
 
+_RECORDING = "tests.recording"
+_recordings: dict[str, list[str]] = {}
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB query in which each table of the folder is a view."""
@@ -28,10 +31,26 @@ def query(statement: str, data_dir: str | Path) -> list[dict]:
 
 
 def plan_of(df: DataFrame) -> str:
-    """All stages of the frame's query plan, as `explain` prints them."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain(extended=True)
-    return printed.getvalue()
+    """All stages of the frame's query plan."""
+    return df._jdf.queryExecution().toString()
+
+
+def recording_writer(df: DataFrame) -> DataFrameWriter:
+    """Stands in for `DataFrame.write`, to serve `written_plans`."""
+    if recording := df.sparkSession.sparkContext.getLocalProperty(_RECORDING):
+        _recordings[recording].append(plan_of(df))
+    return DataFrameWriter(df)
+
+
+@contextlib.contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all frames that this thread, and those that it starts, write meanwhile."""
+    recording = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty(_RECORDING, recording)
+    try:
+        yield _recordings.setdefault(recording, [])
+    finally:
+        spark.sparkContext.setLocalProperty(_RECORDING, None)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from jointstats.runtime import local_frame
 from jointstats.session import build_session
 from tests import tables
+from tests.comparison import recording_writer
 
 # Thousands of short queries finish sooner without the optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms2g"
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_secrets() -> Iterator[None]:
+    with mock.patch.dict(os.environ, tables.SAMPLE_SECRETS):
+        yield
+
+
+@pytest.fixture
+def no_secrets(monkeypatch) -> None:
+    """Leaves the jobs only the secrets that the test passes to them."""
+    for variable in tables.SAMPLE_SECRETS:
+        monkeypatch.delenv(variable)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
@@ -29,7 +44,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with mock.patch.object(type(session.range(0)), "write", property(recording_writer)):
+        yield session
     session.stop()
 
 

@@ -7,6 +7,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+# The made-up secrets that go with the sample tables.
+SAMPLE_SECRETS = {
+    "JOINTSTATS_SALT": "fixture-salt",
+    "JOINTSTATS_NEW_SALT": "rotated-salt",
+    "JOINTSTATS_RETIRED_SALTS": "retired-salt-1\nretired-salt-2",
+    "JOINTSTATS_KEY": "sample-encryption-key",
+}
+
 # Each table and its columns that are never null.
 REQUIRED_COLUMNS = {
     "merchant_users": {"id"},

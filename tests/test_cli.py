@@ -27,15 +27,16 @@ def test_keyword_arguments_become_options(spark, make_tables, capsys):
     assert capsys.readouterr().out.count("XXXXX@example.com") == 2
 
 
-def test_the_sample_secrets_are_never_used_silently(small_dir, tmp_path, capsys):
+def test_a_missing_secret_stops_the_job(spark, small_dir, tmp_path, capsys, no_secrets):
+    with pytest.raises(ValueError, match="JOINTSTATS_SALT"):
+        main(["token_audit", small_dir])
     (tmp_path / "empty.toml").touch()
-    for secrets in ([], ["--secrets", str(tmp_path / "empty.toml")]):
-        with pytest.raises(SystemExit):
-            main(["token_audit", small_dir, *secrets])
+    with pytest.raises(SystemExit):
+        main(["token_audit", small_dir, "--secrets", str(tmp_path / "empty.toml")])
     assert "must define salt" in capsys.readouterr().err
 
 
 def test_a_result_without_egress_is_not_saved(spark, small_dir, tmp_path):
     with pytest.raises(SystemExit, match="refused"):
-        main(["verified_user_counts", small_dir, "--sample-secrets", "--save-to", str(tmp_path)])
+        main(["verified_user_counts", small_dir, "--save-to", str(tmp_path)])
     assert list(tmp_path.iterdir()) == []

@@ -1,14 +1,15 @@
 """Every job runs on empty tables, and every job that SQL can describe returns what its SQL does."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
 from jointstats.catalog import all_jobs, equivalent_sql
-from jointstats.plans.sample import SAMPLE_NEW_SALT, SAMPLE_RETIRED_SALTS, SAMPLE_SALT
-from tests.comparison import assert_same_rows, plan_of, run_sql
-from tests.tables import append_rows
+from jointstats.plans.registry import SECRETS
+from tests.comparison import assert_same_rows, plan_of, run_sql, written_plans
+from tests.tables import SAMPLE_SECRETS, append_rows
 
 JOBS = all_jobs()
 
@@ -44,22 +45,31 @@ def runs(spark, folders, request):
     """The future rows and plan of each selected case. Planning dominates, so cases run together."""
 
     def run(name, folder):
-        result = JOBS[name](spark, folders[folder])
-        return result.toArrow(), plan_of(result)
+        with written_plans(spark) as plans:
+            result = JOBS[name](spark, folders[folder])
+        return result.toArrow(), "\n".join([*plans, plan_of(result)])
 
-    selected = [item for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if "runs" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
+def test_no_job_runs_without_its_secrets(spark, small_dir, no_secrets):
+    guarded = [job for job in JOBS.values() if SECRETS.keys() & inspect.signature(job).parameters]
+    assert len(guarded) > 40
+    for job in guarded:
+        with pytest.raises(ValueError, match="JOINTSTATS_.* is required"):
+            job(spark, small_dir)
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
 @pytest.mark.parametrize("folder", ["sample", "awkward"])
 def test_job_matches_its_sql(runs, folders, name, folder):
     rows, plan = runs[name, folder].result()
     assert_same_rows(rows, run_sql(equivalent_sql(JOBS[name]), folders[folder]))
-    for unwanted in (*UNSCALABLE_OPERATORS, SAMPLE_SALT, SAMPLE_NEW_SALT, *SAMPLE_RETIRED_SALTS):
+    for unwanted in (*UNSCALABLE_OPERATORS, *" ".join(SAMPLE_SECRETS.values()).split()):
         assert unwanted not in plan
 
 

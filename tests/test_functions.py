@@ -18,7 +18,6 @@ from jointstats.functions import draws, encryption, masking
 from jointstats.functions.logic import is_finite
 from jointstats.functions.money import money_sum
 from jointstats.functions.tokens import salted_token
-from jointstats.plans.sample import SAMPLE_SALT
 from tests.comparison import assert_rows, plan_of
 
 # The emails, salts and keys in this file are made up for the tests.
@@ -52,11 +51,6 @@ def test_secrets_are_required(spark, secret):
         encryption.encrypt(F.col("email"), secret)
 
 
-def test_a_stand_in_secret_draws_a_warning(spark):
-    with pytest.warns(UserWarning, match="public stand-in"):
-        salted_token("email", SAMPLE_SALT)
-
-
 def test_secrets_stay_out_of_query_plans(emails):
     protected = emails.select(
         salted_token("email", "pepper"), encryption.encrypt(F.col("email"), "open sesame")
