@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.functions.logic import all_of
+from jointstats.operators.rows import column_named
 from jointstats.runtime import materialize
 
 
@@ -25,7 +26,17 @@ def threshold_aggregate(
     large_enough = all_of(F.count_distinct(unit) >= least for unit, least in min_units.items())
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     grouped = df.groupBy(*by).agg(*columns, large_enough.alias("_large_enough"))
-    return grouped.where("_large_enough").drop("_large_enough").alias("released")
+    return release(grouped, F.col("_large_enough"), [*by, *aggregates])
+
+
+def release(groups: DataFrame, large_enough: Column, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of the groups that are large enough, with the other groups out of reach.
+
+    Spark would move a reader's later filter below this one, where a filter that raises an error could
+    quote a small group. It moves nothing below a condition that it takes to be non-deterministic.
+    """
+    sealed = F.when(F.spark_partition_id() >= 0, large_enough)
+    return groups.where(sealed).select(*map(column_named, columns)).alias("released")
 
 
 def generalise(df: DataFrame, hierarchy: Sequence[str], unit: str, min_units: int) -> DataFrame:

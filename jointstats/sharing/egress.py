@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from jointstats.sharing.marks import is_view_only
-from jointstats.sharing.policy import PolicyViolation
+from jointstats.sharing.marks import require_egress
 from jointstats.sharing.restricted import Restricted, restricted
 from jointstats.sources.dataset import Dataset
 
 
 def exportable(result: DataFrame | Restricted) -> DataFrame:
     """The rows of a result, provided that every share behind it allows egress."""
-    rows = restricted(result).rows()
-    if is_view_only(rows):
-        raise PolicyViolation("an input share does not allow its results to be saved")
-    return rows
+    return require_egress(restricted(result).rows())
 
 
 def export(

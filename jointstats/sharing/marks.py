@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from jointstats.sharing.policy import PolicyViolation
+
 _VIEW_ONLY = "_view_only"
 
 
@@ -16,3 +18,10 @@ def is_view_only(df: DataFrame) -> bool:
     """Whether any input of the frame is marked. A plan that Spark prints cut short counts too."""
     plan = df._jdf.queryExecution().analyzed().toString()
     return f"SubqueryAlias {_VIEW_ONLY}" in plan or plan.endswith(" characters")
+
+
+def require_egress(df: DataFrame) -> DataFrame:
+    """The frame, provided that every share behind it allows its results to be saved."""
+    if is_view_only(df):
+        raise PolicyViolation("an input share does not allow its results to be saved")
+    return df

@@ -1,19 +1,25 @@
 """The aggregates that may be computed over protected rows.
 
 The list is fixed because others, such as `max`, `first` or `collect_list`, return single values
-from however large a group.
+from however large a group. Their inputs are column names, because an expression could blank out all
+rows of a group but one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jointstats.functions.money import money_sum
+from jointstats.operators.rows import column_named
 from jointstats.sharing.policy import PolicyViolation
 
+Value = str | int | float | bool
+
 _AGGREGATES = {
-    "count": lambda: F.count("*"),
+    "count": lambda value="*": F.count(value),
     "count_if": F.count_if,
     "count_distinct": F.count_distinct,
     "share": lambda condition: F.try_divide(F.count_if(condition), F.count("*")),
@@ -27,17 +33,47 @@ _AGGREGATES = {
 class Measure:
     """An allowed aggregate of some columns, such as `Measure("mean", "age")`.
 
-    'count' takes no input. 'count_if' and 'share' take a condition. 'count_distinct', 'sum',
-    'money_sum' and 'mean' take a value; the sums are 0 over nothing. 'ratio' divides the sum of its
-    first input by that of its second, which gives a mean from rows that hold partial totals.
+    'count' counts rows, or the non-null values of a column. 'count_if' and 'share' take a boolean
+    column, or any column and the values that it must be `among`. 'count_distinct', 'sum',
+    'money_sum' and 'mean' take a column; the sums are 0 over nothing. 'ratio' divides the sum of its
+    first column by that of its second, which gives a mean from rows that hold partial totals.
     """
 
-    def __init__(self, kind: str, *inputs: Column | str) -> None:
+    def __init__(self, kind: str, *inputs: str, among: Sequence[Value] | None = None) -> None:
         if kind not in _AGGREGATES:
             raise PolicyViolation(f"{kind!r} is not one of {', '.join(_AGGREGATES)}")
-        self._kind = kind
-        self._inputs = inputs
+        if not all(isinstance(name, str) for name in inputs):
+            raise PolicyViolation("a measure takes column names, not expressions")
+        self.kind = kind
+        self.inputs = inputs
+        self.among = None if among is None else plain_values(among)
 
     def column(self) -> Column:
         """The aggregate expression."""
-        return _AGGREGATES[self._kind](*self._inputs)
+        columns = [column_named(name) for name in self.inputs]
+        if self.among is not None:
+            columns = [column.isin(self.among) for column in columns]
+        return _AGGREGATES[self.kind](*columns)
+
+    def in_stages(self, name: str) -> tuple[dict[str, Measure], Measure]:
+        """Measures for the parts of a group, named after `name`, and the one that merges those."""
+        if self.kind == "count_distinct":
+            raise ValueError("distinct counts do not add up")
+        if self.kind == "share":
+            parts = [Measure("count_if", *self.inputs, among=self.among), Measure("count")]
+        elif self.kind == "mean":
+            parts = [Measure("sum", *self.inputs), Measure("count", *self.inputs)]
+        elif self.kind == "ratio":
+            parts = [Measure("money_sum", self.inputs[0]), Measure("sum", self.inputs[1])]
+        else:
+            return {name: self}, Measure("money_sum" if self.kind == "money_sum" else "sum", name)
+        names = (f"{name}_above", f"{name}_below")
+        return dict(zip(names, parts)), Measure("ratio", *names)
+
+
+def plain_values(values: Sequence[Value]) -> list[Value]:
+    """The values, provided that none of them is an expression."""
+    values = list(values)
+    if not all(isinstance(value, Value) for value in values):
+        raise PolicyViolation("a protected column can be compared only with plain values")
+    return values

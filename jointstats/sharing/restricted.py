@@ -11,7 +11,7 @@ from jointstats.functions.logic import all_of
 from jointstats.operators.rows import column_named, expand_levels
 from jointstats.operators.thresholds import threshold_aggregate
 from jointstats.runtime import materialize
-from jointstats.sharing.measures import Measure
+from jointstats.sharing.measures import Measure, Value, plain_values
 from jointstats.sharing.policy import PolicyViolation
 
 _UNIT_PREFIX = "_privacy_unit_"
@@ -21,8 +21,9 @@ _UNIT_PREFIX = "_privacy_unit_"
 class Restricted:
     """Rows that come from joining protected views.
 
-    While the threshold of some input is pending, the rows can be joined, filtered and extended but
-    leave only through `aggregate`. Each threshold has its own hidden copy of its privacy unit.
+    While the threshold of some input is pending, columns can be used only by name, and the rows leave
+    only through `aggregate`. Anything else is computed on the subscriber's own rows before the join.
+    Each threshold has its own hidden copy of its privacy unit.
     """
 
     _df: DataFrame
@@ -63,22 +64,34 @@ class Restricted:
         return Restricted(self._df.join(right, keys), min_units, unjoinable)
 
     def where(self, condition: Column) -> Restricted:
-        """The rows that meet a condition."""
+        """The rows that meet a condition. Refused while a threshold is pending."""
+        self._refuse_expressions()
         return replace(self, _df=self._df.where(condition))
 
+    def where_among(self, name: str, values: Sequence[Value]) -> Restricted:
+        """The rows in which a column has one of the values."""
+        self._require_names([name])
+        return replace(self, _df=self._df.where(column_named(name).isin(plain_values(values))))
+
     def with_columns(self, columns: Mapping[str, Column]) -> Restricted:
-        """The rows with computed columns. These may copy protected ones, so cannot be joined on."""
+        """The rows with computed columns. Refused while a threshold is pending.
+
+        They may copy protected columns, so they cannot be joined on.
+        """
+        self._refuse_expressions()
         _refuse_reserved(columns)
         unjoinable = self._unjoinable | _folded(columns)
         return replace(self, _df=self._df.withColumns(dict(columns)), _unjoinable=unjoinable)
 
     def with_levels(self, levels: Mapping[str, Sequence[str]], label: str) -> Restricted:
         """The rows once per level, as in `expand_levels`, to aggregate with subtotals."""
-        _refuse_reserved([label, *(name for columns in levels.values() for name in columns)])
+        self._require_names([name for columns in levels.values() for name in columns])
+        _refuse_reserved(plain_values([label, *levels]))
         return replace(self, _df=expand_levels(self._df, levels, label))
 
     def outside(self, released: Restricted, by: Sequence[str]) -> Restricted:
         """The rows that belong to none of the groups of an already released aggregate."""
+        self._require_names(by)
         groups = released.rows().select(*by).toDF(*[f"_released_{name}" for name in by])
         same = all_of(self._df[name].eqNullSafe(groups[f"_released_{name}"]) for name in by)
         return replace(self, _df=self._df.join(groups, same, "left_anti"))
@@ -94,9 +107,7 @@ class Restricted:
 
         `threshold` can raise the number of privacy units that a group needs, but not lower it.
         """
-        if not all(isinstance(measure, Measure) for measure in measures.values()):
-            raise PolicyViolation("only a Measure can be computed over protected rows")
-        _refuse_reserved([*by, *measures])
+        self._require_measures(by, measures)
         min_units = self._min_units
         if threshold is not None:
             if not min_units:
@@ -113,6 +124,21 @@ class Restricted:
             raise PolicyViolation("rows joined to a thresholded view can only be aggregated")
         return self._df
 
+    def _refuse_expressions(self) -> None:
+        if self._min_units:
+            raise PolicyViolation("under a threshold, compute on your own rows before the join")
+
+    def _require_names(self, names: Collection[str]) -> None:
+        visible = self.columns
+        if not all(isinstance(name, str) and name in visible for name in names):
+            raise PolicyViolation(f"only the columns {visible} can be used, and only by name")
+
+    def _require_measures(self, by: Sequence[str], measures: Mapping[str, Measure]) -> None:
+        if not all(type(measure) is Measure for measure in measures.values()):
+            raise PolicyViolation("only a Measure can be computed over protected rows")
+        self._require_names([*by, *(name for one in measures.values() for name in one.inputs)])
+        _refuse_reserved(measures)
+
 
 def restricted(rows: DataFrame | Restricted) -> Restricted:
     """`rows` as they are if they carry rules, else wrapped as rows that the subscriber may see."""

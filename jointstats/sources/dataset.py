@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jointstats.sharing.marks import require_egress
 from jointstats.sources.formats import FILE_FORMATS
 from jointstats.sources.storage import Folder
 
@@ -56,7 +57,8 @@ class Dataset:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Create or replace a table and return a scan of what was written."""
+        """Create or replace a table and return a scan of it. Rows without egress are refused."""
+        require_egress(df)
         if file_format not in FILE_FORMATS:
             raise ValueError(f"file_format must be one of {', '.join(FILE_FORMATS)}")
         numbers = [int(_VERSION.fullmatch(version)[1]) for version in self._versions(name)]

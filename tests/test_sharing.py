@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jointstats.operators.ordering import with_position
@@ -62,6 +63,16 @@ def test_groups_are_released_by_their_distinct_tokens(customers):
     assert_rows(customers.aggregate(["tier"], COUNT).rows(), [("110", 110), ("120", 120)])
 
 
+def test_a_filter_by_values_comes_before_the_threshold(customers):
+    assert_rows(customers.where_among("tier", ["109"]).aggregate([], COUNT).rows(), [])
+    assert_rows(customers.where_among("tier", ["109", "110"]).aggregate([], COUNT).rows(), [(219,)])
+
+
+def test_a_filter_on_a_report_never_sees_a_suppressed_group(customers):
+    quoting = F.when(F.col("tier") == "109", F.raise_error(F.col("tier"))).otherwise(True)
+    assert customers.aggregate(["tier"], COUNT).rows().where(quoting).count() == 2
+
+
 def test_a_threshold_can_be_raised_but_not_lowered(spark, customers, small_dir):
     assert_rows(customers.aggregate(["tier"], COUNT, 111).rows(), [("120", 120)])
     for job in (segments.customer_segmentation, segments.verified_user_counts):
@@ -89,6 +100,25 @@ FORBIDDEN_USES = {
     "forged unit": lambda view, own: view.join(own, TOKEN).with_columns(
         {"_PRIVACY_UNIT_0": F.rand()}
     ),
+    "measure of one person": lambda view, own: view.join(own, TOKEN).aggregate(
+        [], {"x": Measure("mean", F.when(F.col(TOKEN) == "ann", F.length("city")))}
+    ),
+    "expression among values": lambda view, own: Measure("share", "city", among=[F.col(TOKEN)]),
+    "measure of the hidden unit": lambda view, own: view.join(own, TOKEN).aggregate(
+        [], {"x": Measure("count", "_privacy_unit_0")}
+    ),
+    "all rows in a window": lambda view, own: view.join(own, TOKEN).with_columns(
+        {"x": F.collect_list("city").over(Window.partitionBy())}
+    ),
+    "grouping by an expression": lambda view, own: view.join(own, TOKEN).aggregate(
+        [F.raise_error(F.col("city"))], COUNT
+    ),
+    "filter that quotes a row": lambda view, own: view.join(own, TOKEN).where(
+        F.raise_error(F.col("city")).isNull()
+    ),
+    "filter among expressions": lambda view, own: view.join(own, TOKEN).where_among(
+        "city", [F.raise_error(F.col("city"))]
+    ),
     "revealing measure": lambda view, own: Measure("max", "city"),
     "raw aggregate": lambda view, own: view.join(own, TOKEN).aggregate([], {"x": F.max("city")}),
 }
@@ -144,6 +174,8 @@ def test_egress_needs_every_input_and_follows_derived_frames(spark, frame, tmp_p
     for result in refused:
         with pytest.raises(PolicyViolation):
             export(result, output, "result")
+    with pytest.raises(PolicyViolation):
+        output.write("result", seen)
     assert output.folder.names() == []
     assert_rows(export(free.join(table, "id"), output, "result"), [(1,)])
 
