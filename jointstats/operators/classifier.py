@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from jointstats.functions.logic import is_finite, one_row_each
 from jointstats.runtime import local_frame, materialize
 
-# The solver holds all weights in memory and scoring broadcasts them. Fitting refuses more.
 MAX_CATEGORIES = 100_000
+MAX_ITERATIONS = 1000
 
 # Iterating further only pushes up the weights of rare categories that have a single label.
 _TOLERANCE = 1e-5
-_MAX_ITERATIONS = 200
 
 _INTERCEPT = "intercept"
 _MODEL_SCHEMA = (
@@ -79,9 +78,8 @@ class Classifier:
         return local_frame(spark, rows, _MODEL_SCHEMA).coalesce(1)
 
     @classmethod
-    def from_frame(cls, model: DataFrame) -> Classifier:
-        """The model that `to_frame` described."""
-        rows = model.collect()
+    def from_rows(cls, rows: Sequence[Row]) -> Classifier:
+        """The model that the rows of `to_frame` describe."""
         terms = tuple(Term(row.feature, row.name, row.mean, row.weights) for row in rows)
         return cls(tuple(rows[0].labels), terms)
 
@@ -140,19 +138,29 @@ class Classifier:
         return df.withColumns(margins), [F.col(name) for name in margins]
 
 
-def fit_classifier(examples: DataFrame, label: str, features: Features) -> Classifier:
-    """Fit an unregularised model of the string column `label`, on the rows that have one."""
+def fit_classifier(
+    examples: DataFrame,
+    label: str,
+    features: Features,
+    max_categories: int = MAX_CATEGORIES,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Classifier:
+    """Fit an unregularised model of the string column `label`, on all rows that have one.
+
+    The solver holds all weights in memory and scoring broadcasts them, so more than `max_categories`
+    terms are an error. So is a fit that has not converged within `max_iterations`.
+    """
     distinct = examples.where(F.isnotnull(label)).groupBy(label, *features.columns)
     cells = materialize(distinct.agg(F.count("*").alias("_examples")))
-    seen = _count_categories(cells, (label, *features.categorical))
+    seen = _summarise(cells, features + Features(categorical=(label,)), max_categories)
     classes = [row for row in seen if row.feature == label]
-    categories = [row for row in seen if row.feature != label]
+    categories = [row for row in seen if row.feature in features.categorical]
     labels = tuple(row.name.removeprefix(f"{label}=") for row in classes)
     if len(labels) < 2 or not features.columns:
         log_counts = np.log([row.examples for row in classes]).tolist()
         return Classifier(labels, (Term(None, _INTERCEPT, None, log_counts),))
 
-    means = _means(cells, features.numeric)
+    means = {row.feature: row.mean for row in seen if row.feature in features.numeric}
     vectors = _encode(cells, means, features.categorical, [row.name for row in categories])
     target = F.array_position(F.lit(list(labels)), F.col(label).cast("string")) - 1
     solver = LogisticRegression(
@@ -160,10 +168,12 @@ def fit_classifier(examples: DataFrame, label: str, features: Features) -> Class
         featuresCol="_vector",
         labelCol="_target",
         weightCol="_examples",
-        maxIter=_MAX_ITERATIONS,
+        maxIter=max_iterations,
         tol=_TOLERANCE,
     )
     fitted = solver.fit(vectors.withColumn("_target", target.cast("double")))
+    if fitted.summary.totalIterations >= max_iterations:
+        raise ArithmeticError(f"the fit has not converged in {max_iterations} iterations")
     weights = fitted.coefficientMatrix.toArray().T
     return Classifier(labels, _terms(fitted.interceptVector.toArray(), weights, means, categories))
 
@@ -183,23 +193,21 @@ def _centred(feature: str, mean: float) -> Column:
     return F.zeroifnull(_number(feature) - mean)
 
 
-def _count_categories(cells: DataFrame, features: Sequence[str]) -> list[Row]:
-    categories = one_row_each({"feature": name, "name": _category(name)} for name in features)
-    counts = cells.select(categories, "_examples").groupBy("feature", "name")
-    rows = counts.agg(F.sum("_examples").alias("examples")).take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"the features have more than {MAX_CATEGORIES} categories")
+def _summarise(cells: DataFrame, features: Features, max_categories: int) -> list[Row]:
+    """In one pass, the `examples` of each category and the `mean` of each numeric feature."""
+    terms = [
+        *({"feature": one, "name": one, "value": _number(one)} for one in features.numeric),
+        *({"feature": one, "name": _category(one), "value": 0.0} for one in features.categorical),
+    ]
+    examples = F.sum(F.when(F.isnotnull("value"), F.col("_examples")))
+    mean = F.zeroifnull(F.sum(F.col("value") * F.col("_examples")) / examples)
+    per_term = cells.select(one_row_each(terms), "_examples").groupBy("feature", "name")
+    rows = per_term.agg(examples.alias("examples"), mean.alias("mean")).take(max_categories + 1)
+    if len(rows) > max_categories:
+        raise ValueError(f"the features have more than {max_categories} categories")
     return sorted(rows)
 
 
-def _means(cells: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    def mean(name: str) -> Column:
-        weight = F.when(_number(name).isNotNull(), F.col("_examples"))
-        return F.zeroifnull(F.sum(_number(name) * weight) / F.sum(weight)).alias(name)
-
-    return cells.agg(*[mean(name) for name in features]).first().asDict() if features else {}
-
-
 def _encode(
     cells: DataFrame, means: dict[str, float], categorical: Sequence[str], vocabulary: list[str]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.functions.logic import all_of, one_row_each
@@ -23,17 +23,9 @@ from jointstats.runtime import materialize
 
 _TOTAL = 0
 
-# Per line, this many hidden and this many releasable cells are tried for the far corner. That only
-# affects how little is hidden: the line's total is always tried too, and always gives a box.
-PARTNERS_PER_LINE = 8
-
 
 def suppression_pattern(
-    df: DataFrame,
-    dimensions: Sequence[str],
-    unit: str,
-    min_units: int,
-    partners_per_line: int = PARTNERS_PER_LINE,
+    df: DataFrame, dimensions: Sequence[str], unit: str, min_units: int
 ) -> DataFrame:
     """Every non-empty cell and subtotal of the table, with its number of `rows` and its `status`.
 
@@ -46,15 +38,8 @@ def suppression_pattern(
         raise ValueError("the table needs at least two dimensions")
     at, target, near, far = (_point(name, rank) for name in ("at", "target", "near", "far"))
     cells = materialize(_cube(df, dimensions, unit, min_units))
-    cost = F.when(F.col("small"), 0).otherwise(F.col("rows"))
     cheapest = (
-        _candidate_boxes(cells, rank, partners_per_line)
-        .select("*", _corners(near, far, at))
-        .join(cells, at)
-        .groupBy(*target, *near, *far)
-        .agg(F.count("*").alias("corners"), F.sum(cost).alias("cost"))
-        # An empty cell may be known to be empty, and then it protects nothing.
-        .where(F.col("corners") == 2**rank)
+        _boxes(cells, rank)
         .groupBy(*target, *near)
         .agg(F.min(F.struct("cost", *far)).alias("box"))
         .select(*near, "box.*")
@@ -95,8 +80,12 @@ def _cube(df: DataFrame, dimensions: Sequence[str], unit: str, min_units: int) -
     )
 
 
-def _candidate_boxes(cells: DataFrame, rank: int, partners_per_line: int) -> DataFrame:
-    """Boxes from an innermost `near` cell to a `far` one that have a small `target` as a corner."""
+def _boxes(cells: DataFrame, rank: int) -> DataFrame:
+    """Boxes from an innermost `near` cell to a `far` one that have a small `target` as a corner.
+
+    `cost` is the rows of the corners that could otherwise be released. A box grows one axis at a
+    time and ends at its first empty corner, which may be known to be empty and so protects nothing.
+    """
     at, top, target, near, far = (
         _point(name, rank) for name in ("at", "top", "target", "near", "far")
     )
@@ -111,20 +100,16 @@ def _candidate_boxes(cells: DataFrame, rank: int, partners_per_line: int) -> Dat
         .agg(F.max(F.struct("rows", *at)).alias("largest"))
         .select(*target, *[F.col("largest")[old].alias(new) for old, new in zip(at, near)])
     )
-    # Hidden cells cost nothing, and large ones are likelier to have non-empty neighbours.
-    preference = F.when(F.col("small"), -F.col("rows")).otherwise(F.col("rows"))
-    neighbours = innermost.withColumnsRenamed(dict(zip(at, near)))
+    # The near corner is small, so it costs nothing.
+    boxes = boxes.withColumn("cost", F.lit(0))
+    prices = cells.select(*at, F.when(F.col("small"), 0).otherwise(F.col("rows")).alias("price"))
     for axis in range(rank):
-        line = near[:axis] + near[axis + 1 :]
-        in_line = Window.partitionBy(*line, "small").orderBy(preference, near[axis])
-        partners = (
-            neighbours.withColumn("place", F.row_number().over(in_line))
-            .where(F.col("place") <= partners_per_line)
-            .groupBy(line)
-            .agg(F.collect_list(near[axis]).alias("partners"))
-        )
-        siblings = F.array_remove("partners", F.col(near[axis]))
-        siblings = F.when(F.col(target[axis]) != _TOTAL, siblings).otherwise(F.array())
-        choice = F.explode(F.concat(siblings, F.lit([_TOTAL])))
-        boxes = boxes.join(partners, line).withColumn(far[axis], choice).drop("partners")
+        # The first of the new corners ranges over the near corner's line, and fixes the others.
+        for earlier in product(*zip(near[:axis], far[:axis])):
+            corner = [*earlier, far[axis], *near[axis + 1 :]]
+            known = [name for name in corner if name in boxes.columns]
+            boxes = boxes.join(prices.toDF(*corner, "price"), known)
+            boxes = boxes.withColumn("cost", F.col("cost") + F.col("price")).drop("price")
+        covers_target = (F.col(far[axis]) == _TOTAL) | (F.col(target[axis]) != _TOTAL)
+        boxes = boxes.where((F.col(far[axis]) != F.col(near[axis])) & covers_target)
     return boxes

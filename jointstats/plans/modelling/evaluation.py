@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.operators.classifier import Features
+from jointstats.operators.classifier import MAX_CATEGORIES, Features
 from jointstats.operators.integrity import stability_index
 from jointstats.operators.rows import date_slice, stack
 from jointstats.plans.agreement import INFERENCE, MERCHANT, TIERS, TRAINING
@@ -49,7 +49,9 @@ def hold_out(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 @job
-def tier_model_evaluate(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def tier_model_evaluate(
+    spark: SparkSession, data_dir: str, *, salt: str, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """Count how often the classifier confuses each pair of tiers on accounts it has not seen."""
     training, test = hold_out(joint_examples(Parties(spark, data_dir), salt, "email"))
     cells = [
@@ -63,12 +65,14 @@ def tier_model_evaluate(spark: SparkSession, data_dir: str, *, salt: str) -> Dat
         )
         for actual, predicted in product(TIERS, repeat=2)
     ]
-    scored = train(training).predict(test)
+    scored = train(training, max_categories=max_categories).predict(test)
     return scored.agg(F.array(cells).alias("cells")).select(F.inline("cells"))
 
 
 @job
-def joint_feature_lift(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def joint_feature_lift(
+    spark: SparkSession, data_dir: str, *, salt: str, max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
     """Value the merchant's data by how much each part of it improves the tier model."""
     parties = Parties(spark, data_dir)
     share = parties.open_share(MERCHANT)
@@ -80,7 +84,7 @@ def joint_feature_lift(spark: SparkSession, data_dir: str, *, salt: str) -> Data
     train_users = training.count()
 
     def evaluate(features: Features) -> DataFrame:
-        model = train(training, features)
+        model = train(training, features, max_categories)
         loss = -F.log(F.greatest(model.probability_of(F.col(LABEL)), F.lit(PROBABILITY_FLOOR)))
         return model.predict(test).agg(
             F.lit(train_users).cast("long").alias("train_users"),

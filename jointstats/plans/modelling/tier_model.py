@@ -2,6 +2,7 @@
 
 A model carries what it learned out of the query, so training counts as egress and reads the
 merchant's users through an open share. Scoring keeps nothing and works through a protected view.
+The jobs' `max_categories` bounds the size of the model; training fails if the features have more.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.operators.classifier import Classifier, Features, fit_classifier
+from jointstats.operators.classifier import MAX_CATEGORIES, Classifier, Features, fit_classifier
 from jointstats.operators.joins import referenced_rows
 from jointstats.operators.ordering import with_position
-from jointstats.operators.rows import date_slice
+from jointstats.operators.rows import date_slice, union_all
 from jointstats.operators.tokens import TOKEN
 from jointstats.plans.agreement import INFERENCE, MERCHANT, PAID_TIERS, PROVIDER, TIERS, TRAINING
 from jointstats.plans.parties import Parties, output_dataset, protect, tokenised_users
@@ -23,6 +24,7 @@ from jointstats.plans.registry import job
 from jointstats.runtime import materialize
 from jointstats.sharing.egress import export, exportable
 from jointstats.sharing.restricted import Restricted
+from jointstats.sharing.views import ProtectedView
 from jointstats.sources.dataset import Dataset
 
 MODEL_NAME = "account_tier_predictor"
@@ -50,26 +52,55 @@ def labelled(examples: DataFrame) -> DataFrame:
     return examples.where(F.col(LABEL).isin(*TIERS))
 
 
-def train(examples: DataFrame | Restricted, features: Features = DEMOGRAPHICS) -> Classifier:
+def train(
+    examples: DataFrame | Restricted,
+    features: Features = DEMOGRAPHICS,
+    max_categories: int = MAX_CATEGORIES,
+) -> Classifier:
     """Fit the tier classifier. Refused if a share behind the examples does not allow egress."""
-    return fit_classifier(labelled(exportable(examples)), LABEL, features)
+    return fit_classifier(labelled(exportable(examples)), LABEL, features, max_categories)
 
 
-def save_model(model: Classifier, dataset: Dataset, name: str = MODEL_NAME) -> None:
-    """Create or replace a named classifier."""
-    dataset.write(name, model.to_frame(dataset.spark))
+def model_name(day: date | None = None) -> str:
+    """The name of the classifier for the customers who ordered on `day`, or for all customers."""
+    return f"{MODEL_NAME}_{day:%Y_%m_%d}" if day else MODEL_NAME
 
 
-def load_model(dataset: Dataset, name: str = MODEL_NAME) -> Classifier:
-    """The classifier saved under a name."""
-    return Classifier.from_frame(dataset[name])
+def save_model(model: Classifier, dataset: Dataset, day: date | None = None) -> None:
+    """Create or replace a classifier, noting whom it was trained on."""
+    table = model.to_frame(dataset.spark).withColumn("training_day", F.lit(day).cast("date"))
+    dataset.write(model_name(day), table)
 
 
-def saved_or_trained(dataset: Dataset, examples: Callable[[], DataFrame]) -> Classifier:
-    """The saved tier classifier, after training and saving one if the dataset has none."""
-    if MODEL_NAME not in dataset:
-        save_model(train(examples()), dataset)
-    return load_model(dataset)
+def load_model(dataset: Dataset, day: date | None = None) -> Classifier:
+    """The saved classifier, provided that it was trained on the customers that are asked for."""
+    terms = dataset[model_name(day)].collect()
+    if (trained_on := terms[0].training_day) != day:
+        raise ValueError(f"{model_name(day)} was trained on {trained_on or 'all customers'}")
+    return Classifier.from_rows(terms)
+
+
+def saved_or_trained(
+    dataset: Dataset,
+    examples: Callable[[], DataFrame],
+    day: date | None = None,
+    max_categories: int = MAX_CATEGORIES,
+) -> Classifier:
+    """The saved classifier of a day or of all customers, after training one if there is none."""
+    if model_name(day) not in dataset:
+        save_model(train(examples(), max_categories=max_categories), dataset, day)
+    return load_model(dataset, day)
+
+
+def score_customers(model: Classifier, users: ProtectedView, accounts: DataFrame) -> DataFrame:
+    """The predicted tiers of the users who have one of the `accounts`, with the latter's columns."""
+    customers = users.select("user_id", *DEMOGRAPHICS.columns).join(accounts, TOKEN).rows()
+    return model.predict(customers).select(
+        "user_id",
+        *accounts.drop(TOKEN).columns,
+        F.col("prediction").alias("predicted_account_tier"),
+        model.labelled_probabilities().alias("predicted_account_tier_probs"),
+    )
 
 
 @job
@@ -80,12 +111,17 @@ def tier_training_features(spark: SparkSession, data_dir: str, *, salt: str) ->
 
 @job
 def tier_model_train(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    salt: str,
+    max_categories: int = MAX_CATEGORIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train and save the tier classifier, and score its training users with the saved model."""
     examples = materialize(labelled(joint_examples(Parties(spark, data_dir), salt)))
     dataset = output_dataset(spark, output_dir) / PROVIDER
-    save_model(train(examples), dataset)
+    save_model(train(examples, max_categories=max_categories), dataset)
     model = load_model(dataset)
     probabilities = [model.probability_of(tier).alias(f"p_{tier.lower()}") for tier in TIERS]
     return model.predict(examples).select("user_id", "provider_user_id", LABEL, *probabilities)
@@ -99,33 +135,35 @@ def tier_model_predict(
     salt: str,
     training_day: date = TRAINING.day,
     inference_day: date = INFERENCE.day,
+    max_categories: int = MAX_CATEGORIES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score the customers who ordered on the inference day with the saved tier classifier.
+    """Score the customers who ordered on the inference day with the training day's classifier.
 
-    If no classifier has been saved yet, one is first trained on the training day's customers.
+    If none has been saved for that day yet, it is trained first.
     """
     parties = Parties(spark, data_dir)
     dataset = output_dataset(spark, output_dir) / PROVIDER
+    share = parties.open_share(MERCHANT)
+    days = {inference_day} if model_name(training_day) in dataset else {training_day, inference_day}
+    orders = {day: date_slice(share.table("merchant_orders"), "created_at", day) for day in days}
 
-    def who_ordered(users: DataFrame, day: date) -> DataFrame:
-        orders = date_slice(parties["merchant_orders"], "created_at", day)
-        return referenced_rows(users, orders, "user_id", "user_id")
+    # Only these days' buyers are de-duplicated and hashed, and the accounts are hashed once.
+    all_orders = union_all(orders.values())
+    versions = referenced_rows(share.table("merchant_users"), all_orders, "id", "user_id")
+    buyers = materialize(tokenised_users(versions, salt, *DEMOGRAPHICS.columns))
+    accounts = parties.accounts(salt).select(TOKEN, "provider_user_id", "email", LABEL)
+    accounts = materialize(referenced_rows(accounts, buyers, TOKEN, TOKEN))
 
-    def training_cohort() -> DataFrame:
-        return who_ordered(joint_examples(parties, salt), training_day)
+    def cohort(day: date) -> DataFrame:
+        return referenced_rows(buyers, orders[day], "user_id", "user_id")
 
-    model = saved_or_trained(dataset, training_cohort)
-    cohort = who_ordered(parties.tokenised_users(salt, *DEMOGRAPHICS.columns), inference_day)
-    accounts = parties.accounts(salt).select(TOKEN, "provider_user_id", "email")
-    customers = protect("merchant_users", cohort).join(accounts, TOKEN).rows()
-    return model.predict(customers).select(
-        "user_id",
-        "provider_user_id",
-        "email",
-        F.col("prediction").alias("predicted_account_tier"),
-        model.labelled_probabilities().alias("predicted_account_tier_probs"),
-    )
+    def examples() -> DataFrame:
+        return cohort(training_day).join(accounts, TOKEN)
+
+    model = saved_or_trained(dataset, examples, training_day, max_categories)
+    users = protect("merchant_users", cohort(inference_day))
+    return score_customers(model, users, accounts.drop(LABEL))
 
 
 @job
@@ -145,11 +183,16 @@ def tier_model_weights(
 
 @job
 def upsell_targets(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    salt: str,
+    max_categories: int = MAX_CATEGORIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Save the Free accounts in deciles, from most to least like paying ones, for a campaign."""
     examples = materialize(labelled(joint_examples(Parties(spark, data_dir), salt)))
-    model = train(examples)
+    model = train(examples, max_categories=max_categories)
     paid_probability = sum(model.probability_of(tier) for tier in PAID_TIERS)
     accounts = (
         model.predict(examples.where(F.col(LABEL) == "Free"))

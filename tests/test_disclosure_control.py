@@ -2,6 +2,8 @@
 
 import logging
 import random
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -48,13 +50,13 @@ def test_locations_are_coarsened_only_as_far_as_needed(frame):
     )
 
 
-@pytest.mark.parametrize(("dimensions", "partners"), [("ab", 8), ("abc", 1), ("abc", 8)])
-def test_no_hidden_cell_can_be_recovered_in_a_sparse_table(frame, dimensions, partners):
+@pytest.mark.parametrize("dimensions", ["ab", "abc"])
+def test_no_hidden_cell_can_be_recovered_in_a_sparse_table(frame, dimensions):
     chance = random.Random(5)
     values, weights = ["total", "x", "", None, "rare"], [30, 20, 10, 3, 0.2]
     people = [(*chance.choices(values, weights, k=3), unit // 2) for unit in range(3000)]
     table = frame("a string, b string, c string, unit int", *people)
-    pattern = suppression_pattern(table, dimensions, "unit", 20, partners).collect()
+    pattern = suppression_pattern(table, dimensions, "unit", 20).collect()
     assert {"primary", "released"} <= {cell.status for cell in pattern}
     assert recoverable_cells(pattern, dimensions) == []
 
@@ -67,6 +69,27 @@ def test_one_small_cell_costs_the_cheapest_box(frame):
     assert_rows(hidden, [("ax", "primary")] + [(c, "complementary") for c in ("ay", "bx", "by")])
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_box_is_the_cheapest_of_all_on_long_lines(frame, seed):
+    chance = random.Random(seed)
+    sizes = {cell: chance.randint(20, 30) for cell in product(range(12), range(12), range(2))}
+    # The cheapest box goes through the dearest cell of both of the small cell's long lines.
+    sizes |= dict.fromkeys(product((0, 11), (0, 11), (0, 1)), 3)
+    sizes |= {(0, 0, 0): 1, (11, 0, 0): 31, (0, 11, 0): 31}
+    people = [(*cell, f"{cell}{n}") for cell, size in sizes.items() for n in range(size)]
+    pattern = suppression_pattern(frame("a int, b int, c int, u string", *people), "abc", "u", 3)
+
+    cube = Counter()
+    for cell, size in sizes.items():
+        cube.update(dict.fromkeys(product(*((at, None) for at in cell)), size))
+    costs = [
+        sum(cube[corner] for corner in product(*((0, at) for at in far))) - 1
+        for far in cube
+        if 0 not in far
+    ]
+    assert sum(row.rows for row in pattern.collect() if row.status == "complementary") == min(costs)
+
+
 def test_the_released_customer_table_is_true_safe_and_mostly_complete(spark, awkward_dir):
     dimensions = ("country", "account_tier", "traffic_source")
     pattern = disclosure.suppression_audit(spark, awkward_dir).collect()

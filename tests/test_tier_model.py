@@ -2,12 +2,12 @@
 
 import hashlib
 import random
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from jointstats.operators import classifier
 from jointstats.operators.classifier import Classifier, Features, fit_classifier
 from jointstats.operators.tokens import TOKEN
 from jointstats.plans.modelling import evaluation, tier_model
@@ -90,7 +90,8 @@ def test_a_planted_signal_is_learned_and_odd_rows_are_still_scored(spark, frame)
     rows = [(chance.choice(ages), source, label_of[source]) for source in sources]
     schema = "age double, source string, label string"
     model = fit_classifier(frame(schema, *rows[:600]), "label", Features(("age",), ("source",)))
-    assert model.labels == ("a", "b", "c") and Classifier.from_frame(model.to_frame(spark)) == model
+    assert model.labels == ("a", "b", "c")
+    assert Classifier.from_rows(model.to_frame(spark).collect()) == model
     odd = [(None, "never seen", None), (1e9, "ads", None)]
     scored = model.predict(frame(schema, *rows[600:], *odd)).collect()
     assert len(scored) == 202 and all(row.prediction == row.label for row in scored if row.label)
@@ -107,11 +108,15 @@ def test_models_of_no_label_one_label_and_a_tie(frame, labels, expected):
     assert_rows(scored.drop("id"), [expected])
 
 
-def test_too_many_categories_are_refused(frame, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_CATEGORIES", 5)
-    examples = frame("city int, label string", *[(city, "a") for city in range(9)])
-    with pytest.raises(ValueError, match="categories"):
-        fit_classifier(examples, "label", Features(categorical=("city",)))
+def test_too_many_categories_are_refused(spark, small_dir):
+    with pytest.raises(ValueError, match="more than 5 categories"):
+        tier_model.tier_model_train(spark, small_dir, max_categories=5)
+
+
+def test_a_fit_that_has_not_converged_is_refused(frame):
+    examples = frame("city int, label string", *[(n % 7, "ab"[n % 5 < n % 7]) for n in range(70)])
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_classifier(examples, "label", Features(categorical=("city",)), max_iterations=2)
 
 
 def test_training_through_a_view_needs_egress(spark, small_dir):
@@ -153,7 +158,7 @@ def test_the_stream_scores_like_the_batch(spark, sample_dir, customers, trained)
     streamed = streamed.set_index("user_id").loc[scores.index]
     assert np.allclose(streamed.probability, scores[LABELS].max(axis=1), rtol=1e-12)
     assert list(streamed.predicted_account_tier) == list(scores[LABELS].idxmax(axis=1))
-    assert Dataset(spark, output / "provider").superseded(tier_model.MODEL_NAME) == []
+    assert Dataset(spark, output / "provider").superseded(tier_model.model_name()) == []
 
 
 def test_the_inference_cohort_is_scored_by_the_training_cohorts_model(spark, sample_dir, customers):
@@ -167,6 +172,36 @@ def test_the_inference_cohort_is_scored_by_the_training_cohorts_model(spark, sam
     assert (scores - best).abs().mean(axis=None) < 0.01
 
 
+def test_models_of_different_scopes_never_stand_in_for_each_other(spark, make_tables, tmp_path):
+    days = {0: 23, 1: 22, 2: 24, 3: 22}
+    data_dir = make_tables(
+        merchant_users=[{"id": n, "email": str(n)} for n in days],
+        merchant_orders=[
+            {"order_id": n, "user_id": n, "created_at": datetime(2025, 9, day)}
+            for n, day in days.items()
+        ],
+        provider_users=[
+            {"provider_user_id": n, "email": str(n), "account_tier": "Premium" if n else "Free"}
+            for n in days
+        ],
+    )
+
+    def predicted(job, **options):
+        scores = job(spark, data_dir, output_dir=tmp_path / "output", **options)
+        return {row.predicted_account_tier for row in scores.collect()}
+
+    assert predicted(tier_model.tier_model_predict) == {"Free"}
+    assert predicted(stream_tier_scoring) == {"Premium"}
+    tier_model.tier_model_train(spark, data_dir, output_dir=tmp_path / "output")
+    assert predicted(tier_model.tier_model_predict) == {"Free"}
+    assert predicted(tier_model.tier_model_predict, training_day=date(2025, 9, 22)) == {"Premium"}
+
+    models = Dataset(spark, tmp_path / "output" / "provider")
+    models.write(tier_model.model_name(), models[tier_model.model_name(date(2025, 9, 22))])
+    with pytest.raises(ValueError, match="trained on"):
+        tier_model.load_model(models)
+
+
 def test_upsell_targets_are_ranked_in_deciles_and_saved(spark, sample_dir, customers, tmp_path):
     saved = tier_model.upsell_targets(spark, sample_dir, output_dir=tmp_path)
     assert_same_rows(Dataset(spark, tmp_path / "provider")["upsell_targets"], saved)
