@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.functions.tokens import salted_token
+from jointstats.operators.joins import lookup_join
 from jointstats.operators.rows import project_except
 
 IDENTIFIER = "email"
@@ -31,6 +32,14 @@ def token_backfill(
     return df.withColumn(token, F.coalesce(stored_token(df, token), salted_token(source, salt)))
 
 
+def carry_tokens(df: DataFrame, earlier: DataFrame, id_column: str) -> DataFrame:
+    """Give each row the token that its id and email had in an earlier copy, or else its own."""
+    owner = F.struct(id_column, IDENTIFIER)
+    known = earlier.groupBy(owner.alias("_owner")).agg(F.max(stored_token(earlier)).alias("_token"))
+    joined = lookup_join(df.withColumn("_owner", owner), known, "_owner", "left")
+    return joined.withColumn(TOKEN, F.coalesce("_token", stored_token(df))).drop("_owner", "_token")
+
+
 def pseudonymize(
     df: DataFrame, salt: str, keep: Sequence[str], source: str = IDENTIFIER, token: str = TOKEN
 ) -> DataFrame:

@@ -107,11 +107,16 @@ def provider_users_upsert(
 def transactions_jsonl_export(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the payments as JSON lines, and read the files back against the declared schema."""
+    """Export the payments as JSON lines, and read the files back against the declared schema.
+
+    Each run writes a new folder, which `transactions_export_versions` names beside the earlier ones.
+    """
     schema = PROVIDER_SCHEMAS["provider_transactions"]
     payments = conform(SourceTables(spark, data_dir)["provider_transactions"], schema)
     dataset = output_dataset(spark, output_dir) / PROVIDER
-    return conform(dataset.write("transactions_export", payments, "json"), schema)
+    exported = dataset.write("transactions_export", payments, "json")
+    dataset.report_versions("transactions_export")
+    return conform(exported, schema)
 
 
 def _rebuild(

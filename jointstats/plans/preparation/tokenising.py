@@ -15,6 +15,7 @@ from jointstats.operators.joins import hot_keys, join_with_repeats
 from jointstats.operators.rows import stack
 from jointstats.operators.tokens import (
     TOKEN,
+    carry_tokens,
     pseudonymize,
     stored_token,
     token_backfill,
@@ -58,9 +59,14 @@ def write_backfilled(table: DataFrame, salt: str, dataset: Dataset, name: str) -
 def email_token_backfill(
     spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both user tables with a token wherever one is missing; stored tokens stay."""
+    """Store both user tables with a token wherever one is missing; stored tokens stay.
+
+    The rows are always those of the source. A token from an earlier run stays with its id and email.
+    """
 
     def backfill(table: DataFrame, dataset: Dataset, name: str) -> DataFrame:
+        if name in dataset:
+            table = carry_tokens(table, dataset[name], dict(USER_TABLES.values())[name])
         return write_backfilled(table, salt, dataset, name).table
 
     return _rewrite_user_tables(spark, data_dir, output_dir, backfill)
@@ -68,16 +74,18 @@ def email_token_backfill(
 
 @job
 def token_rotation(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    new_salt: str,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, new_salt: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both user tables with all tokens made anew, after the salt has changed."""
+    """Store both user tables with all tokens made anew, after the salt has changed.
+
+    Earlier versions still hold old tokens. Each party's table `<name>_versions` lists their folders,
+    and the rotation is complete once the owner has removed them.
+    """
 
     def rekey(table: DataFrame, dataset: Dataset, name: str) -> DataFrame:
-        return dataset.write(name, with_token(table, new_salt))
+        rekeyed = dataset.write(name, with_token(table, new_salt))
+        dataset.report_versions(name)
+        return rekeyed
 
     return _rewrite_user_tables(spark, data_dir, output_dir, rekey).drop("email")
 
@@ -194,16 +202,13 @@ def _rewrite_user_tables(
     output_dir: str | None,
     rewrite: Callable[[DataFrame, Dataset, str], DataFrame],
 ) -> DataFrame:
-    """Rewrite each party's user table and list the rows of both.
-
-    A table starts from its stored version if it has one, so a second run carries on from the first.
-    """
+    """Store each party's source user table through `rewrite`, and list the rows of both."""
     parties, output = Parties(spark, data_dir), output_dataset(spark, output_dir)
 
     def rewritten(party: str) -> tuple[str, DataFrame]:
         name, id_column = USER_TABLES[party]
         dataset = output / party
-        table = rewrite(dataset[name] if name in dataset else parties[name], dataset, name)
+        table = rewrite(parties[name], dataset, name)
         return name, table.select(F.col(id_column).alias("row_id"), "email", TOKEN)
 
     tables = concurrently(spark, [partial(rewritten, party) for party in USER_TABLES])

@@ -11,6 +11,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is measured in compressed bytes, and the rows of a hot token compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A JSON line may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Python workers live outside the heap, so batches of long texts must stay small.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The streams drop nothing for being late, so their state must not live on the heap.

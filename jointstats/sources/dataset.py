@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -10,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jointstats.runtime import local_frame
 from jointstats.sharing.marks import require_egress
 from jointstats.sources.formats import FILE_FORMATS
 from jointstats.sources.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 _DESCRIPTOR = "_table.json"
 _VERSION = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
@@ -77,6 +81,16 @@ class Dataset:
         older = [version for version in self._versions(name) if version < current]
         return [(self.folder / name / version).path for version in older]
 
+    def report_versions(self, name: str) -> None:
+        """Say which `folder` of a table `is_current`, in the log and in `<name>_versions`."""
+        current, older = self.location(name), self.superseded(name)
+        logger.info("the current files of %s are in %s", name, current)
+        if older:
+            logger.warning("earlier files of %s remain in %s", name, ", ".join(older))
+        rows = [(folder, folder == current) for folder in (*older, current)]
+        report = local_frame(self.spark, rows, "folder string, is_current boolean")
+        self.write(f"{name}_versions", report.coalesce(1), "json")
+
     def _versions(self, name: str) -> list[str]:
         return [entry for entry in (self.folder / name).names() if _VERSION.fullmatch(entry)]
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from jointstats.functions.json_values import json_kind, typed_value
 from jointstats.functions.logic import any_of, one_row_each
 from jointstats.runtime import materialize, use_all_cores
+from jointstats.session import apply_defaults
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.schemas import rebuild_table
 
@@ -39,9 +40,11 @@ def non_blank(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each non-blank line with its `record` and, if it is bad, the `reason`.
 
-    The reason is the first that applies of 'malformed' (not exactly one JSON object in UTF-8, or
-    one that repeats a key), 'missing_required' and 'wrong_type'. Undeclared fields are ignored.
+    The reason is the first that applies of 'malformed' (not exactly one JSON object in UTF-8),
+    'missing_required' and 'wrong_type'. Undeclared fields are ignored, and of a repeated key the last
+    value counts.
     """
+    apply_defaults(lines.sparkSession)
     # The parser stops after one value. Only a line that is exactly one value leaves a marker that
     # it cannot know in second place of this array.
     framed = F.concat(F.lit("["), "line_text", F.lit(f',"{_END_OF_LINE}"]'))

@@ -149,6 +149,27 @@ def test_backfill_resumes_and_rotation_never_mixes_salts(spark, make_tables, out
     assert len(tokens) == 2 and not tokens & {"stale", *(row[-1] for row in first.collect())}
 
 
+def test_new_and_changed_source_rows_get_tokens_on_a_rerun(spark, make_tables, output):
+    def arrive(user_id, email):
+        return make_tables(
+            merchant_users=[{"id": user_id, "email": email}],
+            provider_users=[{"provider_user_id": ord(email), "email": email}],
+        )
+
+    options = {"output_dir": output.folder.path}
+    first = tokenising.email_token_backfill(spark, arrive(1, "a"), salt=SALT, **options).collect()
+    second = tokenising.email_token_backfill(spark, arrive(1, "b"), salt="new", **options).collect()
+    assert set(first) < set(second) and len(second) == 4
+    assert len({row.hashed_email for row in second} - {None}) == 2
+    assert tokenising.token_rotation(spark, arrive(2, "c"), **options).dropna().count() == 6
+
+    merchant = output / "merchant"
+    older = [(folder, False) for folder in merchant.superseded("merchant_users")]
+    assert len(older) == 2
+    current = (merchant.location("merchant_users"), True)
+    assert_rows(merchant["merchant_users_versions"], [*older, current])
+
+
 def test_ciphertexts_match_exactly_where_emails_do(spark, awkward_dir):
     rows = tokenising.deterministic_encrypt(spark, awkward_dir).collect()
     expected = query(
@@ -251,6 +272,8 @@ def test_bad_lines_are_quarantined_and_counted_per_file(spark, make_tables, outp
 def test_exported_payments_replace_the_last_export_and_load_strictly(spark, small_dir, output):
     for _ in range(2):
         loading.transactions_jsonl_export(spark, small_dir, output_dir=output.folder.path)
-    files = (output / "provider").location("transactions_export")
+    versions = dict((output / "provider")["transactions_export_versions"].collect())
+    assert sorted(versions.values()) == [False, True]
+    files = max(versions, key=versions.get)
     loaded = loading.provider_transactions_load(spark, small_dir, files=files)
     assert_same_rows(loaded, SourceTables(spark, small_dir)["provider_transactions"])

@@ -37,6 +37,8 @@ ACCOUNT_LINES = {
     account(): None,
     f" \t{account(extra={'deep': [1, None]}, city=None)}\r": None,
     account(provider_user_id=-(2**63), date_of_birth="2024-02-29"): None,
+    account()[:-1] + ', "x": {"k": 1, "k": 2}, "x": 3}': None,
+    account()[:-1] + ', "email": 5}': "wrong_type",
     account()[:-1]: "malformed",
     account() + " trailing": "malformed",
     account() + account(): "malformed",
