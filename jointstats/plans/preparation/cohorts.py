@@ -43,13 +43,16 @@ class CohortTables:
         """One of a cohort's stored tables."""
         return self._owners[table][table + cohort.suffix]
 
-    def generate(self, source: Shop, seed: int) -> None:
-        """Replace all tables: snapshot the merchant, then derive the provider's from that."""
+    def generate(self, source: Shop, seed: int, salt: str | None = None) -> None:
+        """Replace all tables: snapshot the merchant, then derive the provider's from that.
+
+        With a `salt`, the user tables are written with their tokens and need no `tokenise`.
+        """
 
         def derive(cohort: Cohort, snapshot: Shop) -> None:
-            write_partner_tables(order_totals(snapshot), seed, self._provider, cohort.suffix)
+            write_partner_tables(order_totals(snapshot), seed, self._provider, cohort.suffix, salt)
 
-        snapshots = write_snapshots(source, self._cohorts, self._merchant)
+        snapshots = write_snapshots(source, self._cohorts, self._merchant, salt)
         actions = [partial(derive, *each) for each in zip(self._cohorts, snapshots)]
         concurrently(self._merchant.spark, actions)
 
@@ -95,10 +98,10 @@ def build_cohorts(
         raise ValueError(f"step must be one of {', '.join(STEPS)}")
     require_secret(salt, "salt")
     tables = CohortTables(merchant, provider, cohorts)
-    if step != "hash":
-        tables.generate(source, seed)
-    if step != "generate":
+    if step == "hash":
         tables.tokenise(salt)
+    else:
+        tables.generate(source, seed, salt if step == "all" else None)
     return tables
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.operators.rows import stack, union_all
+from jointstats.operators.rows import date_slice, stack, union_all
 from jointstats.plans.agreement import MERCHANT
 from jointstats.plans.parties import output_dataset
 from jointstats.plans.preparation.snapshots import Shop, cut_by_orders
@@ -50,7 +50,8 @@ class SnapshotHistory:
     def rebuild(self, days: Collection[date]) -> None:
         """Replace these days, and no others, by what the source holds now."""
         load = self._store.new_load()
-        self._write(load, self._orders.where(F.col(DAY).isin(*days)))
+        spanned = date_slice(self._orders, "created_at", min(days), max(days) + timedelta(days=1))
+        self._write(load, spanned.where(F.col(DAY).isin(*days)))
         self._store.commit(load, days, replace=True)
 
     def refresh(self, incoming: Column) -> Shop:

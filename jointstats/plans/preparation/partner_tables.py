@@ -16,6 +16,7 @@ from jointstats.functions.draws import row_uuid, synthetic_choice, synthetic_dat
 from jointstats.operators.joins import foreign_key_remap
 from jointstats.operators.ordering import dense_ids
 from jointstats.operators.sampling import exact_sample
+from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.operators.versions import extract_entities
 from jointstats.plans.agreement import PROVIDER, PROVIDER_SCHEMAS, SEED, TIERS
 from jointstats.plans.parties import output_dataset
@@ -39,7 +40,7 @@ def wallet_orders(totals: DataFrame, seed: int) -> DataFrame:
     eligible = materialize(totals.where(F.isnotnull("email")).drop("user_id"))
     sample = exact_sample(eligible, WALLET_SHARE, "order_id", seed)
     logger.info("sampled %d of %d eligible orders", sample.size, sample.population)
-    return sample.rows
+    return materialize(sample.rows)
 
 
 def derive_accounts(orders: DataFrame, seed: int) -> DataFrame:
@@ -71,18 +72,22 @@ def derive_payments(orders: DataFrame, accounts: DataFrame, seed: int) -> DataFr
     return as_payments(keyed, seed)
 
 
-def write_accounts(orders: DataFrame, seed: int, dataset: Dataset, suffix: str = "") -> DataFrame:
-    """Replace the provider's `provider_users` by the accounts behind the wallet's orders."""
-    schema = PROVIDER_SCHEMAS["provider_users"]
-    return rebuild_table(dataset, f"provider_users{suffix}", derive_accounts(orders, seed), schema)
+def write_accounts(
+    orders: DataFrame, seed: int, dataset: Dataset, suffix: str = "", salt: str | None = None
+) -> DataFrame:
+    """Replace `provider_users` by the accounts behind the wallet's orders, with tokens if salted."""
+    accounts, schema = derive_accounts(orders, seed), PROVIDER_SCHEMAS["provider_users"]
+    if salt is not None:
+        accounts, schema = with_token(accounts, salt), schema[:].add(TOKEN, "string")
+    return rebuild_table(dataset, f"provider_users{suffix}", accounts, schema)
 
 
 def write_partner_tables(
-    totals: DataFrame, seed: int, dataset: Dataset, suffix: str = ""
+    totals: DataFrame, seed: int, dataset: Dataset, suffix: str = "", salt: str | None = None
 ) -> DataFrame:
     """Replace the provider's `provider_users` and `transactions`, and return the latter."""
     orders = wallet_orders(totals, seed)
-    payments = derive_payments(orders, write_accounts(orders, seed, dataset, suffix), seed)
+    payments = derive_payments(orders, write_accounts(orders, seed, dataset, suffix, salt), seed)
     schema = PROVIDER_SCHEMAS["provider_transactions"]
     return rebuild_table(dataset, f"transactions{suffix}", payments, schema)
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jointstats.functions.money import money_sum
-from jointstats.operators.joins import child_rows, hot_keys, lookup_join
+from jointstats.operators.joins import child_rows, hot_keys, lookup_join, referenced_rows
 from jointstats.operators.rows import date_slice, stack
+from jointstats.operators.tokens import token_backfill
 from jointstats.operators.versions import distinct_rows, latest_per_key
 from jointstats.plans.agreement import COHORTS, MERCHANT, Cohort
 from jointstats.plans.parties import Parties, current_users, output_dataset, valid_orders
@@ -49,17 +50,20 @@ def cut_by_orders(source: Shop, orders: DataFrame, tag: str) -> Shop:
 
     `tag` is a column of the orders, such as their cohort or day. A user comes once per value.
     """
-    users = current_users(source.users)
+    users = current_users(referenced_rows(source.users, orders, "id", "user_id"))
     buyers = distinct_rows(orders, "user_id", tag).withColumnRenamed("user_id", "id")
     items = child_rows(orders, source.order_items, "order_id", tag)
     return Shop(orders, items, child_rows(buyers, users, "id", tag))
 
 
-def write_snapshots(source: Shop, cohorts: Sequence[Cohort], dataset: Dataset) -> list[Shop]:
+def write_snapshots(
+    source: Shop, cohorts: Sequence[Cohort], dataset: Dataset, salt: str | None = None
+) -> list[Shop]:
     """Replace each cohort's `orders`, `order_items` and `users`, with all their source columns.
 
     Items and users are cut by the written orders, so none of them lacks an order even if the source
-    changes meanwhile. They are read and joined once, however many cohorts there are.
+    changes meanwhile. They are read and joined once, however many cohorts there are. With a `salt`,
+    the users are written with their tokens.
     """
 
     def write_each(table: str, rows_of: Callable[[Cohort], DataFrame]) -> list[DataFrame]:
@@ -73,9 +77,10 @@ def write_snapshots(source: Shop, cohorts: Sequence[Cohort], dataset: Dataset) -
     orders = write_each("orders", partial(cohort_orders, source.orders))
     by_name = {cohort.name: rows for cohort, rows in zip(cohorts, orders)}
     cut = cut_by_orders(source, stack(by_name, _TAG), _TAG)
+    users = cut.users if salt is None else token_backfill(cut.users, salt)
     splits = [
         partial(write_split, "order_items", cut.order_items),
-        partial(write_split, "users", cut.users),
+        partial(write_split, "users", users),
     ]
     return [Shop(*tables) for tables in zip(orders, *concurrently(dataset.spark, splits))]
 

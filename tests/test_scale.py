@@ -1,6 +1,7 @@
 """Properties that decide how the jobs behave on large, skewed tables and unreliable machines."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -9,8 +10,11 @@ from jointstats.plans.collaboration import segments
 from jointstats.plans.collaboration.fraud import payment_rings
 from jointstats.plans.governance.usage import budget_alerts
 from jointstats.plans.parties import Parties
-from jointstats.plans.preparation.snapshots import cohort_orders, valid_order_totals
-from tests.comparison import assert_rows, plan_of
+from jointstats.plans.preparation.cohorts import cohort_build
+from jointstats.plans.preparation.history import SnapshotHistory
+from jointstats.plans.preparation.snapshots import Shop, cohort_orders, valid_order_totals
+from jointstats.sources.dataset import Dataset
+from tests.comparison import assert_rows, plan_of, written_plans
 
 
 def physical_plan(df):
@@ -24,6 +28,25 @@ def test_a_cohorts_day_is_pushed_into_the_scan(spark, small_dir, configure):
     assert "LessThan(created_at,2025-09-24" in plan
 
 
+def test_a_cohort_deduplicates_only_its_buyers_and_writes_users_once(spark, small_dir, tmp_path):
+    with written_plans(spark) as plans:
+        cohort_build(spark, small_dir, merchant_dir=tmp_path, provider_dir=tmp_path)
+    (plan,) = [plan for plan in plans if "merchant_users" in plan or "max(struct(created_at" in plan]
+    physical = plan.partition("== Physical Plan ==")[2]
+    assert physical.index("partial_max(struct(created_at") < physical.index("LeftSemi")
+    stored = Dataset(spark, tmp_path)
+    assert not any(stored.superseded(table) for table in stored.folder.names())
+
+
+def test_a_rebuild_of_several_days_pushes_their_range_down(spark, small_dir, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "500"})
+    history = SnapshotHistory(Shop.from_sources(Parties(spark, small_dir)), Dataset(spark, tmp_path))
+    with written_plans(spark) as plans:
+        history.rebuild([date(2025, 9, 17), date(2025, 9, 20)])
+    assert "GreaterThanOrEqual(created_at,2025-09-17" in plans[0]
+    assert "LessThan(created_at,2025-09-21" in plans[0]
+
+
 def test_segmentation_prunes_columns_hashes_once_and_does_not_multiply_rows(spark, small_dir):
     plan = physical_plan(segments.customer_segmentation(spark, small_dir))
     assert "street_address" not in plan and "date_of_birth" not in plan and "status" not in plan
