@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from decimal import Decimal
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.operators.ordering import RANGE, running_max, running_sum, split_into_ranges
-from jointstats.runtime import materialize, task_function
+from jointstats.operators.rows import union_all
+from jointstats.runtime import Keep, materialize, scratch_tables
+
+# Costs are added as decimals, so that a total does not depend on where the ranges are cut.
+_AMOUNT = "decimal(24, 12)"
+_LEAST_AMOUNT = Decimal("1e-12")
 
 
 def quota_alerts(
@@ -41,40 +46,49 @@ def grant_within_budget(
 
     A refused request spends nothing, so a later and cheaper one can still be granted. Adds
     `granted` and `spent`, the key's total after the request. The `order` columns must identify a
-    request and hold no nulls.
-
-    Each decision depends on all earlier ones, but few requests need one. Once a cost has been
-    refused it is refused for good, so a request has a chance only while the requests of the same
-    cost up to it fit the budget together. That test runs range by range, and leaves at most
-    `budget / cost` requests per key, cost and range for the sequential step.
+    request and hold no nulls. Costs count to twelve decimal places.
     """
     ranged = split_into_ranges(requests, keys, order)
-    same_cost = Window.partitionBy(*keys, RANGE, cost).orderBy(*order)
-    hopeful = (
-        ranged.where(F.col(cost) > 0)
-        .withColumn("_asked", F.sum(cost).over(same_cost))
-        .where(F.col("_asked") <= budget)
-        .select(F.struct(*keys).alias("key"), *order, F.col(cost).cast("double").alias("spent"))
+    whole = F.lit(budget).cast(_AMOUNT)
+    pending = ranged.where((F.col(cost) > 0) & (F.col(cost) <= budget)).select(
+        F.struct(*keys).alias("key"),
+        F.struct(*order).alias("turn"),
+        RANGE,
+        F.greatest(F.col(cost).cast(_AMOUNT), F.lit(_LEAST_AMOUNT)).alias("cost"),
+        whole.alias("left"),
     )
-    in_turn = hopeful.repartition("key").sortWithinPartitions("key", *order)
-    grants = in_turn.mapInArrow(task_function(_grant_in_turn, budget), in_turn.schema)
-    decided = ranged.join(materialize(grants.drop("key")), list(order), "left")
-    decided = decided.withColumn("granted", F.isnotnull("spent"))
+    with scratch_tables(requests.sparkSession) as keep:
+        spent = (whole - F.col("left")).cast("double").alias("spent")
+        grants = materialize(_grants(pending, keep).select("turn.*", spent))
+    decided = ranged.join(grants, list(order), "left").withColumn("granted", F.isnotnull("spent"))
     ledger = running_max(decided, keys, order, "spent", "spent")
     return ledger.select(*requests.columns, "granted", F.zeroifnull("spent").alias("spent"))
 
 
-def _grant_in_turn(budget: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the granted ones of sorted requests, and turn their cost into the total spent."""
-    current_key, spent = None, 0.0
-    for batch in batches:
-        granted, totals = [], []
-        for key, cost in zip(batch["key"].to_pylist(), batch["spent"].to_pylist()):
-            if key != current_key:
-                current_key, spent = key, 0.0
-            granted.append(spent + cost <= budget)
-            if granted[-1]:
-                spent += cost
-                totals.append(spent)
-        kept = batch.filter(pa.array(granted, pa.bool_())).drop_columns("spent")
-        yield kept.append_column("spent", pa.array(totals, pa.float64()))
+def _grants(pending: DataFrame, keep: Keep) -> DataFrame:
+    """The `turn` of each granted request and what is `left` after it.
+
+    Each decision depends on all earlier ones, but a running sum settles many at once. Suppose that
+    the requests for up to half of what is left are granted and the dearer ones refused. That holds
+    until a cheap one does not fit or a dear one does, and either way less than half is then left.
+    So the rounds number at most the binary logarithm of the budget over the least cost.
+    """
+    cheap = 2 * F.col("cost") <= F.col("left")
+    after = (F.col("left") - F.col("total") - F.col("cost") + F.col("supposed")).cast(_AMOUNT)
+    granted = []
+    while True:
+        supposed = pending.withColumn("supposed", F.when(cheap, F.col("cost")).otherwise(0))
+        summed = running_sum(supposed, ["key"], ["turn"], "supposed", "total")
+        tried = keep(summed.select(*pending.columns, after.alias("after")))
+        fits = F.col("after") >= 0
+        rest = F.when(fits, F.col("after")).otherwise(F.col("after") + F.col("cost"))
+        surprise = F.min(F.struct("turn", rest.cast(_AMOUNT).alias("left"))).alias("surprise")
+        surprises = keep(tried.where(cheap != fits).groupBy("key").agg(surprise))
+
+        marked = tried.join(surprises, "key", "left")
+        later = F.isnotnull("surprise") & (F.col("turn") > F.col("surprise.turn"))
+        granted.append(marked.where(~later & fits).select("turn", F.col("after").alias("left")))
+        reopened = marked.where(later & (F.col("cost") <= F.col("surprise.left")))
+        pending = keep(reopened.select("key", "turn", RANGE, "cost", "surprise.left"))
+        if pending.isEmpty():
+            return union_all(granted)

@@ -109,7 +109,8 @@ def payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # All accounts of a buyer are in one ring, so any one of them places the buyer.
     buyers = dealings.groupBy("user_id").agg(F.min("provider_user_id").alias("node"))
-    ring_buyers = buyers.join(members, "node").groupBy("component").count()
+    placed = buyers.groupBy("node").count().join(members, "node")
+    ring_buyers = placed.groupBy("component").agg(F.sum("count").alias("count"))
     return lookup_join(members, ring_buyers, "component").select(
         F.col("node").alias("provider_user_id"),
         F.col("component").alias("ring_id"),

@@ -40,6 +40,10 @@ class ProtectedView:
             raise PolicyViolation(f"{self.name} shares only the columns {self.columns}")
         return ProtectedView(self.name, self._rows.select(names), self.policy)
 
+    def distinct(self) -> ProtectedView:
+        """The view without repeated rows, which are merged before they are shuffled."""
+        return ProtectedView(self.name, self._rows.distinct(), self.policy)
+
     def join(
         self, own: DataFrame | Restricted, on: str | Sequence[str], how: str = "inner"
     ) -> Restricted:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,7 @@ from jointstats.operators.rows import union_all
 from jointstats.runtime import local_frame
 from jointstats.sources.dataset import Dataset
 
-BATCHES_PER_COMPACTION = 32
-
-_CHANGES, _WHOLE = "changes", "whole"
+PARTS_PER_MERGE = 16
 
 
 class ChangeLog:
@@ -21,8 +20,10 @@ class ChangeLog:
 
     `fold` maps rows of `schema` to rows of `schema`, for example by keeping each key's newest row
     or by adding up increments, and must give the same result when applied in stages. A batch
-    normally writes only its own rows. Every so often one writes the whole folded table instead, so
-    a reader never combines many parts. A repeated batch replaces its own part.
+    normally writes only its own rows. Parts merge like the digits of a counter: every 16th batch
+    writes one part for the last 16, every 256th one for the last 256, and so on. So a row is written
+    a logarithmic number of times and a reader combines few parts. A part is named `<last>-<first>`
+    after its batches, and a repeated batch replaces its own.
     """
 
     def __init__(
@@ -30,42 +31,48 @@ class ChangeLog:
         dataset: Dataset,
         schema: StructType | str,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        batches_per_compaction: int = BATCHES_PER_COMPACTION,
+        parts_per_merge: int = PARTS_PER_MERGE,
     ) -> None:
         self._dataset = dataset
         self._schema = schema
         self._fold = fold
-        self._batches_per_compaction = batches_per_compaction
+        self._parts_per_merge = parts_per_merge
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
         """Record one batch's changes."""
-        prefix = f"{batch_id:012d}"
-        if (batch_id + 1) % self._batches_per_compaction:
-            self._dataset.write(f"{prefix}-{_CHANGES}", changes)
-        else:
-            whole = self._fold(union_all([changes, *self._parts(before=prefix)]))
-            self._dataset.write(f"{prefix}-{_WHOLE}", whole)
+        span = 1
+        while (batch_id + 1) % (span * self._parts_per_merge) == 0:
+            span *= self._parts_per_merge
+        first = batch_id
+        if span > 1 and (merged := self._part_names(batch_id - 1, batch_id + 1 - span)):
+            changes = self._fold(union_all([changes, *(self._dataset[name] for name in merged)]))
+            _, first = _batches_of(merged[-1])
+        self._dataset.write(f"{batch_id:012d}-{first:012d}", changes)
 
     def read(self) -> DataFrame:
         """The table as of the last recorded batch."""
-        parts = self._parts() or [local_frame(self._dataset.spark, [], self._schema)]
-        return self._fold(union_all(parts))
+        parts = [self._dataset[name] for name in self._part_names()]
+        return self._fold(union_all(parts or [local_frame(self._dataset.spark, [], self._schema)]))
 
     def superseded(self) -> list[str]:
         """The folders of the parts that neither a reader nor a repeated batch needs any more."""
         names = self._dataset.folder.names()
-        oldest_needed = min(self._part_names(before=max(names, default="")), default="")
-        return [(self._dataset.folder / name).path for name in names if name < oldest_needed]
-
-    def _parts(self, before: str | None = None) -> list[DataFrame]:
-        return [self._dataset[name] for name in self._part_names(before)]
+        newest, _ = max(map(_batches_of, names), default=(0, 0))
+        older = {name for name in names if _batches_of(name)[0] < newest}
+        unused = older.difference(self._part_names(newest - 1))
+        return [(self._dataset.folder / name).path for name in sorted(unused)]
 
-    def _part_names(self, before: str | None) -> list[str]:
-        """The recorded parts from the newest back to the last whole table."""
+    def _part_names(self, newest: float = math.inf, oldest: int = 0) -> list[str]:
+        """The recorded parts that hold each batch from `newest` back to `oldest` once."""
         names = []
         for name in reversed(self._dataset.folder.names()):
-            if (before is None or name < before) and name in self._dataset:
+            last, first = _batches_of(name)
+            if oldest <= last <= newest and name in self._dataset:
                 names.append(name)
-                if name.endswith(_WHOLE):
-                    break
+                newest = first - 1
         return names
+
+
+def _batches_of(part: str) -> tuple[int, int]:
+    last, first = part.split("-")
+    return int(last), int(first)

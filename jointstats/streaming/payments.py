@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -12,7 +10,6 @@ from pyspark.sql import functions as F
 
 from jointstats.functions.logic import one_row_each
 from jointstats.functions.money import money_sum
-from jointstats.operators.joins import every_lane, hot_keys, is_hot
 from jointstats.operators.rows import expand_levels
 from jointstats.operators.versions import latest_per_key
 from jointstats.plans.agreement import EXCHANGE, MIN_UNITS, PROVIDER, PROVIDER_SCHEMAS
@@ -30,9 +27,8 @@ from jointstats.streaming.stream import Stream, first_occurrences
 EARLIEST_PAYMENT = timedelta(minutes=5)
 LATEST_PAYMENT = timedelta(hours=24)
 
-# The payments of a hot order are spread over this many keys. It is part of the stream's state.
+# The payments of an order are spread over this many keys. It is part of the stream's state.
 _LANES = 64
-_HOT_ORDERS = "hot_orders.json"
 
 _TOTALS_SCHEMA = (
     "account_tier string, payment_day date, "
@@ -66,21 +62,19 @@ def quarantined_lines(lines: DataFrame, dataset: Dataset) -> ChangeLog:
     return ChangeLog(dataset / "quarantine", lines.withColumn("reason", F.lit("")).schema)
 
 
-def order_confirmations(
-    orders: DataFrame, payments: DataFrame, dataset: Dataset, hot_orders: Sequence[int] = ()
-) -> Stream:
+def order_confirmations(orders: DataFrame, payments: DataFrame, dataset: Dataset) -> Stream:
     """Append each payment that was made in time for a known order, whichever arrives first.
 
-    Unmatched payments stay in the join's state and are never written. `hot_orders` are the
-    `hot_keys` of the payments, which are spread over many tasks. The list must stay the same for
-    the life of the checkpoint.
+    Unmatched payments stay in the join's state and are never written. Every payment has one of many
+    lanes, and an order is copied to just the lanes in which it has been paid. So an order with one
+    payment costs one copy, and one that turns hot at any time is spread over all tasks.
     """
-    hot_row = is_hot(F.col("order_id"), hot_orders)
-    own_lane = F.when(hot_row, F.pmod(F.hash("transaction_id"), _LANES)).otherwise(0)
-    placed = orders.select("order_id", "created_at").dropna()
-    placed = placed.withColumn("lane", every_lane(hot_row, _LANES))
     paid = payments.select("transaction_id", "order_id", "transaction_timestamp").dropna()
-    paid = paid.dropDuplicates(["transaction_id"]).withColumn("lane", own_lane)
+    lane = F.pmod(F.hash("transaction_id"), _LANES)
+    paid = paid.withColumn("lane", lane)
+    lanes = paid.select("order_id", "lane").distinct()
+    placed = orders.select("order_id", "created_at").dropna().join(lanes, "order_id")
+    paid = paid.dropDuplicates(["transaction_id"])
     in_time = F.col("transaction_timestamp").between(
         F.col("created_at") - EARLIEST_PAYMENT, F.col("created_at") + LATEST_PAYMENT
     )
@@ -141,18 +135,11 @@ def stream_payment_ingest(
 def stream_transaction_verification(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Match payments to orders while both are still arriving, to confirm orders without delay.
-
-    The orders with most payments are found when the stream first starts, and stored with it.
-    """
+    """Match payments to orders while both are still arriving, to confirm orders without delay."""
     tables = SourceTables(spark, data_dir)
     dataset = output_dataset(spark, output_dir) / EXCHANGE / "order_confirmations"
-    if not dataset.folder.contains(_HOT_ORDERS):
-        hot = hot_keys(tables["provider_transactions"], "order_id")
-        dataset.folder.write_text(_HOT_ORDERS, json.dumps(hot))
-    hot = json.loads(dataset.folder.read_text(_HOT_ORDERS))
     orders, payments = tables.stream("merchant_orders"), tables.stream("provider_transactions")
-    return order_confirmations(orders, payments, dataset, hot).catch_up()
+    return order_confirmations(orders, payments, dataset).catch_up()
 
 
 @job

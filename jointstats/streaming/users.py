@@ -14,13 +14,17 @@ from jointstats.plans.agreement import MERCHANT, PROVIDER
 from jointstats.plans.modelling.tier_model import LABEL, saved_or_trained, shared_demographics
 from jointstats.plans.parties import Parties, output_dataset
 from jointstats.plans.registry import job
-from jointstats.runtime import materialize
+from jointstats.runtime import shuffle_partitions
 from jointstats.sources.dataset import Dataset
 from jointstats.streaming.changelog import ChangeLog
 from jointstats.streaming.stream import Stream
 
 SHAREABLE_COLUMNS = ("age", "gender", "state", "country", "traffic_source", "created_at")
 
+_SCORES_SCHEMA = (
+    "user_id bigint, provider_user_id bigint, predicted_account_tier string, probability double"
+)
+
 
 def user_tokens(users: DataFrame, salt: str, dataset: Dataset) -> Stream:
     """Keep each user's newest row, tokenised and without name, address or email, in `shareable`.
@@ -46,15 +50,27 @@ def user_tokens(users: DataFrame, salt: str, dataset: Dataset) -> Stream:
 def tier_scoring(
     accounts: DataFrame, users: DataFrame, model: Classifier, salt: str, dataset: Dataset
 ) -> Stream:
-    """Append the predicted tier of each of the tokenised `users` whose account arrives."""
+    """Append the predicted tier of each of the tokenised `users` whose account arrives.
+
+    The users are stored once, in buckets by token. A batch reads only the buckets that it needs.
+    """
+    bucket = F.pmod(F.xxhash64(TOKEN), shuffle_partitions(dataset.spark))
+    stored = dataset.write("users", users.withColumn("bucket", bucket), partition_by=["bucket"])
     arrived = with_token(accounts, salt).select("provider_user_id", TOKEN)
-    scores = model.predict(arrived.join(users, TOKEN)).select(
-        "user_id",
-        "provider_user_id",
-        F.col("prediction").alias("predicted_account_tier"),
-        F.array_max("probabilities").alias("probability"),
-    )
-    return Stream.appending(scores, dataset)
+    table = ChangeLog(dataset / "scores", _SCORES_SCHEMA)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        wanted = batch.agg(F.collect_set(bucket)).first()[0]
+        nearby = stored.where(F.col("bucket").isin(wanted))
+        scores = model.predict(nearby.join(batch, TOKEN)).select(
+            "user_id",
+            "provider_user_id",
+            F.col("prediction").alias("predicted_account_tier"),
+            F.array_max("probabilities").alias("probability"),
+        )
+        table.append(scores, batch_id)
+
+    return Stream.updating(arrived, dataset, store, table.read)
 
 
 @job
@@ -73,12 +89,11 @@ def stream_tier_scoring(
 ) -> DataFrame:
     """Predict the tier of each new wallet account, using the saved classifier.
 
-    If no classifier has been saved yet, one is trained before the stream starts.
+    If none has been saved for all customers yet, one is trained before the stream starts.
     """
     parties = Parties(spark, data_dir)
     provider = output_dataset(spark, output_dir) / PROVIDER
-    # Every batch joins these, so they are de-duplicated and hashed only once.
-    users = materialize(shared_demographics(parties, salt))
+    users = shared_demographics(parties, salt)
     tiers = parties.accounts(salt).select(TOKEN, LABEL)
     model = saved_or_trained(provider, lambda: users.join(tiers, TOKEN))
     accounts = parties.stream("provider_users")

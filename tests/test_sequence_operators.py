@@ -41,8 +41,8 @@ def test_quota_alerts_across_ranges(frame, configure):
     assert_rows(quota_alerts(table, ["key"], ["turn"], "amount", 1000, (10, 50, 90, 100)), expected)
 
 
-def test_budget_grants_across_ranges_and_arrow_batches(frame, configure):
-    configure({**KEEP_ALL_RANGES, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+def test_budget_grants_across_ranges(frame, configure):
+    configure(KEEP_ALL_RANGES)
     chance = random.Random(2)
     requests = []
     for turn in range(900):

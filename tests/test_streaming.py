@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tests.comparison import assert_rows, assert_same_rows, query, run_sql
 from tests.failures import stop_at
 from tests.tables import read_rows
 
-SECOND_BATCH = "000000000001-changes"
+SECOND_BATCH = "000000000001-000000000001"
 
 # Each job, the tables that arrive in pieces, and the write at which its second batch is stopped.
 STREAMS = [
@@ -116,10 +117,30 @@ def test_a_change_log_absorbs_repeated_batches_and_compacts(spark, frame, tmp_pa
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
     schema = "key string, amount bigint"
-    log = ChangeLog(Dataset(spark, tmp_path), schema, add_up, batches_per_compaction=3)
+    log = ChangeLog(Dataset(spark, tmp_path), schema, add_up, parts_per_merge=3)
     assert_rows(log.read(), [])
     for batch_id in (0, 1, 1, 2, 2, 3):
         log.append(frame(schema, ("a", 10**batch_id)), batch_id)
     assert_rows(log.read(), [("a", 1111)])
     assert len(log.read().inputFiles()) == 2
-    assert [Path(path).name for path in log.superseded()] == ["000000000000-changes", SECOND_BATCH]
+    assert [int(Path(path).name[:12]) for path in log.superseded()] == [0, 1]
+
+
+def test_a_long_change_log_rewrites_little_and_keeps_few_parts(spark, tmp_path):
+    log = ChangeLog(Dataset(spark, tmp_path), "id bigint")
+    for batch_id in range(100):
+        log.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_rows(log.read(), [(number,) for number in range(100)])
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 200
+    assert len({Path(path).parent for path in log.read().inputFiles()}) == 6 + 4
+
+
+def test_an_order_that_turns_hot_later_is_spread_over_the_tasks(spark, make_tables, tmp_path):
+    placed, output = datetime(2025, 9, 23), tmp_path / "output"
+    data_dir = make_tables(merchant_orders=[{"order_id": 1, "created_at": placed}])
+    payments.stream_transaction_verification(spark, data_dir, output_dir=output)
+    paid = {"order_id": 1, "transaction_timestamp": placed}
+    make_tables(provider_transactions=[{"transaction_id": str(n), **paid} for n in range(4000)])
+    payments.stream_transaction_verification(spark, data_dir, output_dir=output)
+    per_task = [pq.read_metadata(path).num_rows for path in output.rglob("rows/*.parquet")]
+    assert sum(per_task) == 4000 and max(per_task) < 1000
