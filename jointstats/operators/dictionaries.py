@@ -1,58 +1,123 @@
-"""Finding sensitive terms that no pattern defines, by joining text to a dictionary.
+"""Finding sensitive terms that no pattern defines, by dictionaries and by their context.
 
 A dictionary may grow with the data, as one of customers' names does, so it stays a table. Texts and
-terms are both cut into words, and runs of words are joined on equality. Case and punctuation do not
-matter, and any number stands for any other, so one entry covers every house of a street.
+terms are both cut into words, and runs of words are joined on equality, whatever their length. Case
+and punctuation do not matter, and any number stands for any other, so one entry covers
+every house of a street. Context rules find what no dictionary has, next to a cue such as a title.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jointstats.functions.logic import one_row_each
 from jointstats.operators.rows import stack
 from jointstats.runtime import materialize
 
-# The first words of the terms are broadcast as hash buckets, of which there are at most this many.
-_WORD_BUCKETS = 2**21
+# Terms are looked up by their first words, at most this many, and then compared whole.
+_OPENING_WORDS = 3
+# The openings are broadcast as hash buckets, of which there are at most this many.
+_OPENING_BUCKETS = 2**21
+# The words on either side of a cue that a context rule sees.
+_CONTEXT_WORDS = 12
+
+
+class ContextRule(NamedTuple):
+    """A term of the dictionary `cue` marks an `info_type` if the words around it have these shapes.
+
+    `before` and `after` are patterns over one letter per word: N for a number, C for a word with a
+    capital initial, and w for any other. The mention is the cue with the words that they match.
+    """
+
+    info_type: str
+    cue: str
+    before: str
+    after: str
 
 
 def dictionary_of(df: DataFrame, term: Column, proper: bool = False) -> DataFrame:
-    """A dictionary made from a column of terms.
+    """A dictionary made from a column of terms. Terms without a letter are left out.
 
     A `proper` term counts only where it starts with a capital letter, which keeps a name apart from
     the ordinary word with the same spelling.
     """
-    return df.select(_words(term).alias("words")).select(
-        F.lower(F.array_join("words", " ")).alias("phrase"),
+    terms = df.where(term.rlike(r"\p{L}")).select(_words(term).alias("words"))
+    return terms.select(
+        _phrase(F.col("words")).alias("phrase"),
+        _phrase(F.slice("words", 1, _OPENING_WORDS)).alias("opening"),
         F.size("words").alias("word_count"),
         F.lit(proper).alias("proper"),
     )
 
 
-def count_terms(
-    df: DataFrame, text: str, by: Sequence[str], dictionaries: Mapping[str, DataFrame]
+def find_mentions(
+    texts: DataFrame, dictionaries: Mapping[str, DataFrame], rules: Sequence[ContextRule] = ()
+) -> DataFrame:
+    """The mentions in rows of a unique `text_id` and a `text`: `info_type`, `start` and `end`.
+
+    A dictionary's terms are mentions of its own name as a type, unless it serves rules as their cue.
+    Positions count words from 0, end excluded, and overlapping mentions of a type are merged.
+    """
+    dictionary = materialize(stack(dictionaries, "kind").distinct())
+    words = texts.select("text_id", _words(F.col("text")).alias("words"))
+    terms = (
+        _possible_terms(words, dictionary)
+        .join(dictionary.select("phrase", "kind", "proper"), "phrase")
+        .where(~F.col("proper") | (F.col("initial") == "C"))
+    )
+
+    def mention(info_type: Column, before: Column, after: Column) -> dict[str, Column]:
+        return {"info_type": info_type, "start": terms.start - before, "end": terms.end + after}
+
+    is_cue = F.col("kind").isin([rule.cue for rule in rules])
+    readings = [mention(F.when(~is_cue, F.col("kind")), F.lit(0), F.lit(0))]
+    for rule in rules:
+        sides = {"before": f"(?:{rule.before})$", "after": f"^(?:{rule.after})"}
+        fits = terms.before.rlike(sides["before"]) & terms.after.rlike(sides["after"])
+        lengths = (F.length(F.regexp_extract(side, shape, 0)) for side, shape in sides.items())
+        readings.append(mention(F.when((terms.kind == rule.cue) & fits, rule.info_type), *lengths))
+
+    in_order = Window.partitionBy("text_id", "info_type").orderBy("start", "end")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        terms.select("text_id", one_row_each(readings))
+        .where(F.isnotnull("info_type"))
+        .withColumn("opens", F.col("start") >= covered)
+        .withColumn("mention", F.count_if("opens").over(in_order))
+        .groupBy("text_id", "info_type", "mention")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("mention")
+    )
+
+
+def count_mentions(
+    df: DataFrame,
+    text: str,
+    by: Sequence[str],
+    dictionaries: Mapping[str, DataFrame],
+    rules: Sequence[ContextRule] = (),
 ) -> DataFrame:
     """`scanned_values`, `hit_values` and `findings` per group and `info_type`, zeros included.
 
-    There is one dictionary per type. Each distinct text of a group is searched once, however many
-    copies of it there are.
+    Each distinct text of a group is searched once, however many copies of it there are.
     """
-    dictionary = materialize(stack(dictionaries, "info_type").distinct()).where("word_count > 0")
-    texts = materialize(df.groupBy(*by, text).agg(F.count(text).alias("copies")))
-    words = texts.select(*by, "copies", F.md5(text).alias("text_id"), _words(text).alias("words"))
+    distinct = df.groupBy(*by, F.col(text).alias("text")).agg(F.count(text).alias("copies"))
+    texts = materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()))
+    findings = (F.col("count") * F.col("copies")).alias("findings")
     hits = (
-        _possible_terms(words, dictionary)
-        .join(dictionary, F.lower("run") == F.col("phrase"))
-        .where(~F.col("proper") | F.col("run").rlike(r"^\p{Lu}"))
-        .groupBy(*by, "info_type", "text_id", "copies")
-        .agg(F.sum("copies").alias("findings"))
-        .select(*by, "info_type", F.col("copies").alias("hit_values"), "findings")
+        find_mentions(texts, dictionaries, rules)
+        .groupBy("text_id", "info_type")
+        .count()
+        .join(texts, "text_id")
+        .select(*by, "info_type", F.col("copies").alias("hit_values"), findings)
     )
+    types = dictionaries.keys() - {rule.cue for rule in rules} | {rule.info_type for rule in rules}
     scanned = texts.groupBy(*by).agg(F.sum("copies").alias("scanned_values"))
-    scanned = scanned.withColumn("info_type", F.explode(F.lit(list(dictionaries))))
+    scanned = scanned.withColumn("info_type", F.explode(F.lit(sorted(types))))
     counts = ("scanned_values", "hit_values", "findings")
     return (
         scanned.unionByName(hits, allowMissingColumns=True)
@@ -61,37 +126,50 @@ def count_terms(
     )
 
 
-def _words(text: Column | str) -> Column:
-    numbers_as_zero = F.regexp_replace(text, r"\p{N}+", "0")
+def _words(text: Column) -> Column:
+    numbers_as_zero = F.regexp_replace(text, r"\p{N}+(?:[a-zA-Z]\b)?", "0")
     return F.regexp_extract_all(numbers_as_zero, F.lit(r"[\p{L}\p{M}]+|0"), 0)
 
 
-def _word_bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lower(word)), _WORD_BUCKETS)
+def _phrase(words: Column) -> Column:
+    return F.lower(F.array_join(words, " "))
 
 
-def _possible_terms(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace the array `words` by one row per `run` of consecutive words that could be a term.
+def _shapes(words: Column) -> Column:
+    def shape(word: Column) -> Column:
+        return F.when(word == "0", "N").when(word.rlike(r"^\p{Lu}"), "C").otherwise("w")
 
-    Such a run is as long as some term, and its first word hashes like that of some term. This test
-    keeps most ordinary words out of the join with a dictionary that is too large to broadcast.
-    """
-    lengths = dictionary.agg(F.collect_set("word_count")).first()[0] or [1]
-    first_word = F.substring_index("phrase", " ", 1)
-    buckets = dictionary.select(_word_bucket(first_word).alias("bucket")).distinct()
-    kept = df.drop("words").columns
-    places = [f"word_{offset}" for offset in range(max(lengths))]
-    shifted = [
-        F.slice("words", offset + 1, F.size("words")).alias(place)
-        for offset, place in enumerate(places)
-    ]
-    runs = [
-        F.when(F.isnotnull(places[length - 1]), F.concat_ws(" ", *places[:length]))
-        for length in lengths
+    return F.array_join(F.transform(words, shape), "")
+
+
+def _possible_terms(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The runs of `words` that open like some term and are as long, with the shapes around them."""
+    bucket = F.pmod(F.xxhash64("opening"), _OPENING_BUCKETS).alias("bucket")
+    shifted = [F.slice("words", first + 1, F.size("words")) for first in range(_OPENING_WORDS)]
+    following = [F.col("col")[str(offset)] for offset in range(_OPENING_WORDS)]
+    openings = [
+        F.when(word.isNotNull(), _phrase(F.array(following[: offset + 1])))
+        for offset, word in enumerate(following)
     ]
-    return (
-        df.select(*kept, F.inline(F.arrays_zip(*shifted)))
-        .withColumn("bucket", _word_bucket(F.col(places[0])))
-        .join(F.broadcast(buckets), "bucket", "left_semi")
-        .select(*kept, F.explode(F.array(runs)).alias("run"))
+    # The buckets keep most ordinary words out of the join with a dictionary too large to broadcast.
+    places = (
+        texts.select("text_id", F.posexplode(F.arrays_zip(*shifted)))
+        .select("text_id", F.col("pos").alias("start"), F.explode(F.array(openings)).alias("opening"))
+        .select("*", bucket)
+        .join(F.broadcast(dictionary.select(bucket).distinct()), "bucket", "left_semi")
+        .join(dictionary.select("opening", "word_count").distinct(), "opening")
+        .groupBy("text_id")
+        .agg(F.collect_list(F.struct("start", "word_count")).alias("places"))
+    )
+    start, end = F.col("start"), F.col("start") + F.col("word_count")
+    behind = F.least(start, F.lit(_CONTEXT_WORDS))
+    runs = texts.join(places, "text_id").select("text_id", "words", F.inline("places"))
+    return runs.where(end <= F.size("words")).select(
+        "text_id",
+        start,
+        end.alias("end"),
+        _phrase(F.slice("words", start + 1, "word_count")).alias("phrase"),
+        _shapes(F.slice("words", start + 1, 1)).alias("initial"),
+        _shapes(F.slice("words", start - behind + 1, behind)).alias("before"),
+        _shapes(F.slice("words", end + 1, _CONTEXT_WORDS)).alias("after"),
     )

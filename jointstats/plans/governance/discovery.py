@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jointstats.functions.detectors import DETECTORS, Detector
 from jointstats.functions.masking import mask_as_null
 from jointstats.operators import scanning
-from jointstats.operators.dictionaries import count_terms, dictionary_of
+from jointstats.operators.dictionaries import ContextRule, count_mentions, dictionary_of
 from jointstats.operators.scanning import COLUMN_KEYS
 from jointstats.operators.tokens import TOKEN, pseudonymize
 from jointstats.operators.versions import distinct_rows
@@ -22,41 +22,28 @@ from jointstats.sharing.exchange import Exchange, Offer
 from jointstats.sharing.policy import Policy
 from jointstats.sources.tables import SourceTables
 
-# Common English words for conditions and treatments. Callers can pass a vocabulary of their own.
-HEALTH_TERMS = (
-    "allergy",
-    "anxiety",
-    "arthritis",
-    "asthma",
-    "blood pressure",
-    "cancer",
-    "chemotherapy",
-    "dementia",
-    "depression",
-    "diabetes",
-    "diagnosis",
-    "dialysis",
-    "disability",
-    "epilepsy",
-    "heart attack",
-    "hepatitis",
-    "hiv",
-    "insulin",
-    "medication",
-    "migraine",
-    "pregnancy",
-    "pregnant",
-    "prescription",
-    "surgery",
-    "therapy",
-    "tumour",
-    "vaccination",
-    "wheelchair",
+# Common titles and greetings, kinds of street, and conditions and treatments, by kind of term.
+# The owner's table of terms adds to them.
+COMMON_TERMS = {
+    "name_cue": "dear, dr, miss, mr, mrs, ms, mx, prof",
+    "street_word": "avenue, boulevard, drive, lane, road, rue, square, street, terrace",
+    "health": (
+        "allergy, anxiety, arthritis, asthma, blood pressure, cancer, chemotherapy, dementia, "
+        "depression, diabetes, diagnosis, dialysis, disability, epilepsy, heart attack, hepatitis, "
+        "hiv, insulin, leukaemia, leukemia, medication, migraine, pregnancy, pregnant, "
+        "prescription, surgery, therapy, tumor, tumour, vaccination, wheelchair"
+    ),
+}
+
+# A name after a title, and an address with its number and its kind of street on either side.
+CONTEXT_RULES = (
+    ContextRule("person_name", "name_cue", before="", after="C+"),
+    ContextRule("street_address", "street_word", before="NC+", after=""),
+    ContextRule("street_address", "street_word", before="N", after="w{0,2}C+"),
+    ContextRule("street_address", "street_word", before="C+", after="N"),
+    ContextRule("street_address", "street_word", before="", after="C+N"),
 )
 
-# A house number and a street name of up to five words, at the start of an address.
-_STREET = r"^\s*\p{N}+(?: +[\p{L}\p{M}'.-]+){1,5}"
-
 _PUBLISHED_TEXT = ("street_address", "city", "state", "country", "traffic_source")
 _PUBLISHED_TABLE = "screened_users"
 
@@ -173,26 +160,42 @@ def full_catalog_scan(
     spark: SparkSession,
     data_dir: str,
     *,
-    tables: Sequence[str] = ("merchant_users", "support_notes"),
-    health_terms: Sequence[str] = HEALTH_TERMS,
+    tables: Sequence[str] = ("merchant_users", "support_notes", "case_notes"),
+    terms_table: str | None = "sensitive_terms",
 ) -> DataFrame:
     """Count person names, street addresses and health terms in every text column of the tables.
 
-    Names and streets are those of the merchant's own users, so they are found in any language,
-    and also inside other values, such as a name in an email address.
+    The names and whole addresses of the merchant's users are found in any language, and also inside
+    other values, such as a name in an email address. Other people and places are found by the
+    `CONTEXT_RULES`. `terms_table` adds rows of `term_kind` and `term` to the `COMMON_TERMS`.
     """
     sources = SourceTables(spark, data_dir)
-    users = sources["merchant_users"]
+    dictionaries = catalog_dictionaries(
+        sources["merchant_users"], sources[terms_table] if terms_table else None
+    )
+    cells = scanning.text_cells(sources.subset(tables))
+    return count_mentions(cells, "value", COLUMN_KEYS, dictionaries, CONTEXT_RULES)
+
+
+def catalog_dictionaries(users: DataFrame, own_terms: DataFrame | None) -> dict[str, DataFrame]:
+    """The dictionaries of names, addresses and health terms, and those of the rules' cues."""
+    common = [(kind, term) for kind, terms in COMMON_TERMS.items() for term in terms.split(", ")]
+    terms = local_frame(users.sparkSession, common, "term_kind string, term string")
+    if own_terms is not None:
+        terms = terms.unionByName(own_terms.select(terms.columns))
+
+    def of_kind(kind: str) -> DataFrame:
+        return dictionary_of(terms.where(F.col("term_kind") == kind), F.col("term"))
+
     names = distinct_rows(users, "first_name", "last_name")
+    addresses = distinct_rows(users, "street_address")
     first, last = F.col("first_name"), F.col("last_name")
-    streets = users.select(F.regexp_extract("street_address", _STREET, 0).alias("street"))
-    health = local_frame(spark, [(term,) for term in health_terms], "term string")
-    dictionaries = {
+    return {
         "person_name": dictionary_of(names, F.concat(first, F.lit(" "), last)),
         "given_name": dictionary_of(names, first, proper=True),
         "family_name": dictionary_of(names, last, proper=True),
-        "street_address": dictionary_of(streets.distinct(), F.col("street")),
-        "health_term": dictionary_of(health, F.col("term")),
+        "street_address": dictionary_of(addresses, F.col("street_address")),
+        "health_term": of_kind("health"),
+        "name_cue": of_kind("name_cue"),
+        "street_word": of_kind("street_word"),
     }
-    cells = scanning.text_cells(sources.subset(tables))
-    return count_terms(cells, "value", COLUMN_KEYS, dictionaries)

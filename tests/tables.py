@@ -24,6 +24,8 @@ REQUIRED_COLUMNS = {
     "provider_transactions": {"transaction_id", "order_id", "provider_user_id"},
     "provider_load_lines": {"line_id", "file_name", "target_table", "landed_at"},
     "support_notes": {"note_id"},
+    "case_notes": {"case_id"},
+    "sensitive_terms": {"term_id"},
     "share_query_log": {"log_id", "logged_at"},
     "share_listings": {"listing_id", "share_kind", "owner_org"},
     "staff_entitlements": set(),

@@ -23,7 +23,7 @@ FIXED_ROW_COUNTS = {
     "cohort_rehearsal": 2,
     "dp_daily_payers": 30,
     "dp_tier_spend": 3,
-    "full_catalog_scan": 55,
+    "full_catalog_scan": 65,
     "joint_feature_lift": 4,
     "match_rate_report": 3,
     "referential_integrity_audit": 5,

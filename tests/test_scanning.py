@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jointstats.functions.detectors import DETECTORS, Detector
 from jointstats.operators import scanning
+from jointstats.operators.dictionaries import find_mentions
 from jointstats.plans.governance import discovery
 from jointstats.sharing.exchange import Exchange, Offer
 from jointstats.sharing.policy import PolicyViolation
@@ -134,9 +135,10 @@ def test_names_streets_and_health_terms_are_found_in_free_text(spark, make_table
         None,
     ]
     notes = [{"note_id": number, "body": body} for number, body in enumerate(bodies)]
-    data_dir = make_tables(merchant_users=users, support_notes=notes)
+    terms = [{"term_id": 1, "term_kind": "street_word", "term": "Row"}]
+    data_dir = make_tables(merchant_users=users, support_notes=notes, sensitive_terms=terms)
     report = discovery.full_catalog_scan(spark, data_dir).drop("table_name").collect()
-    assert len(report) == 11 * 5
+    assert len(report) == 13 * 5
     assert ("email", "person_name", 1, 1, 1) in report
     assert_rows(
         [row[1:] for row in report if row.column_name == "body"],
@@ -148,3 +150,51 @@ def test_names_streets_and_health_terms_are_found_in_free_text(spark, make_table
             ("health_term", 4, 2, 4),
         ],
     )
+
+
+def mentions_in(frame, notes, addresses=()):
+    """Each mention as its type and words, given users with only these addresses and no names."""
+    schema = "first_name string, last_name string, street_address string"
+    users = frame(schema, *((None, None, address) for address in addresses))
+    terms = frame("term_kind string, term string", ("health", " Zorn's fever"), ("health", "--"))
+    texts = frame("text_id long, text string", *enumerate(notes))
+    found = find_mentions(texts, discovery.catalog_dictionaries(users, terms), discovery.CONTEXT_RULES)
+    words = [re.findall(r"\w+", note) for note in notes]
+    return {(kind, " ".join(words[note][start:end])) for note, kind, start, end in found.collect()}
+
+
+def test_addresses_of_any_shape_and_length_are_found_whole(frame):
+    addresses = ["Hauptstrasse 12", "3 old mill by the long green meadow", "1 far" + " away" * 900]
+    notes = [f"send it to {address} soon" for address in addresses]
+    notes += ["3 old mill by the long green", "12 parcels"]
+    found = mentions_in(frame, notes, [*addresses, "12"])
+    assert found == {("street_address", address) for address in addresses}
+
+
+def test_people_and_places_that_the_merchant_does_not_know(frame):
+    person, place, health = "person_name", "street_address", "health_term"
+    labelled = {
+        "Dr. Maria Gonzalez of 221 Baker Street has leukemia and a tumor": [
+            (person, "Dr Maria Gonzalez"),
+            (place, "221 Baker Street"),
+            (health, "leukemia"),
+            (health, "tumor"),
+        ],
+        "Dear Mx Åke Öst, we wrote to 11b Green Mill Lane.": [
+            (person, "Dear Mx Åke Öst"),
+            (place, "11b Green Mill Lane"),
+        ],
+        "moved from 5, rue de la Paix to Harbour Road 140": [
+            (place, "5 rue de la Paix"),
+            (place, "Harbour Road 140"),
+        ],
+        "ms\nOkafor has ZORN'S FEVER": [(person, "ms Okafor"), (health, "ZORN S FEVER")],
+        "Kim Tanaka rang about the insulin": [(person, "Kim Tanaka"), (health, "insulin")],
+        "the dr said that Baker Street is a long road with 3 tumorous trees": [],
+        "Dear Customer, 2 parcels are on the road": [],
+    }
+    expected = {mention for mentions in labelled.values() for mention in mentions}
+    found = mentions_in(frame, list(labelled))
+    # Recall and precision are both 11 of 12: a bare name is missed and a form of address is taken.
+    assert expected - found == {(person, "Kim Tanaka")}
+    assert found - expected == {(person, "Dear Customer")}
