@@ -7,11 +7,13 @@
 3. The ids are joined back to the blocks and reassembled by position.
 
 Words and ids travel as one compressed row per block and bucket. The blocks are stored in between,
-so a retried task meets the same blocks whatever order its input came in.
+so a retried task meets the same blocks whatever order its input came in, and they are stored in
+buckets, so the positions are never shuffled.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -44,7 +46,6 @@ BLOCK_BYTES = 16 * 2**20
 
 _SPLIT_BYTES = 2**19
 _WORDS_PER_STEP = 500_000
-_IDS_PER_STEP = 2**19
 
 _REQUEST = "bucket int, count int, words binary, lengths binary"
 _ANSWER = "block bigint, bucket int, ids binary, lengths binary"
@@ -63,7 +64,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
         f"doc_ids array<{id_type}>, sizes binary, positions binary, buckets binary, "
         f"requests array<struct<{_REQUEST}>>",
     )
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
     answers = (
         blocks.select("block", F.inline("requests"))
         .repartitionById(shuffle_partitions(docs.sparkSession), "bucket")
@@ -83,34 +84,42 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     Each task joins its ids to its own copy of the token-byte table, which keeps their order without
     a shuffle. Null and unknown ids join nothing, and a null list gives no bytes.
     """
-    token_bytes = pa.concat_arrays([vocabulary.token_bytes.fill_null(b""), pa.array([b""])])
-    unknown = len(token_bytes) - 1
-
-    def sizes_of(rows: pa.RecordBatch) -> np.ndarray:
-        return pc.list_value_length(rows["ids"]).fill_null(0).to_numpy()
+    token_bytes = vocabulary.token_bytes
 
     @F.arrow_udf("binary")
-    def join_token_bytes(lists: pa.Array) -> pa.Array:
-        texts = []
-        for rows in chunks([pa.record_batch({"ids": lists})], sizes_of, _IDS_PER_STEP):
-            ids = rows["ids"].flatten().fill_null(unknown).to_numpy()
-            known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-            data, offsets = raw_bytes(token_bytes.take(known))
-            texts.append(binary_array(data, offsets[offsets_of(sizes_of(rows))]))
-        return pa.concat_arrays(texts)
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _join_token_bytes(lists, token_bytes)
 
-    return join_token_bytes(token_ids)
+    return decoded(token_ids)
 
 
-def as_uint32_bytes(token_ids: Column) -> Column:
-    """The ids from `encode` as little-endian 32-bit numbers, the form that training loaders map."""
+def round_trip_digests(token_ids: Column, vocabulary: Vocabulary) -> Column:
+    """For ids from `encode`: `ids_sha256`, of them as little-endian 32-bit numbers, and
+    `decoded_sha256`, of what `decode` gives. Only the digests leave the Python worker."""
+    token_bytes = vocabulary.token_bytes
 
-    @F.arrow_udf("binary")
-    def id_bytes(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("ids_sha256 string, decoded_sha256 string")
+    def digests(lists: pa.Array) -> pa.Array:
         data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
-        return binary_array(data, 4 * offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+        numbers = binary_array(data, 4 * offsets_of(_sizes_of(lists)))
+        columns = [
+            pa.array([hashlib.sha256(value.as_buffer()).hexdigest() for value in values])
+            for values in (numbers, _join_token_bytes(lists, token_bytes))
+        ]
+        return pa.StructArray.from_arrays(columns, ["ids_sha256", "decoded_sha256"])
+
+    return digests(token_ids)
+
+
+def _sizes_of(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
 
-    return id_bytes(token_ids)
+def _join_token_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes)))
+    data, offsets = raw_bytes(token_bytes.take(known))
+    return binary_array(data, offsets[offsets_of(_sizes_of(lists))])
 
 
 def _explode(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.llm.bpe import as_uint32_bytes, decode, encode
+from jointstats.llm.bpe import encode, round_trip_digests
 from jointstats.llm.corpus import text_digest, whole_text
 from jointstats.llm.mixing import keyword_topic, mix, word_count
 from jointstats.llm.near_duplicates import near_duplicate_classes
@@ -40,13 +40,8 @@ def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """The multilingual `token_ids` of each row, with their count and the round trip's digests."""
     vocabulary = load_vocabulary(docs.sparkSession, folder=tokenizer_dir)
     ids = F.col("token_ids")
-    return encode(docs, vocabulary).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(as_uint32_bytes(ids), 256).alias("ids_sha256"),
-        F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        ids,
-    )
+    encoded = encode(docs, vocabulary).withColumn("digests", round_trip_digests(ids, vocabulary))
+    return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), "digests.*", ids)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:
