@@ -14,7 +14,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from jointstats.catalog import all_jobs
-from jointstats.plans.agreement import Cohort
+from jointstats.plans.agreement import TRAINING, Cohort
+from jointstats.plans.parties import Locations
 from jointstats.plans.registry import SECRETS
 from jointstats.session import build_session
 from jointstats.sharing.egress import export
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"jointstats {given.job}")
     try:
-        result = job(spark, given.data_dir, **options)
+        result = job(spark, _locations(given), **options)
         if given.save_to:
             dataset = Dataset(spark, given.save_to)
             export(result, dataset, given.job, given.format)
@@ -69,7 +70,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder of the source tables, or catalog:<database>")
+        _add_location_options(command)
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument("--save-to", metavar="DIR", help="save the result, if its rules allow")
         command.add_argument("--format", choices=list(FILE_FORMATS), default="parquet")
@@ -77,6 +78,19 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
+def _add_location_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="folder of the tables, or catalog:<database>")
+    command.add_argument("--merchant-tables", metavar="DIR", help="if not in data_dir")
+    command.add_argument("--provider-tables", metavar="DIR", help="if not in data_dir")
+    command.add_argument("--listings", metavar="DIR", help="exchange whose rules govern the views")
+    command.add_argument("--read-cohort", type=Cohort.parse, default=TRAINING, metavar="NAME")
+
+
+def _locations(given: argparse.Namespace) -> Locations:
+    own = (folder or given.data_dir for folder in (given.merchant_tables, given.provider_tables))
+    return Locations(*own, given.data_dir, given.listings, given.read_cohort)
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters, hints = _keyword_parameters(job), typing.get_type_hints(job)
     if needed := [name for name in SECRETS if name in parameters]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import types as T
@@ -18,6 +18,17 @@ PARTY_TABLES = {
     PROVIDER: ("provider_users", "provider_transactions"),
 }
 
+OWNERS = {table: party for party, tables in PARTY_TABLES.items() for table in tables}
+
+# What a cohort calls the parties' tables, before its suffix.
+COHORT_TABLES = {
+    "merchant_orders": "orders",
+    "merchant_order_items": "order_items",
+    "merchant_users": "users",
+    "provider_users": "provider_users",
+    "provider_transactions": "transactions",
+}
+
 # The number of distinct people that a released group must have.
 MIN_UNITS = 110
 
@@ -32,6 +43,13 @@ POLICIES = {
     "provider_transactions": Policy(join_columns=("order_id",)),
 }
 
+# The listing through which the provider exports the merchant's demographics, and its agreed rules.
+EXPORT_LISTING = "merchant_users_export"
+EXPORT_POLICY = replace(POLICIES["merchant_users"], allow_egress=True)
+
+# What the provider learns about a joint customer.
+ENRICHMENT_COLUMNS = ("age", "gender", "country", "traffic_source")
+
 # The name under which the hash routine is listed.
 HASH_ROUTINE = "hash_tvf"
 
@@ -85,3 +103,8 @@ HISTORY = Cohort("history", None, "_history")
 COHORTS = (TRAINING, INFERENCE)
 
 SEED = 42
+
+
+def partner_of(party: str) -> str:
+    """The other party."""
+    return PROVIDER if party == MERCHANT else MERCHANT

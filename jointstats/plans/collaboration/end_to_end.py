@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jointstats.operators.joins import referenced_rows
 from jointstats.operators.rows import stack
@@ -16,22 +15,30 @@ from jointstats.plans.agreement import (
     EXCHANGE,
     HISTORY,
     MERCHANT,
-    POLICIES,
     PROVIDER,
     TRAINING,
     Cohort,
 )
-from jointstats.plans.collaboration.overlaps import enrich_accounts
-from jointstats.plans.collaboration.segments import count_by_verification, spend_by_tier
-from jointstats.plans.parties import Parties, output_dataset, protect
+from jointstats.plans.collaboration.listings import provider_exchange
+from jointstats.plans.collaboration.segments import spend_by_tier
+from jointstats.plans.collaboration.stored_tokens import joint_analyses, publish_tables
+from jointstats.plans.parties import DataDir, Locations, Parties, output_dataset
 from jointstats.plans.preparation.cohorts import build_cohorts
 from jointstats.plans.preparation.snapshots import Shop, cohort_orders
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently, materialize
-from jointstats.sharing.exchange import Exchange, Offer
+from jointstats.sharing.exchange import Exchange
 from jointstats.sharing.restricted import Restricted
 from jointstats.sources.dataset import Dataset
 
+# The rehearsal names each analysis after what it counts.
+_REHEARSED = {
+    "verification": "verified_orders",
+    "enrichment": "enriched_accounts",
+    "segmentation": "by_tier",
+    "verified_users": "by_verification",
+}
+
 
 def cohort_reports(
     parties: Parties, salt: str, cohorts: Sequence[Cohort], output: Dataset
@@ -43,7 +50,7 @@ def cohort_reports(
     exchange, snapshots = concurrently(
         parties.spark,
         [
-            partial(_publish_provider_views, parties, salt, output),
+            partial(provider_exchange, parties, salt, output),
             partial(_store_merchant_cohorts, parties, salt, cohorts, output / MERCHANT),
         ],
     )
@@ -58,7 +65,7 @@ def cohort_reports(
 @job
 def raw_to_cohort_segmentation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     cohorts: Sequence[Cohort] = (*COHORTS, HISTORY),
@@ -73,7 +80,7 @@ def raw_to_cohort_segmentation(
 @job
 def cohort_rehearsal(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     cohort: Cohort = TRAINING,
@@ -86,38 +93,12 @@ def cohort_rehearsal(
     """
     output = output_dataset(spark, output_dir)
     source = Shop.from_sources(Parties(spark, data_dir))
-    tables = build_cohorts(source, output / MERCHANT, output / PROVIDER, salt, cohorts=[cohort])
-    orders, own_accounts = tables.read("orders", cohort), tables.read("provider_users", cohort)
-    users = tables.read("users", cohort).withColumnRenamed("id", "user_id")
-    accounts = protect("provider_users", own_accounts)
-    payments = protect("provider_transactions", tables.read("transactions", cohort))
-
-    def counted(rows: DataFrame, key: str) -> DataFrame:
-        return rows.agg(F.count_distinct(key).alias("members"))
-
-    def grouped(report: Restricted, group: str) -> DataFrame:
-        rows = report.rows().withColumnRenamed("number_of_customers", "members")
-        return rows.withColumn("group_value", F.col(group).cast("string")).drop(group)
-
-    enriched = enrich_accounts(own_accounts, protect("merchant_users", users), "age", "country")
-    analyses = {
-        "verified_orders": counted(payments.overlap(orders, "order_id").rows(), "order_id"),
-        "enriched_accounts": counted(enriched, "provider_user_id"),
-        "by_tier": grouped(spend_by_tier(users, orders, accounts, payments), "account_tier"),
-        "by_verification": grouped(count_by_verification(users, accounts), "is_verified_user"),
-    }
-    columns = ("analysis", "group_value", "members", "average_order_value")
-    return stack(analyses, "analysis").select(*columns)
-
-
-def _publish_provider_views(parties: Parties, salt: str, output: Dataset) -> Exchange:
-    tables = {
-        "provider_users": (output / PROVIDER).write("provider_users", parties.accounts(salt)),
-        "provider_transactions": parties["provider_transactions"],
-    }
-    exchange = Exchange(output / EXCHANGE, {PROVIDER: Offer(tables=tables)})
-    exchange.publish_views(PROVIDER, {name: POLICIES[name] for name in tables}, [MERCHANT])
-    return exchange
+    build_cohorts(source, output / MERCHANT, output / PROVIDER, salt, cohorts=[cohort])
+    folders = ((output / party).folder.path for party in (MERCHANT, PROVIDER))
+    stored, exchange = Parties(spark, Locations(*folders, cohort=cohort)), Exchange(output / EXCHANGE)
+    publish_tables(stored, exchange)
+    report = joint_analyses(stored, exchange, enrichment_columns=())
+    return report.replace(_REHEARSED, subset="analysis").withColumnRenamed("result_count", "members")
 
 
 def _store_merchant_cohorts(

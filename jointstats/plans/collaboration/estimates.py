@@ -11,7 +11,7 @@ from jointstats.functions.logic import is_finite
 from jointstats.operators.sketches import estimate_overlap, rolling_reach, summarise_set
 from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.plans.agreement import MERCHANT, PROVIDER
-from jointstats.plans.parties import Parties, output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently
 
@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 4000
 
 @job
 def approx_overlap_size(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell whether a partnership is worthwhile from small summaries, without sharing a token."""
     parties, output = Parties(spark, data_dir), output_dataset(spark, output_dir)
@@ -44,7 +44,7 @@ def approx_overlap_size(
 
 
 @job
-def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how many customers pay by wallet on each day and in the week that ends with it."""
     parties = Parties(spark, data_dir)
     orders = parties["merchant_orders"].dropna(subset=["user_id", "created_at"])
@@ -55,7 +55,7 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate each tier's 50th, 90th and 99th percentile payment, as bounds for noisy sums."""
     parties = Parties(spark, data_dir)
     amount = F.col("transaction_amount")

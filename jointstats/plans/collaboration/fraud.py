@@ -15,7 +15,7 @@ from jointstats.operators.timelines import trailing_count
 from jointstats.operators.tokens import TOKEN
 from jointstats.operators.versions import distinct_rows
 from jointstats.plans.agreement import UNDONE_STATUSES
-from jointstats.plans.parties import Parties
+from jointstats.plans.parties import DataDir, Parties
 from jointstats.plans.preparation.snapshots import item_totals
 from jointstats.plans.registry import job
 from jointstats.runtime import materialize
@@ -25,7 +25,7 @@ TOLERANCE = 0.005
 
 
 @job
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check what was paid for each order against its items, to find short and double payments."""
     parties = Parties(spark, data_dir)
     payments = parties.payments("order_id", "transaction_amount").groupBy("order_id")
@@ -54,7 +54,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def payer_mismatch(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def payer_mismatch(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """Flag accounts whose email is not that of the buyer they paid for, a sign of misuse."""
     parties = Parties(spark, data_dir)
     orders = parties["merchant_orders"].select("order_id", "user_id")
@@ -83,7 +83,7 @@ def payer_mismatch(spark: SparkSession, data_dir: str, *, salt: str) -> DataFram
 
 @job
 def payment_bursts(
-    spark: SparkSession, data_dir: str, *, minutes: int = 10, min_payments: int = 5
+    spark: SparkSession, data_dir: DataDir, *, minutes: int = 10, min_payments: int = 5
 ) -> DataFrame:
     """List the payments that are at least the fifth of their account within ten minutes."""
     parties = Parties(spark, data_dir)
@@ -97,7 +97,7 @@ def payment_bursts(
 
 
 @job
-def payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the accounts that pay for the same buyers, however long the chain between them."""
     parties = Parties(spark, data_dir)
     payments = parties["provider_transactions"].select("order_id", "provider_user_id")

@@ -1,10 +1,12 @@
-"""Publishing shares, and working with an open one."""
+"""Publishing shares, serving them to subscribers, and working with an open one."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jointstats.functions.logic import any_of, is_true
@@ -12,8 +14,21 @@ from jointstats.functions.money import money_sum
 from jointstats.operators.rows import stack
 from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.operators.versions import distinct_rows
-from jointstats.plans.agreement import EXCHANGE, HASH_ROUTINE, MERCHANT, PARTY_TABLES, PROVIDER
+from jointstats.plans.agreement import (
+    ENRICHMENT_COLUMNS,
+    EXCHANGE,
+    HASH_ROUTINE,
+    MERCHANT,
+    OWNERS,
+    PARTY_TABLES,
+    POLICIES,
+    PROVIDER,
+    partner_of,
+)
+from jointstats.plans.collaboration.overlaps import enrich_accounts
+from jointstats.plans.collaboration.segments import count_by_verification
 from jointstats.plans.parties import (
+    DataDir,
     Parties,
     output_dataset,
     policy_of,
@@ -22,37 +37,54 @@ from jointstats.plans.parties import (
 )
 from jointstats.plans.preparation.snapshots import item_totals
 from jointstats.plans.registry import job
+from jointstats.runtime import concurrently, local_frame
 from jointstats.sharing.egress import export
-from jointstats.sharing.exchange import OPEN, ROUTINE, VIEW, Exchange, Offer
+from jointstats.sharing.exchange import OPEN, ROUTINE, VIEW, Exchange, address_map
+from jointstats.sharing.policy import POLICY_TYPE, PolicyViolation
 from jointstats.sharing.routines import hash_routine
+from jointstats.sources.dataset import Dataset
+from jointstats.sources.tables import Address, NamedTables, store
+
+# The table that a subscriber exports from each party's open share.
+_OPEN_EXPORTS = {MERCHANT: "merchant_orders", PROVIDER: "provider_transactions"}
 
 
-def party_offers(parties: Parties, salt: str) -> dict[str, Offer]:
-    """What each party can put on the exchange. Its user table is tokenised afresh."""
-    tables = {
-        MERCHANT: {"merchant_users": with_token(parties.users(), salt)},
-        PROVIDER: {
-            "provider_users": parties.accounts(salt),
-            "provider_transactions": parties["provider_transactions"],
-        },
+def shareable_tables(parties: Parties, salt: str, output: Dataset) -> dict[str, Address]:
+    """The tables behind protected views. Users are stored with fresh tokens and no identifiers."""
+    users = {
+        "merchant_users": with_token(parties.users(), salt),
+        "provider_users": parties.accounts(salt),
     }
-    routines = {HASH_ROUTINE: hash_routine(salt)}
-    return {
-        party: Offer(parties.subset(names), tables[party], routines)
-        for party, names in PARTY_TABLES.items()
+    writes = [
+        partial(store, output / OWNERS[name], f"{name}_shared", rows.drop(*POLICIES[name].withheld))
+        for name, rows in users.items()
+    ]
+    stored = dict(zip(users, concurrently(parties.spark, writes)))
+    return {**stored, "provider_transactions": parties.address("provider_transactions")}
+
+
+def provider_exchange(parties: Parties, salt: str, output: Dataset) -> Exchange:
+    """The given exchange, or else one in `output` on which the provider lists its two tables."""
+    if parties.locations.exchange:
+        return Exchange(Dataset(parties.spark, parties.locations.exchange))
+    addresses = {
+        "provider_users": store(output / PROVIDER, "provider_users", parties.accounts(salt)),
+        "provider_transactions": parties.address("provider_transactions"),
     }
+    exchange = Exchange(output / EXCHANGE)
+    views = {name: (address, POLICIES[name]) for name, address in addresses.items()}
+    exchange.publish_views(PROVIDER, views, [MERCHANT])
+    return exchange
 
 
-def decide_listings(requests: DataFrame, offers: Mapping[str, Offer]) -> DataFrame:
+def decide_listings(parties: Parties, shareable: Mapping[str, Address]) -> DataFrame:
     """Each request to publish with its `outcome`, and with the columns of an exchange listing."""
-    is_open = F.col("share_kind") == "open"
-    is_offered = any_of(
-        (F.col("owner_org") == owner)
-        & (F.col("table_name").isin(*offer.tables) | F.col("routine_name").isin(*offer.routines))
-        for owner, offer in offers.items()
+    is_open, owner = F.col("share_kind") == "open", F.col("owner_org")
+    is_offered = (F.col("routine_name") == HASH_ROUTINE) | any_of(
+        (owner == OWNERS[name]) & (F.col("table_name") == name) for name in shareable
     )
     outcome = (
-        F.when(~F.col("owner_org").isin(*offers), "bad_owner")
+        F.when(~owner.isin(*PARTY_TABLES), "bad_owner")
         .when(is_open, "published")
         .when(F.isnull("table_name") == F.isnull("routine_name"), "bad_resource")
         .when(is_offered, "published")
@@ -60,7 +92,7 @@ def decide_listings(requests: DataFrame, offers: Mapping[str, Offer]) -> DataFra
     )
     kind = F.when(is_open, OPEN).when(F.isnull("table_name"), ROUTINE).otherwise(VIEW)
     published = outcome == "published"
-    decided = requests.withColumns(
+    decided = parties["share_listings"].withColumns(
         {
             "outcome": outcome,
             "kind": F.when(published, kind),
@@ -68,30 +100,41 @@ def decide_listings(requests: DataFrame, offers: Mapping[str, Offer]) -> DataFra
             "egress_allowed": is_true(published & (is_open | F.col("allow_egress"))),
         }
     )
-    policy = policy_of(F.col("resource")).withField("allow_egress", F.col("egress_allowed"))
-    return decided.withColumn("policy", F.when(F.col("kind") == VIEW, policy))
+    whole_datasets = (
+        F.when(is_open & (owner == party), address_map({one: parties.address(one) for one in names}))
+        for party, names in PARTY_TABLES.items()
+    )
+    single_tables = (
+        F.when(F.col("resource") == name, address_map({name: address}))
+        for name, address in shareable.items()
+    )
+    # A routine has no rule but that on egress.
+    policy = F.coalesce(policy_of(F.col("resource")), F.from_json(F.lit("{}"), POLICY_TYPE))
+    return decided.withColumns(
+        {
+            "tables": F.coalesce(*whole_datasets, *single_tables),
+            "policy": policy.withField("allow_egress", F.col("egress_allowed")),
+        }
+    )
 
 
 @job
 def publish_listings(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Put the valid requests to share on the exchange, and say why the others are rejected.
 
     A share is a protected view, stored with its policy, or the hash routine or an open dataset.
     """
-    parties = Parties(spark, data_dir)
-    offers = party_offers(parties, salt)
-    decisions = decide_listings(parties["share_listings"], offers)
-    exchange = Exchange(output_dataset(spark, output_dir) / EXCHANGE, offers)
+    parties, output = Parties(spark, data_dir), output_dataset(spark, output_dir)
+    shareable = shareable_tables(parties, salt, output)
+    decisions = decide_listings(parties, shareable)
+    exchange = Exchange(output / EXCHANGE)
     exchange.publish(decisions.where(F.col("outcome") == "published"))
     exchange.register_views()
 
-    sizes = {
-        name: table.agg(F.count("*").alias("shared_rows"))
-        for offer in offers.values()
-        for name, table in offer.tables.items()
-    }
+    rows = F.count("*").alias("shared_rows")
+    sizes = {name: address.read(spark).agg(rows) for name, address in shareable.items()}
     return decisions.join(stack(sizes, "resource"), "resource", "left").select(
         "listing_id",
         "outcome",
@@ -104,14 +147,64 @@ def publish_listings(
 
 
 @job
-def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_governed_exports(
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve every published listing to a subscriber, and save the results that may leave.
+
+    The subscriber opens the share by name, so its rules are those of the stored listing. Results go
+    to the folder `exports` of the owner's partner.
+    """
+    parties, output = Parties(spark, data_dir), output_dataset(spark, output_dir)
+    shareable = shareable_tables(parties, salt, output)
+    decisions = decide_listings(parties, shareable)
+    exchange = Exchange(output / EXCHANGE, {HASH_ROUTINE: hash_routine(salt)})
+    exchange.publish(decisions.where(F.col("outcome") == "published"))
+
+    own, orders = NamedTables(spark, shareable), parties["merchant_orders"]
+    analyses = {
+        "merchant_users": lambda view: enrich_accounts(
+            own["provider_users"], view, *ENRICHMENT_COLUMNS
+        ),
+        "provider_users": lambda view: count_by_verification(own["merchant_users"], view).rows(),
+        "provider_transactions": lambda view: view.overlap(orders, "order_id").rows(),
+        HASH_ROUTINE: parties.users("email").transform,
+    }
+
+    def serve(listing: Row) -> tuple[str, str, int, int | None]:
+        share = exchange.subscribe(listing.listing_id, listing.subscriber)
+        if listing.kind == OPEN:
+            result = share.table(_OPEN_EXPORTS[listing.owner_org])
+        else:
+            result = analyses[listing.resource](share)
+        exports = output / partner_of(listing.owner_org) / "exports"
+        try:
+            saved = export(result, exports, f"listing_{_as_file_name(listing.listing_id)}").count()
+        except PolicyViolation:
+            return listing.listing_id, "view_only", result.count(), None
+        return listing.listing_id, "saved", saved, saved
+
+    listings = exchange.listings().select(
+        "listing_id", "owner_org", "kind", "resource", F.array_min("subscribers").alias("subscriber")
+    )
+    served = [partial(serve, row) for row in listings.where(F.isnotnull("subscriber")).collect()]
+    schema = "listing_id string, served string, result_rows bigint, saved_rows bigint"
+    results = local_frame(spark, concurrently(spark, served), schema)
+    unserved = F.when(F.col("outcome") == "published", "no_subscriber").otherwise("unpublished")
+    return decisions.join(results, "listing_id", "left").select(
+        "listing_id", F.coalesce("served", unserved).alias("outcome"), "result_rows", "saved_rows"
+    )
+
+
+@job
+def table_preview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Let a trusted partner look at the 1,000 orders with the lowest ids in the open share."""
     return Parties(spark, data_dir).open_share(MERCHANT).preview("merchant_orders", ["order_id"])
 
 
 @job
 def open_share_wallet_spend(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save, for the provider, how much of each account's spend at the merchant is paid by wallet.
 
@@ -139,6 +232,11 @@ def open_share_wallet_spend(
     return export(accounts.join(per_token, TOKEN).drop(TOKEN), dataset, "wallet_spend")
 
 
+def _as_file_name(text: str) -> str:
+    """A name of its own for any text, with nothing in it that a path or a glob would interpret."""
+    return re.sub(r"[^a-z0-9_]", lambda match: f"-{ord(match[0]):x}-", text)
+
+
 def _spend(orders: Column, at_merchant: Column, by_wallet: Column) -> list[Column]:
     return [
         F.zeroifnull(orders).alias("order_count"),

@@ -1,110 +1,117 @@
-"""Predefined analyses that subscribers call with parameters, and the risk of combining them.
-
-Requests are rows that are joined to the data, so a parameter is never more than a value. All
-requests are answered together. Tokens whose users look alike to every filter form a class, and it
-is the few classes, not the many users, that are matched with the requests.
-"""
+"""The provider's analysis templates, answers to calls of them, and the risk of combining those."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jointstats.functions.logic import is_true
+from jointstats.operators.rows import union_all
 from jointstats.operators.tokens import TOKEN
-from jointstats.plans.agreement import MIN_UNITS
-from jointstats.plans.parties import Parties
+from jointstats.plans.agreement import MERCHANT, MIN_UNITS, PROVIDER
+from jointstats.plans.collaboration.listings import provider_exchange
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.registry import job
-from jointstats.runtime import materialize
+from jointstats.runtime import concurrently, materialize
+from jointstats.sharing.measures import Measure
+from jointstats.sharing.requests import Parameter, distinct_per_set, with_passed_requests
+from jointstats.sharing.templates import Join, Template
+
+_PROFILE = ("country", "traffic_source", "age")
+_USERS = f"user_id bigint, {TOKEN} string, country string, traffic_source string, age bigint"
+
+# The filters on users that a request can set.
+PARAMETERS = (
+    Parameter("country", "country"),
+    Parameter("traffic_source", "traffic_source"),
+    Parameter("min_age", "age", "at_least"),
+    Parameter("max_age", "age", "at_most"),
+)
+
+CUSTOMER_COUNTS = {
+    name: Template(
+        inputs={"users": _USERS},
+        joins=[Join("provider_users", TOKEN)],
+        parameters=PARAMETERS,
+        groups=[column],
+        measures={"number_of_customers": Measure("count")},
+    )
+    for name, column in {"by_tier": "account_tier", "by_verification": "is_verified_user"}.items()
+}
+
+WALLET_SPEND = Template(
+    inputs={"orders": "order_id bigint, user_id bigint", "users": _USERS},
+    joins=[
+        Join("provider_transactions", "order_id"),
+        Join("users", "user_id"),
+        Join("provider_users", TOKEN),
+    ],
+    parameters=PARAMETERS,
+    groups=["account_tier", "is_verified_user"],
+    measures={
+        "number_of_customers": Measure("count_distinct", "user_id"),
+        "total_amount": Measure("money_sum", "transaction_amount"),
+    },
+)
 
-# Each template and the account column by which it groups.
-TEMPLATES = {"by_tier": "account_tier", "by_verification": "is_verified_user"}
 
-_EQUALITY_FILTERS = ("country", "traffic_source")
-_PROFILE = (*_EQUALITY_FILTERS, "age")
+@job
+def query_template_batch(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
+    """Answer every template request under the privacy threshold, or say why it gets no answer."""
+    parties = Parties(spark, data_dir)
+    requests = parties["template_requests"]
+    own = {"users": materialize(parties.tokenised_users(salt, *_PROFILE))}
+    views = {"provider_users": parties.accounts_view(salt)}
 
+    def answer(name: str, template: Template) -> DataFrame:
+        answers = template.answer(own, views, requests.where(F.col("template_name") == name))
+        return answers.withColumn("group_value", F.col(*template.groups).cast("string"))
 
-def audiences(customers: DataFrame, requests: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per `request_id` and `token_class` with a user who passes the request's filters.
-
-    `tokens` is the size of the class and `users` the number of its users who pass. Each token is in
-    exactly one class, so `tokens` adds up to an exact distinct count. `customers` has one row per
-    user, and the `carry` columns must be the same for all users of a token.
-    """
-    classes = (
-        customers.groupBy(TOKEN, *carry, *_PROFILE)
-        .agg(F.count("*").alias("users"))
-        .groupBy(TOKEN, *carry)
-        # Bounded by the combinations of the profile's columns, however many users a token has.
-        .agg(F.sort_array(F.collect_list(F.struct(*_PROFILE, "users"))).alias("profiles"))
-        .groupBy("profiles", *carry)
-        .agg(F.count("*").alias("tokens"))
-        .withColumn("token_class", F.sha2(F.to_json(F.struct("profiles", *carry)), 256))
-    )
-    profiles = classes.select("token_class", "tokens", *carry, F.inline("profiles"))
-    filters = requests.select(
-        "request_id", "min_age", "max_age", F.array(*_EQUALITY_FILTERS).alias("filter")
-    )
-    return (
-        profiles.withColumn("filter", F.explode(_filters_passed()))
-        .join(filters, "filter")
-        .where(F.isnull("min_age") | (F.col("age") >= F.col("min_age")))
-        .where(F.isnull("max_age") | (F.col("age") <= F.col("max_age")))
-        .groupBy("request_id", "token_class", "tokens", *carry)
-        .agg(F.sum(F.col("users") * F.col("tokens")).alias("users"))
-    )
+    answers = concurrently(spark, [partial(answer, *each) for each in CUSTOMER_COUNTS.items()])
+    outcome = F.coalesce("outcome", F.lit("refused")).alias("outcome")
+    answered = requests.join(union_all(answers), "request_id", "left")
+    return answered.select("request_id", outcome, "group_value", "number_of_customers")
 
 
 @job
-def query_template_batch(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
-    """Answer every template request under the privacy threshold, or say why it gets no answer."""
+def owner_defined_templates(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    salt: str,
+    name: str = "wallet_spend",
+    definition_file: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store a template on the provider's shares, and answer every request as a call of it.
+
+    `definition_file` holds a `Template` as JSON, whose inputs are the merchant's `users` and
+    perhaps its `orders`. The default gives customers and spend by tier and verification flag.
+    """
     parties = Parties(spark, data_dir)
-    threshold = F.coalesce("requested_threshold", F.lit(MIN_UNITS))
-    allowed = is_true(F.col("template_name").isin(*TEMPLATES) & (threshold >= MIN_UNITS))
-    requests = parties["template_requests"]
-    requests = requests.withColumns({"threshold": threshold, "allowed": allowed})
-
-    grouping = list(TEMPLATES.values())
-    customers = parties.matched_users(salt, _PROFILE, grouping)
-    group_value = F.coalesce(
-        *[
-            F.when(F.col("template_name") == name, F.col(column).cast("string"))
-            for name, column in TEMPLATES.items()
-        ]
-    )
-    released = (
-        audiences(customers, requests.where("allowed"), grouping)
-        .join(requests, "request_id")
-        .groupBy("request_id", "threshold", group_value.alias("group_value"))
-        .agg(F.sum("users").alias("number_of_customers"), F.sum("tokens").alias("units"))
-        .where(F.col("units") >= F.col("threshold"))
-    )
-    outcome = (
-        F.when(~F.col("allowed"), "refused")
-        .when(F.isnull("units"), "suppressed")
-        .otherwise("released")
-    )
-    return requests.join(released, "request_id", "left").select(
-        "request_id", outcome.alias("outcome"), "group_value", "number_of_customers"
-    )
+    template = WALLET_SPEND
+    if definition_file:
+        template = Template.from_json(spark.read.text(definition_file, wholetext=True).first().value)
+    exchange = provider_exchange(parties, salt, output_dataset(spark, output_dir))
+    exchange.define(PROVIDER, {name: template})
+    own = {
+        "users": parties.tokenised_users(salt, "gender", "city", "state", *_PROFILE),
+        "orders": parties["merchant_orders"],
+    }
+    return exchange.call(name, MERCHANT, own, parties["template_requests"])
 
 
 @job
-def differencing_risk(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def differencing_risk(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """Find pairs of permitted requests whose answers, subtracted, would describe a few people."""
     parties = Parties(spark, data_dir)
     requests = parties["template_requests"].where(F.isnotnull("template_name"))
     # The parts of the audiences' Venn diagram: each set of requests, and the tokens in just those.
-    parts = materialize(
-        audiences(parties.matched_users(salt, _PROFILE, []), requests)
-        .groupBy("token_class", "tokens")
-        .agg(F.sort_array(F.collect_list("request_id")).alias("requests"))
-        .groupBy("requests")
-        .agg(F.sum("tokens").alias("tokens"))
-    ).withColumn("request_id", F.explode("requests"))
+    customers = parties.matched_users(salt, _PROFILE, [])
+    tagged = with_passed_requests(customers, [TOKEN], requests, PARAMETERS)
+    parts = materialize(distinct_per_set(tagged, [], [TOKEN], "tokens").toDF("requests", "tokens"))
+    parts = parts.withColumn("request_id", F.explode("requests"))
     fewest_peers = F.min_by("requests", F.size("requests"))
     sizes = (
         parts.groupBy("request_id")
@@ -129,9 +136,3 @@ def differencing_risk(spark: SparkSession, data_dir: str, *, salt: str) -> DataF
         .where("within")
         .drop("within")
     )
-
-
-def _filters_passed() -> Column:
-    """Every setting of the equality filters that a profile passes; null stands for no filter."""
-    choices = [(F.col(name), F.lit(None).cast("string")) for name in _EQUALITY_FILTERS]
-    return F.array_distinct(F.array([F.array(*setting) for setting in product(*choices)]))

@@ -17,7 +17,7 @@ from jointstats.operators.suppression import suppression_pattern
 from jointstats.operators.thresholds import generalise
 from jointstats.operators.tokens import TOKEN
 from jointstats.plans.agreement import MIN_UNITS
-from jointstats.plans.parties import Parties
+from jointstats.plans.parties import DataDir, Parties
 from jointstats.plans.registry import job
 from jointstats.runtime import materialize
 
@@ -34,7 +34,7 @@ SHARED_COLUMN_SETS = {
 @job
 def threshold_sweep(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     thresholds: Sequence[int] = (2, 10, 25, 50, MIN_UNITS, 500),
@@ -60,7 +60,7 @@ def threshold_sweep(
 
 
 @job
-def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def reidentification_risk(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count, by size, the groups of people who look alike in each set of shared columns."""
     columns = SHARED_COLUMN_SETS["model"]
     users = Parties(spark, data_dir).users("email", *columns).where(F.isnotnull("email"))
@@ -75,7 +75,7 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def attribute_disclosure_risk(
-    spark: SparkSession, data_dir: str, *, salt: str, threshold: int = MIN_UNITS
+    spark: SparkSession, data_dir: DataDir, *, salt: str, threshold: int = MIN_UNITS
 ) -> DataFrame:
     """Show how well an account's tier can be guessed within each releasable demographic group.
 
@@ -105,7 +105,7 @@ def attribute_disclosure_risk(
 @job
 def dominance_risk(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     threshold: int = MIN_UNITS,
@@ -138,7 +138,7 @@ def dominance_risk(
 
 @job
 def location_generalisation(
-    spark: SparkSession, data_dir: str, *, threshold: int = MIN_UNITS
+    spark: SparkSession, data_dir: DataDir, *, threshold: int = MIN_UNITS
 ) -> DataFrame:
     """Give each user the finest location that enough people share, so that it can be released."""
     users = materialize(Parties(spark, data_dir).users("email", *LOCATION))
@@ -149,7 +149,7 @@ def location_generalisation(
 
 @job
 def suppression_audit(
-    spark: SparkSession, data_dir: str, *, salt: str, threshold: int = MIN_UNITS
+    spark: SparkSession, data_dir: DataDir, *, salt: str, threshold: int = MIN_UNITS
 ) -> DataFrame:
     """Show the owners every cell of the country, tier and traffic source table with its status.
 
@@ -165,7 +165,7 @@ def suppression_audit(
 
 @job
 def complementary_suppression(
-    spark: SparkSession, data_dir: str, *, salt: str, threshold: int = MIN_UNITS
+    spark: SparkSession, data_dir: DataDir, *, salt: str, threshold: int = MIN_UNITS
 ) -> DataFrame:
     """Count customers by country, tier and source, with subtotals that betray no hidden cell.
 

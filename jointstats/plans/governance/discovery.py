@@ -15,12 +15,12 @@ from jointstats.operators.scanning import COLUMN_KEYS
 from jointstats.operators.tokens import TOKEN, pseudonymize
 from jointstats.operators.versions import distinct_rows
 from jointstats.plans.agreement import EXCHANGE, MERCHANT, PROVIDER
-from jointstats.plans.parties import output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.registry import job
 from jointstats.runtime import local_frame, use_all_cores
-from jointstats.sharing.exchange import Exchange, Offer
+from jointstats.sharing.exchange import Exchange
 from jointstats.sharing.policy import Policy
-from jointstats.sources.tables import SourceTables
+from jointstats.sources.tables import store
 
 # Common titles and greetings, kinds of street, and conditions and treatments, by kind of term.
 # The owner's table of terms adds to them.
@@ -51,20 +51,20 @@ _PUBLISHED_TABLE = "screened_users"
 @job
 def sensitive_data_scan(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     tables: Sequence[str] = ("merchant_users", "provider_users", "support_notes"),
     detectors: Sequence[Detector] = DETECTORS,
 ) -> DataFrame:
     """Find out which text columns hold emails, cards, phones, IP addresses or health ids."""
-    scan = scanning.scan_tables(SourceTables(spark, data_dir).subset(tables), detectors)
+    scan = scanning.scan_tables(Parties(spark, data_dir).subset(tables), detectors)
     return scan.select(*COLUMN_KEYS, "detector", "scanned_values", "hit_values", "findings")
 
 
 @job
 def classify_columns(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     tables: Sequence[str] = (
         "merchant_users",
@@ -76,17 +76,17 @@ def classify_columns(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store, for every text column, whether it holds personal, financial or health data."""
-    scan = scanning.scan_tables(SourceTables(spark, data_dir).subset(tables), detectors)
+    scan = scanning.scan_tables(Parties(spark, data_dir).subset(tables), detectors)
     labels = scanning.label_columns(scan, detectors)
     return output_dataset(spark, output_dir).write("column_labels", labels)
 
 
 @job
 def document_sensitive_scan(
-    spark: SparkSession, data_dir: str, *, detectors: Sequence[Detector] = DETECTORS
+    spark: SparkSession, data_dir: DataDir, *, detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
     """Show which sources of a document store would leak what, if the store were shared."""
-    documents = use_all_cores(SourceTables(spark, data_dir)["documents"].select("source", "text"))
+    documents = use_all_cores(Parties(spark, data_dir)["documents"].select("source", "text"))
     counts = scanning.count_findings(documents, "text", ["source"], detectors)
     return counts.select(
         "source",
@@ -99,26 +99,26 @@ def document_sensitive_scan(
 
 @job
 def sensitive_findings(
-    spark: SparkSession, data_dir: str, *, detectors: Sequence[Detector] = DETECTORS
+    spark: SparkSession, data_dir: DataDir, *, detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
     """Point auditors to each sensitive value in the support notes, without repeating it."""
-    notes = SourceTables(spark, data_dir)["support_notes"]
+    notes = Parties(spark, data_dir)["support_notes"]
     return scanning.locate_findings(notes, "note_id", "body", detectors)
 
 
 @job
 def redact_notes(
-    spark: SparkSession, data_dir: str, *, detectors: Sequence[Detector] = DETECTORS
+    spark: SparkSession, data_dir: DataDir, *, detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
     """Make the support notes shareable by putting placeholders where sensitive values were."""
-    notes = SourceTables(spark, data_dir)["support_notes"].select("note_id", "body")
+    notes = Parties(spark, data_dir)["support_notes"].select("note_id", "body")
     return scanning.redact(notes, "body", detectors).withColumnRenamed("body", "redacted_body")
 
 
 @job
 def discover_classify_protect(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     detectors: Sequence[Detector] = DETECTORS,
@@ -129,7 +129,7 @@ def discover_classify_protect(
     A column in which findings are common is emptied; in the others, each value with a finding is.
     Returns the rows behind the protected view, as their owner sees them.
     """
-    users = SourceTables(spark, data_dir)["merchant_users"]
+    users = Parties(spark, data_dir)["merchant_users"]
     output = output_dataset(spark, output_dir)
     dataset = output / MERCHANT
 
@@ -148,17 +148,16 @@ def discover_classify_protect(
         for name in _PUBLISHED_TEXT
     }
     rows = use_all_cores(users.select("email", "age", *screened)).withColumns(screened)
-    table = dataset.write(_PUBLISHED_TABLE, pseudonymize(rows, salt, ["age", *screened]))
-    exchange = Exchange(output / EXCHANGE, {MERCHANT: Offer(tables={_PUBLISHED_TABLE: table})})
-    policy = Policy(join_columns=(TOKEN,))
-    exchange.publish_views(MERCHANT, {_PUBLISHED_TABLE: policy}, [PROVIDER])
-    return table
+    address = store(dataset, _PUBLISHED_TABLE, pseudonymize(rows, salt, ["age", *screened]))
+    views = {_PUBLISHED_TABLE: (address, Policy(join_columns=(TOKEN,)))}
+    Exchange(output / EXCHANGE).publish_views(MERCHANT, views, [PROVIDER])
+    return address.read(spark)
 
 
 @job
 def full_catalog_scan(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     tables: Sequence[str] = ("merchant_users", "support_notes", "case_notes"),
     terms_table: str | None = "sensitive_terms",
@@ -169,7 +168,7 @@ def full_catalog_scan(
     other values, such as a name in an email address. Other people and places are found by the
     `CONTEXT_RULES`. `terms_table` adds rows of `term_kind` and `term` to the `COMMON_TERMS`.
     """
-    sources = SourceTables(spark, data_dir)
+    sources = Parties(spark, data_dir)
     dictionaries = catalog_dictionaries(
         sources["merchant_users"], sources[terms_table] if terms_table else None
     )

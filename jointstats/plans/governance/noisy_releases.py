@@ -20,7 +20,7 @@ from jointstats.operators.noise import (
     noisy_totals,
 )
 from jointstats.plans.agreement import TIERS
-from jointstats.plans.parties import Parties
+from jointstats.plans.parties import DataDir, Parties
 from jointstats.plans.registry import job
 from jointstats.runtime import local_frame
 
@@ -28,7 +28,7 @@ from jointstats.runtime import local_frame
 @job
 def dp_tier_spend(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     epsilon: float = 1.0,
     max_spend: float = 500.0,
@@ -55,7 +55,7 @@ def dp_tier_spend(
 @job
 def dp_daily_payers(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     epsilon: float = 1.0,
     first_day: date = date(2025, 9, 1),
@@ -78,7 +78,7 @@ def dp_daily_payers(
 @job
 def dp_city_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     epsilon: float = 1.0,
     min_noisy_count: float = 22.0,

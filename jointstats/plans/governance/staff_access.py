@@ -11,7 +11,7 @@ from jointstats.functions.masking import mask_email
 from jointstats.functions.money import money_sum
 from jointstats.operators.access import MaskRule, entitled_rows, mask_columns, visible_columns
 from jointstats.operators.joins import lookup_join
-from jointstats.plans.parties import Parties
+from jointstats.plans.parties import DataDir, Parties
 from jointstats.plans.registry import job
 
 EMAIL_RULE = MaskRule(mask_email, clear_roles=("analyst",))
@@ -29,7 +29,7 @@ ROLE_GRANTS = {"marketing": {"demographic"}}
 
 @job
 def mask_by_role(
-    spark: SparkSession, data_dir: str, *, roles: Sequence[str] = ("analyst", "developer")
+    spark: SparkSession, data_dir: DataDir, *, roles: Sequence[str] = ("analyst", "developer")
 ) -> DataFrame:
     """Give each staff role the same revenue report, with emails in full for analysts only."""
     parties = Parties(spark, data_dir)
@@ -47,7 +47,7 @@ def mask_by_role(
 
 @job
 def row_level_filter(
-    spark: SparkSession, data_dir: str, *, staff_email: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, staff_email: str | None = None
 ) -> DataFrame:
     """List the users whom each staff member may see, by the countries granted to them.
 
@@ -61,7 +61,7 @@ def row_level_filter(
 
 @job
 def column_level_filter(
-    spark: SparkSession, data_dir: str, *, role: str = "marketing"
+    spark: SparkSession, data_dir: DataDir, *, role: str = "marketing"
 ) -> DataFrame:
     """Show a role the provider's accounts without the columns for which it lacks a grant."""
     accounts = Parties(spark, data_dir)["provider_users"]
@@ -70,7 +70,7 @@ def column_level_filter(
 
 @job
 def entitled_masked_orders(
-    spark: SparkSession, data_dir: str, *, staff_email: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, staff_email: str | None = None
 ) -> DataFrame:
     """Show each staff member their countries' orders, with the buyer's email masked by role.
 

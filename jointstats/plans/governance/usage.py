@@ -11,15 +11,14 @@ from jointstats.functions.logic import is_true
 from jointstats.operators.budgets import grant_within_budget, quota_alerts
 from jointstats.operators.tokens import TOKEN
 from jointstats.plans.agreement import EGRESS_KINDS
-from jointstats.plans.parties import policy_of
+from jointstats.plans.parties import DataDir, Parties, policy_of
 from jointstats.plans.registry import job
-from jointstats.sources.tables import SourceTables
 
 QUERY_ORDER = ("queried_at", "log_id")
 AGGREGATE_KINDS = ("aggregate", "noisy_aggregate")
 
 
-def logged_queries(tables: SourceTables, *columns: Column | str) -> DataFrame:
+def logged_queries(tables: Parties, *columns: Column | str) -> DataFrame:
     """`log_id` and `columns` of each logged query, without the copies of an entry."""
     return tables["share_query_log"].select("log_id", *columns).distinct()
 
@@ -30,10 +29,10 @@ def is_egress() -> Column:
 
 
 @job
-def usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give the owners a daily record of each subscriber's use of each share."""
     queries = logged_queries(
-        SourceTables(spark, data_dir),
+        Parties(spark, data_dir),
         "subscriber_email",
         "listing_id",
         "queried_at",
@@ -53,9 +52,9 @@ def usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def policy_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_decisions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Replay the query log against the listings, and name the first rule that each query broke."""
-    tables = SourceTables(spark, data_dir)
+    tables = Parties(spark, data_dir)
     listings = tables["share_listings"].withColumn("policy", policy_of(F.col("table_name")))
     allowed_columns = F.coalesce("policy.join_columns", F.lit([TOKEN]))
     min_units = F.col("policy.min_units")
@@ -79,12 +78,12 @@ def policy_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def subscription_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_usage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Set each listing's subscribers against who really queries it, to find access to withdraw.
 
     A person's `standing` is 'active', 'unused', or 'not_subscribed' if they queried without access.
     """
-    tables = SourceTables(spark, data_dir)
+    tables = Parties(spark, data_dir)
     keys = ["listing_id", "subscriber_email"]
     queries = logged_queries(tables, *keys, "queried_at").dropna(subset=keys)
     usage = queries.groupBy(*keys).agg(
@@ -110,14 +109,14 @@ def subscription_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def budget_alerts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     daily_bytes: int = 100_000_000_000,
     percents: Sequence[int] = (50, 75, 90, 100),
 ) -> DataFrame:
     """Name the queries that took a subscriber past each warning level of the daily data quota."""
     processed = F.greatest("bytes_processed", F.lit(0)).alias("processed")
-    tables = SourceTables(spark, data_dir)
+    tables = Parties(spark, data_dir)
     queries = logged_queries(tables, "subscriber_email", "queried_at", processed).dropna()
     queries = queries.withColumn("query_day", F.to_date("queried_at"))
     keys = ["subscriber_email", "query_day"]
@@ -128,11 +127,13 @@ def budget_alerts(
 
 
 @job
-def privacy_budget_ledger(spark: SparkSession, data_dir: str, *, budget: float = 3.0) -> DataFrame:
+def privacy_budget_ledger(
+    spark: SparkSession, data_dir: DataDir, *, budget: float = 3.0
+) -> DataFrame:
     """Ration noisy queries per subscriber and share, as enough of them would cancel the noise."""
     keys = ["subscriber_email", "listing_id"]
     queries = logged_queries(
-        SourceTables(spark, data_dir), *keys, "queried_at", "query_kind", "epsilon"
+        Parties(spark, data_dir), *keys, "queried_at", "query_kind", "epsilon"
     )
     requests = queries.where(F.col("query_kind") == "noisy_aggregate").drop("query_kind")
     requests = requests.dropna(subset=[*keys, "queried_at"])

@@ -20,7 +20,7 @@ from jointstats.plans.modelling.tier_model import (
     labelled,
     train,
 )
-from jointstats.plans.parties import Parties
+from jointstats.plans.parties import DataDir, Parties
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently, materialize
 
@@ -50,7 +50,7 @@ def hold_out(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @job
 def tier_model_evaluate(
-    spark: SparkSession, data_dir: str, *, salt: str, max_categories: int = MAX_CATEGORIES
+    spark: SparkSession, data_dir: DataDir, *, salt: str, max_categories: int = MAX_CATEGORIES
 ) -> DataFrame:
     """Count how often the classifier confuses each pair of tiers on accounts it has not seen."""
     training, test = hold_out(joint_examples(Parties(spark, data_dir), salt, "email"))
@@ -71,7 +71,7 @@ def tier_model_evaluate(
 
 @job
 def joint_feature_lift(
-    spark: SparkSession, data_dir: str, *, salt: str, max_categories: int = MAX_CATEGORIES
+    spark: SparkSession, data_dir: DataDir, *, salt: str, max_categories: int = MAX_CATEGORIES
 ) -> DataFrame:
     """Value the merchant's data by how much each part of it improves the tier model."""
     parties = Parties(spark, data_dir)
@@ -100,7 +100,7 @@ def joint_feature_lift(
 @job
 def cohort_feature_drift(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     training_day: date = TRAINING.day,
     inference_day: date = INFERENCE.day,

@@ -19,7 +19,7 @@ from jointstats.operators.ordering import with_position
 from jointstats.operators.rows import date_slice, union_all
 from jointstats.operators.tokens import TOKEN
 from jointstats.plans.agreement import INFERENCE, MERCHANT, PAID_TIERS, PROVIDER, TIERS, TRAINING
-from jointstats.plans.parties import Parties, output_dataset, protect, tokenised_users
+from jointstats.plans.parties import DataDir, Parties, output_dataset, tokenised_users
 from jointstats.plans.registry import job
 from jointstats.runtime import materialize
 from jointstats.sharing.egress import export, exportable
@@ -94,9 +94,9 @@ def saved_or_trained(
 
 def score_customers(model: Classifier, users: ProtectedView, accounts: DataFrame) -> DataFrame:
     """The predicted tiers of the users who have one of the `accounts`, with the latter's columns."""
-    customers = users.select("user_id", *DEMOGRAPHICS.columns).join(accounts, TOKEN).rows()
+    customers = users.select("id", *DEMOGRAPHICS.columns).join(accounts, TOKEN).rows()
     return model.predict(customers).select(
-        "user_id",
+        F.col("id").alias("user_id"),
         *accounts.drop(TOKEN).columns,
         F.col("prediction").alias("predicted_account_tier"),
         model.labelled_probabilities().alias("predicted_account_tier_probs"),
@@ -104,7 +104,7 @@ def score_customers(model: Classifier, users: ProtectedView, accounts: DataFrame
 
 
 @job
-def tier_training_features(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def tier_training_features(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """List what the classifier learns from: each joint customer's demographics and tier."""
     return joint_examples(Parties(spark, data_dir), salt)
 
@@ -112,7 +112,7 @@ def tier_training_features(spark: SparkSession, data_dir: str, *, salt: str) ->
 @job
 def tier_model_train(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     max_categories: int = MAX_CATEGORIES,
@@ -130,7 +130,7 @@ def tier_model_train(
 @job
 def tier_model_predict(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     training_day: date = TRAINING.day,
@@ -162,13 +162,13 @@ def tier_model_predict(
         return cohort(training_day).join(accounts, TOKEN)
 
     model = saved_or_trained(dataset, examples, training_day, max_categories)
-    users = protect("merchant_users", cohort(inference_day))
-    return score_customers(model, users, accounts.drop(LABEL))
+    users = cohort(inference_day).withColumnRenamed("user_id", "id")
+    return score_customers(model, parties.protect("merchant_users", users), accounts.drop(LABEL))
 
 
 @job
 def tier_model_weights(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Show how much each feature raises or lowers the saved classifier's log odds of each tier.
 
@@ -184,7 +184,7 @@ def tier_model_weights(
 @job
 def upsell_targets(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     max_categories: int = MAX_CATEGORIES,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,51 @@ from pyspark.sql import functions as F
 from jointstats.operators.rows import column_named, status_exclusion
 from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.operators.versions import distinct_rows, latest_per_key
-from jointstats.plans.agreement import PARTY_TABLES, POLICIES, UNDONE_STATUSES
+from jointstats.plans.agreement import (
+    COHORT_TABLES,
+    OWNERS,
+    PARTY_TABLES,
+    POLICIES,
+    TRAINING,
+    UNDONE_STATUSES,
+    Cohort,
+    partner_of,
+)
 from jointstats.runtime import scratch_folder
+from jointstats.sharing.exchange import Exchange
 from jointstats.sharing.open_share import OpenShare
 from jointstats.sharing.restricted import Restricted
 from jointstats.sharing.views import ProtectedView
 from jointstats.sources.dataset import Dataset
-from jointstats.sources.tables import SourceTables
+from jointstats.sources.tables import CATALOG_PREFIX, Address, SourceTables
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Locations:
+    """Where the input is, for parties that keep their tables apart.
+
+    Attributes:
+        merchant: The merchant's tables: source tables, or a folder in which a job has stored them.
+        provider: The provider's tables, likewise.
+        other: All other tables, such as requests and logs; by default, with the merchant's.
+        exchange: A folder of published listings. If it is given, a protected view has the rules of
+            the listing named after its table instead of the agreed ones.
+        cohort: Whose tables to read where a location holds cohorts.
+    """
+
+    merchant: str
+    provider: str
+    other: str | None = None
+    exchange: str | None = None
+    cohort: Cohort = TRAINING
+
+
+# One location for all tables, or one per party.
+DataDir = str | Locations
+
+
 def output_dataset(spark: SparkSession, output_dir: str | None) -> Dataset:
     """Where a job stores its tables: `output_dir`, or else a new folder in the shared folder."""
     dataset = Dataset(spark, output_dir or scratch_folder(spark, "output").path)
@@ -62,18 +96,36 @@ def policy_of(table_name: Column) -> Column:
     )
 
 
-def protect(table_name: str, table: DataFrame, allow_egress: bool = False) -> ProtectedView:
-    """A table behind its agreed policy."""
-    policy = replace(POLICIES[table_name], allow_egress=allow_egress)
-    return ProtectedView(f"{table_name}_view", table, policy)
-
-
 class Parties(SourceTables):
-    """Both parties' source tables.
+    """Both parties' tables.
 
-    Stored tokens may be stale, so every join between the parties uses freshly computed ones.
+    Stored tokens may be stale, so the methods that take a salt compute fresh ones.
     """
 
+    def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
+        locations = data_dir if isinstance(data_dir, Locations) else Locations(data_dir, data_dir)
+        super().__init__(spark, locations.other or locations.merchant)
+        self.locations = locations
+
+    def address(self, name: str) -> Address:
+        """Where a table is: at its owner's location, in the owner's folder there, or in a cohort."""
+        if name not in OWNERS:
+            return super().address(name)
+        location = str(getattr(self.locations, OWNERS[name]))
+        places = [Address(location, name)]
+        if not location.startswith(CATALOG_PREFIX):
+            places.append(Address(f"{location}/{OWNERS[name]}", name))
+        places.append(Address(location, COHORT_TABLES[name] + self.locations.cohort.suffix))
+        return next((place for place in places if place.exists(self.spark)), places[0])
+
+    def protect(self, name: str, table: DataFrame) -> ProtectedView:
+        """Rows of the table `name` as the other party may query them."""
+        policy = POLICIES[name]
+        if self.locations.exchange:
+            exchange = Exchange(Dataset(self.spark, self.locations.exchange))
+            policy = exchange.subscribe(name, partner_of(OWNERS[name])).policy
+        return ProtectedView(f"{name}_view", table, policy)
+
     def users(self, *columns: str) -> DataFrame:
         """The merchant's `current_users`."""
         return current_users(self["merchant_users"], *columns)
@@ -94,17 +146,17 @@ class Parties(SourceTables):
         """`transaction_id` and `columns` of each payment, without the copies from retried loads."""
         return distinct_rows(self["provider_transactions"], "transaction_id", *columns)
 
-    def users_view(self, salt: str, *columns: str, allow_egress: bool = False) -> ProtectedView:
+    def users_view(self, salt: str, *columns: str) -> ProtectedView:
         """The merchant's users as the provider may query them."""
-        return protect("merchant_users", self.tokenised_users(salt, *columns), allow_egress)
+        return self.protect("merchant_users", self.tokenised_users(salt, *columns))
 
     def accounts_view(self, salt: str) -> ProtectedView:
         """The provider's accounts as the merchant may query them."""
-        return protect("provider_users", self.accounts(salt))
+        return self.protect("provider_users", self.accounts(salt))
 
     def payments_view(self) -> ProtectedView:
         """The provider's payment rows as the merchant may query them."""
-        return protect("provider_transactions", self["provider_transactions"])
+        return self.protect("provider_transactions", self["provider_transactions"])
 
     def open_share(self, party: str) -> OpenShare:
         """All tables of one party, for a trusted partner."""

@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 from jointstats.functions.hidden import require_secret
 from jointstats.operators.rows import stack
 from jointstats.operators.tokens import TOKEN, token_counts
-from jointstats.plans.agreement import COHORTS, SEED, Cohort
-from jointstats.plans.parties import output_dataset
+from jointstats.plans.agreement import (
+    COHORT_TABLES,
+    COHORTS,
+    MERCHANT,
+    OWNERS,
+    PROVIDER,
+    SEED,
+    Cohort,
+)
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.preparation.partner_tables import write_partner_tables
 from jointstats.plans.preparation.snapshots import Shop, order_totals, write_snapshots
 from jointstats.plans.preparation.tokenising import write_backfilled
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently
 from jointstats.sources.dataset import Dataset
-from jointstats.sources.tables import SourceTables
 
 STEPS = ("all", "generate", "hash")
 
@@ -31,13 +38,8 @@ class CohortTables:
         self._merchant = merchant
         self._provider = provider
         self._cohorts = cohorts
-        self._owners = {
-            "orders": merchant,
-            "order_items": merchant,
-            "users": merchant,
-            "provider_users": provider,
-            "transactions": provider,
-        }
+        datasets = {MERCHANT: merchant, PROVIDER: provider}
+        self._owners = {table: datasets[OWNERS[name]] for name, table in COHORT_TABLES.items()}
 
     def read(self, table: str, cohort: Cohort) -> DataFrame:
         """One of a cohort's stored tables."""
@@ -108,7 +110,7 @@ def build_cohorts(
 @job
 def cohort_build(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     step: str = "all",
@@ -122,6 +124,6 @@ def cohort_build(
     `step` is 'generate', 'hash' for tables generated earlier, or 'all'. Returns the row and token
     counts of the stored tables.
     """
-    source = Shop.from_sources(SourceTables(spark, data_dir))
+    source = Shop.from_sources(Parties(spark, data_dir))
     merchant, provider = output_dataset(spark, merchant_dir), output_dataset(spark, provider_dir)
     return build_cohorts(source, merchant, provider, salt, step, cohorts, seed).summary()

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from jointstats.operators.rows import date_slice, stack, union_all
 from jointstats.plans.agreement import MERCHANT
-from jointstats.plans.parties import output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.preparation.snapshots import Shop, cut_by_orders
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently
 from jointstats.sources.daily import DailyTables
 from jointstats.sources.dataset import Dataset
-from jointstats.sources.tables import SourceTables
 
 DAY = "snapshot_day"
 
@@ -80,7 +79,7 @@ class SnapshotHistory:
 @job
 def snapshot_backfill_by_day(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     rebuild_day: date | None = None,
     output_dir: str | None = None,
@@ -89,7 +88,7 @@ def snapshot_backfill_by_day(
 
     Running it again after a stop completes the history. `rebuild_day` is replaced even if stored.
     """
-    source = Shop.from_sources(SourceTables(spark, data_dir))
+    source = Shop.from_sources(Parties(spark, data_dir))
     history = SnapshotHistory(source, _history_dataset(spark, output_dir))
     if rebuild_day:
         history.rebuild([rebuild_day])
@@ -102,7 +101,7 @@ def snapshot_backfill_by_day(
 @job
 def snapshot_late_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     cutoff: datetime = FIRST_RUN_CUTOFF,
     output_dir: str | None = None,
@@ -111,7 +110,7 @@ def snapshot_late_refresh(
 
     Days that are not stored yet are first stored from the orders loaded before the cutoff.
     """
-    source = Shop.from_sources(SourceTables(spark, data_dir))
+    source = Shop.from_sources(Parties(spark, data_dir))
     dataset = _history_dataset(spark, output_dir)
     time_type = source.orders.schema["loaded_at"].dataType
     late = F.col("loaded_at") >= F.lit(cutoff.isoformat()).cast(time_type)

@@ -9,13 +9,12 @@ from jointstats.operators.rows import union_all
 from jointstats.operators.tokens import TOKEN, token_backfill
 from jointstats.operators.versions import merge_changes
 from jointstats.plans.agreement import PROVIDER, PROVIDER_SCHEMAS
-from jointstats.plans.parties import output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.registry import job
 from jointstats.runtime import use_all_cores
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.jsonl import load_files, non_blank, parse_lines, read_lines, split_lines
 from jointstats.sources.schemas import conform
-from jointstats.sources.tables import SourceTables
 
 LANDING_TABLE = "provider_load_lines"
 
@@ -30,7 +29,11 @@ def lines_for(landed: DataFrame, table: str) -> DataFrame:
 
 @job
 def provider_users_load(
-    spark: SparkSession, data_dir: str, *, files: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    files: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the provider's accounts from JSON line files, each loaded whole or not at all.
 
@@ -41,7 +44,11 @@ def provider_users_load(
 
 @job
 def provider_transactions_load(
-    spark: SparkSession, data_dir: str, *, files: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    files: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the provider's payments from JSON line files, each loaded whole or not at all.
 
@@ -52,13 +59,13 @@ def provider_transactions_load(
 
 @job
 def load_reject_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Say which landed lines cannot be loaded and why, and set them aside for repair.
 
     The lines go unaltered to the table `quarantine`, and each file's counts to `load_report`.
     """
-    landed = SourceTables(spark, data_dir)[LANDING_TABLE]
+    landed = Parties(spark, data_dir)[LANDING_TABLE]
     dataset = output_dataset(spark, output_dir) / PROVIDER
     checked = [
         parse_lines(use_all_cores(lines_for(landed, table)), schema).drop("record")
@@ -81,21 +88,21 @@ def load_reject_report(
 
 @job
 def transactions_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the landed payment lines into the payment table, quarantining the bad ones."""
     dataset = output_dataset(spark, output_dir) / PROVIDER
-    merged = _merge_landed(SourceTables(spark, data_dir), dataset, "provider_transactions")
+    merged = _merge_landed(Parties(spark, data_dir), dataset, "provider_transactions")
     return dataset.write("provider_transactions", merged.drop("stored"))
 
 
 @job
 def provider_users_upsert(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the landed account lines into the accounts, renewing the token of a changed email."""
     dataset = output_dataset(spark, output_dir) / PROVIDER
-    merged = _merge_landed(SourceTables(spark, data_dir), dataset, "provider_users")
+    merged = _merge_landed(Parties(spark, data_dir), dataset, "provider_users")
     if TOKEN in merged.schema["stored"].dataType.names:
         same_email = F.col("stored.email") == F.col("email")
         merged = merged.withColumn(TOKEN, F.when(same_email, F.col("stored")[TOKEN]))
@@ -105,14 +112,14 @@ def provider_users_upsert(
 
 @job
 def transactions_jsonl_export(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export the payments as JSON lines, and read the files back against the declared schema.
 
     Each run writes a new folder, which `transactions_export_versions` names beside the earlier ones.
     """
     schema = PROVIDER_SCHEMAS["provider_transactions"]
-    payments = conform(SourceTables(spark, data_dir)["provider_transactions"], schema)
+    payments = conform(Parties(spark, data_dir)["provider_transactions"], schema)
     dataset = output_dataset(spark, output_dir) / PROVIDER
     exported = dataset.write("transactions_export", payments, "json")
     dataset.report_versions("transactions_export")
@@ -120,17 +127,17 @@ def transactions_jsonl_export(
 
 
 def _rebuild(
-    spark: SparkSession, data_dir: str, table: str, files: str | None, output_dir: str | None
+    spark: SparkSession, data_dir: DataDir, table: str, files: str | None, output_dir: str | None
 ) -> DataFrame:
     if files:
         lines = read_lines(spark, files)
     else:
-        lines = lines_for(SourceTables(spark, data_dir)[LANDING_TABLE], table)
+        lines = lines_for(Parties(spark, data_dir)[LANDING_TABLE], table)
     dataset = output_dataset(spark, output_dir) / PROVIDER
     return load_files(lines, PROVIDER_SCHEMAS[table], dataset, table)
 
 
-def _merge_landed(sources: SourceTables, dataset: Dataset, table: str) -> DataFrame:
+def _merge_landed(sources: Parties, dataset: Dataset, table: str) -> DataFrame:
     """`merge_changes` of the good lines into the table as last stored, or else into its source."""
     schema = PROVIDER_SCHEMAS[table]
     changes, bad = split_lines(lines_for(sources[LANDING_TABLE], table), schema)

@@ -19,13 +19,12 @@ from jointstats.operators.sampling import exact_sample
 from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.operators.versions import extract_entities
 from jointstats.plans.agreement import PROVIDER, PROVIDER_SCHEMAS, SEED, TIERS
-from jointstats.plans.parties import output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.preparation.snapshots import valid_order_totals
 from jointstats.plans.registry import job
 from jointstats.runtime import materialize
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.schemas import rebuild_table
-from jointstats.sources.tables import SourceTables
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +93,7 @@ def write_partner_tables(
 
 @job
 def partner_users_derive(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, seed: int = SEED, output_dir: str | None = None
 ) -> DataFrame:
     """Derive and store stand-in wallet accounts from half of the valid orders."""
     orders = wallet_orders(valid_order_totals(spark, data_dir), seed)
@@ -103,7 +102,7 @@ def partner_users_derive(
 
 @job
 def partner_payments_derive(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, seed: int = SEED, output_dir: str | None = None
 ) -> DataFrame:
     """Derive and store one stand-in payment per sampled order, and the accounts that made them."""
     dataset = output_dataset(spark, output_dir) / PROVIDER
@@ -112,8 +111,8 @@ def partner_payments_derive(
 
 @job
 def order_exact_sample(
-    spark: SparkSession, data_dir: str, *, fraction: float = WALLET_SHARE, seed: int = SEED
+    spark: SparkSession, data_dir: DataDir, *, fraction: float = WALLET_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Pick an exact fraction of the orders, by default half, and the same ones on every run."""
-    orders = SourceTables(spark, data_dir)["merchant_orders"]
+    orders = Parties(spark, data_dir)["merchant_orders"]
     return exact_sample(orders, fraction, "order_id", seed).rows

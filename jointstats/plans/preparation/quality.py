@@ -14,7 +14,7 @@ from jointstats.operators.rows import union_all
 from jointstats.operators.tokens import TOKEN
 from jointstats.operators.versions import distinct_rows
 from jointstats.plans.agreement import MERCHANT, PROVIDER
-from jointstats.plans.parties import Parties
+from jointstats.plans.parties import DataDir, Parties
 from jointstats.plans.registry import job
 
 # Emails that stand for no person.
@@ -22,7 +22,7 @@ PLACEHOLDER_EMAILS = ("", "no-reply@shop.example")
 
 
 @job
-def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def referential_integrity_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the null and dangling foreign keys whose rows the joins would silently lose."""
     parties = Parties(spark, data_dir)
     orders, payments = parties["merchant_orders"], parties["provider_transactions"]
@@ -51,7 +51,7 @@ def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 @job
-def match_rate_report(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def match_rate_report(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """Show how many emails match today, and how many would after trimming or case folding."""
     parties = Parties(spark, data_dir)
     tokens = union_all(
@@ -77,7 +77,7 @@ def match_rate_report(spark: SparkSession, data_dir: str, *, salt: str) -> DataF
 
 
 @job
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the user ids that are one person, by chains of emails that they have ever shared."""
     users = Parties(spark, data_dir)["merchant_users"]
     links = links_through(users.where(~F.col("email").isin(*PLACEHOLDER_EMAILS)), "id", "email")

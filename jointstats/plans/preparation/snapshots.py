@@ -15,11 +15,10 @@ from jointstats.operators.rows import date_slice, stack
 from jointstats.operators.tokens import token_backfill
 from jointstats.operators.versions import distinct_rows, latest_per_key
 from jointstats.plans.agreement import COHORTS, MERCHANT, Cohort
-from jointstats.plans.parties import Parties, current_users, output_dataset, valid_orders
+from jointstats.plans.parties import DataDir, Parties, current_users, output_dataset, valid_orders
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently, materialize
 from jointstats.sources.dataset import Dataset
-from jointstats.sources.tables import SourceTables
 
 _TAG = "_cohort"
 
@@ -32,7 +31,7 @@ class Shop(NamedTuple):
     users: DataFrame
 
     @classmethod
-    def from_sources(cls, tables: SourceTables) -> Shop:
+    def from_sources(cls, tables: Parties) -> Shop:
         """The source tables, with every version of each user."""
         names = ("merchant_orders", "merchant_order_items", "merchant_users")
         return cls(*(tables[name] for name in names))
@@ -109,29 +108,29 @@ def order_totals(shop: Shop) -> DataFrame:
 @job
 def merchant_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     cohorts: Sequence[Cohort] = COHORTS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store each cohort's snapshot and list its orders with their items and user, as stored."""
-    source = Shop.from_sources(SourceTables(spark, data_dir))
+    source = Shop.from_sources(Parties(spark, data_dir))
     dataset = output_dataset(spark, output_dir) / MERCHANT
     snapshots = zip(cohorts, write_snapshots(source, cohorts, dataset))
     return stack({cohort.name: _describe_orders(shop) for cohort, shop in snapshots}, "cohort")
 
 
 @job
-def valid_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_order_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Price each order that went through by its items, and name the buyer's email and city."""
     parties = Parties(spark, data_dir)
     return order_totals(Shop.from_sources(parties)._replace(users=parties.users("email", "city")))
 
 
 @job
-def latest_user_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_user_per_id(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Reduce the merchant's users to the newest row of each id, and count the rows it had."""
-    users = SourceTables(spark, data_dir)["merchant_users"]
+    users = Parties(spark, data_dir)["merchant_users"]
     return latest_per_key(users, ["id"], ["created_at"], count_as="source_rows")
 
 

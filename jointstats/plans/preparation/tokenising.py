@@ -25,7 +25,7 @@ from jointstats.operators.tokens import (
 )
 from jointstats.operators.versions import distinct_rows
 from jointstats.plans.agreement import MERCHANT, PROVIDER
-from jointstats.plans.parties import Parties, output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently, use_all_cores
 from jointstats.sharing.routines import hash_routine
@@ -57,7 +57,7 @@ def write_backfilled(table: DataFrame, salt: str, dataset: Dataset, name: str) -
 
 @job
 def email_token_backfill(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store both user tables with a token wherever one is missing; stored tokens stay.
 
@@ -74,7 +74,7 @@ def email_token_backfill(
 
 @job
 def token_rotation(
-    spark: SparkSession, data_dir: str, *, new_salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, new_salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store both user tables with all tokens made anew, after the salt has changed.
 
@@ -91,7 +91,7 @@ def token_rotation(
 
 
 @job
-def token_audit(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def token_audit(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """Check that tokenising reaches every user, by counting rows and tokens in both tables."""
     parties = Parties(spark, data_dir)
     stored = [TOKEN] if TOKEN in parties["merchant_users"].columns else []
@@ -112,7 +112,7 @@ def token_audit(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
 @job
 def stale_token_audit(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     salt: str,
     retired_salts: Sequence[str],
@@ -134,7 +134,7 @@ def stale_token_audit(
 
 
 @job
-def shared_identifier_report(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def shared_identifier_report(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """Explain the gap between users and distinct tokens: the tokens with more than one id."""
     users = Parties(spark, data_dir).users("email").where(F.isnotnull("email"))
     holders = users.groupBy("email").agg(
@@ -145,13 +145,13 @@ def shared_identifier_report(spark: SparkSession, data_dir: str, *, salt: str) -
 
 
 @job
-def hash_routine_call(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def hash_routine_call(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """Pass the merchant's users to the shared hash routine and get each email's token back."""
     return Parties(spark, data_dir)["merchant_users"].transform(hash_routine(salt))
 
 
 @job
-def token_join_back(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def token_join_back(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """Put the hash routine's tokens beside the users they were made for, to check them.
 
     The routine keeps repeats, so m users with one email give m * m rows. To attach tokens without
@@ -165,7 +165,7 @@ def token_join_back(spark: SparkSession, data_dir: str, *, salt: str) -> DataFra
 
 
 @job
-def pseudonymized_view(spark: SparkSession, data_dir: str, *, salt: str) -> DataFrame:
+def pseudonymized_view(spark: SparkSession, data_dir: DataDir, *, salt: str) -> DataFrame:
     """Offer age and country by token in the view `shared_customers`, with no raw identifier."""
     users = Parties(spark, data_dir).users("email", "age", "country")
     pseudonymize(users, salt, ["age", "country"]).createOrReplaceTempView(PSEUDONYMIZED_VIEW)
@@ -173,7 +173,7 @@ def pseudonymized_view(spark: SparkSession, data_dir: str, *, salt: str) -> Data
 
 
 @job
-def deterministic_encrypt(spark: SparkSession, data_dir: str, *, key: str) -> DataFrame:
+def deterministic_encrypt(spark: SparkSession, data_dir: DataDir, *, key: str) -> DataFrame:
     """Encrypt both parties' emails under one key, match the ciphertexts, and decrypt them again."""
     parties = Parties(spark, data_dir)
 
@@ -198,7 +198,7 @@ def deterministic_encrypt(spark: SparkSession, data_dir: str, *, key: str) -> Da
 
 def _rewrite_user_tables(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None,
     rewrite: Callable[[DataFrame, Dataset, str], DataFrame],
 ) -> DataFrame:

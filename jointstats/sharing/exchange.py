@@ -1,96 +1,142 @@
-"""The exchange: the stored list of shares, through which subscribers obtain them."""
+"""The exchange: the stored list of shares and templates, through which subscribers obtain them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jointstats.runtime import local_frame
 from jointstats.sharing.open_share import OpenShare
 from jointstats.sharing.policy import POLICY_TYPE, Policy, PolicyViolation
-from jointstats.sharing.routines import Routine
+from jointstats.sharing.routines import Routine, under_egress_rule
+from jointstats.sharing.templates import Template
 from jointstats.sharing.views import ProtectedView
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.schemas import conform
+from jointstats.sources.tables import Address, NamedTables
 
 VIEW, ROUTINE, OPEN = "view", "routine", "open"
 
 LISTING_SCHEMA = (
     "listing_id string not null, owner_org string not null, kind string not null, "
-    f"resource string, policy {POLICY_TYPE}, subscribers array<string>"
+    "resource string, tables map<string, struct<location: string, name: string>>, "
+    f"policy {POLICY_TYPE}, subscribers array<string>"
 )
 
-Share = ProtectedView | Routine | OpenShare
-
-
-@dataclass(frozen=True)
-class Offer:
-    """What an organisation can share: its whole `dataset`, prepared `tables` and `routines`."""
+_TEMPLATE_SCHEMA = "name string, owner_org string, definition string"
 
-    dataset: Mapping[str, DataFrame] = field(default_factory=dict)
-    tables: Mapping[str, DataFrame] = field(default_factory=dict)
-    routines: Mapping[str, Routine] = field(default_factory=dict)
+Share = ProtectedView | Routine | OpenShare
 
 
 class Exchange:
     """Listings with their policies and subscribers. The shared data stays with its owners.
 
-    A listing's `kind` is `VIEW`, `ROUTINE` or `OPEN`, and its `resource` names the table or routine
-    in its owner's offer. The view of a listing is called `<listing_id>_view`.
+    A listing's `kind` is `VIEW`, `ROUTINE` or `OPEN`, its `resource` names a table or routine, and
+    `tables` has the addresses of what it shares, so any later session can open it. A routine holds a
+    secret and is not stored: the operator passes the `routines` that it serves. The view of a listing
+    is called `<listing_id>_view`.
     """
 
-    def __init__(self, dataset: Dataset, offers: Mapping[str, Offer]) -> None:
+    def __init__(self, dataset: Dataset, routines: Mapping[str, Routine] | None = None) -> None:
         self._dataset = dataset
-        self._offers = offers
+        self._routines = routines or {}
+
+    def __contains__(self, listing_id: str) -> bool:
+        return self._listing(listing_id) is not None
 
     def listings(self) -> DataFrame:
         """The stored listings."""
-        if "listings" in self._dataset:
-            return self._dataset["listings"]
-        return local_frame(self._dataset.spark, [], LISTING_SCHEMA)
+        return self._table("listings", LISTING_SCHEMA)
 
     def publish(self, listings: DataFrame) -> None:
         """Store listings of `LISTING_SCHEMA`, replacing any that have the same ids."""
         listings = conform(listings, StructType.fromDDL(LISTING_SCHEMA))
         others = self.listings().join(listings, "listing_id", "left_anti")
-        self._dataset.write("listings", listings.unionByName(others))
+        self._dataset.write("listings", listings.unionByName(others).hint("rebalance"))
 
     def publish_views(
-        self, owner: str, policies: Mapping[str, Policy], subscribers: Sequence[str]
+        self, owner: str, views: Mapping[str, tuple[Address, Policy]], subscribers: Sequence[str]
     ) -> None:
-        """Publish some of an owner's tables as protected views, each listed under its own name."""
-        if unknown := policies.keys() - self._offers[owner].tables.keys():
-            raise KeyError(f"{owner} does not offer {sorted(unknown)}")
+        """Publish some of an owner's tables as protected views, under the given listing ids."""
         rows = [
-            (table, owner, VIEW, table, asdict(policy), list(subscribers))
-            for table, policy in policies.items()
+            (name, owner, VIEW, name, {name: address._asdict()}, asdict(policy), list(subscribers))
+            for name, (address, policy) in views.items()
         ]
         self.publish(local_frame(self._dataset.spark, rows, LISTING_SCHEMA))
 
     def subscribe(self, listing_id: str, subscriber: str) -> Share:
-        """The share behind a listing, for one of its subscribers."""
-        listing = self.listings().where(F.col("listing_id") == listing_id).first()
+        """The share behind a listing, under its stored rules, for one of its subscribers."""
+        listing = self._listing(listing_id)
         if listing is None:
             raise KeyError(f"no listing {listing_id!r}")
-        if not subscriber or subscriber not in (listing.subscribers or ()):
+        if subscriber is None or subscriber not in (listing.subscribers or ()):
             raise PolicyViolation(f"{subscriber} does not subscribe to {listing_id}")
         return self._share(listing)
 
     def register_views(self) -> None:
-        """Make the protected views known to the session's catalog, replacing earlier ones."""
-        views = self.listings().where(F.col("kind") == VIEW).drop("subscribers")
-        for listing in views.toLocalIterator():
+        """Make the protected views and open shares known to this session's SQL users."""
+        shares = self.listings().where(F.col("kind") != ROUTINE).drop("subscribers")
+        for listing in shares.toLocalIterator():
             self._share(listing).register()
 
+    def define(self, owner: str, templates: Mapping[str, Template]) -> None:
+        """Store an owner's templates on its own views, unless one of them breaks a view's rules."""
+        spark = self._dataset.spark
+        used = {name for template in templates.values() for name in template.listings}
+        own = self.listings().where((F.col("owner_org") == owner) & (F.col("kind") == VIEW))
+        found = own.where(F.col("listing_id").isin(used)).collect()
+        views = {listing.listing_id: self._share(listing) for listing in found}
+        if foreign := used - views.keys():
+            raise PolicyViolation(f"{sorted(foreign)} are not protected views of {owner}")
+        for template in templates.values():
+            template.check(spark, views)
+
+        stored = self._table("templates", _TEMPLATE_SCHEMA)
+        replaced = F.col("name").isin(list(templates))
+        if not stored.where(replaced & (F.col("owner_org") != owner)).isEmpty():
+            raise PolicyViolation("a template of that name belongs to another owner")
+        rows = [(name, owner, template.to_json()) for name, template in templates.items()]
+        defined = local_frame(spark, rows, _TEMPLATE_SCHEMA).coalesce(1)
+        self._dataset.write("templates", defined.union(stored.where(~replaced)))
+
+    def call(
+        self, name: str, subscriber: str, own: Mapping[str, DataFrame], requests: DataFrame
+    ) -> DataFrame:
+        """`Template.answer` for a stored template, if the caller subscribes to all of its views."""
+        stored = self._table("templates", _TEMPLATE_SCHEMA).where(F.col("name") == name).first()
+        if stored is None:
+            raise KeyError(f"no template {name!r}")
+        template = Template.from_json(stored.definition)
+        views = {listing: self.subscribe(listing, subscriber) for listing in template.listings}
+        return template.answer(own, views, requests)
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        if name in self._dataset:
+            return self._dataset[name]
+        return local_frame(self._dataset.spark, [], schema)
+
+    def _listing(self, listing_id: str) -> Row | None:
+        return self.listings().where(F.col("listing_id") == listing_id).first()
+
     def _share(self, listing: Row) -> Share:
-        offer = self._offers[listing.owner_org]
-        if listing.kind == OPEN:
-            return OpenShare(listing.listing_id, offer.dataset)
         if listing.kind == ROUTINE:
-            return offer.routines[listing.resource]
+            return under_egress_rule(self._routines[listing.resource], listing.policy.allow_egress)
+        addresses = {name: Address(*address) for name, address in listing.tables.items()}
+        tables = NamedTables(self._dataset.spark, addresses)
+        if listing.kind == OPEN:
+            return OpenShare(listing.listing_id, tables)
         policy = Policy.from_row(listing.policy)
-        return ProtectedView(f"{listing.listing_id}_view", offer.tables[listing.resource], policy)
+        return ProtectedView(f"{listing.listing_id}_view", tables[listing.resource], policy)
+
+
+def address_map(addresses: Mapping[str, Address]) -> Column:
+    """Addresses as a constant for the `tables` of a listing."""
+    entries = (
+        (F.lit(name), F.struct([F.lit(value).alias(key) for key, value in one._asdict().items()]))
+        for name, one in addresses.items()
+    )
+    return F.create_map(*(part for entry in entries for part in entry))

@@ -19,7 +19,7 @@ class OpenShare:
     @property
     def table_names(self) -> list[str]:
         """The names of the shared tables."""
-        return list(self._tables)
+        return sorted(self._tables)
 
     def table(self, name: str) -> DataFrame:
         """A shared table. Spark inserts into a view of a bare scan, but not of a projection."""

@@ -6,13 +6,15 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from jointstats.functions.logic import all_of
+from jointstats.functions.logic import all_of, is_true
 from jointstats.operators.rows import column_named, expand_levels
-from jointstats.operators.thresholds import threshold_aggregate
+from jointstats.operators.thresholds import release, threshold_aggregate
 from jointstats.runtime import materialize
 from jointstats.sharing.measures import Measure, Value, plain_values
 from jointstats.sharing.policy import PolicyViolation
+from jointstats.sharing.requests import REQUEST, THRESHOLD, Parameter, aggregate_per_request
 
 _UNIT_PREFIX = "_privacy_unit_"
 
@@ -35,6 +37,11 @@ class Restricted:
         """The names of the columns that a query can use."""
         return [name for name in self._df.columns if name not in self._min_units]
 
+    @property
+    def threshold(self) -> int | None:
+        """The highest pending threshold, if there is one."""
+        return max(self._min_units.values(), default=None)
+
     def joinable_only_on(self, columns: Collection[str]) -> Restricted:
         """The same rows, with joins on any other of their columns refused from now on."""
         others = _folded(self.columns) - _folded(columns)
@@ -112,12 +119,43 @@ class Restricted:
         if threshold is not None:
             if not min_units:
                 raise ValueError("no input has a privacy unit that a threshold could count")
-            if threshold < (required := max(min_units.values())):
-                raise PolicyViolation(f"threshold {threshold} is below the policy's {required}")
+            if threshold < self.threshold:
+                raise PolicyViolation(f"{threshold} is below the policy's threshold {self.threshold}")
             min_units = dict.fromkeys(min_units, threshold)
         aggregates = {name: measure.column() for name, measure in measures.items()}
         return Restricted(threshold_aggregate(self._df, by, aggregates, min_units))
 
+    def answer(
+        self,
+        requests: DataFrame,
+        parameters: Sequence[Parameter],
+        by: Sequence[str],
+        measures: Mapping[str, Measure],
+    ) -> DataFrame:
+        """`aggregate` for many requests at once, each with its own arguments and threshold.
+
+        `requests` has a unique `request_id`, a `requested_threshold` that is null for the policy's,
+        and a column per parameter. A request has a row per released group, or else one row whose
+        `outcome` is 'refused', for a threshold below the policy's, or 'suppressed'.
+        """
+        self._require_measures([*by, *(one.column for one in parameters)], measures)
+        if not self._min_units:
+            raise ValueError("no input has a privacy unit that a threshold could count")
+        units = {unit: Measure("count_distinct", unit) for unit in self._min_units}
+        groups = aggregate_per_request(self._df, requests, parameters, by, {**measures, **units})
+
+        thresholds = requests.select(REQUEST, THRESHOLD)
+        refused = is_true(F.col(THRESHOLD) < self.threshold)
+        large_enough = all_of(
+            F.col(unit) >= F.greatest(THRESHOLD, F.lit(least))
+            for unit, least in self._min_units.items()
+        )
+        columns = [REQUEST, *by, *measures]
+        released = release(groups.join(thresholds, REQUEST), large_enough & ~refused, columns)
+        answered = thresholds.join(released.withColumn("outcome", F.lit("released")), REQUEST, "left")
+        outcome = F.coalesce("outcome", F.when(refused, "refused").otherwise("suppressed"))
+        return answered.select(REQUEST, outcome.alias("outcome"), *by, *measures)
+
     def rows(self) -> DataFrame:
         """The rows as a frame that keeps the egress rule. Refused while a threshold is pending."""
         if self._min_units:

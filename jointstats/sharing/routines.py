@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from jointstats.functions.hidden import require_secret
 from jointstats.operators.tokens import IDENTIFIER, with_token
+from jointstats.sharing.marks import view_only
 
 Routine = Callable[[DataFrame], DataFrame]
 
@@ -27,3 +28,8 @@ def hash_routine(salt: str) -> Routine:
         return with_token(table.select(IDENTIFIER), salt)
 
     return tokenise
+
+
+def under_egress_rule(routine: Routine, allow_egress: bool) -> Routine:
+    """The routine as a listing offers it: without egress, its results can be seen but not saved."""
+    return routine if allow_egress else lambda table: view_only(routine(table))

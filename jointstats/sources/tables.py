@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jointstats.session import apply_defaults
+from jointstats.sources.dataset import Dataset
 from jointstats.sources.storage import Folder
 
 CATALOG_PREFIX = "catalog:"
@@ -15,63 +17,101 @@ CATALOG_PREFIX = "catalog:"
 MAX_BYTES_PER_BATCH = 32 * 2**30
 
 
-class SourceTables:
-    """The tables at one location.
+class Address(NamedTuple):
+    """Where a table is, in a form that can be stored and used by another session.
 
-    The location is a folder that holds `<name>.parquet` for each table, as a file or as a folder
-    of files, or else `catalog:<database>` for the tables of a database in Spark's catalog.
+    The location is `catalog:<database>`, or a folder. That holds either `<name>.parquet`, as a file
+    or as a folder of files, or else the table `<name>` that a job has stored in it as a `Dataset`.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        apply_defaults(spark)
-        self.spark = spark
-        self._location = str(location)
+    location: str
+    name: str
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether there is a table at this address."""
+        if table := self._catalog_name():
+            return spark.catalog.tableExists(table)
+        return self._is_plain(spark) or self.name in Dataset(spark, self.location)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """A scan of the table as it is now, with whatever columns it has."""
+        if table := self._catalog_name():
+            return spark.read.table(table)
+        if not self._is_plain(spark) and self.name in (dataset := Dataset(spark, self.location)):
+            return dataset[self.name]
+        return spark.read.parquet(self._files(spark, self.name).path)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """A catalog or Parquet table as a stream: its rows now, then those of each file added."""
+        reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        if table := self._catalog_name():
+            return reader.table(table)
+        files = self._files(spark, self.name)
+        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
+        path = self._files(spark, f"{{{self.name}}}").path if files.is_file() else files.path
+        return reader.schema(self.read(spark).schema).parquet(path)
+
+    def _is_plain(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.location).contains(f"{self.name}.parquet")
+
+    def _files(self, spark: SparkSession, stem: str) -> Folder:
+        return Folder(spark, self.location) / f"{stem}.parquet"
+
+    def _catalog_name(self) -> str | None:
+        if not self.location.startswith(CATALOG_PREFIX):
+            return None
+        return f"{self.location.removeprefix(CATALOG_PREFIX)}.{self.name}"
+
+
+def store(dataset: Dataset, name: str, rows: DataFrame) -> Address:
+    """Create or replace a table of a dataset, and return its address."""
+    dataset.write(name, rows)
+    return Address(dataset.folder.path, name)
+
+
+class NamedTables(Mapping[str, DataFrame]):
+    """Tables by name. A table's files are listed only once it is used."""
+
+    def __init__(self, spark: SparkSession, addresses: Mapping[str, Address]) -> None:
+        self._spark = spark
+        self._addresses = addresses
         self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A scan of the table, with whatever columns it has."""
         if name not in self._scans:
-            reader = self.spark.read
-            table = self._catalog_name(name)
-            scan = reader.table(table) if table else reader.parquet(self._folder(name).path)
-            self._scans[name] = scan
+            self._scans[name] = self._addresses[name].read(self._spark)
         return self._scans[name]
 
-    def subset(self, names: Sequence[str]) -> Mapping[str, DataFrame]:
-        """Some of the tables by name. A table's files are listed only once it is used."""
-        return _Subset(self, tuple(names))
-
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream: the rows that it has now, then those of each file added."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        if table := self._catalog_name(name):
-            return reader.table(table)
-        folder = self._folder(name)
-        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-        path = self._folder(f"{{{name}}}").path if folder.is_file() else folder.path
-        return reader.schema(self[name].schema).parquet(path)
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._addresses)
 
-    def _folder(self, name: str) -> Folder:
-        return Folder(self.spark, self._location) / f"{name}.parquet"
+    def __len__(self) -> int:
+        return len(self._addresses)
 
-    def _catalog_name(self, name: str) -> str | None:
-        if not self._location.startswith(CATALOG_PREFIX):
-            return None
-        return f"{self._location.removeprefix(CATALOG_PREFIX)}.{name}"
 
+class SourceTables:
+    """The tables at one location, of any kind that an `Address` can have."""
 
-class _Subset(Mapping[str, DataFrame]):
-    def __init__(self, tables: SourceTables, names: tuple[str, ...]) -> None:
-        self._tables = tables
-        self._names = names
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        apply_defaults(spark)
+        self.spark = spark
+        self._location = str(location)
+        self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        return self._tables[name]
+        """A scan of the table, with whatever columns it has."""
+        if name not in self._scans:
+            self._scans[name] = self.address(name).read(self.spark)
+        return self._scans[name]
 
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+    def address(self, name: str) -> Address:
+        """Where the table is."""
+        return Address(self._location, name)
 
-    def __len__(self) -> int:
-        return len(self._names)
+    def subset(self, names: Sequence[str]) -> NamedTables:
+        """Some of the tables by name."""
+        return NamedTables(self.spark, {name: self.address(name) for name in names})
+
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream."""
+        return self.address(name).stream(self.spark)

@@ -13,13 +13,12 @@ from jointstats.functions.money import money_sum
 from jointstats.operators.rows import expand_levels
 from jointstats.operators.versions import latest_per_key
 from jointstats.plans.agreement import EXCHANGE, MIN_UNITS, PROVIDER, PROVIDER_SCHEMAS
-from jointstats.plans.parties import output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.preparation.loading import ARRIVAL_ORDER, LANDING_TABLE, lines_for
 from jointstats.plans.registry import job
 from jointstats.runtime import local_frame
 from jointstats.sources.dataset import Dataset
 from jointstats.sources.jsonl import parse_lines
-from jointstats.sources.tables import SourceTables
 from jointstats.streaming.changelog import ChangeLog
 from jointstats.streaming.stream import Stream, first_occurrences
 
@@ -123,20 +122,20 @@ def tier_spend(
 
 @job
 def stream_payment_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a payment table current from landing JSON lines, setting the bad ones aside."""
-    lines = SourceTables(spark, data_dir).stream(LANDING_TABLE)
+    lines = Parties(spark, data_dir).stream(LANDING_TABLE)
     dataset = output_dataset(spark, output_dir) / PROVIDER / "payment_ingest"
     return payment_ingest(lines, dataset).catch_up()
 
 
 @job
 def stream_transaction_verification(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Match payments to orders while both are still arriving, to confirm orders without delay."""
-    tables = SourceTables(spark, data_dir)
+    tables = Parties(spark, data_dir)
     dataset = output_dataset(spark, output_dir) / EXCHANGE / "order_confirmations"
     orders, payments = tables.stream("merchant_orders"), tables.stream("provider_transactions")
     return order_confirmations(orders, payments, dataset).catch_up()
@@ -144,10 +143,10 @@ def stream_transaction_verification(
 
 @job
 def stream_tier_spend(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep payment totals per tier current, and publish those with enough accounts behind them."""
-    tables = SourceTables(spark, data_dir)
+    tables = Parties(spark, data_dir)
     dataset = output_dataset(spark, output_dir) / PROVIDER / "tier_spend"
     payments = tables.stream("provider_transactions")
     return tier_spend(payments, tables["provider_users"], dataset).catch_up()

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from jointstats.operators.timelines import number_sessions, time_slot
 from jointstats.plans.agreement import EXCHANGE
 from jointstats.plans.governance.usage import is_egress
-from jointstats.plans.parties import output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.registry import job
 from jointstats.sources.dataset import Dataset
-from jointstats.sources.tables import SourceTables
 from jointstats.streaming.changelog import ChangeLog
 from jointstats.streaming.stream import Stream, first_occurrences
 
@@ -65,9 +64,9 @@ def usage_sessions(log: DataFrame, dataset: Dataset, gap: timedelta = SESSION_GA
 
 @job
 def stream_usage_sessions(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Group the arriving query log into sessions, in which probing or bulk exports stand out."""
-    log = SourceTables(spark, data_dir).stream("share_query_log")
+    log = Parties(spark, data_dir).stream("share_query_log")
     dataset = output_dataset(spark, output_dir) / EXCHANGE / "usage_sessions"
     return usage_sessions(log, dataset).catch_up()

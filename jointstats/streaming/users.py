@@ -12,7 +12,7 @@ from jointstats.operators.tokens import TOKEN, with_token
 from jointstats.operators.versions import latest_per_key
 from jointstats.plans.agreement import MERCHANT, PROVIDER
 from jointstats.plans.modelling.tier_model import LABEL, saved_or_trained, shared_demographics
-from jointstats.plans.parties import Parties, output_dataset
+from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.registry import job
 from jointstats.runtime import shuffle_partitions
 from jointstats.sources.dataset import Dataset
@@ -75,7 +75,7 @@ def tier_scoring(
 
 @job
 def stream_user_tokens(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Follow the merchant's user changes into a tokenised table that is always ready to share."""
     users = Parties(spark, data_dir).stream("merchant_users")
@@ -85,7 +85,7 @@ def stream_user_tokens(
 
 @job
 def stream_tier_scoring(
-    spark: SparkSession, data_dir: str, *, salt: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, salt: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict the tier of each new wallet account, using the saved classifier.
 

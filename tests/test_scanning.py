@@ -10,7 +10,7 @@ from jointstats.functions.detectors import DETECTORS, Detector
 from jointstats.operators import scanning
 from jointstats.operators.dictionaries import find_mentions
 from jointstats.plans.governance import discovery
-from jointstats.sharing.exchange import Exchange, Offer
+from jointstats.sharing.exchange import Exchange
 from jointstats.sharing.policy import PolicyViolation
 from jointstats.sources.dataset import Dataset
 from tests.comparison import assert_rows
@@ -116,7 +116,7 @@ def test_screened_users_are_published_behind_the_token(spark, make_tables, tmp_p
     labels = (output / "merchant")["column_labels"].where("is_sensitive")
     assert_rows(labels.select("column_name", "is_personal"), [("street_address", True)])
     assert (output / "merchant")["scan_counts"].count() == 25
-    exchange = Exchange(output / "exchange", {"merchant": Offer(tables={"screened_users": table})})
+    exchange = Exchange(output / "exchange")
     with pytest.raises(PolicyViolation):
         exchange.subscribe("screened_users", "provider").join(table.select("city"), "city")
 

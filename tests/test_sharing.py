@@ -9,22 +9,27 @@ from pyspark.sql import functions as F
 
 from jointstats.operators.ordering import with_position
 from jointstats.operators.tokens import TOKEN
-from jointstats.plans.agreement import POLICIES
+from jointstats.plans.agreement import EXPORT_LISTING, POLICIES
 from jointstats.plans.collaboration import end_to_end, listings, overlaps, segments
-from jointstats.plans.parties import Parties, protect
+from jointstats.plans.parties import Parties
 from jointstats.plans.preparation.tokenising import PSEUDONYMIZED_VIEW, pseudonymized_view
 from jointstats.sharing.egress import export, exportable
-from jointstats.sharing.exchange import Exchange, Offer
+from jointstats.sharing.exchange import Exchange
 from jointstats.sharing.measures import Measure
 from jointstats.sharing.policy import Policy, PolicyViolation
 from jointstats.sharing.routines import hash_routine
 from jointstats.sharing.views import ProtectedView
 from jointstats.sources.dataset import Dataset
+from jointstats.sources.tables import Address
 from tests.comparison import assert_rows
 
 COUNT = {"customers": Measure("count")}
 
 
+def protect(name, table, allow_egress=False):
+    return ProtectedView(name, table, replace(POLICIES[name], allow_egress=allow_egress))
+
+
 @pytest.fixture(scope="module")
 def unreadable(spark):
     """Builds a table that fails as soon as a row of it is computed."""
@@ -193,11 +198,17 @@ def test_jobs_keep_the_egress_rule_of_their_views(spark, small_dir, tmp_path):
     for job in (overlaps.restricted_join_payments, end_to_end.raw_to_cohort_segmentation):
         with pytest.raises(PolicyViolation):
             export(job(spark, small_dir), Dataset(spark, tmp_path), "result")
-    with pytest.raises(PolicyViolation):
-        overlaps.egress_export(spark, small_dir, allow_egress=False, output_dir=tmp_path)
     assert list(tmp_path.iterdir()) == []
 
 
+def test_an_export_is_refused_when_the_stored_listing_denies_egress(spark, small_dir, tmp_path):
+    denied = {EXPORT_LISTING: (Address(small_dir, "provider_users"), POLICIES["merchant_users"])}
+    Exchange(Dataset(spark, tmp_path / "exchange")).publish_views("merchant", denied, ["provider"])
+    with pytest.raises(PolicyViolation):
+        overlaps.egress_export(spark, small_dir, output_dir=tmp_path)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["exchange"]
+
+
 @pytest.mark.parametrize("schema", ["address string", "email int"])
 def test_the_hash_routine_needs_a_string_email(frame, schema):
     with pytest.raises(TypeError, match="email"):
@@ -234,17 +245,21 @@ def test_published_listings_reach_their_subscribers_only(spark, make_tables, tmp
     data_dir, output = make_tables(share_listings=requests), tmp_path / "output"
     for _ in range(2):
         listings.publish_listings(spark, data_dir, output_dir=output)
-    offers = listings.party_offers(Parties(spark, data_dir), "salt made up for the test")
-    exchange = Exchange(Dataset(spark, output / "exchange"), offers)
+    later, routines = spark.newSession(), {"hash_tvf": hash_routine("salt made up for the test")}
+    exchange = Exchange(Dataset(later, output / "exchange"), routines)
+    exchange.register_views()
+    assert later.table("everything_provider_transactions").count() == 0
 
     assert exchange.listings().count() == 4
     accounts = exchange.subscribe("accounts", "ann")
     assert accounts.policy == replace(POLICIES["provider_users"], allow_egress=True)
     assert TOKEN in accounts.columns and "email" not in accounts.columns
     everything = exchange.subscribe("everything", "ann")
-    assert everything.table_names == ["provider_users", "provider_transactions"]
+    assert everything.table_names == ["provider_transactions", "provider_users"]
     tokens = everything.table("provider_users").transform(exchange.subscribe("hasher", "ann"))
     assert tokens.columns == ["email", TOKEN]
+    with pytest.raises(PolicyViolation):
+        exportable(tokens)
     with pytest.raises(PolicyViolation):
         exchange.subscribe("accounts", "bob")
     with pytest.raises(KeyError):
@@ -255,10 +270,9 @@ def test_published_listings_reach_their_subscribers_only(spark, make_tables, tmp
             spark.sql(f"SELECT {selection} FROM accounts_view").collect()
 
 
-def test_publishing_again_replaces_a_listing_and_keeps_the_others(spark, frame, tmp_path):
-    tables = dict.fromkeys("ab", frame("id int"))
-    exchange = Exchange(Dataset(spark, tmp_path), {"owner": Offer(tables=tables)})
-    exchange.publish_views("owner", dict.fromkeys("ab", Policy(("id",))), ["ann"])
-    exchange.publish_views("owner", {"a": Policy(("id",), 5, "id")}, ["bob"])
+def test_publishing_again_replaces_a_listing_and_keeps_the_others(spark, tmp_path):
+    exchange, table = Exchange(Dataset(spark, tmp_path)), Address("somewhere", "table")
+    exchange.publish_views("owner", dict.fromkeys("ab", (table, Policy(("id",)))), ["ann"])
+    exchange.publish_views("owner", {"a": (table, Policy(("id",), 5, "id"))}, ["bob"])
     stored = exchange.listings().select("listing_id", "policy.min_units", "subscribers")
     assert_rows(stored, [("a", 5, ["bob"]), ("b", None, ["ann"])])

@@ -10,10 +10,12 @@ import pytest
 
 from jointstats.operators.classifier import Classifier, Features, fit_classifier
 from jointstats.operators.tokens import TOKEN
+from jointstats.plans.agreement import EXPORT_POLICY
 from jointstats.plans.modelling import evaluation, tier_model
 from jointstats.plans.modelling.tier_model import DEMOGRAPHICS
 from jointstats.plans.parties import Parties
 from jointstats.sharing.policy import PolicyViolation
+from jointstats.sharing.views import ProtectedView
 from jointstats.sources.dataset import Dataset
 from jointstats.streaming.users import stream_tier_scoring
 from tests.comparison import assert_rows, assert_same_rows, query
@@ -126,7 +128,7 @@ def test_training_through_a_view_needs_egress(spark, small_dir):
     for examples in (closed, closed.rows()):
         with pytest.raises(PolicyViolation):
             tier_model.train(examples, Features())
-    allowed = parties.users_view(salt, allow_egress=True).join(tiers, TOKEN)
+    allowed = ProtectedView("users", parties.tokenised_users(salt), EXPORT_POLICY).join(tiers, TOKEN)
     assert list(tier_model.train(allowed, Features()).labels) == LABELS
 
 
