@@ -64,7 +64,7 @@ def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
 def chunks(
     batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch], np.ndarray], limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """The rows regrouped so that each chunk ends with the row at which its weight reaches `limit`."""
+    """The rows in chunks, each of which ends with the row that brings its weight to `limit`."""
     held, room = [], limit
     for batch in filter(len, batches):
         ends = np.cumsum(weigh(batch), dtype=np.int64)

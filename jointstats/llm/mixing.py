@@ -36,9 +36,8 @@ def word_count() -> Column:
 
 def keyword_topic(keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
     """The topic with the most keywords in the text: the first such, or `general` without any."""
-    hits = [
-        sum(whole_text().contains(word).cast("int") for word in words) for words in keywords.values()
-    ]
+    text = whole_text()
+    hits = [sum(text.contains(word).cast("int") for word in words) for words in keywords.values()]
     options = [
         F.struct(count.alias("hits"), F.lit(-place).alias("place"), F.lit(topic).alias("topic"))
         for place, (topic, count) in enumerate(zip(["general", *keywords], [F.lit(0), *hits]))
@@ -59,12 +58,12 @@ def mix(
     """Add each row's calibrated `sampling_rate` and the number of `copies` drawn for the mixture.
 
     The mixture has `budget` times the input's tokens, shared among the values of each column in
-    `targets` by their weights. No rate exceeds `max_rate`, so by default no row is repeated; a value
-    too small for its share is taken whole and the mixture falls short. Fitting ends when a sweep
-    moves less than `tolerance` of the tokens, and warns if `max_sweeps` do not get there.
+    `targets` by their weights. No rate exceeds `max_rate`, so by default no row is repeated; a
+    value too small for its share is taken whole and the mixture falls short. Fitting ends when a
+    sweep moves less than `tolerance` of the tokens, and warns if `max_sweeps` do not get there.
 
-    Null is a value like any other. Null and negative tokens count as none. A value without weight or
-    tokens is not drawn. A draw depends only on the seed, id and text, so repeated rows agree.
+    Null is a value like any other. Null and negative tokens count as none. A value without weight
+    or tokens is not drawn. A draw depends only on the seed, id and text, so repeated rows agree.
     """
     if not targets or budget <= 0 or max_rate <= 0:
         raise ValueError("a mixture needs a target, a positive budget and a positive max_rate")

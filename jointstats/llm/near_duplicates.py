@@ -92,8 +92,9 @@ def _band_hashes(bands: int, rows: int, seed: int) -> Column:
 
 
 def _spokes(vectors: DataFrame, band_hashes: Column, keep: Keep) -> DataFrame:
-    """Each `hub` with each other `node` of its buckets, once, and that node's `size` in shingles."""
-    signed = keep(vectors.select("node", F.size("shingles").alias("size"), band_hashes.alias("all")))
+    """Each `hub` with each other `node` of its buckets, once, and its `size` in shingles."""
+    size = F.size("shingles").alias("size")
+    signed = keep(vectors.select("node", size, band_hashes.alias("all")))
     members = signed.select("node", "size", F.explode("all").alias("bucket"))
     hubs = keep(
         members.groupBy("bucket")
@@ -122,7 +123,9 @@ def _hub_seats(spokes: DataFrame, tile_shingles: int, keep: Keep) -> DataFrame:
     )
 
 
-def _member_seats(spokes: DataFrame, groups: DataFrame, tile_shingles: int, keep: Keep) -> DataFrame:
+def _member_seats(
+    spokes: DataFrame, groups: DataFrame, tile_shingles: int, keep: Keep
+) -> DataFrame:
     """The seats of the second round: a tile for each lane of outsiders with each later lane."""
     members = _relabel(spokes.withColumn("label", F.col("node")), groups)
     plans = keep(
@@ -181,7 +184,7 @@ def _relabel(labelled: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _describe_classes(docs: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
-    """For each text's `key`: its class's least id and size, and whether the text leads the class."""
+    """For each text's `key`: its class's least id and size, and whether it leads the class."""
     texts = keep(
         docs.groupBy(text_digest().alias("key"))
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("size"))

@@ -32,8 +32,8 @@ def train_quality_model(
     """Learn from `labels` (`doc_id`, `quality` 0 or 1) what the rules do not catch.
 
     The model is fitted on a random sample of at most `max_examples` labelled texts and `max_bytes`,
-    none longer than a sixteenth of that, less those that fail the rules. An id has the label of most
-    of its rows; null labels and ids, ties and ids without a document are ignored. With too few
+    none longer than a sixteenth of that, less those that fail the rules. An id has the label of
+    most of its rows; null labels and ids, ties and ids without a document are ignored. With too few
     examples of a class, all texts get the same probability: one half if there are none at all.
     """
     sample = labelled_sample(docs, labels, max_examples, max_bytes, seed)

@@ -94,8 +94,8 @@ def labelled_sample(
 def fit(texts: pa.Array, good: np.ndarray, seed: int) -> QualityModel:
     """Fit the weights on three quarters of the examples and calibrate them on the rest.
 
-    Copies of a text fall on the same side. Unless both sides have both classes, the model gives every
-    text the smoothed share of good examples, which is one half without any.
+    Copies of a text fall on the same side. Unless both sides have both classes, the model gives
+    every text the smoothed share of good examples, which is one half without any.
     """
     held_out = stable_hashes(texts) % np.uint64(_HELD_OUT_FOLDS) == 0
     weights, intercept = np.zeros(2**FEATURE_BITS, np.float32), 0.0

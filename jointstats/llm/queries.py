@@ -30,7 +30,9 @@ SITE_RULES = (
 )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     docs = SourceTables(spark, data_dir)["documents"]
     return encode_and_verify(docs, tokenizer_dir).drop("token_ids")
@@ -44,7 +46,9 @@ def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), "digests.*", ids)
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, every: int = 50, k: int = 5
+) -> DataFrame:
     """The `k` best matches of each vector whose id is divisible by `every`, in steps of 1/256."""
     embeddings = SourceTables(spark, data_dir)["embeddings"]
     vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))

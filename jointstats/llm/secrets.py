@@ -87,8 +87,8 @@ def find_secrets(
     """Add `secrets`: the reported parts, by `start` and then in the order of the detectors.
 
     Each has its `start` and `end` in code points, end excluded, its `kind` and `role`, and whether
-    it is `strong`. A secret complements an identifier or an endpoint, and the other way round, if at
-    most `reach` characters and no blank line lie between them. A null text has an empty list.
+    it is `strong`. A secret complements an identifier or an endpoint, and the other way round, if
+    at most `reach` characters and no blank line lie between them. A null text has an empty list.
     """
     part = F.struct("start", "detector", "end", "kind", "role", "strong")
     parts = _reported_parts(docs, detectors, reach)
@@ -98,7 +98,7 @@ def find_secrets(
 def with_redactions(
     docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH
 ) -> DataFrame:
-    """Add `edits`: the (start, end, replacement) that would remove reported secrets and identifiers.
+    """Add `edits`: the (start, end, replacement) that remove reported secrets and identifiers.
 
     Parts that overlap or touch make one edit. A clean or null text has an empty list.
     """
@@ -119,7 +119,7 @@ def with_redactions(
 def redact_secrets(
     docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = REACH
 ) -> DataFrame:
-    """`with_redactions`, with the edits applied to `text`. Clean and null texts stay as they are."""
+    """`with_redactions`, with the edits applied to `text`. Clean and null texts stay."""
     text, edits = F.col("text"), F.col("edits")
 
     def piece(edit: Column, number: Column) -> Column:

@@ -1,9 +1,9 @@
 """Even shards that keep linked rows together, by balanced label propagation.
 
-Rows are neighbours if they have a link value in common, such as a text's digest, a host or the id of
-an edge. Linked rows start in a random even assignment. In each round every row asks for the shard
-with most of its neighbours, and the requests with most gain are granted as far as no shard exceeds
-its capacity (Ugander and Backstrom, 2013). Rows without neighbours then level the shards.
+Rows are neighbours if they have a link value in common, such as a text's digest, a host or the id
+of an edge. Linked rows start in a random even assignment. In each round every row asks for the
+shard with most of its neighbours, and the requests with most gain are granted as far as no shard
+exceeds its capacity (Ugander and Backstrom, 2013). Rows without neighbours then level the shards.
 
 Neighbours are counted per link and shard, so a link with very many rows is never expanded to pairs.
 """
@@ -35,9 +35,10 @@ def assign_shards(
     """Add each row's `shard`, from 0, and its `slot` in that shard, from 0 without gaps.
 
     `links` is an array, in which nulls link nothing. A null size, or one below 1, counts as 1. No
-    shard exceeds the mean by more than the largest row, or by `slack` of the mean where there are too
-    few unlinked rows to level the shards; a group too large for that is split. Repeated rows are
-    placed one by one, and ties go by hash. The driver sees `256 * shards^2` sums per round at most.
+    shard exceeds the mean by more than the largest row, or by `slack` of the mean where there are
+    too few unlinked rows to level the shards; a group too large for that is split. Repeated rows
+    are placed one by one, and ties go by hash. The driver sees `256 * shards^2` sums per round at
+    most.
     """
     if shards < 1 or slack < 0:
         raise ValueError("there must be a shard, and slack must not be negative")
@@ -64,6 +65,15 @@ def assign_shards(
         return materialize(nodes.join(slots, "node").select(row.alias("row"))).select("row.*")
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of `assign_shards` to a new folder, as one subfolder of Parquet per shard.
+
+    Many tasks write a shard. Its files, in order of name, hold its rows in order of slot.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
+
+
 def _total_size(nodes: DataFrame) -> int:
     return nodes.agg(F.sum("size")).first()[0] or 0
 
@@ -122,8 +132,8 @@ def _propagate(
 def _wishes(nodes: DataFrame, refused: list[int], keep: Keep) -> DataFrame:
     """Each node with the `target` shard that it prefers and the `priority` of that request.
 
-    `refused` has the gain that each full shard has turned away, and 0 for the others. A node that is
-    less attached than that to a full shard gives way if it has neighbours elsewhere.
+    `refused` has the gain that each full shard has turned away, and 0 for the others. A node that
+    is less attached than that to a full shard gives way if it has neighbours elsewhere.
     """
     ends = nodes.withColumn("link", F.explode("links")).drop("links")
     tallies = keep(ends.groupBy("link", F.col("shard").alias("target")).count())
@@ -150,7 +160,9 @@ def _wishes(nodes: DataFrame, refused: list[int], keep: Keep) -> DataFrame:
     return nodes.join(choices, "node").withColumn("priority", priority)
 
 
-def _grant(bins: Sequence[Row], loads: Sequence[int], capacity: float) -> tuple[list[int], list[int]]:
+def _grant(
+    bins: Sequence[Row], loads: Sequence[int], capacity: float
+) -> tuple[list[int], list[int]]:
     """The least priority that each shard admits, and the loads after those moves.
 
     All requests are granted first, so that full shards can trade. The weakest are then withdrawn

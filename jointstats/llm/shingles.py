@@ -108,7 +108,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingles(block: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, ...]:
-    """A block's distinct hashes in order; and the text, hash number and uses of each pair of them."""
+    """A block's distinct hashes in order; and the text, hash number and uses of each pair."""
     sizes, codes = (unpack(block[name][0].as_py()) for name in ("sizes", "codes"))
     counts = np.maximum(sizes - width + 1, 1)
     starts = offsets_of(counts + width - 1)

@@ -138,7 +138,7 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
 
 
 def sort_strings(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows of a byte matrix, and how many bytes each shares with the one before."""
+    """The order of the rows of a byte matrix, and the bytes each shares with the one before."""
     order = multikey_quicksort(np.ascontiguousarray(strings).view(">u8").astype(np.uint64))
     ordered = strings[order]
     differs = ordered[1:] != ordered[:-1]

@@ -101,8 +101,9 @@ def _leaves(vocabulary: Vocabulary, texts: pa.Array, leaf_pretokens: int) -> lis
         starts = np.unique(safe[np.searchsorted(safe, np.repeat(offsets[:-1], wanted) + within)])
         starts = starts[starts < len(codes)]
 
-        measures = (pc.utf8_length(words.cast(pa.string())), vocabulary.encode(words).value_lengths())
-        sums = np.stack([np.add.reduceat(one.to_numpy()[codes], starts) for one in measures])
+        chars = pc.utf8_length(words.cast(pa.string())).to_numpy()
+        tokens = vocabulary.encode(words).value_lengths().to_numpy()
+        sums = np.stack([np.add.reduceat(per_word[codes], starts) for per_word in (chars, tokens)])
         leaves += np.split(sums, np.searchsorted(starts, offsets[1:-1]), axis=1)
     return leaves
 
@@ -131,7 +132,7 @@ def _tree_array(trees: Sequence[np.ndarray]) -> pa.Array:
 
 
 def _leaf_at(chars: np.ndarray, position: int) -> tuple[int, int]:
-    """The leaf that holds a character, or the nearest one in the text, and where that leaf starts."""
+    """The leaf that holds a character, or the nearest one in the text, and where it starts."""
     position = max(0, min(position, chars[1] - 1))
     node, start = 1, 0
     while 2 * node < len(chars):
@@ -163,7 +164,7 @@ def _splice(text: str, start: int, end: int, edits: Sequence[tuple[int, int, str
 
 
 def _touched(text: str, chars: np.ndarray, edits: Sequence[tuple[int, int, str]]) -> list[_Region]:
-    """The regions whose outer boundaries the edits cannot move. Edits that share a leaf share one."""
+    """The regions around the edits, out to boundaries that they cannot move."""
     firsts = [_leaf_at(chars, start - BOUNDARY_CONTEXT) for start, _, _ in edits]
     lasts = [_leaf_at(chars, end + BOUNDARY_CONTEXT) for _, end, _ in edits]
     opening = [at for at in range(len(edits)) if at == 0 or firsts[at] > lasts[at - 1]]
@@ -207,7 +208,8 @@ def _edit_batch(
     # Leaves may grow to twice their first size before they are split.
     edited = pa.array([region.text for own in regions for region in own], pa.string())
     leaves = iter(_leaves(vocabulary, edited, 2 * leaf_pretokens))
-    new_trees = [_replace_leaves(tree, [*zip(own, leaves)]) for tree, own in zip(old_trees, regions)]
+    changes = [[(region, next(leaves)) for region in own] for own in regions]
+    new_trees = list(map(_replace_leaves, old_trees, changes))
     recounted = [sum(len(region.text) for region in own) for own in regions]
     results = pa.StructArray.from_arrays(
         [pa.array(new_texts, pa.string()), _tree_array(new_trees), pa.array(recounted, pa.int64())],

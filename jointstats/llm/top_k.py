@@ -36,10 +36,10 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both tables have a `vec_id` and a `vector` of whole numbers; other columns are ignored. The score
-    is the inner product, and ties go to the smaller id. A query never finds its own id. Rows with a
-    null id, vector or component take no part, and a shorter vector continues with zeros. Repeated
-    rows are separate queries and candidates. Scores beyond 64 bits saturate.
+    Both tables have a `vec_id` and a `vector` of whole numbers; other columns are ignored. The
+    score is the inner product, and ties go to the smaller id. A query never finds its own id. Rows
+    with a null id, vector or component take no part, and a shorter vector continues with zeros.
+    Repeated rows are separate queries and candidates. Scores beyond 64 bits saturate.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -136,7 +136,7 @@ def _winners(searches: pa.Table, candidates: pa.Table) -> pa.Table:
 def _scores(
     searches: pa.Table, candidates: pa.Table
 ) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
-    """For a few searches at a time: their columns, all scores, and which are not of their own id."""
+    """For a few searches at a time: their columns, all scores, and which are of other ids."""
     left, right = _matrix(searches), _matrix(candidates)
     width = min(left.shape[1], right.shape[1])
     bound = math.prod(np.linalg.norm(side, axis=1).max(initial=0) for side in (left, right))

@@ -1,8 +1,8 @@
 """Judging URLs by an owner's site rules and, where those are silent, by mined association rules.
 
 FP-growth finds the combinations of URL tokens that are frequent among blocked examples. Those that
-are also rare among allowed examples become rules. A rule is indexed under its rarest token, so a URL
-meets only the rules that one of its own tokens points to.
+are also rare among allowed examples become rules. A rule is indexed under its rarest token, so a
+URL meets only the rules that one of its own tokens points to.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ def mine_url_rules(
 
     A rule's `tokens` occur together in at least `min_count` blocked rows and `min_support` of all
     rows, which is its `support`, and at least `min_confidence` of the rows with them are blocked.
-    Rules that extend another are pruned. Rows with a null label are ignored and repeated rows count.
+    Rules that extend another are pruned. Rows with a null label are ignored and repeated rows
+    count.
 
     Itemsets grow exponentially with a basket, so combinations are proposed from the `basket_tokens`
     tokens of each example that most indicate blocking. They are then counted on whole URLs.
@@ -97,10 +98,10 @@ def mine_url_rules(
 def filter_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFrame) -> DataFrame:
     """Add the `host` and `path` of each row's `url`, its `rule`, `mined_rule` and `verdict`.
 
-    `rule` is the longest site rule that fits, the first listed among equals, and it decides. Without
-    one, the URL is blocked if it has all tokens of a mined rule; `mined_rule` names the one of most
-    confidence, then support. A null URL or one without `://` has an empty host and path and no
-    tokens, so it is allowed.
+    `rule` is the longest site rule that fits, the first listed among equals, and it decides.
+    Without one, the URL is blocked if it has all tokens of a mined rule; `mined_rule` names the one
+    of most confidence, then support. A null URL or one without `://` has an empty host and path and
+    no tokens, so it is allowed.
     """
     url = F.col("url")
     best = F.max_by(F.array_join("tokens", " "), F.struct("confidence", "support", "tokens"))

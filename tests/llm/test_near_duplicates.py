@@ -54,10 +54,11 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says():
     shingles = draw.integers(-(2**63), 2**63, 1500)
     sampler = ConsistentSampler(bands=400, rows=5, seed=0)
     weights = draw.uniform(0.5, 3, 1500).astype(np.float32)
+    samples = sampler.samples(shingles, weights)
     for others in (weights * np.float32(0.8), weights[::-1], weights[:600]):
         common = np.minimum(weights[: len(others)], others).sum()
-        same = sampler.samples(shingles, weights) == sampler.samples(shingles[: len(others)], others)
-        assert same.mean() == pytest.approx(common / (sum(weights) + sum(others) - common), abs=0.04)
+        agreement = np.mean(samples == sampler.samples(shingles[: len(others)], others))
+        assert agreement == pytest.approx(common / (sum(weights) + sum(others) - common), abs=0.04)
 
 
 @pytest.mark.parametrize("tile_shingles", [700, 100_000])

@@ -66,7 +66,7 @@ def test_held_out_labels_are_predicted_with_calibrated_probabilities(spark, samp
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
     labelled = docs.join(labels, "doc_id")
     model = train_quality_model(docs, labelled.where("pmod(hash(text), 2) = 0"))
-    unseen = judge_quality(labelled.where("pmod(hash(text), 2) = 1"), model).where("NOT base_failed")
+    unseen = judge_quality(labelled, model).where("pmod(hash(text), 2) = 1 AND NOT base_failed")
     good, kept, chance = np.array(unseen["quality", "kept", "quality_probability"].collect()).T
     assert kept[good == 1].mean() > 0.99
     assert kept[good == 0].mean() < 0.1

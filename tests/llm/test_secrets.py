@@ -13,7 +13,11 @@ from tests.comparison import assert_rows, plan_of
 from tests.llm.texts import ODD_ROWS, assert_extra_columns_intact, prose
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-STRONG = (("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16))
+STRONG = (
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+)
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 OPAQUE = "Zx9" * 12

@@ -4,11 +4,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from jointstats.llm.queries import document_shards
-from jointstats.llm.sharding import assign_shards
+from jointstats.llm.sharding import assign_shards, write_shards
 from tests.comparison import assert_rows
 from tests.llm.texts import assert_extra_columns_intact
 
@@ -69,6 +70,15 @@ def test_odd_rows_count_as_one_and_nulls_link_nothing(place, rows):
     assert sorted(row.shard for row in place(rows)) == list(range(len(rows)))
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_order(frame, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = random.Random(0).sample([(n % 2, n // 2) for n in range(400)], 400)
+    write_shards(frame("shard int, slot long", *rows), str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    assert len(files) > 1
+    assert pq.read_table(files)["slot"].to_pylist() == list(range(200))
+
+
 def test_the_job_levels_bytes_and_keeps_equal_texts_together(spark, sample_dir, sample_texts):
     found = document_shards(spark, sample_dir).collect()
     data = {doc_id: text.encode() for doc_id, text in sample_texts.items()}

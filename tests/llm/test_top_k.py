@@ -32,7 +32,7 @@ def brute_force(queries, candidates, k):
 def test_results_are_exact_with_many_ties_and_with_huge_scores(frame, clashing, spread):
     draw = random.Random(spread)
     rows = [(n, [draw.randint(-spread, spread) >> n % 9 for _ in range(4)]) for n in range(150)]
-    rows += [(None, [1, 2]), (200, None), (201, [1, None]), (202, []), (203, [-5]), rows[3], rows[3]]
+    rows += [(None, [1, 2]), (200, None), (201, [1, None]), (202, []), (203, [-5])] + [rows[3]] * 2
     queries = rows[:12] + rows[-7:]
     found = top_k(clashing(frame(VECTORS, *queries)), clashing(frame(VECTORS, *rows)), 5, 16)
     assert_rows(found, brute_force(queries, rows, 5))

@@ -87,7 +87,11 @@ def test_no_examples_and_no_common_token_give_no_rules(frame):
 def test_the_job_learns_from_the_labels_of_the_documents_behind_the_pages(spark, frame, tmp_path):
     pages = [(n + 7, *example(n)) for n in range(600)]
     labels = [(n, 1 - bad * (n % 2), bad * (1 - n % 2)) for n, (*_, bad) in enumerate(pages[:400])]
-    frame("page_id long, url string, bad boolean", *pages).write.parquet(f"{tmp_path}/pages.parquet")
-    frame("doc_id long, quality int, toxic int", *labels).write.parquet(f"{tmp_path}/labels.parquet")
+    tables = {
+        "pages": frame("page_id long, url string, bad boolean", *pages),
+        "labels": frame("doc_id long, quality int, toxic int", *labels),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
     verdicts = url_verdicts(spark, str(tmp_path)).selectExpr("page_id", "verdict = 'block'")
     assert_rows(verdicts, [(page_id, bad) for page_id, _, bad in pages])
