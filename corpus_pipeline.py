@@ -21,7 +21,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the rules and a model trained on `labels`. Null and empty texts go."""
+    """The rows that pass the rules and a model trained on `labels`; no null text does."""
     model = train_quality_model(docs, SourceTables(spark, data_dir)["labels"])
     return judge_quality(docs, model).where("kept").select(*DOCUMENT_COLUMNS)
 
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every row, with its credentials replaced and its length corrected. Other rows are unchanged."""
+    """Every row, with any credentials replaced and its length corrected. Null texts stay."""
     length = F.when(F.size("edits") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return redact_secrets(docs).withColumn("n_chars", length).select(*DOCUMENT_COLUMNS)
 
