@@ -147,8 +147,8 @@ def fit_classifier(
 ) -> Classifier:
     """Fit an unregularised model of the string column `label`, on all rows that have one.
 
-    The solver holds all weights in memory and scoring broadcasts them, so more than `max_categories`
-    terms are an error. So is a fit that has not converged within `max_iterations`.
+    The solver holds all weights in memory and scoring broadcasts them, so more than
+    `max_categories` terms are an error. So is a fit that has not converged within `max_iterations`.
     """
     distinct = examples.where(F.isnotnull(label)).groupBy(label, *features.columns)
     cells = materialize(distinct.agg(F.count("*").alias("_examples")))

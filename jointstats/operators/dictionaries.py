@@ -59,8 +59,8 @@ def find_mentions(
 ) -> DataFrame:
     """The mentions in rows of a unique `text_id` and a `text`: `info_type`, `start` and `end`.
 
-    A dictionary's terms are mentions of its own name as a type, unless it serves rules as their cue.
-    Positions count words from 0, end excluded, and overlapping mentions of a type are merged.
+    A dictionary's terms are mentions of its own name as a type, unless it serves rules as their
+    cue. Positions count words from 0, end excluded, and overlapping mentions of a type are merged.
     """
     dictionary = materialize(stack(dictionaries, "kind").distinct())
     words = texts.select("text_id", _words(F.col("text")).alias("words"))
@@ -154,7 +154,7 @@ def _possible_terms(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     # The buckets keep most ordinary words out of the join with a dictionary too large to broadcast.
     places = (
         texts.select("text_id", F.posexplode(F.arrays_zip(*shifted)))
-        .select("text_id", F.col("pos").alias("start"), F.explode(F.array(openings)).alias("opening"))
+        .withColumns({"start": F.col("pos"), "opening": F.explode(F.array(openings))})
         .select("*", bucket)
         .join(F.broadcast(dictionary.select(bucket).distinct()), "bucket", "left_semi")
         .join(dictionary.select("opening", "word_count").distinct(), "opening")

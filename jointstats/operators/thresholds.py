@@ -32,8 +32,9 @@ def threshold_aggregate(
 def release(groups: DataFrame, large_enough: Column, columns: Sequence[str]) -> DataFrame:
     """The `columns` of the groups that are large enough, with the other groups out of reach.
 
-    Spark would move a reader's later filter below this one, where a filter that raises an error could
-    quote a small group. It moves nothing below a condition that it takes to be non-deterministic.
+    Spark would move a reader's later filter below this one, where a filter that raises an error
+    could quote a small group. It moves nothing below a condition that it takes to be
+    non-deterministic.
     """
     sealed = F.when(F.spark_partition_id() >= 0, large_enough)
     return groups.where(sealed).select(*map(column_named, columns)).alias("released")

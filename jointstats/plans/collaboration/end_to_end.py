@@ -95,10 +95,12 @@ def cohort_rehearsal(
     source = Shop.from_sources(Parties(spark, data_dir))
     build_cohorts(source, output / MERCHANT, output / PROVIDER, salt, cohorts=[cohort])
     folders = ((output / party).folder.path for party in (MERCHANT, PROVIDER))
-    stored, exchange = Parties(spark, Locations(*folders, cohort=cohort)), Exchange(output / EXCHANGE)
+    stored = Parties(spark, Locations(*folders, cohort=cohort))
+    exchange = Exchange(output / EXCHANGE)
     publish_tables(stored, exchange)
     report = joint_analyses(stored, exchange, enrichment_columns=())
-    return report.replace(_REHEARSED, subset="analysis").withColumnRenamed("result_count", "members")
+    renamed = report.replace(_REHEARSED, subset="analysis")
+    return renamed.withColumnRenamed("result_count", "members")
 
 
 def _store_merchant_cohorts(

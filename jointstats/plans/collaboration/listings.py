@@ -101,7 +101,7 @@ def decide_listings(parties: Parties, shareable: Mapping[str, Address]) -> DataF
         }
     )
     whole_datasets = (
-        F.when(is_open & (owner == party), address_map({one: parties.address(one) for one in names}))
+        F.when(is_open & (owner == party), address_map({n: parties.address(n) for n in names}))
         for party, names in PARTY_TABLES.items()
     )
     single_tables = (
@@ -184,9 +184,8 @@ def listing_governed_exports(
             return listing.listing_id, "view_only", result.count(), None
         return listing.listing_id, "saved", saved, saved
 
-    listings = exchange.listings().select(
-        "listing_id", "owner_org", "kind", "resource", F.array_min("subscribers").alias("subscriber")
-    )
+    subscriber = F.array_min("subscribers").alias("subscriber")
+    listings = exchange.listings().select("listing_id", "owner_org", "kind", "resource", subscriber)
     served = [partial(serve, row) for row in listings.where(F.isnotnull("subscriber")).collect()]
     schema = "listing_id string, served string, result_rows bigint, saved_rows bigint"
     results = local_frame(spark, concurrently(spark, served), schema)

@@ -92,7 +92,8 @@ def owner_defined_templates(
     parties = Parties(spark, data_dir)
     template = WALLET_SPEND
     if definition_file:
-        template = Template.from_json(spark.read.text(definition_file, wholetext=True).first().value)
+        definition = spark.read.text(definition_file, wholetext=True).first().value
+        template = Template.from_json(definition)
     exchange = provider_exchange(parties, salt, output_dataset(spark, output_dir))
     exchange.define(PROVIDER, {name: template})
     own = {

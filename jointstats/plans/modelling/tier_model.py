@@ -93,7 +93,7 @@ def saved_or_trained(
 
 
 def score_customers(model: Classifier, users: ProtectedView, accounts: DataFrame) -> DataFrame:
-    """The predicted tiers of the users who have one of the `accounts`, with the latter's columns."""
+    """The predicted tiers of the users who have one of the `accounts`, with its columns."""
     customers = users.select("id", *DEMOGRAPHICS.columns).join(accounts, TOKEN).rows()
     return model.predict(customers).select(
         F.col("id").alias("user_id"),

@@ -108,7 +108,7 @@ class Parties(SourceTables):
         self.locations = locations
 
     def address(self, name: str) -> Address:
-        """Where a table is: at its owner's location, in the owner's folder there, or in a cohort."""
+        """Where a table is: at its owner's location, in a folder of that name, or in a cohort."""
         if name not in OWNERS:
             return super().address(name)
         location = str(getattr(self.locations, OWNERS[name]))

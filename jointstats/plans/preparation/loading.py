@@ -116,7 +116,8 @@ def transactions_jsonl_export(
 ) -> DataFrame:
     """Export the payments as JSON lines, and read the files back against the declared schema.
 
-    Each run writes a new folder, which `transactions_export_versions` names beside the earlier ones.
+    Each run writes a new folder, which `transactions_export_versions` names beside the earlier
+    ones.
     """
     schema = PROVIDER_SCHEMAS["provider_transactions"]
     payments = conform(Parties(spark, data_dir)["provider_transactions"], schema)

@@ -74,7 +74,7 @@ def derive_payments(orders: DataFrame, accounts: DataFrame, seed: int) -> DataFr
 def write_accounts(
     orders: DataFrame, seed: int, dataset: Dataset, suffix: str = "", salt: str | None = None
 ) -> DataFrame:
-    """Replace `provider_users` by the accounts behind the wallet's orders, with tokens if salted."""
+    """Replace `provider_users` by the accounts behind the orders, tokenised if salted."""
     accounts, schema = derive_accounts(orders, seed), PROVIDER_SCHEMAS["provider_users"]
     if salt is not None:
         accounts, schema = with_token(accounts, salt), schema[:].add(TOKEN, "string")

@@ -61,7 +61,8 @@ def email_token_backfill(
 ) -> DataFrame:
     """Store both user tables with a token wherever one is missing; stored tokens stay.
 
-    The rows are always those of the source. A token from an earlier run stays with its id and email.
+    The rows are always those of the source. A token from an earlier run stays with its id and
+    email.
     """
 
     def backfill(table: DataFrame, dataset: Dataset, name: str) -> DataFrame:
@@ -78,8 +79,8 @@ def token_rotation(
 ) -> DataFrame:
     """Store both user tables with all tokens made anew, after the salt has changed.
 
-    Earlier versions still hold old tokens. Each party's table `<name>_versions` lists their folders,
-    and the rotation is complete once the owner has removed them.
+    Earlier versions still hold old tokens. Each party's table `<name>_versions` lists their
+    folders, and the rotation is complete once the owner has removed them.
     """
 
     def rekey(table: DataFrame, dataset: Dataset, name: str) -> DataFrame:

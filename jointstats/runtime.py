@@ -65,7 +65,7 @@ def materialize(df: DataFrame, bucket_by: str | None = None) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """A `materialize` whose tables are removed when the block ends, for an operator's inner steps."""
+    """A `materialize` whose tables are removed when the block ends, for inner steps."""
     folder = scratch_folder(spark, "steps")
     try:
         yield lambda df, bucket_by=None: _store(df, folder / uuid.uuid4().hex, bucket_by)

@@ -36,9 +36,9 @@ class Exchange:
     """Listings with their policies and subscribers. The shared data stays with its owners.
 
     A listing's `kind` is `VIEW`, `ROUTINE` or `OPEN`, its `resource` names a table or routine, and
-    `tables` has the addresses of what it shares, so any later session can open it. A routine holds a
-    secret and is not stored: the operator passes the `routines` that it serves. The view of a listing
-    is called `<listing_id>_view`.
+    `tables` has the addresses of what it shares, so any later session can open it. A routine holds
+    a secret and is not stored: the operator passes the `routines` that it serves. The view of a
+    listing is called `<listing_id>_view`.
     """
 
     def __init__(self, dataset: Dataset, routines: Mapping[str, Routine] | None = None) -> None:

@@ -35,8 +35,8 @@ class Measure:
 
     'count' counts rows, or the non-null values of a column. 'count_if' and 'share' take a boolean
     column, or any column and the values that it must be `among`. 'count_distinct', 'sum',
-    'money_sum' and 'mean' take a column; the sums are 0 over nothing. 'ratio' divides the sum of its
-    first column by that of its second, which gives a mean from rows that hold partial totals.
+    'money_sum' and 'mean' take a column; the sums are 0 over nothing. 'ratio' divides the sum of
+    its first column by that of its second, which gives a mean from rows that hold partial totals.
     """
 
     def __init__(self, kind: str, *inputs: str, among: Sequence[Value] | None = None) -> None:

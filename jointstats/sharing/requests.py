@@ -1,8 +1,8 @@
 """Answering many filtered requests for one aggregate together.
 
 Requests are rows that are joined to the data, so a parameter is never more than a value. Only the
-distinct combinations of the filtered columns meet the requests. Each data row then carries the set of
-requests that it passes, rows are aggregated per set, and only those totals are handed out to the
+distinct combinations of the filtered columns meet the requests. Each data row then carries the set
+of requests that it passes, rows are aggregated per set, and only those totals are handed out to the
 requests. So no data row is copied per request.
 """
 
@@ -79,7 +79,7 @@ def with_passed_requests(
 def distinct_per_set(
     tagged: DataFrame, by: Sequence[str], inputs: Sequence[str], name: str
 ) -> DataFrame:
-    """How many distinct values each set of requests sees. A value is in one set, so these add up."""
+    """How many distinct values each set of requests sees. Each is in one set, so they add up."""
     values = [column_named(one) for one in inputs]
     seen_by = F.sort_array(F.array_distinct(F.flatten(F.collect_set("_requests"))))
     return (

@@ -23,9 +23,9 @@ _UNIT_PREFIX = "_privacy_unit_"
 class Restricted:
     """Rows that come from joining protected views.
 
-    While the threshold of some input is pending, columns can be used only by name, and the rows leave
-    only through `aggregate`. Anything else is computed on the subscriber's own rows before the join.
-    Each threshold has its own hidden copy of its privacy unit.
+    While the threshold of some input is pending, columns can be used only by name, and the rows
+    leave only through `aggregate`. Anything else is computed on the subscriber's own rows before
+    the join. Each threshold has its own hidden copy of its privacy unit.
     """
 
     _df: DataFrame
@@ -120,7 +120,7 @@ class Restricted:
             if not min_units:
                 raise ValueError("no input has a privacy unit that a threshold could count")
             if threshold < self.threshold:
-                raise PolicyViolation(f"{threshold} is below the policy's threshold {self.threshold}")
+                raise PolicyViolation(f"{threshold} is below the threshold of {self.threshold}")
             min_units = dict.fromkeys(min_units, threshold)
         aggregates = {name: measure.column() for name, measure in measures.items()}
         return Restricted(threshold_aggregate(self._df, by, aggregates, min_units))
@@ -152,7 +152,8 @@ class Restricted:
         )
         columns = [REQUEST, *by, *measures]
         released = release(groups.join(thresholds, REQUEST), large_enough & ~refused, columns)
-        answered = thresholds.join(released.withColumn("outcome", F.lit("released")), REQUEST, "left")
+        released = released.withColumn("outcome", F.lit("released"))
+        answered = thresholds.join(released, REQUEST, "left")
         outcome = F.coalesce("outcome", F.when(refused, "refused").otherwise("suppressed"))
         return answered.select(REQUEST, outcome.alias("outcome"), *by, *measures)
 

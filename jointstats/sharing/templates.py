@@ -70,10 +70,11 @@ class Template:
         )
 
     def check(self, spark: SparkSession, views: Mapping[str, ProtectedView]) -> None:
-        """Refuse a definition that breaks a join rule or could show single rows. Nothing is read."""
+        """Refuse a definition that breaks a join rule or could show single rows."""
         empty = {name: local_frame(spark, [], schema) for name, schema in self.inputs.items()}
         rows = self._rows(empty, views)
-        keys = {join.on for join in self.joins} | {one.policy.privacy_unit for one in views.values()}
+        keys = {join.on for join in self.joins}
+        keys.update(views[listing].policy.privacy_unit for listing in self.listings)
         if not self.measures or rows.threshold is None or keys.intersection(self.groups):
             raise PolicyViolation("a template must aggregate over many people, under a threshold")
         rows.aggregate([*{*self.groups, *(one.column for one in self.parameters)}], self.measures)
@@ -81,7 +82,7 @@ class Template:
     def answer(
         self, own: Mapping[str, DataFrame], views: Mapping[str, ProtectedView], requests: DataFrame
     ) -> DataFrame:
-        """The answers to `requests` on the subscriber's `own` tables, as `Restricted.answer` gives."""
+        """`Restricted.answer` for the template, on the subscriber's `own` tables."""
         return self._rows(own, views).answer(requests, self.parameters, self.groups, self.measures)
 
     def _rows(self, own: Mapping[str, DataFrame], views: Mapping[str, ProtectedView]) -> Restricted:

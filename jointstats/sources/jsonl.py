@@ -41,8 +41,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each non-blank line with its `record` and, if it is bad, the `reason`.
 
     The reason is the first that applies of 'malformed' (not exactly one JSON object in UTF-8),
-    'missing_required' and 'wrong_type'. Undeclared fields are ignored, and of a repeated key the last
-    value counts.
+    'missing_required' and 'wrong_type'. Undeclared fields are ignored, and of a repeated key the
+    last value counts.
     """
     apply_defaults(lines.sparkSession)
     # The parser stops after one value. Only a line that is exactly one value leaves a marker that

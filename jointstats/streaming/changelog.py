@@ -21,9 +21,9 @@ class ChangeLog:
     `fold` maps rows of `schema` to rows of `schema`, for example by keeping each key's newest row
     or by adding up increments, and must give the same result when applied in stages. A batch
     normally writes only its own rows. Parts merge like the digits of a counter: every 16th batch
-    writes one part for the last 16, every 256th one for the last 256, and so on. So a row is written
-    a logarithmic number of times and a reader combines few parts. A part is named `<last>-<first>`
-    after its batches, and a repeated batch replaces its own.
+    writes one part for the last 16, every 256th one for the last 256, and so on. So a row is
+    written a logarithmic number of times and a reader combines few parts. A part is named
+    `<last>-<first>` after its batches, and a repeated batch replaces its own.
     """
 
     def __init__(

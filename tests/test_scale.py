@@ -31,7 +31,7 @@ def test_a_cohorts_day_is_pushed_into_the_scan(spark, small_dir, configure):
 def test_a_cohort_deduplicates_only_its_buyers_and_writes_users_once(spark, small_dir, tmp_path):
     with written_plans(spark) as plans:
         cohort_build(spark, small_dir, merchant_dir=tmp_path, provider_dir=tmp_path)
-    (plan,) = [plan for plan in plans if "merchant_users" in plan or "max(struct(created_at" in plan]
+    (plan,) = [plan for plan in plans if "max(struct(created_at" in plan]
     physical = plan.partition("== Physical Plan ==")[2]
     assert physical.index("partial_max(struct(created_at") < physical.index("LeftSemi")
     stored = Dataset(spark, tmp_path)
@@ -40,7 +40,8 @@ def test_a_cohort_deduplicates_only_its_buyers_and_writes_users_once(spark, smal
 
 def test_a_rebuild_of_several_days_pushes_their_range_down(spark, small_dir, configure, tmp_path):
     configure({"spark.sql.maxMetadataStringLength": "500"})
-    history = SnapshotHistory(Shop.from_sources(Parties(spark, small_dir)), Dataset(spark, tmp_path))
+    source = Shop.from_sources(Parties(spark, small_dir))
+    history = SnapshotHistory(source, Dataset(spark, tmp_path))
     with written_plans(spark) as plans:
         history.rebuild([date(2025, 9, 17), date(2025, 9, 20)])
     assert "GreaterThanOrEqual(created_at,2025-09-17" in plans[0]

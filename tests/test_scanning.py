@@ -158,7 +158,8 @@ def mentions_in(frame, notes, addresses=()):
     users = frame(schema, *((None, None, address) for address in addresses))
     terms = frame("term_kind string, term string", ("health", " Zorn's fever"), ("health", "--"))
     texts = frame("text_id long, text string", *enumerate(notes))
-    found = find_mentions(texts, discovery.catalog_dictionaries(users, terms), discovery.CONTEXT_RULES)
+    dictionaries = discovery.catalog_dictionaries(users, terms)
+    found = find_mentions(texts, dictionaries, discovery.CONTEXT_RULES)
     words = [re.findall(r"\w+", note) for note in notes]
     return {(kind, " ".join(words[note][start:end])) for note, kind, start, end in found.collect()}
 

@@ -128,7 +128,8 @@ def test_training_through_a_view_needs_egress(spark, small_dir):
     for examples in (closed, closed.rows()):
         with pytest.raises(PolicyViolation):
             tier_model.train(examples, Features())
-    allowed = ProtectedView("users", parties.tokenised_users(salt), EXPORT_POLICY).join(tiers, TOKEN)
+    exportable = ProtectedView("users", parties.tokenised_users(salt), EXPORT_POLICY)
+    allowed = exportable.join(tiers, TOKEN)
     assert list(tier_model.train(allowed, Features()).labels) == LABELS
 
 
