@@ -40,7 +40,7 @@ class Locations:
     Attributes:
         merchant: The merchant's tables: source tables, or a folder in which a job has stored them.
         provider: The provider's tables, likewise.
-        other: All other tables, such as requests and logs; by default, with the merchant's.
+        other: The tables that neither has, such as requests and logs; by default, `merchant`.
         exchange: A folder of published listings. If it is given, a protected view has the rules of
             the listing named after its table instead of the agreed ones.
         cohort: Whose tables to read where a location holds cohorts.
@@ -115,7 +115,11 @@ class Parties(SourceTables):
         places = [Address(location, name)]
         if not location.startswith(CATALOG_PREFIX):
             places.append(Address(f"{location}/{OWNERS[name]}", name))
-        places.append(Address(location, COHORT_TABLES[name] + self.locations.cohort.suffix))
+        # A table of the training cohort has no suffix, so it must not shadow that of another.
+        suffix = self.locations.cohort.suffix
+        places.insert(0 if suffix else len(places), Address(location, COHORT_TABLES[name] + suffix))
+        if self.locations.other:
+            places.append(super().address(name))
         return next((place for place in places if place.exists(self.spark)), places[0])
 
     def protect(self, name: str, table: DataFrame) -> ProtectedView:

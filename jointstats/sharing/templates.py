@@ -45,6 +45,10 @@ class Template:
     groups: Sequence[str]
     measures: Mapping[str, Measure]
 
+    def __post_init__(self) -> None:
+        if not self.measures or not all(type(one) is Measure for one in self.measures.values()):
+            raise PolicyViolation("a template returns measures and nothing else")
+
     @property
     def listings(self) -> list[str]:
         """The ids of the listings that the template reads."""
@@ -75,7 +79,7 @@ class Template:
         rows = self._rows(empty, views)
         keys = {join.on for join in self.joins}
         keys.update(views[listing].policy.privacy_unit for listing in self.listings)
-        if not self.measures or rows.threshold is None or keys.intersection(self.groups):
+        if rows.threshold is None or keys.intersection(self.groups):
             raise PolicyViolation("a template must aggregate over many people, under a threshold")
         rows.aggregate([*{*self.groups, *(one.column for one in self.parameters)}], self.measures)
 

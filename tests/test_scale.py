@@ -1,14 +1,16 @@
 """Properties that decide how the jobs behave on large, skewed tables and unreliable machines."""
 
 import re
-from datetime import date
+import uuid
+from datetime import date, datetime
 
 import pytest
 
 from jointstats.plans.agreement import TRAINING
 from jointstats.plans.collaboration import segments
+from jointstats.plans.collaboration.end_to_end import cohort_rehearsal
 from jointstats.plans.collaboration.fraud import payment_rings
-from jointstats.plans.governance.usage import budget_alerts
+from jointstats.plans.governance.usage import budget_alerts, privacy_budget_ledger
 from jointstats.plans.parties import Parties
 from jointstats.plans.preparation.cohorts import cohort_build
 from jointstats.plans.preparation.history import SnapshotHistory
@@ -16,6 +18,8 @@ from jointstats.plans.preparation.snapshots import Shop, cohort_orders, valid_or
 from jointstats.sources.dataset import Dataset
 from tests.comparison import assert_rows, plan_of, written_plans
 
+ROWS = 9000
+
 
 def physical_plan(df):
     return plan_of(df).partition("== Physical Plan ==")[2]
@@ -78,6 +82,53 @@ def test_a_hot_email_is_split_in_the_token_join(spark, make_tables, configure):
     assert "skew=true" in physical_plan(report)
 
 
+def busiest_share(spark, action):
+    """The largest share of any large shuffle of the action that one task has read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store, shares = context.statusTracker(), context._jsc.sc().statusStore(), []
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            if (total := store.lastStageAttempt(stage).shuffleReadRecords()) >= ROWS / 6:
+                tasks = store.taskList(stage, 0, 1000)
+                metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
+                shares += [one.shuffleReadMetrics().recordsRead() / total for one in metrics]
+    return max(shares)
+
+
+@pytest.mark.parametrize("job", [cohort_rehearsal, payment_rings, privacy_budget_ledger])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, make_tables, configure, job):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    day = datetime(2025, 9, 23)
+    keys = {n: n if n % 3 else 0 for n in range(ROWS)}
+    placed = {"status": "Complete", "created_at": day}
+    noisy = {"listing_id": "one", "query_kind": "noisy_aggregate", "queried_at": day}
+    data_dir = make_tables(
+        merchant_users=[{"id": n, "email": str(key)} for n, key in keys.items()],
+        merchant_orders=[{"order_id": n, "user_id": n, **placed} for n in keys],
+        merchant_order_items=[{"id": n, "order_id": n} for n in keys],
+        provider_transactions=[
+            {"order_id": n, "provider_user_id": key} for n, key in [*keys.items(), (0, 1)]
+        ],
+        share_query_log=[
+            {"log_id": n, "subscriber_email": str(key), "epsilon": 0.01 + n / 1e7, **noisy}
+            for n, key in keys.items()
+        ],
+    )
+    # An even share of the eight tasks is 0.125, and the hot key with its neighbours would be 0.42.
+    assert busiest_share(spark, lambda: job(spark, data_dir).collect()) < 0.25
+
+
 @pytest.mark.parametrize("job", [valid_order_totals, budget_alerts, payment_rings])
 def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, configure, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

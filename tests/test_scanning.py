@@ -137,11 +137,11 @@ def test_names_streets_and_health_terms_are_found_in_free_text(spark, make_table
     notes = [{"note_id": number, "body": body} for number, body in enumerate(bodies)]
     terms = [{"term_id": 1, "term_kind": "street_word", "term": "Row"}]
     data_dir = make_tables(merchant_users=users, support_notes=notes, sensitive_terms=terms)
-    report = discovery.full_catalog_scan(spark, data_dir).drop("table_name").collect()
+    report = discovery.full_catalog_scan(spark, data_dir).collect()
     assert len(report) == 13 * 5
-    assert ("email", "person_name", 1, 1, 1) in report
+    assert ("merchant_users", "email", "person_name", 1, 1, 1) in report
     assert_rows(
-        [row[1:] for row in report if row.column_name == "body"],
+        [row[2:] for row in report if row[:2] == ("support_notes", "body")],
         [
             ("person_name", 4, 1, 1),
             ("given_name", 4, 3, 3),
