@@ -98,6 +98,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         purpose = f"TOML file with {', '.join(needed)}; default: the JOINTSTATS_ variables"
         command.add_argument("--secrets", type=Path, help=purpose)
     for name, parameter in parameters.items():
+        if name in SECRETS:
+            continue
         flag, hint = f"--{name.replace('_', '-')}", hints[name]
         is_list = typing.get_origin(hint) is Sequence
         shown = " ".join(map(str, parameter.default)) if is_list else parameter.default
@@ -105,7 +107,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         item_type = next(iter(typing.get_args(hint)), hint)
         if item_type is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **settings)
-        elif item_type in _CONVERTERS and name not in SECRETS:
+        elif item_type in _CONVERTERS:
             count = "+" if is_list else None
             command.add_argument(flag, type=_CONVERTERS[item_type], nargs=count, **settings)
 

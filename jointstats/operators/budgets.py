@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jointstats.operators.joins import hot_keys, lookup_join
 from jointstats.operators.ordering import RANGE, running_max, running_sum, split_into_ranges
 from jointstats.operators.rows import union_all
 from jointstats.runtime import Keep, materialize, scratch_tables
 
-# Costs are added as decimals, so that a total does not depend on where the ranges are cut.
-_AMOUNT = "decimal(24, 12)"
-_LEAST_AMOUNT = Decimal("1e-12")
+# Costs are added as whole units, so that a total does not depend on where the ranges are cut.
+_UNITS = 1e12
+_AMOUNT = "decimal(30, 0)"
 
 
 def quota_alerts(
@@ -49,16 +49,16 @@ def grant_within_budget(
     request and hold no nulls. Costs count to twelve decimal places.
     """
     ranged = split_into_ranges(requests, keys, order)
-    whole = F.lit(budget).cast(_AMOUNT)
+    whole = F.lit(budget * _UNITS).cast(_AMOUNT)
     pending = ranged.where((F.col(cost) > 0) & (F.col(cost) <= budget)).select(
         F.struct(*keys).alias("key"),
         F.struct(*order).alias("turn"),
         RANGE,
-        F.greatest(F.col(cost).cast(_AMOUNT), F.lit(_LEAST_AMOUNT)).alias("cost"),
+        F.greatest(F.col(cost) * _UNITS, F.lit(1.0)).cast(_AMOUNT).alias("cost"),
         whole.alias("left"),
     )
     with scratch_tables(requests.sparkSession) as keep:
-        spent = (whole - F.col("left")).cast("double").alias("spent")
+        spent = ((whole - F.col("left")) / _UNITS).alias("spent")
         grants = materialize(_grants(pending, keep).select("turn.*", spent))
     decided = ranged.join(grants, list(order), "left").withColumn("granted", F.isnotnull("spent"))
     ledger = running_max(decided, keys, order, "spent", "spent")
@@ -75,7 +75,7 @@ def _grants(pending: DataFrame, keep: Keep) -> DataFrame:
     """
     cheap = 2 * F.col("cost") <= F.col("left")
     after = (F.col("left") - F.col("total") - F.col("cost") + F.col("supposed")).cast(_AMOUNT)
-    granted = []
+    granted, hot = [], hot_keys(pending, "key")
     while True:
         supposed = pending.withColumn("supposed", F.when(cheap, F.col("cost")).otherwise(0))
         summed = running_sum(supposed, ["key"], ["turn"], "supposed", "total")
@@ -85,7 +85,7 @@ def _grants(pending: DataFrame, keep: Keep) -> DataFrame:
         surprise = F.min(F.struct("turn", rest.cast(_AMOUNT).alias("left"))).alias("surprise")
         surprises = keep(tried.where(cheap != fits).groupBy("key").agg(surprise))
 
-        marked = tried.join(surprises, "key", "left")
+        marked = lookup_join(tried, surprises, "key", "left", hot)
         later = F.isnotnull("surprise") & (F.col("turn") > F.col("surprise.turn"))
         granted.append(marked.where(~later & fits).select("turn", F.col("after").alias("left")))
         reopened = marked.where(later & (F.col("cost") <= F.col("surprise.left")))
