@@ -14,7 +14,7 @@ from jointstats.plans.agreement import MERCHANT, PROVIDER
 from jointstats.plans.modelling.tier_model import LABEL, saved_or_trained, shared_demographics
 from jointstats.plans.parties import DataDir, Parties, output_dataset
 from jointstats.plans.registry import job
-from jointstats.runtime import shuffle_partitions
+from jointstats.runtime import scratch_folder, shuffle_partitions
 from jointstats.sources.dataset import Dataset
 from jointstats.streaming.changelog import ChangeLog
 from jointstats.streaming.stream import Stream
@@ -55,7 +55,9 @@ def tier_scoring(
     The users are stored once, in buckets by token. A batch reads only the buckets that it needs.
     """
     bucket = F.pmod(F.xxhash64(TOKEN), shuffle_partitions(dataset.spark))
-    stored = dataset.write("users", users.withColumn("bucket", bucket), partition_by=["bucket"])
+    scratch = Dataset(dataset.spark, scratch_folder(dataset.spark, "users").path)
+    stored = scratch.write("users", users.withColumn("bucket", bucket), partition_by=["bucket"])
+    scratch.folder.delete_on_exit()
     arrived = with_token(accounts, salt).select("provider_user_id", TOKEN)
     table = ChangeLog(dataset / "scores", _SCORES_SCHEMA)
 
