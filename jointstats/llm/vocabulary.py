@@ -21,7 +21,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import SparkSession
 
 from jointstats.llm.arrays import binary_array, list_array, raw_bytes
@@ -35,7 +34,6 @@ BOUNDARY_CONTEXT = 4
 # What the pattern takes together with an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _LETTER, _NUMBER, _BLANK = 1, 2, 3
-_KIND_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _BLANK: r"\p{White_Space}+"}
 
 # Merging in arrays is quadratic in a word's length, so longer words go through a heap.
 _SHORT_WORD_BYTES = 48
@@ -178,10 +176,15 @@ class Vocabulary:
 
 
 def _character_kinds() -> np.ndarray:
+    """The kind of every code point."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    characters = points.tobytes().decode("utf-32-le", "surrogatepass")
+    data = np.frombuffer(points.tobytes().decode("utf-32-le", "replace").encode(), np.uint8)
+    offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    characters = binary_array(data, offsets).cast(pa.string())
     kinds = np.zeros(len(points), np.uint8)
-    for kind, pattern in _KIND_PATTERNS.items():
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    tests = {_LETTER: pc.utf8_is_alpha, _NUMBER: pc.utf8_is_numeric, _BLANK: pc.utf8_is_space}
+    for kind, test in tests.items():
+        kinds[test(characters).to_numpy(zero_copy_only=False)] = kind
+    # Arrow takes the four information separators for white space, and the pattern does not.
+    kinds[0x1C:0x20] = 0
     return kinds

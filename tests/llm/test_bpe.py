@@ -16,10 +16,11 @@ from tests.comparison import assert_rows
 from tests.llm.texts import ODD_ROWS, SPLIT_PATTERN, TRICKY_PIECES, prose, tricky
 
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY_PIECES)).map("".join))
+ASSIGNED_CHARACTERS = st.characters(exclude_categories=("Cn", "Cs"))
 
 
 @settings(deadline=None, max_examples=300)
-@given(TEXTS | st.lists(st.text()))
+@given(TEXTS | st.lists(st.text(ASSIGNED_CHARACTERS)))
 def test_pre_tokens_are_the_matches_of_the_pattern(vocabulary, texts):
     pieces, counts = vocabulary.split(pa.array(texts, pa.string()))
     expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
@@ -27,6 +28,16 @@ def test_pre_tokens_are_the_matches_of_the_pattern(vocabulary, texts):
     assert counts.tolist() == [len(found) for found in expected]
 
 
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(vocabulary):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    for pattern, member in ((r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")):
+        coder = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        _, counts = vocabulary.split(pa.array([member + one for one in characters]))
+        joined = "".join(one for one, count in zip(characters, counts) if count == 1)
+        assert joined == coder.decode(coder.encode_ordinary("".join(characters)))
+
+
 def test_words_of_every_length_merge_as_tiktoken_merges_them(vocabulary, tiktoken_ids):
     letters = prose(1, 3000).replace(" ", "")
     words = [letters[size : 2 * size] for size in (*range(1, 120), 5000)]
