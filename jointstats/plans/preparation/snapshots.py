@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -65,15 +65,13 @@ def write_snapshots(
     the users are written with their tokens.
     """
 
-    def write_each(table: str, rows_of: Callable[[Cohort], DataFrame]) -> list[DataFrame]:
-        writes = [partial(dataset.write, table + each.suffix, rows_of(each)) for each in cohorts]
-        return concurrently(dataset.spark, writes)
-
     def write_split(table: str, tagged: DataFrame) -> list[DataFrame]:
-        rows = materialize(tagged) if len(cohorts) > 1 else tagged
-        return write_each(table, lambda each: rows.where(rows[_TAG] == each.name).drop(_TAG))
+        return dataset.write_split(tagged, _TAG, {one.name: table + one.suffix for one in cohorts})
+
+    def write_orders(cohort: Cohort) -> DataFrame:
+        return dataset.write(f"orders{cohort.suffix}", cohort_orders(source.orders, cohort))
 
-    orders = write_each("orders", partial(cohort_orders, source.orders))
+    orders = concurrently(dataset.spark, [partial(write_orders, cohort) for cohort in cohorts])
     by_name = {cohort.name: rows for cohort, rows in zip(cohorts, orders)}
     cut = cut_by_orders(source, stack(by_name, _TAG), _TAG)
     users = cut.users if salt is None else token_backfill(cut.users, salt)

@@ -6,9 +6,10 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jointstats.runtime import local_frame
@@ -27,7 +28,7 @@ class Dataset:
 
     Each write goes to a new version folder, and a descriptor written last makes that version the
     current one. So a stop leaves the old table or the new one, a job can rewrite a table that it
-    is reading, and nothing is ever deleted; `superseded` tells a retention job what may go.
+    is reading, and no version is ever deleted; `superseded` tells a retention job what may go.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -65,15 +66,27 @@ class Dataset:
         require_egress(df)
         if file_format not in FILE_FORMATS:
             raise ValueError(f"file_format must be one of {', '.join(FILE_FORMATS)}")
-        numbers = [int(_VERSION.fullmatch(version)[1]) for version in self._versions(name)]
-        version = self.folder / name / f"v{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        version = self._new_version(name)
         # Rebalancing gives each partition value few files and still splits a very large one.
         rows = df.hint("rebalance", *partition_by) if partition_by else df
         writer = rows.write.options(**FILE_FORMATS[file_format].write_options)
         writer.partitionBy(*partition_by).save(version.path, file_format)
-        descriptor = {"format": file_format, "schema": df.schema.jsonValue()}
-        version.write_text(_DESCRIPTOR, json.dumps(descriptor))
-        return _scan(version, file_format, df.schema)
+        return _commit(version, file_format, df.schema)
+
+    def write_split(self, df: DataFrame, column: str, names: Mapping[str, str]) -> list[DataFrame]:
+        """Replace several tables in one pass. `names` has the table for each value of `column`."""
+        require_egress(df)
+        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
+        numbered = df.withColumn(column, F.array_position(F.lit(list(names)), F.col(column)))
+        try:
+            numbered.write.partitionBy(column).parquet(staging.path)
+            versions = [self._new_version(name) for name in names.values()]
+            for number, version in enumerate(versions, 1):
+                if staging.contains(part := f"{column}={number}"):
+                    (staging / part).move_to(version)
+        finally:
+            staging.delete()
+        return [_commit(version, "parquet", df.drop(column).schema) for version in versions]
 
     def superseded(self, name: str) -> list[str]:
         """The folders of the table's replaced and abandoned versions."""
@@ -91,6 +104,10 @@ class Dataset:
         report = local_frame(self.spark, rows, "folder string, is_current boolean")
         self.write(f"{name}_versions", report.coalesce(1), "json")
 
+    def _new_version(self, name: str) -> Folder:
+        numbers = [int(_VERSION.fullmatch(version)[1]) for version in self._versions(name)]
+        return self.folder / name / f"v{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
     def _versions(self, name: str) -> list[str]:
         return [entry for entry in (self.folder / name).names() if _VERSION.fullmatch(entry)]
 
@@ -101,6 +118,12 @@ class Dataset:
         return None
 
 
+def _commit(version: Folder, file_format: str, schema: StructType) -> DataFrame:
+    descriptor = {"format": file_format, "schema": schema.jsonValue()}
+    version.write_text(_DESCRIPTOR, json.dumps(descriptor))
+    return _scan(version, file_format, schema)
+
+
 def _scan(version: Folder, file_format: str, schema: StructType) -> DataFrame:
     reader = version.spark.read.options(**FILE_FORMATS[file_format].read_options)
     return reader.load(version.path, file_format, schema)

@@ -61,6 +61,12 @@ class Folder:
         if not file_system.rename(unfinished, path):
             raise OSError(f"could not create {name} in {self.path}")
 
+    def move_to(self, target: Folder) -> None:
+        """Give a folder that this application has just written its final, unused path."""
+        (file_system, path), (_, final) = self._resolve(), target._resolve()
+        if not (file_system.mkdirs(final.getParent()) and file_system.rename(path, final)):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def delete(self) -> None:
         """Remove a scratch folder that this application made."""
         file_system, path = self._resolve()
