@@ -72,7 +72,8 @@ def provider_exchange(parties: Parties, salt: str, output: Dataset) -> Exchange:
         "provider_transactions": parties.address("provider_transactions"),
     }
     exchange = Exchange(output / EXCHANGE)
-    views = {name: (address, POLICIES[name]) for name, address in addresses.items()}
+    # Rules that the provider has changed since stay as they are.
+    views = {name: (addresses[name], POLICIES[name]) for name in addresses if name not in exchange}
     exchange.publish_views(PROVIDER, views, [MERCHANT])
     return exchange
 

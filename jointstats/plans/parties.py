@@ -127,7 +127,7 @@ class Parties(SourceTables):
         policy = POLICIES[name]
         if self.locations.exchange:
             exchange = Exchange(Dataset(self.spark, self.locations.exchange))
-            policy = exchange.subscribe(name, partner_of(OWNERS[name])).policy
+            policy = exchange.policy(name, partner_of(OWNERS[name]))
         return ProtectedView(f"{name}_view", table, policy)
 
     def users(self, *columns: str) -> DataFrame:

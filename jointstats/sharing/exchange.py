@@ -70,12 +70,11 @@ class Exchange:
 
     def subscribe(self, listing_id: str, subscriber: str) -> Share:
         """The share behind a listing, under its stored rules, for one of its subscribers."""
-        listing = self._listing(listing_id)
-        if listing is None:
-            raise KeyError(f"no listing {listing_id!r}")
-        if subscriber is None or subscriber not in (listing.subscribers or ()):
-            raise PolicyViolation(f"{subscriber} does not subscribe to {listing_id}")
-        return self._share(listing)
+        return self._share(self._subscribed(listing_id, subscriber))
+
+    def policy(self, listing_id: str, subscriber: str) -> Policy:
+        """The stored rules of a protected view, for one of its subscribers."""
+        return Policy.from_row(self._subscribed(listing_id, subscriber).policy)
 
     def register_views(self) -> None:
         """Make the protected views and open shares known to this session's SQL users."""
@@ -122,6 +121,14 @@ class Exchange:
     def _listing(self, listing_id: str) -> Row | None:
         return self.listings().where(F.col("listing_id") == listing_id).first()
 
+    def _subscribed(self, listing_id: str, subscriber: str) -> Row:
+        listing = self._listing(listing_id)
+        if listing is None:
+            raise KeyError(f"no listing {listing_id!r}")
+        if subscriber is None or subscriber not in (listing.subscribers or ()):
+            raise PolicyViolation(f"{subscriber} does not subscribe to {listing_id}")
+        return listing
+
     def _share(self, listing: Row) -> Share:
         if listing.kind == ROUTINE:
             return under_egress_rule(self._routines[listing.resource], listing.policy.allow_egress)

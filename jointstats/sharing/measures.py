@@ -48,6 +48,13 @@ class Measure:
         self.inputs = inputs
         self.among = None if among is None else plain_values(among)
 
+    @property
+    def takes_text(self) -> bool:
+        """Whether a text column can be its input without being converted to another type."""
+        if self.among is None:
+            return self.kind in ("count", "count_distinct")
+        return all(isinstance(value, str) for value in self.among)
+
     def column(self) -> Column:
         """The aggregate expression."""
         columns = [column_named(name) for name in self.inputs]

@@ -62,6 +62,8 @@ class Restricted:
         if clashes := (_folded(self.columns) & _folded(other.columns)) - _folded(keys):
             raise ValueError(f"both sides of the join have {sorted(clashes)}; rename or drop them")
         _refuse_reserved(self.columns + other.columns)
+        for one, two in ((self, other), (other, self)):
+            one._refuse_converting(_folded(keys) - two._text_columns())
         units = {
             unit: f"{_UNIT_PREFIX}{number}"
             for number, unit in enumerate(other._min_units, len(self._min_units))
@@ -78,6 +80,8 @@ class Restricted:
     def where_among(self, name: str, values: Sequence[Value]) -> Restricted:
         """The rows in which a column has one of the values."""
         self._require_names([name])
+        if not all(isinstance(value, str) for value in values):
+            self._refuse_converting([name])
         return replace(self, _df=self._df.where(column_named(name).isin(plain_values(values))))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Restricted:
@@ -141,6 +145,8 @@ class Restricted:
         self._require_measures([*by, *(one.column for one in parameters)], measures)
         if not self._min_units:
             raise ValueError("no input has a privacy unit that a threshold could count")
+        text = Restricted(requests)._text_columns()
+        self._refuse_converting([one.column for one in parameters if one.name.lower() not in text])
         units = {unit: Measure("count_distinct", unit) for unit in self._min_units}
         groups = aggregate_per_request(self._df, requests, parameters, by, {**measures, **units})
 
@@ -177,6 +183,16 @@ class Restricted:
             raise PolicyViolation("only a Measure can be computed over protected rows")
         self._require_names([*by, *(name for one in measures.values() for name in one.inputs)])
         _refuse_reserved(measures)
+        converted = [name for one in measures.values() if not one.takes_text for name in one.inputs]
+        self._refuse_converting(converted)
+
+    def _text_columns(self) -> frozenset[str]:
+        return _folded([name for name, kind in self._df.dtypes if kind.startswith("string")])
+
+    def _refuse_converting(self, names: Collection[str]) -> None:
+        """Text that fails to convert is quoted in Spark's error, so it is never converted."""
+        if text := _folded(names) & self._text_columns():
+            raise PolicyViolation(f"{sorted(text)} can be used only as text")
 
 
 def restricted(rows: DataFrame | Restricted) -> Restricted:

@@ -124,6 +124,11 @@ FORBIDDEN_USES = {
     "filter among expressions": lambda view, own: view.join(own, TOKEN).where_among(
         "city", [F.raise_error(F.col("city"))]
     ),
+    "error of a mean of text": lambda view, own: view.join(own, TOKEN).aggregate(
+        [], {"x": Measure("mean", "city")}
+    ),
+    "error of a filter by number": lambda view, own: view.join(own, TOKEN).where_among("city", [1]),
+    "error of a numeric key": lambda view, own: view.join(own.withColumn(TOKEN, F.lit(1)), TOKEN),
     "revealing measure": lambda view, own: Measure("max", "city"),
     "raw aggregate": lambda view, own: view.join(own, TOKEN).aggregate([], {"x": F.max("city")}),
 }
