@@ -97,7 +97,7 @@ def cohort_rehearsal(
     folders = ((output / party).folder.path for party in (MERCHANT, PROVIDER))
     stored = Parties(spark, Locations(*folders, cohort=cohort))
     exchange = Exchange(output / EXCHANGE)
-    publish_tables(stored, exchange)
+    publish_tables(stored, exchange, output / MERCHANT)
     report = joint_analyses(stored, exchange, enrichment_columns=())
     renamed = report.replace(_REHEARSED, subset="analysis")
     return renamed.withColumnRenamed("result_count", "members")

@@ -76,6 +76,13 @@ class Exchange:
         """The stored rules of a protected view, for one of its subscribers."""
         return Policy.from_row(self._subscribed(listing_id, subscriber).policy)
 
+    def own_table(self, listing_id: str, owner: str) -> DataFrame:
+        """The table behind a protected view, without rules, for its owner."""
+        listing = self._listing(listing_id)
+        if listing is None or (listing.owner_org, listing.kind) != (owner, VIEW):
+            raise PolicyViolation(f"{listing_id} is not a protected view of {owner}")
+        return Address(*listing.tables[listing.resource]).read(self._dataset.spark)
+
     def register_views(self) -> None:
         """Make the protected views and open shares known to this session's SQL users."""
         shares = self.listings().where(F.col("kind") != ROUTINE).drop("subscribers")

@@ -34,7 +34,7 @@ def test_cohorts_are_published_analysed_and_scored(spark, sample_dir, tmp_path,
     model = Classifier(("Free", "Premium"), (Term(None, "intercept", None, [0.0, 1.0]),))
     save_model(model, Dataset(spark, provider))
     locations = Locations(merchant, provider, exchange=exchange, cohort=INFERENCE)
-    stored_tokens.publish_tables(Parties(spark, locations), Exchange(Dataset(spark, exchange)))
+    stored_token_collaboration(spark, locations, start_at="publish")
 
     later = spark.newSession()
     report = stored_token_collaboration(later, locations, start_at="analyse")
@@ -60,7 +60,7 @@ def test_loaded_tables_are_analysed_after_the_hash_step(spark, make_tables, tmp_
         "provider_transactions": {"transaction_id": "t", "order_id": 3, "provider_user_id": 7},
     }
     raw = make_tables(
-        merchant_users=[{"id": 1, "email": "ann"}, {"id": 2, "email": "bob"}],
+        merchant_users=[{"id": 1, "email": "ann", "age": age} for age in (30, 31)],
         merchant_orders=[{"order_id": 3}, {"order_id": 4}],
         provider_load_lines=[
             {"file_name": name, "target_table": name, "line_text": json.dumps(record)}
