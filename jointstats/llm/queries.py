@@ -74,8 +74,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credential parts as `kind:start:end`, with a summary of the strong ones."""
+    """Each document's credential parts as `kind:start:end`, with a summary of the strong ones.
+
+    `base_sha256` digests the spans of the strong matches, and `values_sha256` those of their
+    values.
+    """
     secrets = F.col("secrets")
+    strong = F.filter(secrets, lambda part: part.strong)
+    values = F.transform(strong, lambda part: part.withField("start", part.value_start))
 
     def listed(parts: Column) -> Column:
         spans = F.transform(parts, lambda part: F.concat_ws(":", part.kind, part.start, part.end))
@@ -87,8 +93,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_secrets(SourceTables(spark, data_dir)["documents"]).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
-        F.sha2(listed(F.filter(secrets, lambda part: part.strong)), 256).alias("base_sha256"),
+        F.sha2(listed(strong), 256).alias("base_sha256"),
         listed(secrets).alias("spans"),
+        F.sha2(listed(F.sort_array(values)), 256).alias("values_sha256"),
     )
 
 

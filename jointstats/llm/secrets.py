@@ -28,9 +28,9 @@ PLACEHOLDER = "[SECRET]"
 class Detector:
     """A Java pattern, whose leftmost non-overlapping matches are parts of one kind.
 
-    A match is strong if its `group` has `strong_from` characters, and otherwise weak if that has
-    `weak_from`. Every match contains one of the `hints`, if any are given; they spare the pattern
-    from texts that cannot match.
+    The `group` that ends a match is its value. The match is strong if that has `strong_from`
+    characters, and otherwise weak if it has `weak_from`. Every match contains one of the `hints`,
+    if any are given; they spare the pattern from texts that cannot match.
     """
 
     kind: str
@@ -66,7 +66,8 @@ DETECTORS = (
     Detector(
         "user",
         IDENTIFIER,
-        rf"(?i)(?:user(?:_?name)?|login|client_?id|account_?s?id){_ASSIGNED}[\w@.-]+",
+        rf"(?i)(?:user(?:_?name)?|login|client_?id|account_?s?id){_ASSIGNED}([\w@.-]+)",
+        group=1,
         hints=(":", "="),
     ),
     Detector("url", ENDPOINT, r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", hints=("://",)),
@@ -86,11 +87,12 @@ def find_secrets(
 ) -> DataFrame:
     """Add `secrets`: the reported parts, by `start` and then in the order of the detectors.
 
-    Each has its `start` and `end` in code points, end excluded, its `kind` and `role`, and whether
-    it is `strong`. A secret complements an identifier or an endpoint, and the other way round, if
-    at most `reach` characters and no blank line lie between them. A null text has an empty list.
+    Each has its `start`, `value_start` and `end` in code points, end excluded, its `kind` and
+    `role`, and whether it is `strong`. A secret complements an identifier or an endpoint, and the
+    other way round, if at most `reach` characters and no blank line lie between them. A null text
+    has an empty list.
     """
-    part = F.struct("start", "detector", "end", "kind", "role", "strong")
+    part = F.struct("start", "detector", "value_start", "end", "kind", "role", "strong")
     parts = _reported_parts(docs, detectors, reach)
     return _with_lists(docs, parts, part, "secrets")
 
@@ -100,13 +102,15 @@ def with_redactions(
 ) -> DataFrame:
     """Add `edits`: the (start, end, replacement) that remove reported secrets and identifiers.
 
-    Parts that overlap or touch make one edit. A clean or null text has an empty list.
+    Only values go, and those that overlap or touch make one edit. A clean or null text has an empty
+    list.
     """
     in_order = Window.partitionBy("key").orderBy("start", "detector")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
         _reported_parts(docs, detectors, reach)
         .where(F.col("role") != ENDPOINT)
+        .withColumn("start", F.col("value_start"))
         .withColumn("opens", F.col("start") > covered)
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("key", "run")
@@ -185,7 +189,8 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumn("scope", F.count_if(is_break).over(in_text))
         .where(~is_break)
         .withColumn("start", F.col("end") - F.col("length"))
-        .select("key", "scope", "start", "end", "detector", "kind", "role", "strong")
+        .withColumn("value_start", F.col("end") - F.col("value_length"))
+        .select("key", "scope", "start", "value_start", "end", "detector", "kind", "role", "strong")
     )
 
 
@@ -206,6 +211,7 @@ def _matches(detector: Detector, number: int) -> Column:
             F.lit(detector.role).alias("role"),
             F.length(one.gap).alias("gap"),
             F.length(one.match).alias("length"),
+            F.length(one.value).alias("value_length"),
             strong.alias("strong"),
             (strong | (F.length(one.value) >= detector.weak_from)).alias("counts"),
         )

@@ -23,9 +23,9 @@ ACCESS_ID = "AKIA" + "MADEUP00" * 2
 OPAQUE = "Zx9" * 12
 
 
-def strong_spans(text):
+def strong_spans(text, values_only=False):
     found = [
-        (match.start(), order, kind, match.end())
+        (match.start(group if values_only else 0), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -70,8 +70,8 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(documents):
 
 def test_redaction_merges_overlaps_and_leaves_endpoints_and_clean_texts(documents):
     cases = [
-        (f'é token = "{"ab12" * 10}" and {ACCESS_ID}', 'é [SECRET]" and [SECRET]'),
-        ("login=ann passwd=abcd https://db.example", "[SECRET] [SECRET] https://db.example"),
+        (f'é token = "{"ab12" * 10}" and {ACCESS_ID}', 'é token = "[SECRET]" and [SECRET]'),
+        ("login=ann passwd=abcd db://x.example", "login=[SECRET] passwd=[SECRET] db://x.example"),
     ]
     rows = [(1, text) for text, _ in cases] * 2 + ODD_ROWS
     found = redact_secrets(documents(rows)).collect()
@@ -81,11 +81,14 @@ def test_redaction_merges_overlaps_and_leaves_endpoints_and_clean_texts(document
 
 
 def test_the_job_summarises_the_strong_spans(spark, sample_dir, sample_texts):
+    def digest(spans):
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        return hashlib.sha256(listed.encode()).hexdigest()
+
     def expected(text):
         spans = strong_spans(text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in STRONG]
-        return *counts, hashlib.sha256(listed.encode()).hexdigest()
+        return *counts, digest(spans), digest(strong_spans(text, values_only=True))
 
     report = secret_scan(spark, sample_dir)
     assert_rows(report.drop("spans"), [(n, *expected(text)) for n, text in sample_texts.items()])
