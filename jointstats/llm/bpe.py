@@ -48,6 +48,12 @@ _SPLIT_BYTES = 2**19
 _WORDS_PER_STEP = 500_000
 
 _REQUEST = "bucket int, count int, words binary, lengths binary"
+_REQUEST_FIELDS = {
+    "bucket": pa.int32(),
+    "count": pa.int32(),
+    "words": pa.binary(),
+    "lengths": pa.binary(),
+}
 _ANSWER = "block bigint, bucket int, ids binary, lengths binary"
 
 
@@ -94,8 +100,11 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def round_trip_digests(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """For ids from `encode`: `ids_sha256`, of them as little-endian 32-bit numbers, and
-    `decoded_sha256`, of what `decode` gives. Only the digests leave the Python worker."""
+    """Digests of ids from `encode`, which verify them without moving the decoded bytes.
+
+    `ids_sha256` is that of the ids as little-endian 32-bit numbers, and `decoded_sha256` that of
+    what `decode` gives.
+    """
     token_bytes = vocabulary.token_bytes
 
     @F.arrow_udf("ids_sha256 string, decoded_sha256 string")
@@ -130,21 +139,17 @@ def _explode(
         words, positions = _number_by_frequency(pa.concat_arrays(pieces))
         del pieces
         homes = stable_hashes(words) % np.uint64(buckets)
-        requests = {"bucket": [], "count": [], "words": [], "lengths": []}
+        requests = []
         for bucket, members in positions_by_label(homes):
             data, offsets = raw_bytes(words.take(members))
-            request = (bucket, len(members), compress(data), pack(np.diff(offsets)))
-            for column, value in zip(requests.values(), request):
-                column.append(value)
-        types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
-        structs = pa.StructArray.from_arrays(map(pa.array, requests.values(), types), [*requests])
+            requests.append((bucket, len(members), compress(data), pack(np.diff(offsets))))
         yield pa.record_batch(
             {
                 "doc_ids": list_array(block["doc_id"], [len(block)]),
                 "sizes": [pack(np.concatenate(sizes))],
                 "positions": [pack(positions)],
                 "buckets": [pack(homes)],
-                "requests": list_array(structs, [len(structs)]),
+                "requests": pa.array([requests], pa.list_(pa.struct(_REQUEST_FIELDS))),
             }
         )
 

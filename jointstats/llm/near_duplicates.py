@@ -1,7 +1,7 @@
 """Classes of near-duplicate texts, by weighted MinHash over TF-IDF shingles.
 
 Equal texts count as one node. Nodes that agree on a band of their signatures share a bucket, whose
-lowest node is its hub. Links are verified by the exact weighted Jaccard similarity, in two rounds:
+lowest node is its hub. Links are verified by the exact weighted Jaccard similarity, in two phases:
 
 1. Each member is compared with its hubs. That connects a family of copies in linear work.
 2. Where a hub's members still lie in several classes, those outside the largest class are compared
@@ -126,7 +126,7 @@ def _hub_seats(spokes: DataFrame, tile_shingles: int, keep: Keep) -> DataFrame:
 def _member_seats(
     spokes: DataFrame, groups: DataFrame, tile_shingles: int, keep: Keep
 ) -> DataFrame:
-    """The seats of the second round: a tile for each lane of outsiders with each later lane."""
+    """The seats of the second phase: a tile for each lane of outsiders with each later lane."""
     members = _relabel(spokes.withColumn("label", F.col("node")), groups)
     plans = keep(
         members.groupBy("hub", "label")

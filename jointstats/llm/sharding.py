@@ -1,7 +1,7 @@
 """Even shards that keep linked rows together, by balanced label propagation.
 
 Rows are neighbours if they have a link value in common, such as a text's digest, a host or the id
-of an edge. Linked rows start in a random even assignment. In each round every row asks for the
+of an edge. Linked rows start in a random even assignment. In each pass every row asks for the
 shard with most of its neighbours, and the requests with most gain are granted as far as no shard
 exceeds its capacity (Ugander and Backstrom, 2013). Rows without neighbours then level the shards.
 
@@ -30,15 +30,14 @@ def assign_shards(
     links: Column,
     shards: int,
     slack: float = 0.01,
-    max_rounds: int = 8,
+    max_passes: int = 8,
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` in that shard, from 0 without gaps.
 
     `links` is an array, in which nulls link nothing. A null size, or one below 1, counts as 1. No
     shard exceeds the mean by more than the largest row, or by `slack` of the mean where there are
     too few unlinked rows to level the shards; a group too large for that is split. Repeated rows
-    are placed one by one, and ties go by hash. The driver sees `256 * shards^2` sums per round at
-    most.
+    are placed one by one, and ties go by hash. A pass collects at most `256 * shards^2` sums.
     """
     if shards < 1 or slack < 0:
         raise ValueError("there must be a shard, and slack must not be negative")
@@ -54,7 +53,7 @@ def assign_shards(
         total, linked_total = (_total_size(table) for table in (nodes, linked))
         capacity = max(total, linked_total * (1 + slack)) / shards
         linked = keep(_pour(linked, [linked_total / shards] * shards))
-        linked, loads = _propagate(linked, shards, capacity, max_rounds, keep)
+        linked, loads = _propagate(linked, shards, capacity, max_passes, keep)
 
         loose = nodes.select("node", "size").join(linked, "node", "left_anti")
         loose = _pour(loose, _rooms(loads, total))
@@ -105,12 +104,12 @@ def _rooms(loads: Sequence[int], total: int) -> list[float]:
 
 
 def _propagate(
-    nodes: DataFrame, shards: int, capacity: float, max_rounds: int, keep: Keep
+    nodes: DataFrame, shards: int, capacity: float, max_passes: int, keep: Keep
 ) -> tuple[DataFrame, list[int]]:
     """The nodes in their final shards, and the size of each shard."""
     sizes = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
     loads, refused = [sizes.get(shard, 0) for shard in range(shards)], [0] * shards
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         wishes = keep(_wishes(nodes, refused, keep))
         moving = wishes.where(F.col("target") != F.col("shard"))
         bins = moving.groupBy("priority", "shard", "target").agg(F.sum("size")).collect()

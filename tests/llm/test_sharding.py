@@ -56,7 +56,7 @@ def test_the_cut_of_a_graph_shrinks_while_all_shards_are_full(place):
     draw = random.Random(0)
     edges = [(n, n // 10 * 10 + draw.randrange(10)) for n in range(1000) for _ in range(4)]
     rows = [(n, 1, [at for at, edge in enumerate(edges) if n in edge]) for n in range(1000)]
-    found = place(rows, slack=0.04, max_rounds=5)
+    found = place(rows, slack=0.04, max_passes=5)
     home = {row.id: row.shard for row in found}
     # A random assignment cuts about two thirds.
     assert sum(home[one] != home[other] for one, other in edges) < 0.2 * len(edges)
