@@ -71,7 +71,7 @@ def _grants(pending: DataFrame, keep: Keep) -> DataFrame:
     Each decision depends on all earlier ones, but a running sum settles many at once. Suppose that
     the requests for up to half of what is left are granted and the dearer ones refused. That holds
     until a cheap one does not fit or a dear one does, and either way less than half is then left.
-    So the rounds number at most the binary logarithm of the budget over the least cost.
+    So the passes number at most the binary logarithm of the budget over the least cost.
     """
     cheap = 2 * F.col("cost") <= F.col("left")
     after = (F.col("left") - F.col("total") - F.col("cost") + F.col("supposed")).cast(_AMOUNT)

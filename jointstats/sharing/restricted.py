@@ -103,6 +103,7 @@ class Restricted:
     def outside(self, released: Restricted, by: Sequence[str]) -> Restricted:
         """The rows that belong to none of the groups of an already released aggregate."""
         self._require_names(by)
+        self._refuse_converting(_folded(by) - released._text_columns())
         groups = released.rows().select(*by).toDF(*[f"_released_{name}" for name in by])
         same = all_of(self._df[name].eqNullSafe(groups[f"_released_{name}"]) for name in by)
         return replace(self, _df=self._df.join(groups, same, "left_anti"))

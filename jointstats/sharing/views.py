@@ -61,12 +61,12 @@ class ProtectedView:
 
     def overlap(self, own: DataFrame, on: str) -> Restricted:
         """The distinct keys that both the subscriber's rows and the view hold."""
-        self._allow_key_lookup(on)
+        self._allow_key_lookup(own, on)
         return Restricted(list_overlap(own, self._rows, on))
 
     def mark_overlap(self, own: DataFrame, on: str, flag: str) -> Restricted:
         """The subscriber's rows with a `flag` for those in the `overlap`. It shows nothing more."""
-        self._allow_key_lookup(on)
+        self._allow_key_lookup(own, on)
         present = distinct_rows(self._rows, on).withColumn(flag, F.lit(True))
         marked = own.join(present, on, "left").withColumn(flag, F.isnotnull(flag))
         return Restricted(marked)
@@ -93,8 +93,9 @@ class ProtectedView:
             raise PolicyViolation(self._join_rule())
         return keys
 
-    def _allow_key_lookup(self, on: str) -> None:
-        self._allowed(on)
+    def _allow_key_lookup(self, own: DataFrame, on: str) -> None:
+        """Refuse a lookup unless the same join is allowed and may show its rows."""
+        self.select().join(own.select(self._allowed(on)), on)
         if self.policy.min_units is not None:
             raise PolicyViolation(f"{self.name} has a threshold and can only be aggregated")
 
