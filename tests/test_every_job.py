@@ -28,6 +28,7 @@ FIXED_ROW_COUNTS = {
     "match_rate_report": 3,
     "referential_integrity_audit": 5,
     "sensitive_data_scan": 75,
+    "stored_token_collaboration": 2,
     "threshold_sweep": 6,
     "tier_model_evaluate": 9,
     "token_audit": 2,
