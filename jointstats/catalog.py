@@ -27,8 +27,7 @@ def equivalent_sql(job: Callable[..., DataFrame]) -> str | None:
     It is kept in `sql/<job>.sql` beside the job's module. A job whose result SQL cannot state, such
     as an estimated, noisy or learned one, has none.
     """
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return with_common_definitions(statement.read_text("utf-8")) if statement.is_file() else None
 
 
