@@ -1,13 +1,15 @@
 """Finding sensitive terms that no pattern defines, by dictionaries and by their context.
 
 A dictionary may grow with the data, as one of customers' names does, so it stays a table. Texts and
-terms are both cut into words, and runs of words are joined on equality, whatever their length. Case
-and punctuation do not matter, and any number stands for any other, so one entry covers
-every house of a street. Context rules find what no dictionary has, next to a cue such as a title.
+terms are both cut into words, and runs of words are joined on equality, whatever their length.
+Case, accents and punctuation do not matter, and any number stands for any other, so one entry
+covers every house of a street. Context rules find what no dictionary has, next to a cue such as a
+title.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -25,6 +27,13 @@ _OPENING_BUCKETS = 2**21
 # The words on either side of a cue that a context rule sees.
 _CONTEXT_WORDS = 12
 
+# The Latin, Greek and Cyrillic letters that can also be written as a plain letter and accents.
+_PLAIN_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, [*range(0xC0, 0x500), *range(0x1E00, 0x2000)])
+    if letter.isalpha() and not unicodedata.is_normalized("NFD", letter)
+}
+
 
 class ContextRule(NamedTuple):
     """A term of the dictionary `cue` marks an `info_type` if the words around it have these shapes.
@@ -127,7 +136,9 @@ def count_mentions(
 
 
 def _words(text: Column) -> Column:
-    numbers_as_zero = F.regexp_replace(text, r"\p{N}+(?:[a-zA-Z]\b)?", "0")
+    plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    unaccented = F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
+    numbers_as_zero = F.regexp_replace(unaccented, r"\p{N}+(?:[a-zA-Z]\b)?", "0")
     return F.regexp_extract_all(numbers_as_zero, F.lit(r"[\p{L}\p{M}]+|0"), 0)
 
 

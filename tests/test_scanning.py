@@ -132,6 +132,7 @@ def test_names_streets_and_health_terms_are_found_in_free_text(spark, make_table
         "We will ask the baker on Mill Pond Road.",
         "Will has high blood pressure and asthma.",
         "Will has high blood pressure and asthma.",
+        "zoe\N{COMBINING DIAERESIS}\N{NO-BREAK SPACE}baker",
         None,
     ]
     notes = [{"note_id": number, "body": body} for number, body in enumerate(bodies)]
@@ -143,11 +144,11 @@ def test_names_streets_and_health_terms_are_found_in_free_text(spark, make_table
     assert_rows(
         [row[2:] for row in report if row[:2] == ("support_notes", "body")],
         [
-            ("person_name", 4, 1, 1),
-            ("given_name", 4, 3, 3),
-            ("family_name", 4, 1, 1),
-            ("street_address", 4, 1, 2),
-            ("health_term", 4, 2, 4),
+            ("person_name", 5, 2, 2),
+            ("given_name", 5, 3, 3),
+            ("family_name", 5, 1, 1),
+            ("street_address", 5, 1, 2),
+            ("health_term", 5, 2, 4),
         ],
     )
 
