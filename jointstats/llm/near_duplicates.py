@@ -110,7 +110,7 @@ def _lane(lanes: Column) -> Column:
 
 
 def _hub_seats(spokes: DataFrame, tile_shingles: int, keep: Keep) -> DataFrame:
-    """Who sits in which `tile` for the first round, and who `probes` the others there."""
+    """Who sits in which `tile` for the first phase, and who `probes` the others there."""
     plans = keep(spokes.groupBy("hub").agg(F.ceil(F.sum("size") / tile_shingles).alias("lanes")))
     members = spokes.join(plans, "hub").select("hub", "node", _lane(F.col("lanes")).alias("lane"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
