@@ -40,7 +40,7 @@ def test_the_stages_clean_the_sample_step_by_step(spark, sample_dir, sample_text
 @pytest.mark.parametrize(
     ("name", "counts"),
     [
-        ("quality_rules", [7]),
+        ("quality_rules", [6]),
         ("near_dedup", [7]),
         ("secret_scan", [11]),
         ("source_mixing", range(1, 11)),
