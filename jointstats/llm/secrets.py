@@ -161,8 +161,9 @@ def _reported_parts(docs: DataFrame, detectors: Sequence[Detector], reach: int)
     )
     gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
     complementary = (F.col("role") == SECRET) != (F.col("other.role") == SECRET)
+    # Both sides grow with the corpus, and are far larger than their compressed table suggests.
     linked = (
-        weak.join(others, ["key", "scope", "cell"])
+        weak.join(others.hint("merge"), ["key", "scope", "cell"])
         .where(complementary & gap.between(0, reach))
         .select(*parts.columns)
         .distinct()
