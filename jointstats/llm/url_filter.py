@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.llm.corpus import attach
-from jointstats.runtime import Keep, local_frame, materialize, scratch_tables
+from jointstats.runtime import Keep, local_frame, materialize, scratch_tables, use_all_cores
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -83,9 +83,10 @@ def mine_url_rules(
         if blocked < needed:
             return local_frame(spark, [], RULE_SCHEMA)
 
-        proposed = keep(_frequent_combinations(baskets, needed, basket_tokens, keep))
+        frequent, baskets = _reduce_to_frequent(baskets, needed, keep)
+        proposed = keep(_frequent_combinations(baskets, frequent, needed, basket_tokens, keep))
         rules = keep(
-            _matches(baskets, proposed)
+            _matches(use_all_cores(baskets), proposed)
             .groupBy("tokens", "anchor")
             .agg(*_evidence())
             .where(F.col("confidence") >= min_confidence)
@@ -132,10 +133,8 @@ def _evidence() -> list[Column]:
     return [F.sum("blocked").alias("support"), confidence.alias("confidence")]
 
 
-def _frequent_combinations(
-    baskets: DataFrame, needed: int, basket_tokens: int, keep: Keep
-) -> DataFrame:
-    """The `tokens` that `needed` blocked examples share, with the rarest of them as `anchor`."""
+def _reduce_to_frequent(baskets: DataFrame, needed: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The tokens that can be in a rule, and the baskets merged by those, the most telling first."""
     each = baskets.withColumn("token", F.explode("basket"))
     frequent = keep(
         each.groupBy("token")
@@ -143,14 +142,24 @@ def _frequent_combinations(
         .where(F.col("support") >= needed)
     )
     telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False).token
-    transactions = keep(
-        each.where(F.col("blocked") > 0)
-        .join(frequent, "token")
-        .groupBy("basket", "blocked")
-        .agg(F.slice(telling, 1, basket_tokens).alias("items"))
-        # No itemset needs more copies than this to be frequent.
-        .select("items", F.explode(F.sequence(F.lit(1), F.least("blocked", F.lit(needed)))))
+    reduced = (
+        each.join(frequent, "token")
+        .groupBy("basket", "rows", "blocked")
+        .agg(telling.alias("tokens"))
+        .groupBy(F.col("tokens").alias("basket"))
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "blocked")))
     )
+    return frequent, keep(reduced)
+
+
+def _frequent_combinations(
+    baskets: DataFrame, frequent: DataFrame, needed: int, basket_tokens: int, keep: Keep
+) -> DataFrame:
+    """The `tokens` that `needed` blocked examples share, with the rarest of them as `anchor`."""
+    # No itemset needs more copies than this to be frequent.
+    copies = F.explode(F.sequence(F.lit(1), F.least("blocked", F.lit(needed))))
+    items = F.slice("basket", 1, basket_tokens).alias("items")
+    transactions = keep(baskets.where(F.col("blocked") > 0).select(items, copies))
     share = (needed - 0.5) / max(transactions.count(), needed)
     itemsets = FPGrowth(itemsCol="items", minSupport=share).fit(transactions).freqItemsets
     return (
