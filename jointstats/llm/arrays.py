@@ -77,6 +77,8 @@ def chunks(
         room -= ends[-1]
     if held:
         yield pa.concat_batches(held)
+    # A worker outlives its task, and Arrow would keep what the chunks needed for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

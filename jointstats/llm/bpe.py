@@ -34,7 +34,6 @@ from jointstats.llm.arrays import (
     positions_by_label,
     raw_bytes,
     text_chunks,
-    text_slices,
     unpack,
 )
 from jointstats.llm.corpus import valid_text
@@ -44,8 +43,10 @@ from jointstats.runtime import materialize, shuffle_partitions
 
 BLOCK_BYTES = 16 * 2**20
 
-_SPLIT_BYTES = 2**19
-_WORDS_PER_STEP = 500_000
+_TEXTS_PER_STEP = 256
+_WORDS_PER_STEP = 250_000
+# A bucket with more distinct words than this forgets them and may encode some again.
+_WORDS_REMEMBERED = 2_000_000
 
 _REQUEST = "bucket int, count int, words binary, lengths binary"
 _REQUEST_FIELDS = {
@@ -135,9 +136,8 @@ def _explode(
     vocabulary: Vocabulary, block_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_chunks(batches, block_bytes):
-        pieces, sizes = zip(*map(vocabulary.split, text_slices(block["text"], _SPLIT_BYTES)))
-        words, positions = _number_by_frequency(pa.concat_arrays(pieces))
-        del pieces
+        words, positions, sizes = vocabulary.split_to_codes(block["text"])
+        words, positions = _number_by_frequency(words, positions)
         homes = stable_hashes(words) % np.uint64(buckets)
         requests = []
         for bucket, members in positions_by_label(homes):
@@ -146,7 +146,7 @@ def _explode(
         yield pa.record_batch(
             {
                 "doc_ids": list_array(block["doc_id"], [len(block)]),
-                "sizes": [pack(np.concatenate(sizes))],
+                "sizes": [pack(sizes)],
                 "positions": [pack(positions)],
                 "buckets": [pack(homes)],
                 "requests": pa.array([requests], pa.list_(pa.struct(_REQUEST_FIELDS))),
@@ -154,15 +154,13 @@ def _explode(
         )
 
 
-def _number_by_frequency(pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words and each piece's number among them, in the order that compresses best."""
-    coded = pieces.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    table = pa.table({"uses": np.bincount(codes), "word": coded.dictionary})
+def _number_by_frequency(words: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words and their codes, renumbered in the order that compresses best."""
+    table = pa.table({"uses": np.bincount(codes), "word": words})
     order = pc.sort_indices(table, [("uses", "descending"), ("word", "ascending")]).to_numpy()
     numbers = np.empty(len(order), np.int32)
     numbers[order] = np.arange(len(order))
-    return coded.dictionary.take(order), numbers[codes]
+    return words.take(order), numbers[codes]
 
 
 def _encode_bucket(
@@ -178,6 +176,8 @@ def _encode_bucket(
         known_ids = pa.concat_arrays([known_ids, vocabulary.encode(coded.dictionary[len(known) :])])
         ids = known_ids.take(coded.indices[len(known) :])
         known = coded.dictionary
+        if len(known) > _WORDS_REMEMBERED:
+            known, known_ids = known[:0], known_ids[:0]
 
         cuts = offsets_of(requests["count"].to_numpy())[1:-1]
         values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
@@ -201,6 +201,10 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         unpack(block[name][0].as_py()) for name in ("sizes", "positions", "buckets")
     )
     word_ids = list_array(ids, lengths).take(np.argsort(np.argsort(homes, kind="stable")))
-    placed = word_ids.take(positions)
-    token_ids = pa.ListArray.from_arrays(placed.offsets.take(offsets_of(sizes)), placed.values)
-    return pa.table({"doc_id": block["doc_ids"][0].values, "token_ids": token_ids})
+    bounds, lists = offsets_of(sizes), []
+    for first in range(0, len(sizes), _TEXTS_PER_STEP):
+        some = bounds[first : first + _TEXTS_PER_STEP + 1]
+        placed = word_ids.take(positions[some[0] : some[-1]])
+        offsets = placed.offsets.take(some - some[0])
+        lists.append(pa.ListArray.from_arrays(offsets, placed.values))
+    return pa.table({"doc_id": block["doc_ids"][0].values, "token_ids": pa.chunked_array(lists)})

@@ -26,7 +26,6 @@ from jointstats.llm.vocabulary import BOUNDARY_CONTEXT, Vocabulary
 LEAF_PRETOKENS = 32
 
 _CHUNK_BYTES = 8 * 2**20
-_SPLIT_BYTES = 2**19
 _TREE = "struct<chars array<int>, tokens array<int>>"
 _EDITS = "array<struct<start bigint, end bigint, replacement string>>"
 _CHARS = 0
@@ -88,9 +87,8 @@ def _leaves(vocabulary: Vocabulary, texts: pa.Array, leaf_pretokens: int) -> lis
     """For each text, the characters (row 0) and the tokens (row 1) of its leaves."""
     leaves = []
     for chunk in text_slices(texts, _CHUNK_BYTES):
-        pieces, sizes = zip(*map(vocabulary.split, text_slices(chunk, _SPLIT_BYTES)))
-        coded, sizes = pa.concat_arrays(pieces).dictionary_encode(), np.concatenate(sizes)
-        words, codes, offsets = coded.dictionary, coded.indices.to_numpy(), offsets_of(sizes)
+        words, codes, sizes = vocabulary.split_to_codes(chunk)
+        offsets = offsets_of(sizes)
 
         wanted = -(-sizes // leaf_pretokens)
         within = ragged_range(np.zeros_like(wanted), wanted) * leaf_pretokens

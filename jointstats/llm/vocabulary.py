@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from jointstats.llm.arrays import binary_array, list_array, raw_bytes
+from jointstats.llm.arrays import binary_array, list_array, raw_bytes, text_slices
 from jointstats.sources.storage import Folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -38,6 +38,7 @@ _LETTER, _NUMBER, _BLANK = 1, 2, 3
 # Merging in arrays is quadratic in a word's length, so longer words go through a heap.
 _SHORT_WORD_BYTES = 48
 _WORDS_AT_ONCE = 2**15
+_SPLIT_BYTES = 2**19
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -96,6 +97,17 @@ class Vocabulary:
         bounds = np.flatnonzero(cuts)
         return binary_array(data, bounds), np.diff(np.searchsorted(bounds, offsets))
 
+    def split_to_codes(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """`split` in little memory: the distinct pre-tokens, each one's code, and the counts."""
+        coded, counts = [], []
+        for some in text_slices(texts, _SPLIT_BYTES):
+            pieces, sizes = self.split(some)
+            coded.append(pieces.dictionary_encode())
+            counts.append(sizes)
+        unified = pa.chunked_array(coded).unify_dictionaries().chunks
+        codes = np.concatenate([chunk.indices.to_numpy() for chunk in unified])
+        return unified[0].dictionary, codes, np.concatenate(counts)
+
     def ends_in_blank(self, words: pa.Array) -> np.ndarray:
         """Whether the last character of each pre-token is white space."""
         data, offsets = raw_bytes(words)

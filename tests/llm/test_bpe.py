@@ -6,10 +6,12 @@ import struct
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jointstats.llm import bpe
 from jointstats.llm.bpe import decode, encode
 from jointstats.llm.queries import bpe_round_trip
 from tests.comparison import assert_rows
@@ -66,6 +68,25 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(frame, vocabulary
     assert_rows(encoded, [(1, tiktoken_ids("ab\ufffdcd"))])
 
 
+def test_ids_survive_the_loss_of_all_shuffle_output(spark, documents, vocabulary, tiktoken_ids):
+    rows = [(n, prose(n, 30)) for n in range(200)]
+    encoded = encode(documents(rows).repartition(5), vocabulary, block_bytes=4000)
+    encoded.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(encoded, [(doc_id, tiktoken_ids(text)) for doc_id, text in rows])
+
+
+def test_a_bucket_that_forgets_words_encodes_the_same(
+    documents, vocabulary, tiktoken_ids, monkeypatch
+):
+    monkeypatch.setattr(bpe, "_WORDS_PER_STEP", 20)
+    monkeypatch.setattr(bpe, "_WORDS_REMEMBERED", 50)
+    rows = [(n, prose(n % 30, 50)) for n in range(90)]
+    encoded = encode(documents(rows), vocabulary, block_bytes=1000)
+    assert_rows(encoded, [(doc_id, tiktoken_ids(text)) for doc_id, text in rows])
+
+
 def test_null_and_unknown_ids_decode_to_nothing(frame, vocabulary, tiktoken_ids):
     (known,) = tiktoken_ids("the")
     lists = frame("ids array<int>", (None,), ([],), ([-1, known, None, 10**6, known],))
