@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -68,8 +69,9 @@ def mine_url_rules(
     Rules that extend another are pruned. Rows with a null label are ignored and repeated rows
     count.
 
-    Itemsets grow exponentially with a basket, so combinations are proposed from the `basket_tokens`
-    tokens of each example that most indicate blocking. They are then counted on whole URLs.
+    Itemsets grow exponentially with a basket, so FP-growth gets the `basket_tokens` tokens of each
+    example that most indicate blocking. A pruned level-wise search finds the other rules of longer
+    examples, and all are counted on whole URLs, so `basket_tokens` does not change the result.
     """
     spark = examples.sparkSession
     with scratch_tables(spark) as keep:
@@ -84,7 +86,9 @@ def mine_url_rules(
             return local_frame(spark, [], RULE_SCHEMA)
 
         frequent, baskets = _reduce_to_frequent(baskets, needed, keep)
-        proposed = keep(_frequent_combinations(baskets, frequent, needed, basket_tokens, keep))
+        short = _frequent_combinations(baskets, needed, basket_tokens, keep)
+        long = _long_combinations(baskets, rows, needed, min_confidence, basket_tokens, keep)
+        proposed = keep(_anchored(reduce(DataFrame.unionByName, long, short), frequent))
         rules = keep(
             _matches(use_all_cores(baskets), proposed)
             .groupBy("tokens", "anchor")
@@ -153,17 +157,55 @@ def _reduce_to_frequent(baskets: DataFrame, needed: int, keep: Keep) -> tuple[Da
 
 
 def _frequent_combinations(
-    baskets: DataFrame, frequent: DataFrame, needed: int, basket_tokens: int, keep: Keep
+    baskets: DataFrame, needed: int, basket_tokens: int, keep: Keep
 ) -> DataFrame:
-    """The `tokens` that `needed` blocked examples share, with the rarest of them as `anchor`."""
+    """The `tokens` that `needed` blocked examples share among their most telling ones."""
     # No itemset needs more copies than this to be frequent.
     copies = F.explode(F.sequence(F.lit(1), F.least("blocked", F.lit(needed))))
     items = F.slice("basket", 1, basket_tokens).alias("items")
     transactions = keep(baskets.where(F.col("blocked") > 0).select(items, copies))
     share = (needed - 0.5) / max(transactions.count(), needed)
     itemsets = FPGrowth(itemsCol="items", minSupport=share).fit(transactions).freqItemsets
+    return itemsets.select(F.sort_array("items").alias("tokens"))
+
+
+def _long_combinations(
+    baskets: DataFrame,
+    rows: int,
+    needed: int,
+    min_confidence: float,
+    basket_tokens: int,
+    keep: Keep,
+) -> Iterator[DataFrame]:
+    """The `tokens` of rules in the baskets that FP-growth saw in part, one length after another.
+
+    A combination gains a token only while a minimal rule can come of it: it is frequent and not yet
+    confident, one of its baskets is confident, and its last token narrowed down its rows.
+    """
+    is_long = (F.size("basket") > basket_tokens) & (F.col("blocked") > 0)
+    promising = F.bool_or(is_long) & (F.max(F.col("blocked") / F.col("rows")) >= min_confidence)
+    confident = F.col("confidence") >= min_confidence
+    later = F.filter("basket", lambda token: F.forall("tokens", lambda held: held < token))
+    longer = F.transform(later, lambda token: F.array_append("tokens", token))
+
+    growing = baskets.withColumns({"tokens": F.array().cast("array<string>"), "wider": F.lit(rows)})
+    while not growing.where(is_long).isEmpty():
+        grown = growing.withColumn("tokens", F.explode(longer))
+        level = keep(
+            grown.groupBy("tokens", "wider")
+            .agg(*_evidence(), F.sum("rows").alias("uses"), promising.alias("promising"))
+            .where((F.col("support") >= needed) & F.col("promising"))
+        )
+        yield level.where(confident).select("tokens")
+        unsettled = level.where(~confident & (F.col("uses") < F.col("wider")))
+        unsettled = unsettled.select("tokens", F.col("uses").alias("wider"))
+        growing = keep(grown.drop("wider").join(unsettled, "tokens"))
+
+
+def _anchored(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The distinct `tokens`, each with the rarest of them as `anchor`."""
     return (
-        itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+        combinations.withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
         .groupBy("tokens")
         .agg(F.min_by("token", F.struct("uses", "token")).alias("anchor"))

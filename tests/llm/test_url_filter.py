@@ -25,6 +25,22 @@ def example(number):
     return f"https://{host}.example/{folder}/{number}", bad
 
 
+def minimal_rules(baskets):
+    """The tokens, support and confidence of each rule, by counting every combination."""
+    seen, blocked = Counter(), Counter()
+    for tokens, bad in baskets:
+        for size in range(1, len(tokens) + 1):
+            for some in combinations(sorted(tokens), size):
+                seen[some] += 1
+                blocked[some] += bad
+    valid = [some for some, n in blocked.items() if n >= 10 and n / seen[some] >= 0.8]
+    minimal = []
+    for some in sorted(valid, key=len):
+        if not any(set(other) < set(some) for other in minimal):
+            minimal.append(some)
+    return [(list(some), blocked[some], blocked[some] / seen[some]) for some in sorted(minimal)]
+
+
 def test_site_rules_fit_subdomains_and_the_longest_wins(frame, clashing):
     cases = [
         (None, "", "", None, "allow"),
@@ -52,17 +68,12 @@ def test_mined_rules_are_the_minimal_ones_and_judge_unseen_urls(frame, clashing)
     odd = [(None, True), ("http://casino.example/", None), rows[0], rows[0]]
     rules = mine_url_rules(clashing(frame(EXAMPLES, *rows, *odd)))
 
-    seen, blocked = Counter(), Counter()
-    for url, bad in rows + odd[2:]:
+    def tokens_of(url):
         words = re.findall(r"\w+", url)[1:]
-        tokens = sorted(f"{part}:{w}" for part, w in zip(["host"] * 2 + ["path"] * 2, words))
-        for some in (one for size in range(1, 5) for one in combinations(tokens, size)):
-            seen[some] += 1
-            blocked[some] += bad
-    valid = [some for some, n in blocked.items() if n >= 10 and n >= 0.8 * seen[some]]
-    minimal = [some for some in valid if not any(set(other) < set(some) for other in valid)]
-    assert sorted(minimal) == [("host:casino",), ("host:free", "path:prize")]
-    expected = [(list(some), blocked[some], blocked[some] / seen[some]) for some in minimal]
+        return [f"{part}:{word}" for part, word in zip(["host"] * 2 + ["path"] * 2, words)]
+
+    expected = minimal_rules((tokens_of(url), bad) for url, bad in rows + odd[2:])
+    assert [tokens for tokens, *_ in expected] == [["host:casino"], ["host:free", "path:prize"]]
     assert_rows(rules.select("tokens", "support", "confidence"), expected)
 
     unseen = [*map(example, range(1000, 1200)), ("http://casino.org/fr/1", False)]
@@ -70,6 +81,25 @@ def test_mined_rules_are_the_minimal_ones_and_judge_unseen_urls(frame, clashing)
     assert_rows(judged.selectExpr("url", "verdict = 'block'"), unseen)
 
 
+def test_rules_are_complete_for_urls_with_more_tokens_than_fp_growth_takes(frame):
+    draw, paths = random.Random(0), []
+    for _ in range(300):
+        words = [word for word in "abcdefg" if draw.random() < 0.6]
+        paths.append((words, {"a", "b", "c"} <= {*words} or {"f", "g"} <= {*words}))
+    rows = [("http://site/" + "/".join(words), bad) for words, bad in paths]
+    expected = minimal_rules(
+        (["host:site", *(f"path:{word}" for word in words)], bad) for words, bad in paths
+    )
+    assert ["path:a", "path:b", "path:c"] in [tokens for tokens, *_ in expected]
+    rules = mine_url_rules(frame(EXAMPLES, *rows), basket_tokens=2)
+    assert_rows(rules.select("tokens", "support", "confidence"), expected)
+
+
+def test_a_very_long_url_with_both_labels_gives_no_rule(frame):
+    url = "http://mixed.example/" + "/".join(f"w{number}" for number in range(500))
+    assert mine_url_rules(frame(EXAMPLES, *[(url, True), (url, False)] * 20)).collect() == []
+
+
 def test_a_frequent_long_url_does_not_make_endless_itemsets(frame):
     url = "http://spam.example/" + "/".join(f"w{number}" for number in range(80))
     examples = frame(EXAMPLES, *[(url, True)] * 500, *[("http://fine.example/", False)] * 500)
