@@ -93,7 +93,10 @@ def busiest_share(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store, shares = context.statusTracker(), context._jsc.sc().statusStore(), []
     for job in tracker.getJobIdsForGroup(group):
-        for stage in tracker.getJobInfo(job).stageIds:
+        # A long session forgets its skipped stages first. They ran no task.
+        known = [stage for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)]
+        assert len(known) >= store.job(job).numCompletedStages()
+        for stage in known:
             if (total := store.lastStageAttempt(stage).shuffleReadRecords()) >= ROWS / 6:
                 tasks = store.taskList(stage, 0, 1000)
                 metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
