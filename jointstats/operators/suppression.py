@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jointstats.functions.logic import all_of, one_row_each
-from jointstats.operators.rows import expand_levels
-from jointstats.runtime import materialize
+from jointstats.operators.rows import expand_levels, union_all
+from jointstats.runtime import Keep, materialize, scratch_tables
 
 _TOTAL = 0
 
@@ -37,7 +37,8 @@ def suppression_pattern(
     if rank < 2:
         raise ValueError("the table needs at least two dimensions")
     at, target, near, far = (_point(name, rank) for name in ("at", "target", "near", "far"))
-    cells = materialize(_cube(df, dimensions, unit, min_units))
+    with scratch_tables(df.sparkSession) as keep:
+        cells = materialize(_cube(df, dimensions, unit, min_units, keep))
     cheapest = (
         _boxes(cells, rank)
         .groupBy(*target, *near)
@@ -61,7 +62,30 @@ def _corners(one: Sequence[str], opposite: Sequence[str], names: Sequence[str])
     return one_row_each(dict(zip(names, map(F.col, corner))) for corner in corners)
 
 
-def _cube(df: DataFrame, dimensions: Sequence[str], unit: str, min_units: int) -> DataFrame:
+def _cell_contents(
+    df: DataFrame, dimensions: Sequence[str], unit: str, min_units: int, keep: Keep
+) -> DataFrame:
+    """A row per innermost cell with its `rows`, and one per `_unit` of those not proven `_large`.
+
+    A cell has at least as many units as they fill hash buckets, so a fixed number of buckets proves
+    most cells large, and every subtotal above them. Only the other cells need their units counted.
+    The buckets affect how many cells that is, never the result.
+    """
+    members = keep(df.select(*dimensions, F.col(unit).alias("_unit")))
+    bucket = F.when(F.isnotnull("_unit"), F.pmod(F.xxhash64("_unit"), max(2 * min_units, 1)))
+    innermost = keep(
+        members.groupBy(*dimensions).agg(
+            F.count("*").alias("rows"), (F.count_distinct(bucket) >= min_units).alias("_large")
+        )
+    )
+    unproven = innermost.where(~F.col("_large"))
+    same_cell = all_of(members[name].eqNullSafe(unproven[name]) for name in dimensions)
+    return union_all([innermost, members.join(unproven, same_cell, "left_semi").distinct()])
+
+
+def _cube(
+    df: DataFrame, dimensions: Sequence[str], unit: str, min_units: int, keep: Keep
+) -> DataFrame:
     subsets = [
         [name for name, kept in zip(dimensions, choice) if kept]
         for choice in product((True, False), repeat=len(dimensions))
@@ -72,10 +96,11 @@ def _cube(df: DataFrame, dimensions: Sequence[str], unit: str, min_units: int) -
         is_split = F.col("grouped_by").isin([level for level in levels if name in levels[level]])
         return F.when(is_split, F.xxhash64(name)).otherwise(_TOTAL)
 
+    small = ~F.bool_or("_large") & (F.count_distinct("_unit") < min_units)
     return (
-        expand_levels(df.select(*dimensions, unit), levels, "grouped_by")
+        expand_levels(_cell_contents(df, dimensions, unit, min_units, keep), levels, "grouped_by")
         .groupBy("grouped_by", *dimensions)
-        .agg(F.count("*").alias("rows"), (F.count_distinct(unit) < min_units).alias("small"))
+        .agg(F.sum("rows").alias("rows"), small.alias("small"))
         .withColumns(dict(zip(_point("at", len(dimensions)), map(coordinate, dimensions))))
     )
 

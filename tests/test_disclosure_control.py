@@ -61,6 +61,26 @@ def test_no_hidden_cell_can_be_recovered_in_a_sparse_table(frame, dimensions):
     assert recoverable_cells(pattern, dimensions) == []
 
 
+@pytest.mark.parametrize("min_units", [0, 1, 20])
+def test_units_are_counted_exactly_around_the_threshold(frame, min_units):
+    people = [(f"has {size}", "x", unit) for size in (19, 20, 21, 500) for unit in range(size)]
+    people += [("same people", b, unit) for b in ("x", "y", None) for unit in (*range(19), None)]
+    people += [(None, "y" if unit % 2 else None, unit) for unit in range(20)] * 3
+    people += [("nobody", "z", None)] * 30
+    table = frame("a string, b string, unit int", *people)
+
+    expected = []
+    for level in ("a,b", "a", "b", "total"):
+        cells, split_by = {}, level.split(",")
+        for *values, unit in people:
+            cell = tuple(value if name in split_by else None for name, value in zip("ab", values))
+            cells.setdefault(cell, []).append(unit)
+        for cell, units in cells.items():
+            expected.append((level, *cell, len(units), len(set(units) - {None}) < min_units))
+    pattern = suppression_pattern(table, "ab", "unit", min_units).collect()
+    assert_rows([(*cell[:4], cell.status == "primary") for cell in pattern], expected)
+
+
 def test_one_small_cell_costs_the_cheapest_box(frame):
     sizes = {"ax": 1, "ay": 10, "az": 50, "bx": 10, "by": 10, "bz": 50, "cx": 50, "cy": 50, "cz": 9}
     people = [(*cell, f"{cell}{n}") for cell, size in sizes.items() for n in range(size)]

@@ -10,6 +10,7 @@ from jointstats.plans.agreement import TRAINING
 from jointstats.plans.collaboration import segments
 from jointstats.plans.collaboration.end_to_end import cohort_rehearsal
 from jointstats.plans.collaboration.fraud import payment_rings
+from jointstats.plans.governance import disclosure
 from jointstats.plans.governance.usage import budget_alerts, privacy_budget_ledger
 from jointstats.plans.parties import Parties
 from jointstats.plans.preparation.cohorts import cohort_build
@@ -82,8 +83,8 @@ def test_a_hot_email_is_split_in_the_token_join(spark, make_tables, configure):
     assert "skew=true" in physical_plan(report)
 
 
-def busiest_share(spark, action):
-    """The largest share of any large shuffle of the action that one task has read."""
+def stages_of(spark, action):
+    """Run the action, and return the ids of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -91,19 +92,32 @@ def busiest_share(spark, action):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, shares = context.statusTracker(), context._jsc.sc().statusStore(), []
+    tracker, store, stages = context.statusTracker(), context._jsc.sc().statusStore(), []
     for job in tracker.getJobIdsForGroup(group):
         # A long session forgets its skipped stages first. They ran no task.
         known = [stage for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)]
         assert len(known) >= store.job(job).numCompletedStages()
-        for stage in known:
-            if (total := store.lastStageAttempt(stage).shuffleReadRecords()) >= ROWS / 6:
-                tasks = store.taskList(stage, 0, 1000)
-                metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
-                shares += [one.shuffleReadMetrics().recordsRead() / total for one in metrics]
+        stages += known
+    return stages
+
+
+def busiest_share(spark, action):
+    """The largest share of any large shuffle of the action that one task has read."""
+    store, shares = spark._jsc.sc().statusStore(), []
+    for stage in stages_of(spark, action):
+        if (total := store.lastStageAttempt(stage).shuffleReadRecords()) >= ROWS / 6:
+            tasks = store.taskList(stage, 0, 1000)
+            metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
+            shares += [one.shuffleReadMetrics().recordsRead() / total for one in metrics]
     return max(shares)
 
 
+def shuffled_rows(spark, action):
+    """The rows that the action writes to all of its shuffles."""
+    store, stages = spark._jsc.sc().statusStore(), set(stages_of(spark, action))
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @pytest.mark.parametrize("job", [cohort_rehearsal, payment_rings, privacy_budget_ledger])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, make_tables, configure, job):
     configure(
@@ -141,3 +155,20 @@ def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, config
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert before
     assert_rows(result, before)
+
+
+@pytest.fixture
+def two_large_countries(make_tables):
+    return make_tables(
+        merchant_users=[{"id": n, "email": str(n), "country": "AB"[n % 2]} for n in range(ROWS)],
+        provider_users=[{"provider_user_id": n, "email": str(n)} for n in range(ROWS)],
+    )
+
+
+def test_released_subtotals_do_not_copy_the_customers(spark, two_large_countries):
+    def release():
+        table = disclosure.complementary_suppression(spark, two_large_countries)
+        assert_rows(table.select("number_of_customers"), [(ROWS,)] * 4 + [(ROWS // 2,)] * 8)
+
+    # Finding the joint customers takes at most three shuffles. A copy per subtotal would add eight.
+    assert shuffled_rows(spark, release) < 4 * ROWS
