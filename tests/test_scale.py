@@ -172,3 +172,14 @@ def test_released_subtotals_do_not_copy_the_customers(spark, two_large_countries
 
     # Finding the joint customers takes at most three shuffles. A copy per subtotal would add eight.
     assert shuffled_rows(spark, release) < 4 * ROWS
+
+
+def test_the_audit_counts_only_the_people_of_small_cells(spark, two_large_countries, make_tables):
+    make_tables(merchant_users=[{"id": -1, "email": "0", "country": "C"}])
+
+    def audit():
+        cells = disclosure.suppression_audit(spark, two_large_countries).collect()
+        primary = [cell for cell in cells if cell.status == "primary"]
+        assert [(cell.country, cell.number_of_customers) for cell in primary] == [("C", 1)] * 4
+
+    assert shuffled_rows(spark, audit) < 4 * ROWS
