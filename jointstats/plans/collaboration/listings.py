@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ from jointstats.plans.parties import (
 from jointstats.plans.preparation.snapshots import item_totals
 from jointstats.plans.registry import job
 from jointstats.runtime import concurrently, local_frame
-from jointstats.sharing.egress import export
+from jointstats.sharing.egress import export, exportable
 from jointstats.sharing.exchange import OPEN, ROUTINE, VIEW, Exchange, address_map
 from jointstats.sharing.policy import POLICY_TYPE, PolicyViolation
 from jointstats.sharing.routines import hash_routine
@@ -154,7 +155,8 @@ def listing_governed_exports(
     """Serve every published listing to a subscriber, and save the results that may leave.
 
     The subscriber opens the share by name, so its rules are those of the stored listing. Results go
-    to the folder `exports` of the owner's partner.
+    to the folder `exports` of the owner's partner. A result that several listings have in common is
+    computed once; each listing's own egress rule decides whether it gets a copy.
     """
     parties, output = Parties(spark, data_dir), output_dataset(spark, output_dir)
     shareable = shareable_tables(parties, salt, output)
@@ -172,24 +174,34 @@ def listing_governed_exports(
         HASH_ROUTINE: parties.users("email").transform,
     }
 
-    def serve(listing: Row) -> tuple[str, str, int, int | None]:
+    def analyse(listing: Row) -> DataFrame:
         share = exchange.subscribe(listing.listing_id, listing.subscriber)
         if listing.kind == OPEN:
-            result = share.table(_OPEN_EXPORTS[listing.owner_org])
-        else:
-            result = analyses[listing.resource](share)
-        exports = output / partner_of(listing.owner_org) / "exports"
-        try:
-            saved = export(result, exports, f"listing_{_as_file_name(listing.listing_id)}").count()
-        except PolicyViolation:
-            return listing.listing_id, "view_only", result.count(), None
-        return listing.listing_id, "saved", saved, saved
+            return share.table(_OPEN_EXPORTS[listing.owner_org])
+        return analyses[listing.resource](share)
 
-    subscriber = F.array_min("subscribers").alias("subscriber")
-    listings = exchange.listings().select("listing_id", "owner_org", "kind", "resource", subscriber)
-    served = [partial(serve, row) for row in listings.where(F.isnotnull("subscriber")).collect()]
+    def serve(alike: list[Row]) -> list[tuple[str, str, int, int | None]]:
+        saved, sizes, refused = None, {}, []
+        for listing in alike:
+            result = analyse(listing)
+            try:
+                allowed = exportable(result)
+            except PolicyViolation:
+                refused.append(listing.listing_id)
+                continue
+            exports = output / partner_of(listing.owner_org) / "exports"
+            name = f"listing_{_as_file_name(listing.listing_id)}"
+            saved = export(allowed if saved is None else saved, exports, name)
+            sizes[listing.listing_id] = saved.count()
+        seen = next(iter(sizes.values())) if sizes else result.count()
+        return [
+            *((listing_id, "saved", size, size) for listing_id, size in sizes.items()),
+            *((listing_id, "view_only", seen, None) for listing_id in refused),
+        ]
+
+    served = [partial(serve, alike) for alike in _alike_listings(exchange)]
     schema = "listing_id string, served string, result_rows bigint, saved_rows bigint"
-    results = local_frame(spark, concurrently(spark, served), schema)
+    results = local_frame(spark, chain.from_iterable(concurrently(spark, served)), schema)
     unserved = F.when(F.col("outcome") == "published", "no_subscriber").otherwise("unpublished")
     return decisions.join(results, "listing_id", "left").select(
         "listing_id", F.coalesce("served", unserved).alias("outcome"), "result_rows", "saved_rows"
@@ -232,6 +244,25 @@ def open_share_wallet_spend(
     return export(accounts.join(per_token, TOKEN).drop(TOKEN), dataset, "wallet_spend")
 
 
+def _alike_listings(exchange: Exchange) -> list[list[Row]]:
+    """The listings that have a `subscriber`, in groups that give the same party the same result.
+
+    Those of a group share the same tables or routine under the same rules, egress aside. An open
+    listing stays alone: its table is read as it is, so there is no work to share.
+    """
+    rules = F.col("policy").dropFields("allow_egress").alias("rules")
+    alone = F.when(F.col("kind") == OPEN, F.col("listing_id")).alias("alone")
+    terms = F.to_json(F.struct("owner_org", "kind", "resource", "tables", rules, alone))
+    subscriber = F.array_min("subscribers").alias("subscriber")
+    listings = exchange.listings().select(
+        "listing_id", "owner_org", "kind", "resource", subscriber, terms.alias("terms")
+    )
+    groups: dict[str, list[Row]] = {}
+    for listing in listings.where(F.isnotnull("subscriber")).collect():
+        groups.setdefault(listing.terms, []).append(listing)
+    return list(groups.values())
+
+
 def _as_file_name(text: str) -> str:
     """A name of its own for any text, with nothing in it that a path or a glob would interpret."""
     return re.sub(r"[^a-z0-9_]", lambda match: f"-{ord(match[0]):x}-", text)

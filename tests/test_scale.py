@@ -10,6 +10,7 @@ from jointstats.plans.agreement import TRAINING
 from jointstats.plans.collaboration import segments
 from jointstats.plans.collaboration.end_to_end import cohort_rehearsal
 from jointstats.plans.collaboration.fraud import payment_rings
+from jointstats.plans.collaboration.listings import listing_governed_exports
 from jointstats.plans.governance import disclosure
 from jointstats.plans.governance.usage import budget_alerts, privacy_budget_ledger
 from jointstats.plans.parties import Parties
@@ -183,3 +184,27 @@ def test_the_audit_counts_only_the_people_of_small_cells(spark, two_large_countr
         assert [(cell.country, cell.number_of_customers) for cell in primary] == [("C", 1)] * 4
 
     assert shuffled_rows(spark, audit) < 4 * ROWS
+
+
+def test_further_listings_of_a_table_do_not_repeat_its_analysis(spark, make_tables, tmp_path):
+    share = {"share_kind": "protected", "owner_org": "merchant", "table_name": "merchant_users"}
+    make_tables(
+        merchant_users=[{"id": n, "email": str(n)} for n in range(ROWS)],
+        provider_users=[{"provider_user_id": n, "email": str(n)} for n in range(ROWS)],
+    )
+    expected = []
+
+    def serve_also(**egress):
+        for name, allowed in egress.items():
+            listing = {**share, "listing_id": name, "allow_egress": allowed, "subscribers": [name]}
+            data_dir = make_tables(share_listings=[listing])
+            outcome = ("saved", ROWS, ROWS) if allowed else ("view_only", ROWS, None)
+            expected.append((name, *outcome))
+        served = listing_governed_exports(spark, data_dir, output_dir=tmp_path / "output")
+        assert_rows(served, expected)
+
+    for_one = shuffled_rows(spark, lambda: serve_also(a=False))
+    for_five = shuffled_rows(spark, lambda: serve_also(b=True, c=False, d=True, e=None))
+    assert for_five < 1.1 * for_one
+    exports = tmp_path.glob("output/provider/exports/*")
+    assert sorted(folder.name for folder in exports) == ["listing_b", "listing_d"]

@@ -1,6 +1,7 @@
 """What one job stores is another's input, in a later session and without the salt."""
 
 import json
+from dataclasses import asdict, replace
 
 import pytest
 
@@ -14,10 +15,10 @@ from jointstats.plans.parties import Locations, Parties
 from jointstats.plans.preparation import loading
 from jointstats.plans.preparation.cohorts import cohort_build
 from jointstats.plans.preparation.tokenising import email_token_backfill
-from jointstats.sharing.exchange import Exchange
+from jointstats.sharing.exchange import LISTING_SCHEMA, VIEW, Exchange
 from jointstats.sharing.policy import Policy, PolicyViolation
 from jointstats.sources.dataset import Dataset
-from jointstats.sources.tables import Address
+from jointstats.sources.tables import Address, store
 from tests.comparison import assert_rows, plan_of
 
 SALT = "a salt made up for the tests"
@@ -118,3 +119,38 @@ def test_only_listings_with_egress_leave_files(spark, make_tables, tmp_path):
         ],
     )
     assert len(list(tmp_path.glob("output/*/exports/*"))) == 2
+
+
+def test_listings_with_other_rules_or_tables_share_no_result(spark, frame, make_tables, tmp_path):
+    data_dir = make_tables(
+        merchant_users=[{"id": n, "email": str(n)} for n in range(3)],
+        provider_users=[{"provider_user_id": n, "email": str(n)} for n in range(3)],
+        merchant_orders=[{"order_id": 1}, {"order_id": 2}],
+        provider_transactions=[{"order_id": 1}],
+    )
+    output = Dataset(spark, tmp_path / "output")
+    accounts = Address((output / "provider").folder.path, "provider_users_shared")
+    archive = store(output / "provider", "archive", frame("order_id bigint", (2,)))
+    by_order = Policy(("order_id",), allow_egress=True)
+    by_token = Policy(("hashed_email",), 3, "hashed_email", allow_egress=True)
+    views = {
+        "lenient": ("provider_users", accounts, by_token),
+        "strict": ("provider_users", accounts, replace(by_token, min_units=4)),
+        "current": ("provider_transactions", Address(data_dir, "provider_transactions"), by_order),
+        "archive": ("provider_transactions", archive, by_order),
+        "archive_too": ("provider_transactions", archive, by_order),
+    }
+    listings = [
+        (name, "provider", VIEW, table, {table: address._asdict()}, asdict(policy), ["ann"])
+        for name, (table, address, policy) in views.items()
+    ]
+    Exchange(output / "exchange").publish(frame(LISTING_SCHEMA, *listings))
+    listing_governed_exports(spark, data_dir, output_dir=output.folder.path)
+    exports = output / "merchant" / "exports"
+    assert {name: exports[f"listing_{name}"].collect() for name in views} == {
+        "lenient": [(None, 3)],
+        "strict": [],
+        "current": [(1,)],
+        "archive": [(2,)],
+        "archive_too": [(2,)],
+    }
